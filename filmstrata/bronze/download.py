@@ -46,14 +46,14 @@ class ResponseLog:
 
 def open_requests(requests: DataFrame, details: DataFrame) -> DataFrame:
     """The ids that, since they were last requested, got neither details nor a "no such film"."""
-    asked = requests.groupBy("movie_id").agg(F.max("requested_at").alias("asked_at"))
+    asked = requests.groupBy("movie_id").agg(F.max("requested_at").alias("requested_at"))
     answered = (
         details.where((F.col("http_status") == NOT_FOUND) | has_usable_details())
         .groupBy("movie_id")
         .agg(F.max("received_at").alias("answered_at"))
     )
-    is_open = F.col("answered_at").isNull() | (F.col("answered_at") < F.col("asked_at"))
-    return asked.join(answered, "movie_id", "left").where(is_open).select("movie_id")
+    is_open = F.col("answered_at").isNull() | (F.col("answered_at") < F.col("requested_at"))
+    return asked.join(answered, "movie_id", "left").where(is_open).select(asked.columns)
 
 
 def download(

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.bronze import audit, compaction, landing, responses
+from filmstrata.bronze import audit, compaction, download, landing, responses
 from filmstrata.bronze.documents import BronzeStore
 from filmstrata.functions.casting import text_to_date
 from filmstrata.sources.landing_zone import LandingZone
@@ -28,6 +28,21 @@ def bronze_landing(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def landing_status_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Land the wanted ids, and give only the number of ids per status."""
+    return landing.status_counts(bronze_landing(spark, data_dir, output_dir))
+
+
+def download_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids whose latest request is still waiting for a definite answer, and since when."""
+    return download.open_requests(
+        read_table(spark, data_dir, "movie_requests"),
+        read_table(spark, data_dir, "detail_responses"),
+    )
+
+
 def bronze_bundle_assembly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

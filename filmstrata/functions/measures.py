@@ -10,6 +10,8 @@ from filmstrata.functions.names import first_name
 MILLION = 1_000_000
 # A film is a hit when it earns this many times its budget.
 HIT_MULTIPLE = 5.0
+# A budget under a thousand dollars is an entry error.
+MIN_CREDIBLE_BUDGET_MUSD = 0.001
 # Below these, a return on investment and a rating are too noisy to be ranked.
 MIN_RANKED_BUDGET_MUSD = 10
 MIN_RANKED_VOTES = 10

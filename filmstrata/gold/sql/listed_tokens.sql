@@ -1,5 +1,2 @@
 -- Every piece of the four lists of attributes, empty and repeated ones too.
-SELECT id, attribute, unnest(string_split(joined, '|')) AS token
-FROM movies UNPIVOT (joined FOR attribute IN (
-    genres, spoken_languages, production_countries, production_companies
-))
+SELECT id, attribute, name AS token FROM ({{listed_names}}) WHERE attribute <> 'cast_names'

@@ -13,13 +13,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.measures import earns_less_than, is_franchise, primary_genre
+from filmstrata.functions.measures import (
+    MIN_CREDIBLE_BUDGET_MUSD,
+    earns_less_than,
+    is_franchise,
+    primary_genre,
+)
 from filmstrata.models.supervised import Predictor
 from filmstrata.schemas import DOUBLE
 
-# A budget under a thousand dollars is an entry error, and says as little as a missing one.
-MIN_CREDIBLE_BUDGET_MUSD = 0.001
-
 _GENRE_BUCKETS = 64
 _INPUT_PREFIX = "input_"
 # Logarithms within this bound have a positive, finite exponential.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +14,13 @@ from filmstrata.functions.words import words
 from filmstrata.models.supervised import Predictor
 from filmstrata.schemas import TEXT
 
-_WORD_BUCKETS = 2**15
-# The model has a weight per genre and word bucket; with very many genres the buckets give way.
-_MAX_WEIGHTS = 2**24
+_MAX_WORDS = 2**17
+# The model has a weight per genre and word; with very many genres the vocabulary gives way.
+_MAX_WEIGHTS = 2**23
 
 
 class GenreClassifier(Predictor):
-    """Naive Bayes on the hashed words of the whole overview."""
+    """Complement naive Bayes, which copes with rare genres, on the words of the whole overview."""
 
     PREDICTION_TYPE = TEXT
 
@@ -29,17 +29,20 @@ class GenreClassifier(Predictor):
             "id",
             "release_date",
             blank_to_null(F.lower(F.trim(primary_genre()))).alias("target"),
-            words(F.col("overview")).alias("words"),
+            # An empty word in every overview means that there is always a vocabulary.
+            F.array_append(words(F.col("overview")), "").alias("words"),
         )
 
     def estimator(self, training: DataFrame) -> Pipeline:
         n_genres = training.agg(F.approx_count_distinct("target")).first()[0]
-        n_buckets = min(_WORD_BUCKETS, _MAX_WEIGHTS // n_genres)
+        n_words = min(_MAX_WORDS, _MAX_WEIGHTS // n_genres)
         return Pipeline(
             stages=[
                 StringIndexer(inputCol="target", outputCol="label"),
-                HashingTF(inputCol="words", outputCol="features", numFeatures=n_buckets, binary=True),
-                NaiveBayes(smoothing=0.1),
+                CountVectorizer(
+                    inputCol="words", outputCol="features", vocabSize=n_words, binary=True
+                ),
+                NaiveBayes(modelType="complement"),
             ]
         )
 

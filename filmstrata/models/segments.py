@@ -61,7 +61,8 @@ def assign_segments(movies: DataFrame, output_dir: str) -> DataFrame:
 
 def _cluster(points: DataFrame, n_segments: int, seed: int) -> KMeansModel:
     """Fit k-means, and start again more thoroughly if repeated points left a segment empty."""
-    kmeans = KMeans(k=n_segments, predictionCol="segment", maxIter=100, tol=0.02)
+    # The default block solver fails when there are fewer different points than segments.
+    kmeans = KMeans(k=n_segments, predictionCol="segment", maxIter=100, tol=0.02, solver="row")
     for attempt in range(_MAX_ATTEMPTS):
         model = kmeans.setSeed(seed + attempt).setInitSteps(2 + attempt * n_segments).fit(points)
         n_filled = sum(size > 0 for size in model.summary.clusterSizes)

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from filmstrata.bronze.documents import BronzeStore
+from filmstrata.bronze.download import ResponseLog, download
 from filmstrata.bronze.landing import run_landing
 from filmstrata.gold.rankings import AUDIENCE_RANKINGS, MONEY_RANKINGS, publish_rankings
 from filmstrata.gold.table import publish_gold
 from filmstrata.silver.catalogue import Rules, publish_catalogue
 from filmstrata.sources.landing_zone import LandingZone
+from filmstrata.sources.service import FilmService
 
 # Copies of a file can agree in everything else, so the file name has the last word.
 DOCUMENT_RULES = Rules(recency=("fetched_at", "file_name"))
@@ -39,3 +41,19 @@ def run_medallion(
 
     lists = publish_rankings(gold, MONEY_RANKINGS + AUDIENCE_RANKINGS, f"{output_dir}/kpis")
     return lists.select("kpi", "place", "id", "title", "metric_value")
+
+
+def download_and_run(
+    requests: DataFrame,
+    service: FilmService,
+    earlier_files: DataFrame | None,
+    output_dir: str,
+    workers: int = 8,
+) -> DataFrame:
+    """Call the service for the requested films that have not landed, and then run all stages."""
+    spark = requests.sparkSession
+    landed = LandingZone(spark, f"{output_dir}/landing", earlier_files).landed_ids()
+    answers = ResponseLog(spark, f"{output_dir}/responses")
+    download(requests.join(landed, "movie_id", "left_anti"), service, answers, workers=workers)
+    details, credits = answers.responses("details"), answers.responses("credits")
+    return run_medallion(requests, details, credits, earlier_files, output_dir)

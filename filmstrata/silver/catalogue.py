@@ -56,6 +56,8 @@ NAME_FIELDS = {
     "production_countries": "name",
     "production_companies": "name",
 }
+# The catalogue's columns that hold names joined by "|".
+LIST_COLUMNS = (*NAME_FIELDS, "cast_names")
 # The columns of a cleaned bundle. All of them count towards a row's completeness.
 CLEANED_COLUMNS = (*SILVER.names, "status", "budget", "revenue")
 

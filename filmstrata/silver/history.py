@@ -178,3 +178,12 @@ def films_to_refetch(bundles: DataFrame, stale_after_days: int = STALE_AFTER_DAY
 def as_requests(refetches: DataFrame) -> DataFrame:
     """Make a download list of :func:`films_to_refetch`, each id wanted since its last fetch."""
     return refetches.withColumn("requested_at", F.timestamp_seconds(F.col("last_fetched_at") + 1))
+
+
+def id_redirects(bundles: DataFrame) -> DataFrame:
+    """The requested ids whose newest identified answer is a film with another id."""
+    require_columns(bundles, _FETCH_WITH_DETAILS, "finding retired ids")
+    answers = bundles.where(F.col("movie.id").isNotNull()).select(
+        "movie_id", F.col("movie.id").alias("current_id"), F.col("fetched_at").alias("seen_at")
+    )
+    return latest_per_key(answers, ["movie_id"], ["seen_at"]).where("movie_id != current_id")

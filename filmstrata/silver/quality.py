@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from filmstrata.bronze.compaction import FETCH_KEY
 from filmstrata.functions.cleaning import has_text
-from filmstrata.operators.columns import require_columns
+from filmstrata.functions.measures import MIN_CREDIBLE_BUDGET_MUSD
+from filmstrata.functions.names import distinct_names, pieces
+from filmstrata.operators.columns import require_columns, stacked
 from filmstrata.operators.counting import null_counts, sum_or_zero
 from filmstrata.operators.dedupe import latest_per_key
 from filmstrata.operators.skew import with_group_totals
+from filmstrata.schemas import SILVER
 from filmstrata.silver.catalogue import (
     CLEANED_COLUMNS,
     DEFAULT_RULES,
+    LIST_COLUMNS,
     Rules,
     clean,
     is_complete,
     is_identified,
     is_released,
 )
+from filmstrata.workspace import materialize
 
 
 def missing_values(bundles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -99,3 +104,48 @@ def double_entries(movies: DataFrame) -> DataFrame:
         dated, ["plain_title", "release_date"], {"canonical_id": F.min("id")}, min_size=2
     )
     return grouped.select("id", "canonical_id", "group_size")
+
+
+def remaining_flaws(movies: DataFrame) -> DataFrame:
+    """How many films show each kind of flaw that cleaning lets through, with the lowest such id."""
+    require_columns(movies, SILVER.names, "checking the catalogue")
+    lists = F.array(*[pieces(F.col(name)) for name in LIST_COLUMNS])
+    names = F.flatten(F.array_compact("_lists"))
+    flaws = {
+        "tiny_budget": F.col("budget_musd") < MIN_CREDIBLE_BUDGET_MUSD,
+        "negative_revenue": F.col("revenue_musd") < 0,
+        "no_release_date": F.col("release_date").isNull(),
+        "rating_without_votes": F.col("vote_average").isNotNull() & (F.zeroifnull("vote_count") <= 0),
+        "blank_poster_path": F.trim("poster_path") == "",
+        "blank_name": F.exists(names, lambda name: F.trim(name) == ""),
+        "padded_name": F.exists(names, lambda name: F.trim(name) != name),
+        "repeated_name": F.exists("_lists", lambda listed: F.array_distinct(listed) != listed),
+    }
+    findings = {
+        flaw: F.struct(
+            F.count_if(shows).alias("n_movies"), F.min(F.when(shows, F.col("id"))).alias("first_id")
+        )
+        for flaw, shows in flaws.items()
+    }
+    totals = movies.withColumn("_lists", lists).agg(*[f.alias(n) for n, f in findings.items()])
+    return totals.unpivot([], list(flaws), "flaw", "found").select("flaw", "found.*")
+
+
+def spelling_variants(movies: DataFrame) -> DataFrame:
+    """Names that also occur in another case or padding, each with its most used spelling.
+
+    Reports compare names exactly, so every such variant takes films away from the main entry.
+    """
+    singles = ("director", "belongs_to_collection")
+    require_columns(movies, [*LIST_COLUMNS, *singles], "finding spelling variants")
+    names = {name: distinct_names(F.col(name)) for name in LIST_COLUMNS}
+    names |= {name: F.array_compact(F.array(name)) for name in singles}
+    spellings = materialize(
+        movies.select(stacked(names, "attribute", "names"))
+        .select("attribute", F.explode("names").alias("spelling"))
+        .groupBy("attribute", "spelling")
+        .agg(F.count("*").alias("n_movies"))
+    ).withColumn("plain", F.lower(F.trim("spelling")))
+    usual = {"usual_spelling": F.min_by("spelling", F.struct(-F.col("n_movies"), "spelling"))}
+    variants = with_group_totals(spellings, ["attribute", "plain"], usual, min_size=2)
+    return variants.select("attribute", "spelling", "usual_spelling", "n_movies")

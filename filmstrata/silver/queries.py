@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.bronze.compaction import FETCH_KEY
 from filmstrata.schemas import SILVER
 from filmstrata.silver import catalogue, credits, history, merge, quality, tokens
 from filmstrata.sources.keyed_table import KeyedTable
@@ -21,6 +22,12 @@ def silver_build(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return catalogue.publish_catalogue(bundles, f"{output_dir}/silver")
 
 
+def cleaned_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every distinct fetch flattened and cleaned, before any film is chosen or dropped."""
+    cleaned = catalogue.clean(read_table(spark, data_dir, "bundles"))
+    return cleaned.select(*FETCH_KEY, *catalogue.CLEANED_COLUMNS).dropDuplicates(list(FETCH_KEY))
+
+
 def silver_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new bundles into the stored catalogue, which starts as a copy of ``movies``."""
     output_dir = output_dir or fresh_folder(spark, "upsert")
@@ -60,6 +67,21 @@ def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.double_entries(read_table(spark, data_dir, "movies"))
 
 
+def catalog_flaws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the films with each flaw that cleaning lets through, such as a budget of a few dollars."""
+    return quality.remaining_flaws(read_table(spark, data_dir, "movies"))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names whose totals are split between spellings that differ in case or padding."""
+    return quality.spelling_variants(read_table(spark, data_dir, "movies"))
+
+
+def retired_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requested ids that lead to a film with another id, so that lists can be updated."""
+    return history.id_redirects(read_table(spark, data_dir, "bundles"))
+
+
 def credits_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each film's newest details with its newest credits, so a failed call erases nothing."""
     return credits.backfill_credits(read_table(spark, data_dir, "bundles"))

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.names import split_names
 from filmstrata.operators.columns import require_columns, stacked
-from filmstrata.silver.catalogue import NAME_FIELDS
-
-LIST_COLUMNS = (*NAME_FIELDS, "cast_names")
+from filmstrata.silver.catalogue import LIST_COLUMNS
 
 
 def with_name_arrays(movies: DataFrame, columns: Sequence[str] = LIST_COLUMNS) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filmstrata.operators.columns import require_columns
 from filmstrata.operators.dedupe import latest_per_key
 from filmstrata.schemas import BOOLEAN, LONG, extend
 from filmstrata.sources.tables import write_table
@@ -55,6 +56,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
+        require_columns(rows, self.schema.names, f"the table {self.versions.root}")
         draft = self.versions.draft()
         rows.to(self.schema).write.parquet(f"{draft.folder}/{_SNAPSHOT}")
         self.versions.publish(draft)

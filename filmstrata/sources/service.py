@@ -8,7 +8,6 @@ import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote_plus
 from urllib.request import urlopen
@@ -50,6 +49,10 @@ class FilmService:
     pause_seconds: float = 0.25
     get: Callable[[str, float], tuple[int, str]] = http_get
 
+    def __post_init__(self) -> None:
+        if not self.base_url.startswith(("https://", "http://")):
+            raise ValueError(f"the base URL must be an HTTP or HTTPS address, not {self.base_url}")
+
     def fetch_all(self, fetches: DataFrame) -> DataFrame:
         """One ``CALL`` row for each call made for the ``fetch_id, movie_id`` rows.
 
@@ -79,7 +82,7 @@ class FilmService:
         status = failure = body = None
         try:
             status, body = self.get(f"{address}?api_key={sent_key}", self.timeout_seconds)
-        except (OSError, HTTPException) as error:
+        except Exception as error:
             timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
             failure = "timeout" if timed_out else "connection"
 
@@ -102,6 +105,6 @@ def _has_content(call: dict) -> bool:
         return False
     try:
         content = json.loads(call["body"])
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return isinstance(content, dict) and bool(content)

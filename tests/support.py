@@ -7,9 +7,12 @@ import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
@@ -76,6 +79,20 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping(owner: object, step: str, after_calls: int = 0) -> Iterator[None]:
+    """Expect the block to die in ``owner.step``, once that has been called so many times."""
+    real_step, calls = getattr(owner, step), count()
+
+    def dying_step(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise RuntimeError("stopped on purpose")
+        return real_step(*args, **kwargs)
+
+    with patch.object(owner, step, dying_step), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def _naive_utc(value: object) -> object:
     if isinstance(value, datetime):
         return (value - value.utcoffset()).replace(tzinfo=None)
