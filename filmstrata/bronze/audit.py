@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.bronze.documents import document_outline, is_hidden
-from filmstrata.functions.json_text import is_json_object, member_types
+from filmstrata.functions.json_text import is_json_object, marked_members, member_name, member_type
 from filmstrata.workspace import checkpoint
 
 
@@ -36,19 +36,27 @@ def schema_report(files: DataFrame) -> DataFrame:
 
     Keys need not be known in advance. Of a repeated key the last value counts.
     """
-    body, members = F.col("body"), F.col("_members")
-    opened = files.where(~is_hidden()).select(
-        F.when(is_json_object(body), F.reverse(member_types(body, "movie"))).alias("_members")
-    )
-    named = opened.withColumn("_names", members["name"])
-    last_of_each = F.when(F.size(F.array_distinct("_names")) == F.size(members), members).otherwise(
-        F.filter(members, lambda m, at: F.array_position("_names", m["name"]) == at + 1)
+    body = F.col("body")
+    members = F.when(is_json_object(body), marked_members(body, "movie")).alias("members")
+    keys = F.map_keys("members")
+    # Each file also gives a row at position -1, by which the same pass counts the readable files.
+    entries = (
+        files.where(~is_hidden())
+        .select(members)
+        .select(
+            keys.alias("keys"),
+            F.map_values("members").alias("values"),
+            F.when(F.array_distinct(keys) != keys, F.reverse(keys)).alias("repeating_keys"),
+        )
+        .withColumn("at", F.explode(F.sequence(F.lit(-1), F.array_size("keys") - 1)))
     )
-    # A nameless member added to every readable file counts those files in the same pass.
+    key, value = F.get("keys", "at"), F.get("values", "at")
+    last_at = F.array_size("keys") - F.array_position("repeating_keys", key)
     counts = checkpoint(
-        named.select(F.inline(F.array_append(last_of_each, F.lit(None))))
-        .groupBy(F.col("name").alias("field_name"), "json_type")
+        entries.where(F.coalesce(last_at, "at") == F.col("at"))
+        .groupBy(key.alias("field_name"), member_type(value).alias("json_type"))
         .agg(F.count("*").alias("n_files"))
+        .withColumn("field_name", member_name(F.col("field_name")))
     )
     n_readable = counts.where(F.col("field_name").isNull()).select("n_files").scalar()
     n_with_key = F.sum("n_files").over(Window.partitionBy("field_name"))

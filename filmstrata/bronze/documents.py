@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.functions.json_text import apply_types, is_json_object, parse_untyped
+from filmstrata.functions.json_text import is_json_object, parse_untyped
 from filmstrata.operators.columns import require_columns
+from filmstrata.operators.parsing import with_parsed_json
 from filmstrata.schemas import BUNDLE, DOCUMENT, LANDED_FILE, TEXT, TIMESTAMP, extend, record
 from filmstrata.sources.landing_zone import id_in_file_name
 
@@ -40,22 +41,14 @@ def parse_files(files: DataFrame) -> DataFrame:
     is the id in the file's name, or else the film's own. Works on streams too.
     """
     require_columns(files, LANDED_FILE.names, "parsing landed files")
-    body = F.col("body")
-    untyped = F.when(is_json_object(body), parse_untyped(body, DOCUMENT))
-    readable = F.col("_untyped.movie").isNotNull()
-    typed = (
-        files.where(~is_hidden())
-        .withColumn("_untyped", untyped)
-        .withColumns(
-            {
-                **{f.name: apply_types(F.col("_untyped")[f.name], f.dataType) for f in DOCUMENT},
-                "body": F.when(~readable, body),
-                "outcome": F.when(readable, LOADED).otherwise(QUARANTINED),
-            }
-        )
-    )
-    movie_id = F.coalesce(id_in_file_name(F.col("file_name")), "movie.id")
-    return typed.withColumn("movie_id", movie_id).select(_PARSED_FILE.names)
+    readable = F.col("movie").isNotNull()
+    verdict = {
+        "movie_id": F.coalesce(id_in_file_name(F.col("file_name")), "movie.id"),
+        "body": F.when(~readable, F.col("body")),
+        "outcome": F.when(readable, LOADED).otherwise(QUARANTINED),
+    }
+    parsed = with_parsed_json(files.select(LANDED_FILE.names).where(~is_hidden()), "body", DOCUMENT)
+    return parsed.withColumns(verdict).select(_PARSED_FILE.names)
 
 
 @dataclass(frozen=True)

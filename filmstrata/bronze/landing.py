@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from filmstrata.bronze.responses import assemble_bundles, usable_details
+from filmstrata.bronze.responses import assemble_bundles
 from filmstrata.functions.casting import text_to_integer
 from filmstrata.functions.json_text import is_json_object, on_one_line, top_level_fields
 from filmstrata.operators.columns import require_columns
@@ -32,22 +32,17 @@ def land_missing(
     """
     pending = wanted.join(zone.landed_ids(), "movie_id", "left_anti")
     documents = as_documents(assemble_bundles(details, credits, pending))
-    n_saved = zone.add(documents.where(F.is_valid_utf8("document")), run_id)
+    is_writable = F.is_valid_utf8("document")
+    seen = Observation()
+    checked = documents.observe(seen, F.count_if(~is_writable).alias("n_unwritable"))
+    n_saved = zone.add(checked.where(is_writable), run_id)
     log.info("landed %d new documents in %s", n_saved, zone.path)
 
-    landed = zone.landed_ids().select("movie_id", F.col("run_id").eqNullSafe(run_id).alias("_new"))
-    answered = usable_details(details).select("movie_id", F.lit(True).alias("_answered")).distinct()
-    status = (
-        F.when(F.col("_new"), "saved")
-        .when(~F.col("_new"), "skipped_exists")
-        .when(F.col("_answered"), "error")
-        .otherwise("not_found")
-    )
-    return (
-        wanted.join(landed, "movie_id", "left")
-        .join(answered, "movie_id", "left")
-        .select(*wanted.columns, status.alias("status"))
-    )
+    status = F.when(F.col("run_id") == run_id, "saved").otherwise("skipped_exists")
+    outcomes = zone.landed_ids().select("movie_id", status.alias("status"))
+    if seen.get["n_unwritable"]:
+        outcomes = outcomes.union(documents.where(~is_writable).select("movie_id", F.lit("error")))
+    return wanted.join(outcomes, "movie_id", "left").fillna({"status": "not_found"})
 
 
 def run_landing(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.json_text import is_filled_json_object, is_json_object, top_level_fields
 from filmstrata.functions.utc import date_of_instant
 from filmstrata.operators.columns import require_columns
-from filmstrata.operators.dedupe import earliest_per_key
+from filmstrata.workspace import materialize
 
 FIRST_ERROR_STATUS = 400
 NOT_FOUND = 404
@@ -22,17 +22,20 @@ def has_usable_details() -> Column:
     return (F.col("http_status") < FIRST_ERROR_STATUS) & is_filled_json_object(F.col("body"))
 
 
+def successes(responses: DataFrame) -> DataFrame:
+    """The answers with a good status, whatever their body, repeats included."""
+    require_columns(responses, [*_ANSWER, "http_status"], "reading responses")
+    return responses.where(F.col("http_status") < FIRST_ERROR_STATUS).select(*_ANSWER)
+
+
 def usable_details(responses: DataFrame) -> DataFrame:
     """The details answers that can become a bundle, repeats included."""
-    require_columns(responses, [*_ANSWER, "http_status"], "reading details responses")
-    return responses.where(has_usable_details()).select(*_ANSWER)
+    return successes(responses).where(is_filled_json_object(F.col("body")))
 
 
 def usable_credits(responses: DataFrame) -> DataFrame:
     """The successful credits answers, repeats included; here an empty object is an answer too."""
-    require_columns(responses, [*_ANSWER, "http_status"], "reading credits responses")
-    usable = (F.col("http_status") < FIRST_ERROR_STATUS) & is_json_object(F.col("body"))
-    return responses.where(usable).select(*_ANSWER)
+    return successes(responses).where(is_json_object(F.col("body")))
 
 
 def assemble_bundles(
@@ -41,22 +44,26 @@ def assemble_bundles(
     """Each film's earliest usable details, with the credits of that same fetch if they came.
 
     Gives ``movie_id, fetch_id, fetched_at, movie, credits``, the last two as the text received.
-    ``wanted`` restricts the result to a table of distinct ``movie_id`` values.
+    ``wanted`` restricts the result to a table of distinct ``movie_id`` values. If they are few,
+    Spark applies them right at the scans, so that other answers are neither parsed nor shuffled.
     """
-    chosen = earliest_per_key(usable_details(details), ["movie_id"], ["received_at", "fetch_id"])
+    body = F.col("body")
+    details, credits = successes(details), successes(credits)
+    usable = F.when(is_filled_json_object(body), F.struct("received_at", "fetch_id", body))
+    firsts = details.groupBy("movie_id").agg(F.min(usable).alias("first"))
+    credits_of_fetch = credits.groupBy("fetch_id").agg(F.first(body).alias("credits"))
     if wanted is not None:
-        chosen = chosen.join(wanted.select("movie_id"), "movie_id")
-    credits_of_fetch = (
-        usable_credits(credits)
-        .select("fetch_id", F.col("body").alias("credits"))
-        .dropDuplicates(["fetch_id"])
-    )
+        films = materialize(wanted.select("movie_id"))
+        fetches = materialize(details.join(films, "movie_id", "semi").select("fetch_id").distinct())
+        firsts = firsts.join(films, "movie_id", "semi")
+        credits_of_fetch = credits_of_fetch.join(fetches, "fetch_id", "semi")
+    chosen = firsts.where(F.col("first").isNotNull()).select("movie_id", "first.*")
     return chosen.join(credits_of_fetch, "fetch_id", "left").select(
         "movie_id",
         "fetch_id",
         F.unix_seconds("received_at").alias("fetched_at"),
-        F.col("body").alias("movie"),
-        "credits",
+        body.alias("movie"),
+        F.when(is_json_object(F.col("credits")), F.col("credits")).alias("credits"),
     )
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Texts that stand in for a missing overview or tagline.
 PLACEHOLDERS = ("no data", "n/a", "na", "none", "null", "tbd", "unknown", "")
 
+_MAX_BYTES_PER_CHARACTER = 4
+
 
 def has_text(text: Column) -> Column:
     """False for null, empty and all-space text. A tab counts as text."""
@@ -33,7 +35,11 @@ def zero_to_null(number: Column) -> Column:
 
 def placeholder_to_null(text: Column, placeholders: Iterable[str] = PLACEHOLDERS) -> Column:
     """Null for a placeholder in any case and padding; other text is kept as it is."""
-    return F.when(~F.lower(F.trim(text)).isin([word.lower() for word in placeholders]), text)
+    words = [word.lower() for word in placeholders]
+    bare = F.trim(text)
+    # Lower-casing is costly, and is spared for text that is too long to be any of the words.
+    is_long = F.octet_length(bare) > _MAX_BYTES_PER_CHARACTER * max(map(len, words), default=0)
+    return F.when(is_long | ~F.lower(bare).isin(words), text)
 
 
 def count_present(columns: Iterable[str]) -> Column:

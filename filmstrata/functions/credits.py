@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmstrata.functions.cleaning import blank_to_null
 from filmstrata.functions.names import join_names
 
 DIRECTOR_JOB = "Director"
 CAST_NAMES_KEPT = 30
 
 
-def directors(crew: Column, field: str = "name") -> Column:
-    """``field`` of every crew entry whose job is exactly that of a director, in list order."""
-    # Zipping the two fields, rather than filtering whole entries, lets Parquet skip the others.
-    entries = F.arrays_zip(crew["job"].alias("job"), crew[field].alias("wanted"))
-    return F.filter(entries, lambda entry: entry["job"] == DIRECTOR_JOB)["wanted"]
+def first_director(crew: Column) -> Column:
+    """The name in the first crew entry whose job is exactly that of a director; null if none."""
+    return F.get(crew["name"], F.array_position(crew["job"], DIRECTOR_JOB).cast("int") - 1)
+
+
+def director_ids(crew: Column) -> Column:
+    """The distinct known person ids of all directors in a crew list."""
+    ids = crew["id"]
+    # Going through the two fields, rather than whole entries, lets Parquet skip the others.
+    directing = F.zip_with(crew["job"], ids, lambda job, id_: F.when(job == DIRECTOR_JOB, id_))
+    return F.array_compact(F.array_distinct(directing))
 
 
 def names_by_billing(cast: Column) -> Column:
@@ -38,13 +43,13 @@ def credit_columns(
 ) -> dict[str, Column]:
     """The first director, the leading cast names and the lengths of both lists.
 
-    The leading names are those listed first, or those billed first with ``by_billing``. The sizes
-    count null entries too and are null for a missing list.
+    The leading names are those listed first, or those billed first with ``by_billing``. Both texts
+    may be blank. The sizes count null entries too and are null for a missing list.
     """
     cast, crew = credits["cast"], credits["crew"]
     names = names_by_billing(cast) if by_billing else cast["name"]
     return {
-        "director": blank_to_null(F.get(directors(crew), 0)),
+        "director": first_director(crew),
         "cast_names": join_names(F.slice(names, 1, cast_names_kept)),
         "cast_size": F.array_size(cast["name"]),
         "crew_size": F.array_size(crew["job"]),

@@ -11,20 +11,23 @@ from filmstrata.functions.casting import text_to
 # Spark's parser accepts these two extensions of JSON unless it is told not to.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+
+def seal_of(text: Column) -> Column:
+    """A small JSON object that ``text`` cannot imitate, as its ``_seal`` is the text's own hash."""
+    return F.concat(F.lit('{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object; false for null.
 
     Spark stops reading after the first value and so overlooks whatever follows it. The text is
-    therefore parsed as the head of a two-element array, whose tail the parser reaches only if the
-    head is one whole value. The tail holds the text's own hash, which the text cannot imitate.
+    therefore parsed in an array with its seal, which comes second and last only if the text is one
+    whole value.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal_of(text), F.lit("]"))
     seals = F.from_json(sealed, "array<struct<_seal: bigint>>", STRICT)["_seal"]
-    return F.coalesce(text.rlike(r"^\s*\{") & (F.slice(seals, 2, 2) == F.array(seal)), F.lit(False))
+    is_whole = F.slice(seals, 2, 2) == F.array(F.xxhash64(text))
+    return F.coalesce(text.rlike(r"^\s*\{") & is_whole, F.lit(False))
 
 
 def is_filled_json_object(text: Column) -> Column:
@@ -69,26 +72,30 @@ def _untyped(dtype: DataType) -> DataType:
     return StringType()
 
 
-def member_types(text: Column, parent: str) -> Column:
-    """The ``(name, json_type)`` of each key of the object under ``parent``, in written order.
+def marked_members(text: Column, parent: str) -> Column:
+    """The object under ``parent`` as a map of text, in written order and with repeated keys.
 
-    Parsing into text would make ``"12"`` and ``12`` alike, so every string literal, keys
-    included, first gets an ``s`` in front. A value's first character then tells its type.
+    Parsing into text would make ``"12"`` and ``12`` alike, so a space is first put behind every
+    quote, which marks each string at its start. Read the entries with :func:`member_name` and
+    :func:`member_type`.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-    members = F.from_json(marked, f"`s{parent}` map<string, string>", STRICT)[f"s{parent}"]
-
-    def describe(member: Column) -> Column:
-        first = F.substring(member["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        name = F.substr(member["key"], F.lit(2))
-        return F.struct(name.alias("name"), json_type.alias("json_type"))
-
-    return F.transform(F.map_entries(members), describe)
+    marked = F.replace(text, F.lit('"'), F.lit('" '))
+    return F.from_json(marked, f"` {parent}` map<string, string>", STRICT)[f" {parent}"]
+
+
+def member_name(marked_key: Column) -> Column:
+    """A key of :func:`marked_members` as it was written."""
+    return F.replace(F.substr(marked_key, F.lit(2)), F.lit('" '), F.lit('"'))
+
+
+def member_type(marked_value: Column) -> Column:
+    """The JSON type in which a value of :func:`marked_members` was written."""
+    first = F.substring(marked_value, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == " ", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )

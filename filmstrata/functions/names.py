@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmstrata.functions.cleaning import blank_to_null, has_text
+from filmstrata.functions.cleaning import has_text
 
 SEPARATOR = "|"
 
+_PIECE_OF_SPACES = r"(?<![^|]) ++(?![^|])"
+
 
 def join_names(names: Column) -> Column:
-    """The non-null names of an array joined in order; null when nothing but spaces results."""
-    return blank_to_null(F.array_join(names, SEPARATOR))
+    """The non-null names of an array joined in order; empty text if there are none."""
+    return F.array_join(names, SEPARATOR)
 
 
 def pieces(joined: Column) -> Column:
@@ -27,7 +29,10 @@ def split_names(joined: Column) -> Column:
 
 def distinct_names(joined: Column) -> Column:
     """Each name of a joined list once, untrimmed, without blank pieces; never null."""
-    return F.filter(F.array_distinct(split_names(joined)), lambda name: F.trim(name) != "")
+    # Filtering the array with a lambda would take the whole step out of generated code.
+    padded = joined.startswith(" ") | joined.contains(f"{SEPARATOR} ")
+    emptied = F.when(padded, F.regexp_replace(joined, _PIECE_OF_SPACES, ""))
+    return F.array_remove(F.array_distinct(pieces(F.coalesce(emptied, joined, F.lit("")))), "")
 
 
 def first_name(joined: Column) -> Column:

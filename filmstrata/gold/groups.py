@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.cleaning import zero_to_null
-from filmstrata.functions.credits import directors
+from filmstrata.functions.credits import director_ids
 from filmstrata.functions.measures import (
     in_millions,
     is_franchise,
@@ -17,6 +17,7 @@ from filmstrata.functions.measures import (
     roi,
 )
 from filmstrata.functions.names import distinct_names
+from filmstrata.operators.bands import with_bands
 from filmstrata.operators.columns import require_columns, stacked
 from filmstrata.operators.counting import summarize
 from filmstrata.operators.dedupe import latest_per_key
@@ -83,7 +84,7 @@ def director_summary(movies: DataFrame, min_movies: int = 2) -> DataFrame:
 def directing_credits_summary(bundles: DataFrame) -> DataFrame:
     """Released films and revenue per directing person, in full and split among co-directors."""
     require_columns(bundles, BUNDLE.names, "the summary of all directors")
-    people = F.array_distinct(F.array_compact(directors(F.col("credits.crew"), "id")))
+    people = director_ids(F.col("credits.crew"))
     fetches = bundles.where(F.col("movie.id").isNotNull()).select(
         "movie.id",
         "fetched_at",
@@ -106,15 +107,16 @@ def attribute_summary(movies: DataFrame, columns: Sequence[str] = tuple(NAME_FIE
     """Revenue, exact median return and rating per listed name; a film counts in full for each."""
     require_columns(movies, [*columns, *_FIGURES], "the attribute summary")
     keys = ["attribute", "token"]
-    credited = movies.select(
-        *_FIGURES,
-        roi().alias("roi"),
-        stacked({name: F.col(name) for name in columns}, "attribute", "joined"),
-    ).withColumn("token", F.explode(distinct_names(F.col("joined"))))
+
+    def per_name(films: DataFrame) -> DataFrame:
+        lists = films.select("*", stacked({c: F.col(c) for c in columns}, "attribute", "joined"))
+        return lists.withColumn("token", F.explode(distinct_names(F.col("joined"))))
+
+    returns = per_name(with_bands(movies.withColumn("roi", roi()), "roi"))
     measures = {"total_revenue_musd": F.sum("revenue_musd"), "mean_rating": F.avg("vote_average")}
     return (
-        summarize(credited, keys, measures)
-        .join(lower_median(credited, "roi", keys, "median_roi"), keys, "left")
+        summarize(per_name(movies), keys, measures)
+        .join(lower_median(returns, "roi", keys, "median_roi"), keys, "left")
         .select(*keys, "n_movies", "total_revenue_musd", "median_roi", "mean_rating")
     )
 

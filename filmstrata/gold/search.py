@@ -70,15 +70,17 @@ def answer_saved_searches(movies: DataFrame, searches: DataFrame, length: int =
     films = movies.select(
         *shown,
         pieces(F.lower("genres")).alias("genres"),
-        pieces(F.lower("cast_names")).alias("actors"),
         F.lower("director").alias("director"),
+        "cast_names",
     )
-    has_genres = (F.size("all_genres") == 0) | (F.array_size(F.array_except("all_genres", "genres")) == 0)
+    lacking_genres = F.array_size(F.array_except("other_genres", "genres"))
+    has_genres = (F.size("other_genres") == 0) | (lacking_genres == 0)
     has_director = F.col("text").isNull() | F.col("director").contains(F.col("text"))
     has_votes = F.col("min_votes").isNull() | (F.col("vote_count") >= F.col("min_votes"))
     matches = (
-        films.withColumn("key", F.explode(_film_keys()))
-        .join(_filed_searches(searches), "key")
+        films.select("*", stacked(_film_keys(), "kind", "keys"))
+        .withColumn("key", F.explode(F.array_distinct("keys")))
+        .join(_filed_searches(searches), ["kind", "key"])
         .where(has_votes & has_director & has_genres)
         .select("search_id", *shown)
     )
@@ -94,31 +96,25 @@ def _filed_searches(searches: DataFrame) -> DataFrame:
     genres = F.coalesce(F.transform(F.array_compact("genres"), F.lower), F.array())
     text = F.lower("director_text")
     fragment = F.when(F.length(text) >= _FRAGMENT_LENGTH, F.substring(text, 1, _FRAGMENT_LENGTH))
-    key = F.coalesce(
-        _key("actor", F.lower("actor")),
-        _key("director", fragment),
-        _key("genre", F.get(genres, 0)),
-        F.lit("any"),
-    )
-    return searches.select(
-        "search_id", key.alias("key"), genres.alias("all_genres"), text.alias("text"), "min_votes"
-    )
-
-
-def _film_keys() -> Column:
-    def keys(kind: str, values: Column) -> Column:
-        return F.coalesce(F.transform(values, lambda value: _key(kind, value)), F.array())
-
-    fragments = F.regexp_extract_all("director", F.lit(f"(?s)(?=(.{{{_FRAGMENT_LENGTH}}}))"))
-    return F.array_distinct(
-        F.concat(
-            keys("actor", F.col("actors")),
-            keys("director", fragments),
-            keys("genre", F.col("genres")),
-            F.array(F.lit("any")),
-        )
+    narrowest_first = {
+        "actor": F.lower("actor"),
+        "director": fragment,
+        "genre": F.get(genres, 0),
+        "any": F.lit(""),
+    }
+    kind = F.coalesce(*[F.when(key.isNotNull(), name) for name, key in narrowest_first.items()])
+    key = F.coalesce(*narrowest_first.values())
+    other_genres = F.when(kind == "genre", F.array_remove(genres, key)).otherwise(genres)
+    return searches.select("search_id", kind, key, other_genres, text, "min_votes").toDF(
+        "search_id", "kind", "key", "other_genres", "text", "min_votes"
     )
 
 
-def _key(kind: str, value: Column) -> Column:
-    return F.concat(F.lit(f"{kind}:"), value)
+def _film_keys() -> dict[str, Column]:
+    every_fragment = F.lit(f"(?s)(?=(.{{{_FRAGMENT_LENGTH}}}))")
+    return {
+        "actor": pieces(F.lower("cast_names")),
+        "director": F.regexp_extract_all("director", every_fragment),
+        "genre": F.col("genres"),
+        "any": F.array(F.lit("")),
+    }

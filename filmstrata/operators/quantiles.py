@@ -25,9 +25,10 @@ def values_at(
 
     Positions count from 0 and are expressions over ``n_values``, the group's number of values.
     The result has the group columns, which must not be null, ``n_values``, and one column per
-    position. A group without values has no row.
+    position. A group without values has no row. Rows that count for several groups can be given
+    their bands before they are repeated.
     """
-    rows = with_bands(df.select(*groups, value), value)
+    rows = (df if BAND in df.columns else with_bands(df, value)).select(*groups, value, BAND)
     cell = [*groups, BAND]
     holds = {name: at.between(F.col("_first"), F.col("_last")) for name, at in positions.items()}
 

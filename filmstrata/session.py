@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative and multi-step jobs generate more than the default 100 classes and reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so fusing a wide projection into one would be slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -58,6 +58,8 @@ NAME_FIELDS = {
 }
 # The catalogue's columns that hold names joined by "|".
 LIST_COLUMNS = (*NAME_FIELDS, "cast_names")
+# Its columns that hold one name.
+SINGLE_NAME_COLUMNS = ("director", "belongs_to_collection")
 # The columns of a cleaned bundle. All of them count towards a row's completeness.
 CLEANED_COLUMNS = (*SILVER.names, "status", "budget", "revenue")
 
@@ -87,7 +89,7 @@ def flatten(bundles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     columns = {
         **{name: movie[name] for name in SCALAR_FIELDS},
         **{name: join_names(movie[name][field]) for name, field in NAME_FIELDS.items()},
-        "belongs_to_collection": cleaning.blank_to_null(movie["belongs_to_collection"]["name"]),
+        "belongs_to_collection": movie["belongs_to_collection"]["name"],
         **credit_columns(F.col("credits"), rules.cast_names_kept, rules.cast_by_billing),
     }
     flat = bundles.select(*rules.recency, *[value.alias(name) for name, value in columns.items()])
@@ -97,9 +99,11 @@ def flatten(bundles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def clean(bundles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each bundle as its ``CLEANED_COLUMNS`` and recency columns; no row is dropped."""
     known = {name: cleaning.zero_to_null(F.col(name)) for name in ("budget", "revenue", "runtime")}
+    named = (*LIST_COLUMNS, *SINGLE_NAME_COLUMNS)
     return flatten(bundles, rules).withColumns(
         {
             **known,
+            **{name: cleaning.blank_to_null(F.col(name)) for name in named},
             "budget_musd": in_millions(known["budget"]),
             "revenue_musd": in_millions(known["revenue"]),
             "vote_average": cleaning.null_where(F.col("vote_average"), F.col("vote_count") == 0),

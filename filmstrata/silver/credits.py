@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.cleaning import blank_to_null
 from filmstrata.functions.credits import credit_columns
 from filmstrata.operators.columns import require_columns
 from filmstrata.operators.dedupe import latest_per_key
@@ -35,6 +36,7 @@ def backfill_credits(bundles: DataFrame) -> DataFrame:
         )
         .where(F.col("details_at").isNotNull())
         .select("movie_id", "title", "details_at", "credits_at", "facts.*")
+        .withColumns({name: blank_to_null(F.col(name)) for name in ("director", "cast_names")})
     )
 
 

@@ -18,6 +18,7 @@ from filmstrata.silver.catalogue import (
     CLEANED_COLUMNS,
     DEFAULT_RULES,
     LIST_COLUMNS,
+    SINGLE_NAME_COLUMNS,
     Rules,
     clean,
     is_complete,
@@ -136,10 +137,9 @@ def spelling_variants(movies: DataFrame) -> DataFrame:
 
     Reports compare names exactly, so every such variant takes films away from the main entry.
     """
-    singles = ("director", "belongs_to_collection")
-    require_columns(movies, [*LIST_COLUMNS, *singles], "finding spelling variants")
+    require_columns(movies, [*LIST_COLUMNS, *SINGLE_NAME_COLUMNS], "finding spelling variants")
     names = {name: distinct_names(F.col(name)) for name in LIST_COLUMNS}
-    names |= {name: F.array_compact(F.array(name)) for name in singles}
+    names |= {name: F.array_compact(F.array(name)) for name in SINGLE_NAME_COLUMNS}
     spellings = materialize(
         movies.select(stacked(names, "attribute", "names"))
         .select("attribute", F.explode("names").alias("spelling"))

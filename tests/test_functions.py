@@ -104,7 +104,8 @@ def test_a_field_of_the_wrong_type_costs_only_itself(any_mode):
 
 def test_joining_skips_null_names_and_gives_null_for_nothing(any_mode):
     lists = [["a", None, "b"], [], [None], [" "], None, ["", ""]]
-    joined = evaluate(any_mode, names.join_names(F.col("x")), lists, "array<string>")
+    cleaned = cleaning.blank_to_null(names.join_names(F.col("x")))
+    joined = evaluate(any_mode, cleaned, lists, "array<string>")
     assert joined == ["a|b", None, None, None, None, "|"]
 
 
@@ -131,7 +132,8 @@ def test_credit_columns(any_mode):
     inputs = [{"cast": cast, "crew": crew}, unnamed_first, {"crew": []}, None]
 
     def columns(**options):
-        found = F.struct(*credits.credit_columns(F.col("x"), 4, **options).values())
+        director, cast_names, *sizes = credits.credit_columns(F.col("x"), 4, **options).values()
+        found = F.struct(*map(cleaning.blank_to_null, (director, cast_names)), *sizes)
         return [tuple(row) for row in evaluate(any_mode, found, inputs, CREDITS.simpleString())]
 
     assert columns() == [
