@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from posixpath import basename
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.measures import MIN_RANKED_BUDGET_MUSD, MIN_RANKED_VOTES
 from filmstrata.operators.columns import require_columns
 from filmstrata.operators.top import rank_by
+from filmstrata.session import side_by_side
 from filmstrata.sources.csv_folder import write_csv
 from filmstrata.workspace import checkpoint
 
@@ -89,12 +88,9 @@ def publish_rankings(films: DataFrame, rankings: Sequence[Ranking], output_dir:
     """Replace each list's CSV folder below ``output_dir``, and return the rows of all lists."""
     lists = checkpoint(rank_all(films, rankings))
 
-    @inheritable_thread_target(films.sparkSession)
     def publish(ranking: Ranking) -> None:
         rows = lists.where(F.col("kpi") == ranking.name).coalesce(1).sortWithinPartitions("place")
         write_csv(rows.select(ranking.columns), f"{output_dir}/{ranking.folder}", single_file=True)
 
-    # Each write is a single short task that mostly waits for the file system.
-    with ThreadPoolExecutor(max_workers=len(rankings)) as writers:
-        list(writers.map(publish, rankings))
+    side_by_side(films.sparkSession, publish, rankings)
     return lists

@@ -1,0 +1,61 @@
+"""Score a block of lined-up films against those standing near them, inside a Spark task."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Sending this module along with the tasks spares the Python workers an installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A feature is one long: a term's hash, with its squared weight in these low bits. A term weighs the
+# same in every film, so the features that two films share are the addends of their dot product.
+WEIGHT_MASK = 0xFFFF
+
+CANDIDATE = "id bigint, similar_id bigint, similarity double"
+
+
+def closest_in_line(block: pa.Table, *, reach: int, length: int) -> pa.Table:
+    """For each film that is ``at_home``, its ``length`` best among the ``reach`` on either side."""
+    block = block.sort_by("position")
+    ids, norms = block["id"].to_numpy(), block["norm"].to_numpy()
+    ahead = _products_ahead(block["features"].combine_chunks(), reach)
+
+    films = np.flatnonzero(block["at_home"].to_numpy())[:, None]
+    gaps = np.r_[-reach:0, 1 : reach + 1]
+    others = np.clip(films + gaps, 0, len(ids) - 1)
+    # A film without features has the norm 0; all other norms are at least 1.
+    scale = np.maximum(norms[films] * norms[others], 1.0)
+    cosines = np.minimum(ahead[np.minimum(films, others), np.abs(gaps)] / scale, 1.0)
+    cosines[others != films + gaps] = -np.inf
+
+    best = np.lexsort((ids[others], -cosines))[:, :length]
+    others, cosines = np.take_along_axis(others, best, 1), np.take_along_axis(cosines, best, 1)
+    real = np.isfinite(cosines)
+    films = np.broadcast_to(films, real.shape)
+    return pa.table(
+        {"id": ids[films[real]], "similar_id": ids[others[real]], "similarity": cosines[real]}
+    )
+
+
+def _products_ahead(features: pa.ListArray, reach: int) -> np.ndarray:
+    """At ``[row, gap]``, the dot product of the films in ``row`` and ``row + gap``."""
+    values = features.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
+    by_feature = np.argsort(values, kind="stable")
+    values, rows = values[by_feature], rows[by_feature]
+
+    products = np.zeros((len(features), reach + 1), dtype=np.int64)
+    uses = np.arange(len(values))
+    # A use of a feature meets the next uses in turn, until one is of another or out of reach.
+    for step in range(1, reach + 1):
+        uses = uses[uses + step < len(values)]
+        gaps = rows[uses + step] - rows[uses]
+        meets = (values[uses + step] == values[uses]) & (gaps <= reach)
+        uses = uses[meets]
+        cells = rows[uses] * (reach + 1) + gaps[meets]
+        np.add.at(products.reshape(-1), cells, values[uses] & WEIGHT_MASK)
+    return products

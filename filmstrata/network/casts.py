@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.names import distinct_names
 from filmstrata.operators.columns import require_columns
+from filmstrata.operators.counting import summarize
+from filmstrata.operators.skew import join_group_table
+from filmstrata.workspace import materialize
 
 
 def casts(movies: DataFrame, *columns: str) -> DataFrame:
@@ -20,3 +25,24 @@ def roles(film_casts: DataFrame) -> DataFrame:
     """One row per film and ``actor`` of :func:`casts`."""
     # No cast is empty. The outer form only keeps Spark from splitting the names again to check.
     return film_casts.withColumn("actor", F.explode_outer("actors")).drop("actors")
+
+
+@dataclass(frozen=True)
+class CastGraph:
+    """Two stored tables in which actors go by a number, which is cheaper to shuffle than a name.
+
+    ``actors`` has ``actor, actor_no, n_movies``. ``links`` has a row per film and actor, with the
+    film's columns, ``actor_no`` and ``n_movies``.
+    """
+
+    actors: DataFrame
+    links: DataFrame
+
+
+def cast_graph(film_casts: DataFrame, min_movies: int = 1) -> CastGraph:
+    """The graph of the actors who are in ``min_movies`` or more of the given :func:`casts`."""
+    played = roles(film_casts)
+    counted = summarize(played, ["actor"], {}, min_rows=min_movies)
+    actors = materialize(counted.withColumn("actor_no", F.monotonically_increasing_id()))
+    links = join_group_table(played, actors, ["actor"], "n_movies").drop("actor")
+    return CastGraph(actors, materialize(links))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.network.casts import casts, roles
-from filmstrata.operators.skew import join_group_table
+from filmstrata.network.casts import cast_graph, casts
 from filmstrata.session import shuffle_width
 from filmstrata.workspace import materialize
 
@@ -30,22 +29,14 @@ def actor_scores(
     shuffles only partial sums. The scores are saved every few iterations, which bounds both the
     size of the plan and the work that a lost executor costs.
     """
-    played = roles(casts(movies))
-    actors = materialize(
-        played.groupBy("actor")
-        .agg(F.count("*").alias("n_movies"))
-        .withColumn("actor_no", F.monotonically_increasing_id())
-    )
+    graph = cast_graph(casts(movies))
+    actors = graph.actors
     n_actors, most_films = actors.agg(F.count("*"), F.zeroifnull(F.max("n_movies"))).first()
     even_share = 1.0 / max(n_actors, 1)
 
     n_shards = F.ceil(F.col("n_movies") / films_per_shard)
     actor_key = ["actor_no", "shard"] if most_films > films_per_shard else ["actor_no"]
-    links = materialize(
-        join_group_table(played, actors, ["actor"], "n_movies").select(
-            "id", "actor_no", F.pmod(F.xxhash64("id"), n_shards).alias("shard")
-        )
-    )
+    links = graph.links.withColumn("shard", F.pmod(F.xxhash64("id"), n_shards))
     films_of = _cached_lists(links, actor_key, "id")
     cast_of = _cached_lists(links, ["id"], "actor_no")
 

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from filmstrata.network.casts import casts, roles
 from filmstrata.operators.components import connected_components
-from filmstrata.operators.skew import with_group_totals
+from filmstrata.operators.counting import summarize
+from filmstrata.operators.skew import join_group_table, with_group_totals
 from filmstrata.workspace import materialize
 
 
 def actor_circles(movies: DataFrame) -> DataFrame:
     """Each actor's circle, named by its first member, with its numbers of actors and films.
 
-    Linking a cast to one of its members connects it as well as linking all pairs would. The same
-    member counts the film for the circle.
+    The graph is one of films. Linking an actor's films to one of them, their home film, connects
+    them as well as linking all pairs would. Each film is counted by the first actor of its cast.
     """
-    played = roles(casts(movies).withColumn("anchor", F.array_min("actors")))
-    labels = connected_components(played.select(F.col("actor").alias("a"), F.col("anchor").alias("b")))
-    actors = materialize(
-        played.groupBy("actor")
-        .agg(F.count_if(F.col("actor") == F.col("anchor")).alias("n_anchored"))
-        .join(labels.withColumnRenamed("node", "actor"), "actor", "left")
-        .withColumn("component", F.coalesce("component", "actor"))
+    played = roles(casts(movies).withColumn("lead", F.col("actors")[0]))
+    measures = {"home": F.min("id"), "n_led": F.count_if(F.col("actor") == F.col("lead"))}
+    actors = materialize(summarize(played, ["actor"], measures))
+    links = join_group_table(played, actors.where(F.col("n_movies") > 1), ["actor"], "n_movies")
+    labels = connected_components(links.select(F.col("id").alias("a"), F.col("home").alias("b")))
+    placed = actors.join(labels.withColumnRenamed("node", "home"), "home", "left").select(
+        "actor", "n_led", F.coalesce("component", "home").alias("component")
     )
-    totals = {"circle": F.min("actor"), "circle_movies": F.sum("n_anchored")}
-    circles = with_group_totals(actors, ["component"], totals, size="circle_size")
+    totals = {"circle": F.min("actor"), "circle_movies": F.sum("n_led")}
+    circles = with_group_totals(materialize(placed), ["component"], totals, size="circle_size")
     return circles.select("actor", "circle", "circle_size", "circle_movies")

@@ -12,7 +12,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.names import join_names
 from filmstrata.network.casts import casts, roles
+from filmstrata.operators.columns import suffixed
 from filmstrata.operators.skew import join_group_table, tiled_join, with_group_totals
 from filmstrata.workspace import materialize
 
@@ -31,25 +33,24 @@ def similar_cast_pairs(
     distinct = materialize(
         films.groupBy("actors").agg(F.min("id").alias("cast_id"), F.count("*").alias("n_films"))
     )
-    copied = distinct.where(F.col("n_films") > 1)
-    candidates = _candidates(distinct, Fraction(min_similarity).limit_denominator(10**6)).union(
-        copied.select("cast_id", "cast_id")
-    )
+    threshold = Fraction(min_similarity).limit_denominator(10**6)
+    with_own_copies = distinct.where(F.col("n_films") > 1).select("cast_id", "cast_id")
+    candidates = _candidates(distinct, threshold).union(with_own_copies)
 
     n_shared = F.size(F.array_intersect("actors_a", "actors_b"))
     n_either = F.size("actors_a") + F.size("actors_b") - n_shared
     pairs = (
-        candidates.join(_suffixed(distinct, "a"), "cast_id_a")
-        .join(_suffixed(distinct, "b"), "cast_id_b")
+        candidates.join(suffixed(distinct, "a"), "cast_id_a")
+        .join(suffixed(distinct, "b"), "cast_id_b")
         .withColumns({"n_shared": n_shared, "similarity": n_shared / n_either})
         .where(F.col("similarity") >= min_similarity)
         .drop("actors_a", "actors_b")
     )
 
-    members = materialize(join_group_table(films, distinct, ["actors"], "n_films").drop("actors"))
+    members = materialize(_members(films, distinct))
     for side in "ab":
         pairs = tiled_join(
-            pairs, _suffixed(members, side), f"cast_id_{side}", f"n_films_{side}", f"id_{side}"
+            pairs, suffixed(members, side), f"cast_id_{side}", f"n_films_{side}", f"id_{side}"
         )
     return pairs.where("cast_id_a != cast_id_b OR id_a < id_b").select(
         F.least("id_a", "id_b").alias("id_a"),
@@ -59,6 +60,20 @@ def similar_cast_pairs(
     )
 
 
+def _members(films: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``id, cast_id, n_films`` of every film. Copies find their cast by a digest of fixed size."""
+
+    def digested(df: DataFrame) -> DataFrame:
+        digest = F.unhex(F.sha2(join_names(F.col("actors")), 256))
+        return df.withColumn("digest", digest).drop("actors")
+
+    copied = F.col("n_films") > 1
+    alone = distinct.where(~copied).select(F.col("cast_id").alias("id"), "cast_id", "n_films")
+    shared_casts = digested(distinct.where(copied))
+    copies = join_group_table(digested(films), shared_casts, ["digest"], "n_films")
+    return alone.unionByName(copies.drop("digest"))
+
+
 def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """``cast_id_a, cast_id_b`` of the casts that can be similar enough, the smaller one first."""
     ranked = (
@@ -76,11 +91,9 @@ def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     # Similar casts share at least this part of their two sizes added together.
     part = threshold / (1 + threshold)
     own = ("cast_id", "size", "rest")
-    smaller = fronts.where(_at_least(F.col("rest"), part, 2 * F.col("size")))
+    smaller = suffixed(fronts.where(_at_least(F.col("rest"), part, 2 * F.col("size"))), "a", own)
     return (
-        tiled_join(
-            _suffixed(smaller, "a", own), _suffixed(fronts, "b", own), "actor", "n_casts", "cast_id_b"
-        )
+        tiled_join(smaller, suffixed(fronts, "b", own), "actor", "n_casts", "cast_id_b")
         .where("size_a < size_b OR (size_a = size_b AND cast_id_a < cast_id_b)")
         .where(_at_least(F.least("rest_a", "rest_b"), part, F.col("size_a") + F.col("size_b")))
         .select("cast_id_a", "cast_id_b")
@@ -91,7 +104,3 @@ def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
 def _at_least(count: Column, share: Fraction, whole: Column) -> Column:
     """``count >= share * whole`` in integers, where no rounding can lose a pair."""
     return count.cast("bigint") * share.denominator >= whole.cast("bigint") * share.numerator
-
-
-def _suffixed(df: DataFrame, side: str, columns: tuple[str, ...] = ()) -> DataFrame:
-    return df.withColumnsRenamed({name: f"{name}_{side}" for name in columns or df.columns})

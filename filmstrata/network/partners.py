@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.network.casts import casts, roles
+from filmstrata.network.casts import cast_graph, casts, roles
+from filmstrata.operators.columns import suffixed
 from filmstrata.operators.counting import summarize
-from filmstrata.operators.skew import tiled_join, with_group_totals
+from filmstrata.operators.dedupe import latest_per_key
+from filmstrata.operators.skew import tiled_join
 from filmstrata.workspace import materialize
 
+# A cast with more names than this is a crowd. The catalogue normally keeps 30.
+CROWD_SIZE = 40
+
 
 def director_partnerships(movies: DataFrame, min_movies: int = 2) -> DataFrame:
     """Revenue and rating of the films of each actor and director who share enough of them."""
@@ -18,47 +23,70 @@ def director_partnerships(movies: DataFrame, min_movies: int = 2) -> DataFrame:
     return summarize(played, ["actor", "director"], measures, min_rows=min_movies)
 
 
-def recurring_costars(movies: DataFrame) -> DataFrame:
+def recurring_costars(movies: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """All pairs of actors with two or more films in common, and how exclusive each pair is.
 
-    Casts are not paired up in full. Of two shared films the smaller cannot be either actor's largest
-    film, so every actor sits out their largest one: those with a single film drop out altogether,
-    and one huge cast yields no pairs at all. That hides at most one shared film of a pair, the
-    smaller of their two largest, which is then looked up directly. The result is exact.
+    Actors with a single film drop out first. An ordinary cast then costs a bounded number of rows.
+    A crowd would not, so every actor sits out the largest crowd that they are in. That hides at
+    most one film of any pair, which is looked up afterwards, and the result is exact.
     """
-    played = roles(casts(movies, "revenue_musd").withColumn("cast_size", F.size("actors")))
-    largest = {"largest": F.max(F.struct("cast_size", "id"))}
-    regulars = materialize(with_group_totals(played, ["actor"], largest, size="n", min_size=2))
+    sized = casts(movies, "revenue_musd").withColumn("cast_size", F.size("actors"))
+    graph = cast_graph(sized, min_movies=2)
+    crowds = materialize(graph.links.where(F.col("cast_size") > crowd_size))
+    sat_out = latest_per_key(
+        crowds.select("actor_no", "cast_size", "id"), ["actor_no"], ["cast_size", "id"]
+    )
+    seen = _shared_films(graph.links.join(sat_out, ["actor_no", "id"], "left_anti"))
+    n_either = F.col("n_movies_a") + F.col("n_movies_b") - F.col("n_movies")
+    return (
+        _add_hidden_film(seen, sat_out, crowds)
+        .where(F.col("n_movies") >= 2)
+        .join(suffixed(graph.actors, "a"), "actor_no_a")
+        .join(suffixed(graph.actors, "b"), "actor_no_b")
+        .select(
+            F.least("actor_a", "actor_b").alias("actor_a"),
+            F.greatest("actor_a", "actor_b").alias("actor_b"),
+            "n_movies",
+            "total_revenue_musd",
+            (F.col("n_movies") / n_either).alias("overlap"),
+        )
+    )
 
-    def side(suffix: str) -> DataFrame:
-        taking_part = regulars.where(F.col("id") != F.col("largest.id"))
-        return taking_part.withColumnsRenamed({c: f"{c}_{suffix}" for c in ("actor", "n", "largest")})
 
-    a_ends_first = F.col("largest_a") <= F.col("largest_b")
-    met = (
-        tiled_join(side("a"), side("b").drop("revenue_musd"), "id", "cast_size", spread_by="actor_b")
-        .where(F.col("actor_a") < F.col("actor_b"))
-        .groupBy(
-            "actor_a",
-            "actor_b",
-            (F.col("n_a") + F.col("n_b")).alias("n_both"),
-            F.least("largest_a", "largest_b")["id"].alias("id"),
-            F.when(a_ends_first, F.col("actor_b")).otherwise(F.col("actor_a")).alias("actor"),
-        )
-        .agg(F.count("*").alias("n_seen"), F.sum("revenue_musd").alias("revenue_seen"))
+def _shared_films(links: DataFrame) -> DataFrame:
+    """The number and the revenue of the films that each two actors have in common."""
+    first = suffixed(links, "a", ["actor_no"])
+    second = suffixed(links.select("id", "cast_size", "actor_no"), "b", ["actor_no"])
+    return (
+        tiled_join(first, second, "id", "cast_size", spread_by="actor_no_b")
+        .where(F.col("actor_no_a") < F.col("actor_no_b"))
+        .groupBy("actor_no_a", "actor_no_b")
+        .agg(F.count("*").alias("n_movies"), F.sum("revenue_musd").alias("total_revenue_musd"))
     )
 
-    hidden = regulars.select("id", "actor", "revenue_musd", F.lit(1).alias("n_hidden"))
-    n_shared = F.col("n_seen") + F.zeroifnull("n_hidden")
-    revenue = F.coalesce(F.col("revenue_seen") + F.col("revenue_musd"), "revenue_seen", "revenue_musd")
+
+def _add_hidden_film(pairs: DataFrame, sat_out: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Count in the smaller of the crowds that two actors sat out, if both of them are in it.
+
+    They cannot both be in a larger one, as the other actor would have sat that one out instead.
+    """
+    skipped = sat_out.select("actor_no", F.struct("cast_size", "id").alias("crowd"))
+    a_sat_it_out = F.col("crowd_a") <= F.col("crowd_b")
+    sought = {
+        "id": F.when(a_sat_it_out, F.col("crowd_a.id")).otherwise(F.col("crowd_b.id")),
+        "actor_no": F.when(a_sat_it_out, F.col("actor_no_b")).otherwise(F.col("actor_no_a")),
+    }
+    total, extra = F.col("total_revenue_musd"), F.col("revenue_musd")
+    members = crowds.select("id", "actor_no", extra, F.lit(1).alias("n_hidden"))
     return (
-        met.join(hidden, ["id", "actor"], "left")
-        .where(n_shared >= 2)
+        pairs.join(suffixed(skipped, "a"), "actor_no_a", "left")
+        .join(suffixed(skipped, "b"), "actor_no_b", "left")
+        .withColumns(sought)
+        .join(members, list(sought), "left")
         .select(
-            "actor_a",
-            "actor_b",
-            n_shared.alias("n_movies"),
-            revenue.alias("total_revenue_musd"),
-            (n_shared / (F.col("n_both") - n_shared)).alias("overlap"),
+            "actor_no_a",
+            "actor_no_b",
+            (F.col("n_movies") + F.zeroifnull("n_hidden")).alias("n_movies"),
+            F.coalesce(total + extra, total, extra).alias("total_revenue_musd"),
         )
     )

@@ -53,3 +53,8 @@ def stacked(values: Mapping[str, Column], label: str, value: str) -> Column:
     """A generator for ``select`` that gives one ``(label, value)`` row per entry of ``values``."""
     rows = [F.struct(F.lit(name).alias(label), col.alias(value)) for name, col in values.items()]
     return F.inline(F.array(*rows))
+
+
+def suffixed(df: DataFrame, side: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Add ``_<side>`` to the names of ``columns``, by default all, to tell two join sides apart."""
+    return df.withColumnsRenamed({name: f"{name}_{side}" for name in columns or df.columns})

@@ -18,6 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. Nodes linked only to themselves are left out.
     Every join is between stored tables, which lets adaptive execution split the keys of hubs.
+    Nodes may have any type, but numbers are aggregated without a sort.
     """
     edges, n_edges = materialize_counted(edges.where(F.col("a") != F.col("b")))
     merges = []
@@ -43,7 +44,7 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
         F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b"), F.col("a")
     ).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    best = F.min_by("offer", F.struct(F.xxhash64(F.lit(seed), "offer"), "offer"))
+    best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
     choices = materialize(offers.groupBy("node").agg(best.alias("component")))
     # Following the choices two steps further merges more, and costs less than a pass over edges.
     return materialize(_relabel(_relabel(choices, "component", choices), "component", choices))

@@ -5,10 +5,16 @@ The jobs give the same results on any session; these settings only make them che
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever the measured partitions fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, microseconds have min/max statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -51,3 +59,13 @@ def shuffle_width(spark: SparkSession) -> int:
         spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         or spark.conf.get("spark.sql.shuffle.partitions")
     )
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run an action for all items at once, so that short Spark jobs do not wait for each other."""
+    with ThreadPoolExecutor() as threads:
+        # Each thread needs its own copy of the caller's job group and scheduler pool.
+        runs = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [run.result() for run in runs]

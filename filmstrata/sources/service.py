@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from filmstrata.schemas import RESPONSE, TEXT, extend
 
-# This is the only code that runs in Python workers. Sending it along spares them an installation.
+# Sending this module along with the tasks spares the Python workers an installation.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)

@@ -10,9 +10,12 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
+from filmstrata.folders import Folder
+
 _VERSION_NAME = re.compile(r"v(\d+)")
 
 
@@ -28,28 +31,25 @@ class VersionedFolder:
     """The versions below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
         self.root = root.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def numbers(self) -> list[int]:
         """The numbers of the published versions, ascending."""
-        if not self._files.exists(self._path(self.root)):
-            return []
-        names = [entry.getPath().getName() for entry in self._files.listStatus(self._path(self.root))]
-        return sorted(int(match[1]) for match in map(_VERSION_NAME.fullmatch, names) if match)
+        matches = map(_VERSION_NAME.fullmatch, Folder(self.spark, self.root).names())
+        return sorted(int(match[1]) for match in matches if match)
 
     def part(self, number: int, name: str) -> str:
         """The path of the subfolder ``name`` of a version."""
-        return f"{self._folder(number)}/{name}"
+        return f"{self._path(number)}/{name}"
 
     def has_part(self, number: int, name: str) -> bool:
         """Whether the version has such a subfolder."""
-        return self._files.exists(self._path(self.part(number, name)))
+        return Folder(self.spark, self.part(number, name)).exists()
 
     def part_bytes(self, number: int, name: str) -> int:
         """The size of the subfolder's files."""
-        return self._files.getContentSummary(self._path(self.part(number, name))).getLength()
+        return Folder(self.spark, self.part(number, name)).size()
 
     def draft(self, number: int | None = None) -> Draft:
         """A place to write a version, by default the one after the latest."""
@@ -59,11 +59,11 @@ class VersionedFolder:
 
     def publish(self, draft: Draft) -> None:
         """Make the draft visible, or raise if another writer has taken its number."""
-        source, target = self._path(draft.folder), self._path(self._folder(draft.number))
-        moved = not self._files.exists(target) and self._files.rename(source, target)
+        target = Folder(self.spark, self._path(draft.number))
+        moved = not target.exists() and Folder(self.spark, draft.folder).rename_to(target)
         # Renaming onto a folder that has just appeared moves the draft inside it, still hidden.
-        if not moved or self._files.exists(self._path(target, source.getName())):
+        if not moved or self.has_part(draft.number, basename(draft.folder)):
             raise OSError(f"could not publish version {draft.number} of {self.root}")
 
-    def _folder(self, number: int) -> str:
+    def _path(self, number: int) -> str:
         return f"{self.root}/v{number:08d}"

@@ -14,6 +14,7 @@ from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.landing_zone import LandingZone
 from filmstrata.sources.tables import write_table
 from filmstrata.streaming.job import StreamJob
+from filmstrata.workspace import temporary_steps
 
 
 class RequestLanding(StreamJob):
@@ -48,9 +49,10 @@ class RequestLanding(StreamJob):
         batch = write_table(tallies.join(statuses, "movie_id", "left"), f"{self.output_dir}/batch")
         first_seen = batch.where(F.col("status").isNull()).drop("status")
         run_id = f"{self.output_dir}#{batch_id}"
-        handled = land_missing(first_seen, self.details, self.credits, self.zone, run_id)
         seen_before = batch.where(F.col("status").isNotNull())
-        self.ledger.merge(handled.unionByName(seen_before), version=batch_id)
+        with temporary_steps():
+            handled = land_missing(first_seen, self.details, self.credits, self.zone, run_id)
+            self.ledger.merge(handled.unionByName(seen_before), version=batch_id)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps_of_block: ContextVar[list[Folder] | None] = ContextVar("steps_of_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -40,14 +47,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a Parquet table in the shared folder, and read it from there.
+    """Compute ``df`` once into a new Parquet table in the shared folder, and read it from there.
 
     A checkpoint inherits the planner's size estimate, which grows with every join of a loop. A
-    table has a measured size, so Spark broadcasts it when it really is small and only then.
+    table has a measured size, so Spark broadcasts it when it really is small and only then. It is
+    removed at the end of the enclosing :func:`temporary_steps` block, or else of the application.
     """
-    path = fresh_folder(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_folder(spark, "step")
+    df.write.parquet(path, mode="errorifexists")
+    if (steps := _steps_of_block.get()) is None:
+        Folder(spark, path).remove_at_exit()
+    else:
+        steps.append(Folder(spark, path))
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
@@ -55,3 +68,16 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(df.observe(written, F.count("*").alias("n_rows")))
     return stored, written.get["n_rows"]
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the tables that the block materialized, so that a long-lived job piles none up."""
+    steps: list[Folder] = []
+    token = _steps_of_block.set(steps)
+    try:
+        yield
+    finally:
+        _steps_of_block.reset(token)
+        for step in steps:
+            step.remove()

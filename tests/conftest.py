@@ -15,6 +15,10 @@ def spark():
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # On tables this small, the JVM's optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmstrata.network.careers import frequent_actors
 from filmstrata.network.centrality import actor_scores
@@ -106,6 +107,18 @@ def test_similar_casts_at_other_thresholds(movies, threshold, min_actors):
     assert_same_rows(rows(similar_cast_pairs(movies, threshold, min_actors)), expected)
 
 
+@pytest.mark.parametrize("crowd_size", [0, 4, 40])
+def test_costars_are_the_same_whichever_casts_count_as_crowds(movies, crowd_size):
+    expected = []
+    for a, b in combinations(sorted(FILMS), 2):
+        if len(shared := FILMS[a] & FILMS[b]) >= 2:
+            revenues = [float(i) for i in shared if i > 200]
+            overlap = len(shared) / len(FILMS[a] | FILMS[b])
+            expected.append((a, b, len(shared), sum(revenues) if revenues else None, overlap))
+    earning = movies.withColumn("revenue_musd", F.when(F.col("id") > 200, F.col("id") * 1.0))
+    assert_same_rows(rows(recurring_costars(earning, crowd_size)), expected)
+
+
 def test_one_huge_cast_is_not_paired_up(spark):
     # Pairing this cast in full would make 800 million rows.
     names = [f"P{n}" for n in range(40_000)]
