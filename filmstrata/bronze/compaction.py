@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.utc import month_of_epoch
 from filmstrata.operators.columns import require_columns
+from filmstrata.operators.skew import thin_out_copies
 from filmstrata.schemas import BUNDLE
 
 # Rows that agree in these columns are one fetch delivered more than once.
 FETCH_KEY = ("movie_id", "fetched_at")
+# This many bundles make a Parquet file of roughly 128 MB.
+ROWS_PER_FILE = 500_000
 
 
 def with_fetch_month(bundles: DataFrame) -> DataFrame:
@@ -18,16 +21,26 @@ def with_fetch_month(bundles: DataFrame) -> DataFrame:
     return bundles.withColumn("fetch_month", month_of_epoch(F.col("fetched_at")))
 
 
-def compact(bundles: DataFrame, path: str) -> DataFrame:
+def compact(bundles: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write each fetch once into a folder per month, and return the stored table.
 
-    Only the months that occur in ``bundles`` are replaced, so pass all bundles of those months.
-    Rebalancing splits a busy month over many files and gives a quiet one a single file.
+    Only the months that occur in ``bundles`` are replaced, so pass all bundles of those months. A
+    busy month is dealt into many files and a quiet one gets a single file. Copies of a fetch go to
+    the same file, so one shuffle of the bundles both lays them out and brings copies together.
     """
     require_columns(bundles, BUNDLE.names, "compacting bundles")
-    history = with_fetch_month(bundles.dropDuplicates(list(FETCH_KEY)))
-    writer = history.hint("rebalance", "fetch_month").write.partitionBy("fetch_month")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    n_files = F.ceil(F.count("*") / rows_per_file).alias("_n_files")
+    calendar = with_fetch_month(bundles).groupBy("fetch_month").agg(n_files)
+    history = (
+        with_fetch_month(thin_out_copies(bundles, FETCH_KEY))
+        .join(F.broadcast(calendar), "fetch_month", "left")
+        .withColumn("_file", F.pmod(F.xxhash64(*FETCH_KEY), "_n_files"))
+        .repartition("fetch_month", "_file")
+        .dropDuplicates(["fetch_month", "_file", *FETCH_KEY])
+        .select(*bundles.columns, "fetch_month")
+    )
+    writer = history.write.partitionBy("fetch_month").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
     return bundles.sparkSession.read.schema(history.schema).parquet(path)
 
 

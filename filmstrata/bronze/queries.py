@@ -105,3 +105,8 @@ def fetch_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "detail_responses"),
         read_table(spark, data_dir, "credit_responses"),
     )
+
+
+def download_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the films by the calls that they took, to see how many retries are worth making."""
+    return responses.attempts_needed(read_table(spark, data_dir, "detail_responses"))

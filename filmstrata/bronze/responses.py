@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.json_text import is_filled_json_object, is_json_object, top_level_fields
 from filmstrata.functions.utc import date_of_instant
 from filmstrata.operators.columns import require_columns
+from filmstrata.operators.skew import with_group_totals
 from filmstrata.workspace import materialize
 
 FIRST_ERROR_STATUS = 400
@@ -109,3 +110,21 @@ def daily_outcomes(details: DataFrame, credits: DataFrame) -> DataFrame:
         .groupBy("fetch_date", "endpoint", "outcome")
         .agg(F.count("*").alias("n_calls"), F.count_distinct("movie_id").alias("n_movies"))
     )
+
+
+def attempts_needed(details: DataFrame) -> DataFrame:
+    """How many films took how many calls to their first usable details, or failed that often."""
+    require_columns(details, [*_ANSWER, "http_status"], "counting attempts")
+    usable = has_usable_details().alias("usable")
+    calls = materialize(details.select("movie_id", "received_at", "fetch_id", usable).distinct())
+    turn = F.struct("received_at", "fetch_id")
+    first_success = {"first_success": F.min(F.when(F.col("usable"), turn))}
+    return (
+        with_group_totals(calls, ["movie_id"], first_success)
+        .withColumn("succeeded", F.col("first_success").isNotNull())
+        .where(~F.col("succeeded") | (turn <= F.col("first_success")))
+        .groupBy("movie_id", "succeeded")
+        .agg(F.count("*").alias("n_attempts"))
+        .groupBy("succeeded", "n_attempts")
+        .agg(F.count("*").alias("n_movies"))
+    )

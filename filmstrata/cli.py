@@ -21,6 +21,7 @@ from filmstrata.sources.json_folder import read_json_folder
 from filmstrata.sources.service import FilmService
 
 API_KEY_VARIABLE = "FILMSTRATA_API_KEY"
+LOG_LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:31}{inspect.getdoc(job)}")
         return
-    _start_logging(args.log_file)
+    _start_logging(args.log_level, args.log_file)
     result = _run_job(args) if args.command == "run" else _fetch(args)
     if args.csv:
         write_csv(result, args.csv)
@@ -66,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     shared.add_argument("--csv", help="write the result to this folder instead of showing it")
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    shared.add_argument("--log-level", choices=LOG_LEVELS, default="INFO")
     shared.add_argument("--log-file", help="also log to this file, which is rotated")
 
     parser = argparse.ArgumentParser(prog="filmstrata", description=__doc__)
@@ -101,9 +103,9 @@ def _assignment(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _start_logging(log_file: str | None) -> None:
+def _start_logging(level: str, log_file: str | None) -> None:
     handlers: list[logging.Handler] = [logging.StreamHandler()]
     if log_file:
         handlers.append(RotatingFileHandler(log_file, maxBytes=10 * 2**20, backupCount=5))
     logging.basicConfig(handlers=handlers, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("filmstrata").setLevel(logging.INFO)
+    logging.getLogger("filmstrata").setLevel(level)

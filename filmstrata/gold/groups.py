@@ -51,8 +51,7 @@ def compare_franchise_films(movies: DataFrame, median_accuracy: int | None = Non
         summarize(movies.withColumn("is_franchise", is_franchise()), ["is_franchise"], means)
         .join(median_roi_by_franchise(movies, median_accuracy), "is_franchise", "left")
         .select("is_franchise", "n_movies", first_mean, "median_roi", *other_means)
-        .repartition(1)
-        .sortWithinPartitions(F.desc("is_franchise"))
+        .orderBy(F.desc("is_franchise"))
     )
 
 

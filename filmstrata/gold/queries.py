@@ -10,7 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.gold import charts, groups, rankings, search, sketches, statistics, table, trends
+from filmstrata.gold import (
+    charts,
+    groups,
+    rankings,
+    returns,
+    search,
+    sketches,
+    statistics,
+    table,
+    trends,
+)
 from filmstrata.operators.counting import token_counts, value_counts
 from filmstrata.silver.catalogue import NAME_FIELDS
 from filmstrata.sources.keyed_table import KeyedTable
@@ -75,6 +85,13 @@ def kpi_audience_rankings(
     return lists.drop("metric_value")
 
 
+def top_weighted_ratings(
+    spark: SparkSession, data_dir: str, length: int = 10, prior_votes: int = rankings.PRIOR_VOTES
+) -> DataFrame:
+    """Rank the best films by a rating that trusts each one as far as its number of votes allows."""
+    return rankings.best_by_weighted_rating(_movies(spark, data_dir), length, prior_votes)
+
+
 def search_genres_actor(
     spark: SparkSession,
     data_dir: str,
@@ -161,6 +178,18 @@ def attribute_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.attribute_summary(_movies(spark, data_dir))
 
 
+def budget_tier_returns(
+    spark: SparkSession, data_dir: str, tiers: Sequence[float] = returns.BUDGET_TIERS
+) -> DataFrame:
+    """Show which sizes of budget pay off, and how often they make a loss or a hit."""
+    return returns.returns_by_budget_tier(_movies(spark, data_dir), tiers)
+
+
+def release_month_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which months of the year releases pay off."""
+    return returns.returns_by_release_month(_movies(spark, data_dir))
+
+
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give dashboard totals by release year, primary genre and franchise flag, with subtotals."""
     return groups.dashboard_cube(_movies(spark, data_dir))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from posixpath import basename
 
 from pyspark.sql import DataFrame
@@ -12,15 +11,18 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.measures import MIN_RANKED_BUDGET_MUSD, MIN_RANKED_VOTES
 from filmstrata.operators.columns import require_columns
-from filmstrata.operators.top import rank_by
+from filmstrata.operators.top import Contest, rank_by, top_lists
 from filmstrata.session import side_by_side
 from filmstrata.sources.csv_folder import write_csv
 from filmstrata.workspace import checkpoint
 
+# How many votes of average rating are added to each film's own in a weighted rating.
+PRIOR_VOTES = 100
+
 
 @dataclass(frozen=True)
 class Ranking:
-    """One list: where it is written, what it ranks, what it shows beside that, and who competes."""
+    """One list: its folder, the number it ranks, what it shows beside that, and who competes."""
 
     folder: str
     measure: str
@@ -39,6 +41,13 @@ class Ranking:
         """The columns of the list's CSV file."""
         return list(dict.fromkeys(["title", self.measure, *self.beside]))
 
+    def contest(self) -> Contest:
+        """The list in terms of a score that is highest for its first film."""
+        score = -F.col(self.measure) if self.ascending else F.col(self.measure)
+        for condition in self.filters:
+            score = F.when(F.expr(condition), score)
+        return Contest(score, self.length)
+
 
 _MONEY = ("revenue_musd", "budget_musd", "profit_musd")
 _VOTES = ("vote_average", "vote_count")
@@ -68,20 +77,13 @@ def rank_all(films: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
     """All lists as one table: ``kpi, place, id``, the columns they show, and ``metric_value``."""
     shown = list(dict.fromkeys(["id", *(c for ranking in rankings for c in ranking.columns)]))
     require_columns(films, shown, "the rankings")
-
-    def one_list(ranking: Ranking) -> DataFrame:
-        leaders = rank_by(
-            films,
-            ranking.measure,
-            ranking.length,
-            ascending=ranking.ascending,
-            filters=ranking.filters,
-            columns=shown,
-        )
-        metric_value = F.col(ranking.measure).cast("double").alias("metric_value")
-        return leaders.select(F.lit(ranking.name).alias("kpi"), "*", metric_value)
-
-    return reduce(DataFrame.union, map(one_list, rankings))
+    contests = {ranking.name: ranking.contest() for ranking in rankings}
+    metric_value = F.coalesce(
+        *[F.when(F.col("kpi") == ranking.name, F.col(ranking.measure)) for ranking in rankings]
+    )
+    return top_lists(films, contests, "kpi", "id").select(
+        "kpi", "place", *shown, metric_value.cast("double").alias("metric_value")
+    )
 
 
 def publish_rankings(films: DataFrame, rankings: Sequence[Ranking], output_dir: str) -> DataFrame:
@@ -94,3 +96,21 @@ def publish_rankings(films: DataFrame, rankings: Sequence[Ranking], output_dir:
 
     side_by_side(films.sparkSession, publish, rankings)
     return lists
+
+
+def best_by_weighted_rating(
+    movies: DataFrame, length: int = 10, prior_votes: int = PRIOR_VOTES
+) -> DataFrame:
+    """The best films once each rating is drawn towards the mean of all votes.
+
+    The fewer votes a film has, the further it is drawn. Unlike with a minimum of votes, a perfect
+    score just above the threshold then does not beat a high one from thousands.
+    """
+    shown = ["id", "title", "vote_average", "vote_count"]
+    require_columns(movies, shown, "weighted ratings")
+    rated = movies.where("vote_count > 0 AND vote_average IS NOT NULL")
+    votes, points = F.col("vote_count"), F.col("vote_count") * F.col("vote_average")
+    mean_vote = rated.agg(F.sum(points) / F.sum(votes)).scalar()
+    weighted = (points + prior_votes * mean_vote) / (votes + prior_votes)
+    films = rated.withColumn("weighted_rating", weighted)
+    return rank_by(films, "weighted_rating", length, columns=[*shown, "weighted_rating"])

@@ -51,12 +51,13 @@ def shortest_first() -> list[Column]:
 def find_films(
     movies: DataFrame, search: Search, order: Sequence[Column], columns: Sequence[str]
 ) -> DataFrame:
-    """``place`` and ``columns`` of all matching films; ``order`` may use only those columns."""
+    """``place`` and ``columns`` of all matching films, by an ``order`` on them without ties."""
     conditions = search.conditions()
     require_columns(movies, [*columns, *(name for name, _ in conditions)], "the search")
     for _, condition in conditions:
         movies = movies.where(condition)
-    return number_rows(movies.select(*columns), order)
+    # Sorting reads its input twice. Behind a shuffle, that is the matches and not the catalogue.
+    return number_rows(movies.select(*columns).distinct(), order)
 
 
 def answer_saved_searches(movies: DataFrame, searches: DataFrame, length: int = 10) -> DataFrame:

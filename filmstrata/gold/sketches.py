@@ -79,6 +79,8 @@ def distinct_reach(sketches: DataFrame) -> DataFrame:
     """Estimated films and people per month and for ``all``, from :func:`monthly_reach_sketches`."""
     month = F.format_string("%04d-%02d", F.year("fetch_month"), F.month("fetch_month"))
     periods = sketches.withColumn("period", _in_period_and_overall(month))
+    nothing_yet = sketches.sparkSession.sql("SELECT 'all' AS period, 0L AS n_rows")
+    periods = periods.unionByName(nothing_yet, allowMissingColumns=True)
     return _merge_reach_sketches(periods, "period").select(
         "period",
         "n_rows",

@@ -24,7 +24,9 @@ _SAMPLE_PER_CUT = 20
 def with_bands(df: DataFrame, value: str) -> DataFrame:
     """The rows with a non-null ``value``, each with the number of its band in ``BAND``."""
     known = df.where(F.col(value).isNotNull())
-    return known.withColumn(BAND, _band_number(F.col(value), _cut_points(known.select(value))))
+    # Counting before the filter reads no column, and bounds the size of a band just as well.
+    cuts = _cut_points(known.select(value), df.count())
+    return known.withColumn(BAND, _band_number(F.col(value), cuts))
 
 
 def is_tie_band() -> Column:
@@ -32,9 +34,10 @@ def is_tie_band() -> Column:
     return F.col(BAND) % 2 == 1
 
 
-def _cut_points(values: DataFrame) -> np.ndarray:
+def _cut_points(values: DataFrame, max_rows: int) -> np.ndarray:
+    """Evenly spaced values of a sample whose expected size does not grow with the data."""
     n_cuts = min(_CUTS_PER_TASK * shuffle_width(values.sparkSession), _MAX_CUTS)
-    share = min(1.0, n_cuts * _SAMPLE_PER_CUT / max(values.count(), 1))
+    share = min(1.0, n_cuts * _SAMPLE_PER_CUT / max(max_rows, 1))
     sample = np.sort([row[0] for row in values.sample(share, seed=0).collect()])
     return np.unique(sample[::_SAMPLE_PER_CUT])
 

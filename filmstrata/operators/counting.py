@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.names import pieces
 from filmstrata.operators.columns import require_columns, stacked
-from filmstrata.operators.top import top_rows_per_group
+from filmstrata.operators.top import top_rows_per_label
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -45,7 +45,7 @@ def value_counts(
     values = df.select(stacked({name: F.col(name) for name in columns}, "attribute", "value"))
     if drop_nulls:
         values = values.where(F.col("value").isNotNull())
-    return _most_frequent(values, length)
+    return _most_frequent(values, dict.fromkeys(columns, length))
 
 
 def token_counts(df: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
@@ -56,15 +56,13 @@ def token_counts(df: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
     require_columns(df, lengths, "counting tokens")
     lists = df.select(stacked({name: F.col(name) for name in lengths}, "attribute", "joined"))
     tokens = lists.select("attribute", F.explode(pieces(F.col("joined"))).alias("value"))
-    length_of = F.create_map(*[F.lit(item) for pair in lengths.items() for item in pair])
-    longest = _most_frequent(tokens, max(lengths.values()))
-    return longest.where(F.col("place") <= length_of[F.col("attribute")])
+    return _most_frequent(tokens, lengths)
 
 
-def _most_frequent(values: DataFrame, length: int) -> DataFrame:
+def _most_frequent(values: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
     counts = values.groupBy("attribute", "value").agg(F.count("*").alias("n"))
     order = [F.desc("n"), F.asc_nulls_first("value")]
-    leaders = top_rows_per_group(counts, ["attribute"], order, length)
+    leaders = top_rows_per_label(counts, "attribute", order, lengths)
     return leaders.select("attribute", "place", "value", "n")
 
 

@@ -1,8 +1,8 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows.
+"""Joins and shuffles that stay balanced when a few keys hold a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
 judges by input bytes. That misses joining rows to their own group's aggregate, and joins whose
-output is much larger than their input. These operators cover the two cases.
+output is much larger than their input. These operators cover such cases.
 """
 
 from __future__ import annotations
@@ -36,10 +36,8 @@ def join_group_table(
     stay where they are and meet a broadcast of bounded length; only the others are shuffled.
     """
     keys = list(keys)
-    hot = groups.where(F.col(size) >= hot_key_rows)
-    if hot.isEmpty():
+    if (hot := _hot_groups(groups, keys, size, hot_key_rows)) is None:
         return rows.join(groups, keys)
-    hot = F.broadcast(hot.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS))
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(groups, keys))
 
 
@@ -63,6 +61,23 @@ def with_group_totals(
     return join_group_table(rows, groups, keys, size, hot_key_rows)
 
 
+def thin_out_copies(
+    rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Keep one row of each hot key and all rows of the others; rows with equal keys are copies.
+
+    Only the keys are shuffled. The result can then be repartitioned in any way that keeps copies
+    together, and the remaining ones be dropped there.
+    """
+    keys = list(keys)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    repeated = materialize(sizes.where(F.col("_copies") >= hot_key_rows))
+    if (hot := _hot_groups(repeated, keys, "_copies", hot_key_rows)) is None:
+        return rows
+    once = rows.join(hot, keys, "left_semi").dropDuplicates(keys)
+    return rows.join(hot, keys, "left_anti").union(once).select(rows.columns)
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
@@ -81,7 +96,15 @@ def tiled_join(
     visitors = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     tiles = right.withColumn("_tile", F.pmod(F.xxhash64(spread_by), n_tiles)).drop(size)
     # Left alone, Spark would run a join of small inputs in one task, however large its output.
-    width = shuffle_width(left.sparkSession)
-    return visitors.repartition(width, key, "_tile").join(
-        tiles.hint("merge"), [key, "_tile"]
-    ).drop("_tile")
+    spread = visitors.repartition(shuffle_width(left.sparkSession), key, "_tile")
+    return spread.join(tiles.hint("merge"), [key, "_tile"]).drop("_tile")
+
+
+def _hot_groups(
+    groups: DataFrame, keys: Sequence[str], size: str, hot_key_rows: int
+) -> DataFrame | None:
+    """The largest hot groups as a broadcast of bounded length, or none if no group is hot."""
+    hot = groups.where(F.col(size) >= hot_key_rows)
+    if hot.isEmpty():
+        return None
+    return F.broadcast(hot.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS))

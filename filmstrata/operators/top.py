@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.operators.columns import require_columns
+from filmstrata.operators.columns import require_columns, stacked
+
+_LOTS_PER_PLACE = 4
+
+
+class Contest(NamedTuple):
+    """A list of the ``length`` rows with the highest ``score``; a null score keeps a row out."""
+
+    score: Column
+    length: int
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], length: int) -> DataFrame:
@@ -60,3 +70,51 @@ def top_rows_per_group(
         df = leaders(df.withColumn("_part", F.spark_partition_id()), *groups, "_part")
         df = df.drop("_part", "place")
     return leaders(df, *groups)
+
+
+def top_rows_per_label(
+    df: DataFrame, label: str, order: Sequence[Column], lengths: Mapping[str, int]
+) -> DataFrame:
+    """Like :func:`top_rows_per_group`, with a length of its own for each value of ``label``."""
+    length = F.coalesce(*[F.when(F.col(label) == value, n) for value, n in lengths.items()])
+    longest = top_rows_per_group(df, [label], order, max(lengths.values()))
+    return longest.where(F.col("place") <= length)
+
+
+def top_lists(df: DataFrame, contests: Mapping[str, Contest], label: str, key: str) -> DataFrame:
+    """The winners of all contests, as ``label``, ``place`` and the row; ties go to the lower key.
+
+    Any number of contests takes two scans. The first reads only the scores and sets a bar for each
+    contest. The second keeps the rows that reach a bar, and only those are sorted.
+    """
+    bars = _entry_bars(df, contests, key)
+    scores = {
+        name: score if bars[name] is None else F.when(score >= bars[name], score)
+        for name, (score, _) in contests.items()
+    }
+    entries = (
+        df.where(F.coalesce(*scores.values()).isNotNull())
+        .select(stacked(scores, label, "_score"), "*")
+        .where(F.col("_score").isNotNull())
+    )
+    lengths = {name: contest.length for name, contest in contests.items()}
+    winners = top_rows_per_label(entries, label, [F.desc("_score"), F.asc(key)], lengths)
+    return winners.select(label, "place", *df.columns)
+
+
+def _entry_bars(df: DataFrame, contests: Mapping[str, Contest], key: str) -> dict[str, object]:
+    """Per contest, a score that all its winners reach, or none if it has few entrants.
+
+    The rows are dealt into lots. If ``length`` lots have a row that reaches a score, so do the
+    ``length`` best rows.
+    """
+    n_lots = _LOTS_PER_PLACE * max(contest.length for contest in contests.values()) + 1
+    bests = df.groupBy(F.pmod(F.xxhash64(key), F.lit(n_lots))).agg(
+        *[F.max(contest.score).alias(name) for name, contest in contests.items()]
+    )
+    lots = bests.collect()
+    bars = {}
+    for name, contest in contests.items():
+        reached = sorted(lot[name] for lot in lots if lot[name] is not None)
+        bars[name] = reached[-contest.length] if len(reached) > contest.length else None
+    return bars

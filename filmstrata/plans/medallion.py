@@ -13,7 +13,7 @@ from filmstrata.bronze.download import ResponseLog, download
 from filmstrata.bronze.landing import run_landing
 from filmstrata.gold.rankings import AUDIENCE_RANKINGS, MONEY_RANKINGS, publish_rankings
 from filmstrata.gold.table import publish_gold
-from filmstrata.silver.catalogue import Rules, publish_catalogue
+from filmstrata.silver.catalogue import CATALOGUE_PATH, Rules, publish_catalogue
 from filmstrata.sources.landing_zone import LandingZone
 from filmstrata.sources.service import FilmService
 
@@ -36,7 +36,7 @@ def run_medallion(
 
     bronze = BronzeStore(spark, f"{output_dir}/bronze")
     bronze.load(zone.files(), source=zone.path)
-    silver = publish_catalogue(bronze.bundles(), f"{output_dir}/silver", rules)
+    silver = publish_catalogue(bronze.bundles(), f"{output_dir}/{CATALOGUE_PATH}", rules)
     gold = publish_gold(silver, f"{output_dir}/gold")
 
     lists = publish_rankings(gold, MONEY_RANKINGS + AUDIENCE_RANKINGS, f"{output_dir}/kpis")

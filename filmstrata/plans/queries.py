@@ -1,10 +1,11 @@
-"""The whole flow on a folder of input tables."""
+"""The jobs that span the layers, on a folder of input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.plans.medallion import run_medallion
+from filmstrata.plans.report import publish_report
 from filmstrata.sources.tables import read_table
 from filmstrata.workspace import fresh_folder
 
@@ -18,3 +19,9 @@ def medallion_run(spark: SparkSession, data_dir: str, output_dir: str | None = N
         read_table(spark, data_dir, "landed_files"),
         output_dir or fresh_folder(spark, "medallion"),
     )
+
+
+def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the standard searches, comparisons and chart data as CSV, and list what they hold."""
+    output_dir = output_dir or fresh_folder(spark, "report")
+    return publish_report(spark, data_dir, f"{output_dir}/report")

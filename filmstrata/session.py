@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, microseconds have min/max statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Write the few partitions of a task side by side, instead of first sorting its wide rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The streams keep one state row per key for good, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -31,6 +31,8 @@ from filmstrata.sources.tables import write_table
 log = logging.getLogger(__name__)
 
 RELEASED = "Released"
+# Where jobs put the catalogue. This makes ``silver`` a data folder that every report can run on.
+CATALOGUE_PATH = "silver/movies.parquet"
 
 # The scalar fields taken from a bundle's details, with the types they must have.
 SCALAR_FIELDS = {

@@ -19,7 +19,7 @@ def silver_build(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Clean the nested bundles into the flat catalogue, with one row per released film."""
     output_dir = output_dir or fresh_folder(spark, "silver")
     bundles = read_table(spark, data_dir, "bundles")
-    return catalogue.publish_catalogue(bundles, f"{output_dir}/silver")
+    return catalogue.publish_catalogue(bundles, f"{output_dir}/{catalogue.CATALOGUE_PATH}")
 
 
 def cleaned_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
