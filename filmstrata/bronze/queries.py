@@ -58,7 +58,7 @@ def bronze_bundle_assembly(
 def bronze_read_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the landed documents into Bronze, quarantine the rest, and show each one's main facts."""
+    """Load the landed documents into Bronze, quarantine the rest, and show their main facts."""
     output_dir = output_dir or fresh_folder(spark, "bronze")
     store = BronzeStore(spark, f"{output_dir}/bronze")
     store.load(read_table(spark, data_dir, "landed_files"), f"{data_dir}/landed_files.parquet")

@@ -3,7 +3,8 @@ WITH calls AS (
            dense_rank() OVER (PARTITION BY movie_id ORDER BY received_at, fetch_id) AS turn
     FROM detail_responses
 ), films AS (
-    SELECT bool_or(usable) AS succeeded, coalesce(min(turn) FILTER (usable), max(turn)) AS n_attempts
+    SELECT bool_or(usable) AS succeeded,
+           coalesce(min(turn) FILTER (usable), max(turn)) AS n_attempts
     FROM calls
     GROUP BY movie_id
 )

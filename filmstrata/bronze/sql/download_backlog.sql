@@ -1,5 +1,6 @@
-WITH asked AS (SELECT movie_id, max(requested_at) AS asked_at FROM movie_requests GROUP BY movie_id),
-settled AS (
+WITH asked AS (
+    SELECT movie_id, max(requested_at) AS asked_at FROM movie_requests GROUP BY movie_id
+), settled AS (
     SELECT movie_id, received_at FROM ({{usable_details}})
     UNION ALL
     SELECT movie_id, received_at FROM detail_responses WHERE http_status = 404

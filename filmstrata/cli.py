@@ -42,9 +42,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run_job(args: argparse.Namespace) -> DataFrame:
     job = all_jobs()[args.job]
     options = dict(args.set) | ({"output_dir": args.output} if args.output else {})
-    accepted = list(inspect.signature(job).parameters)[2:]
+    parameters = inspect.signature(job).parameters
+    accepted = list(parameters)[2:]
     if unknown := sorted(set(options) - set(accepted)):
         raise SystemExit(f"{args.job} takes no {', '.join(unknown)}; its parameters are {accepted}")
+    for name, value in options.items():
+        if isinstance(parameters[name].default, tuple) and not isinstance(value, list):
+            options[name] = [value]
     return job(build_session(master=args.master), args.data, **options)
 
 

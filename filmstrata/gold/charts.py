@@ -35,7 +35,7 @@ def _known(movies: DataFrame, *columns: str) -> DataFrame:
 
 
 def revenue_against_budget(movies: DataFrame, multiple: float = HIT_MULTIPLE) -> DataFrame:
-    """A point per film, the height of the ``multiple`` line there, and the largest budget of all."""
+    """A point per film, the height of the ``multiple`` line there, and the largest budget."""
     return _known(movies, *_AMOUNTS).select(
         "id",
         *_AMOUNTS,

@@ -21,6 +21,7 @@ from filmstrata.gold import (
     table,
     trends,
 )
+from filmstrata.operators.columns import require_columns
 from filmstrata.operators.counting import token_counts, value_counts
 from filmstrata.silver.catalogue import NAME_FIELDS
 from filmstrata.sources.keyed_table import KeyedTable
@@ -70,7 +71,9 @@ def kpi_money_rankings(
 ) -> DataFrame:
     """Publish the six lists by revenue, budget, profit and return on investment as CSV."""
     output_dir = output_dir or fresh_folder(spark, "rankings")
-    films = table.with_measures(_movies(spark, data_dir))
+    movies = _movies(spark, data_dir)
+    require_columns(movies, ["id", "title", "budget_musd", "revenue_musd"], "the money rankings")
+    films = table.with_measures(movies)
     lists = rankings.publish_rankings(films, rankings.MONEY_RANKINGS, f"{output_dir}/kpis")
     return lists.drop("metric_value")
 
@@ -263,7 +266,8 @@ def gold_yearly_refresh(
     """Replace the stored yearly totals that new bundles touch, and show before and after."""
     output_dir = output_dir or fresh_folder(spark, "yearly")
     movies = _movies(spark, data_dir)
-    stored = KeyedTable(spark, f"{output_dir}/yearly_totals", ["release_year"], trends.YEARLY_TOTALS)
+    path = f"{output_dir}/yearly_totals"
+    stored = KeyedTable(spark, path, ["release_year"], trends.YEARLY_TOTALS)
     if not stored.versions.numbers():
         stored.replace(trends.yearly_totals(movies))
     trends.refresh_yearly_totals(stored, movies, read_table(spark, data_dir, "bundles"))

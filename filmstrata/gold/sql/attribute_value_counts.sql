@@ -6,7 +6,8 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT attribute,
-       row_number() OVER (PARTITION BY attribute ORDER BY n_movies DESC, attr_value NULLS FIRST)::INT
+       row_number() OVER (PARTITION BY attribute
+                          ORDER BY n_movies DESC, attr_value NULLS FIRST)::INT
            AS place,
        attr_value, n_movies
 FROM counts

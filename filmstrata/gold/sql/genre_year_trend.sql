@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT primary_genre, release_year, count(*) AS n_movies, sum(revenue_musd) AS total_revenue_musd
+    SELECT primary_genre, release_year, count(*) AS n_movies,
+           sum(revenue_musd) AS total_revenue_musd
     FROM ({{measured_films}})
     WHERE genres IS NOT NULL AND release_date IS NOT NULL AND revenue_musd > 0
     GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH measures AS (
     SELECT unnest(['budget_musd', 'popularity', 'revenue_musd', 'vote_average']) AS name
 ), pairs AS (
-    SELECT a.name AS measure_a, b.name AS measure_b FROM measures a JOIN measures b ON a.name < b.name
+    SELECT a.name AS measure_a, b.name AS measure_b
+    FROM measures a JOIN measures b ON a.name < b.name
 ), known AS (
     SELECT id, name, value
     FROM movies UNPIVOT (value FOR name IN (budget_musd, popularity, revenue_musd, vote_average))

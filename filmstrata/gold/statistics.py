@@ -24,7 +24,7 @@ CORRELATED_MEASURES = ("budget_musd", "popularity", "revenue_musd", "vote_averag
 
 
 def film_ranks(movies: DataFrame) -> DataFrame:
-    """Every film's rank by revenue, return, rating and popularity; null where it is not eligible."""
+    """Every film's rank by revenue, return, rating and popularity; null where not eligible."""
     require_columns(movies, ["id", "vote_count", *CORRELATED_MEASURES], "ranking all films")
     measures = {
         "revenue_rank": F.col("revenue_musd"),

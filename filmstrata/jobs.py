@@ -12,7 +12,7 @@ PACKAGES = ("plans", "bronze", "silver", "gold", "network", "streaming", "models
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each package's ``queries`` module; all take a session and a folder."""
+    """The public functions of each package's ``queries`` module, by name."""
     modules = [import_module(f"filmstrata.{package}.queries") for package in PACKAGES]
     return {
         name: member

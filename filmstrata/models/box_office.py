@@ -76,7 +76,9 @@ class HitClassifier(Predictor):
         return vector_to_array(F.col("probability"))[1]
 
     def quality(self, training: DataFrame, tests: DataFrame) -> DataFrame:
-        roc = BinaryClassificationEvaluator(rawPredictionCol="predicted", labelCol="target", numBins=0)
+        roc = BinaryClassificationEvaluator(
+            rawPredictionCol="predicted", labelCol="target", numBins=0
+        )
         has_both_classes = F.min("target") < F.max("target")
         return tests.agg(
             F.count("*").alias("n_test_films"),

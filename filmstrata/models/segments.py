@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.operators.counting import summarize
 from filmstrata.sources.tables import write_table
 
 AXES = ("log_budget", "log_revenue", "log_popularity", "rating")
@@ -18,12 +19,14 @@ _MAX_ATTEMPTS = 5
 
 def film_points(movies: DataFrame) -> DataFrame:
     """``id`` and the unscaled ``AXES`` of the films that have all four."""
-    complete = "budget_musd > 0 AND revenue_musd > 0 AND popularity > 0 AND vote_average IS NOT NULL"
+    positive = movies.where("budget_musd > 0 AND revenue_musd > 0 AND popularity > 0")
     values = [F.log("budget_musd"), F.log("revenue_musd"), F.log("popularity"), "vote_average"]
-    return movies.where(complete).select("id", *values).toDF("id", *AXES)
+    return positive.where("vote_average IS NOT NULL").select("id", *values).toDF("id", *AXES)
 
 
-def fit_segments(movies: DataFrame, output_dir: str, n_segments: int = 6, seed: int = 0) -> DataFrame:
+def fit_segments(
+    movies: DataFrame, output_dir: str, n_segments: int = 6, seed: int = 0
+) -> DataFrame:
     """``id, segment, distance`` from the segment's mean, in standard deviations of the films.
 
     Writes the scaling and the centres as ``model``, and each segment's size and mean point, on the
@@ -43,14 +46,14 @@ def fit_segments(movies: DataFrame, output_dir: str, n_segments: int = 6, seed:
 
     # The scaler divides by the sample deviation; one factor turns all axes to the population's.
     stretch = (n_films / max(n_films - 1, 1)) ** 0.5
-    placed = model.transform(points).select("id", "segment", vector_to_array("features").alias("at"))
-    placed = placed.withColumns({axis: F.col("at")[i] * stretch for i, axis in enumerate(AXES)})
-    means = [F.avg(axis).alias(f"mean_{axis}") for axis in AXES]
-    segments = placed.groupBy("segment").agg(F.count("*").alias("n_movies"), *means)
-    distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
-    return placed.join(F.broadcast(write_table(segments, f"{output_dir}/segments")), "segment").select(
-        "id", "segment", distance.alias("distance")
+    at = vector_to_array(F.col("features"))
+    placed = model.transform(points).select(
+        "id", "segment", *[(at[n] * stretch).alias(axis) for n, axis in enumerate(AXES)]
     )
+    means = summarize(placed, ["segment"], {f"mean_{axis}": F.avg(axis) for axis in AXES})
+    segments = F.broadcast(write_table(means, f"{output_dir}/segments"))
+    distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
+    return placed.join(segments, "segment").select("id", "segment", distance.alias("distance"))
 
 
 def assign_segments(movies: DataFrame, output_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def interpolated_quantiles(
 def approximate_median(
     df: DataFrame, value: str, groups: Sequence[str], name: str, accuracy: int = 10_000
 ) -> DataFrame:
-    """Like :func:`lower_median` in one pass: a value within n / ``accuracy`` places of the middle."""
+    """Like :func:`lower_median` in one pass, but up to n / ``accuracy`` places off the middle."""
     known = df.where(F.col(value).isNotNull()).select(*groups, value)
     # Every map task sends one summary per group to a single reducer, so fewer tasks are better.
     bundled = known.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)

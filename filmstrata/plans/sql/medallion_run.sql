@@ -2,7 +2,8 @@ WITH documents AS MATERIALIZED (
     SELECT file_name, body FROM ({{file_verdicts}}) WHERE readable
     UNION ALL
     SELECT 'movie_id=' || movie_id || '.json',
-           json_object('movie', movie::JSON, 'credits', credits::JSON, 'fetched_at', fetched_at)::VARCHAR
+           json_object('movie', movie::JSON, 'credits', credits::JSON,
+                       'fetched_at', fetched_at)::VARCHAR
     FROM ({{raw_bundles}}) JOIN ({{bronze_landing}}) USING (movie_id)
     WHERE status = 'saved'
 ), bundles AS (

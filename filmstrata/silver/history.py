@@ -64,7 +64,7 @@ def status_periods(bundles: DataFrame) -> DataFrame:
 
 
 def _week_links(runs: DataFrame) -> DataFrame:
-    """Per id and week: the runs that ended before its first one, and the next week's first fetch."""
+    """Per id and week: the runs that ended before its first, and the next week's first fetch."""
     weeks = runs.groupBy("movie_id", "week").agg(
         F.count("*").alias("n_runs"),
         F.min("valid_from").alias("week_from"),

@@ -60,7 +60,9 @@ def apply_merge(movies: DataFrame, plan: DataFrame) -> DataFrame:
     return kept.union(plan.where(F.col("action") != "deleted").select(kept.columns))
 
 
-def merge_bundles(table: KeyedTable, bundles: DataFrame, rules: Rules = DEFAULT_RULES) -> MergeResult:
+def merge_bundles(
+    table: KeyedTable, bundles: DataFrame, rules: Rules = DEFAULT_RULES
+) -> MergeResult:
     """Merge ``bundles`` into the stored catalogue as one step, provided that ids stay unique."""
     before = table.read()
     plan = plan_merge(before, bundles, rules=rules)
@@ -91,7 +93,8 @@ def changed_facts(movies: DataFrame, bundles: DataFrame, rules: Rules = DEFAULT_
         return catalogue.select("id", F.struct(*map(as_text, watched)).alias(side))
 
     def old_and_new(name: str) -> Column:
-        return F.struct(F.col("old")[name].alias("old_value"), F.col("new")[name].alias("new_value"))
+        old, new = F.col("old")[name], F.col("new")[name]
+        return F.struct(old.alias("old_value"), new.alias("new_value"))
 
     loaded = build_catalogue(bundles, ["id", *watched], rules)
     return (

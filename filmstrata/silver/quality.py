@@ -112,11 +112,12 @@ def remaining_flaws(movies: DataFrame) -> DataFrame:
     require_columns(movies, SILVER.names, "checking the catalogue")
     lists = F.array(*[pieces(F.col(name)) for name in LIST_COLUMNS])
     names = F.flatten(F.array_compact("_lists"))
+    has_no_votes = F.zeroifnull("vote_count") <= 0
     flaws = {
         "tiny_budget": F.col("budget_musd") < MIN_CREDIBLE_BUDGET_MUSD,
         "negative_revenue": F.col("revenue_musd") < 0,
         "no_release_date": F.col("release_date").isNull(),
-        "rating_without_votes": F.col("vote_average").isNotNull() & (F.zeroifnull("vote_count") <= 0),
+        "rating_without_votes": F.col("vote_average").isNotNull() & has_no_votes,
         "blank_poster_path": F.trim("poster_path") == "",
         "blank_name": F.exists(names, lambda name: F.trim(name) == ""),
         "padded_name": F.exists(names, lambda name: F.trim(name) != name),

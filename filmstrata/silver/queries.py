@@ -68,7 +68,7 @@ def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_flaws(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the films with each flaw that cleaning lets through, such as a budget of a few dollars."""
+    """Count the films with each flaw that cleaning lets through, such as a tiny budget."""
     return quality.remaining_flaws(read_table(spark, data_dir, "movies"))
 
 

@@ -25,7 +25,8 @@ WITH flat AS (
            CASE WHEN trim(companies, ' ') <> '' THEN companies END AS production_companies,
            CASE WHEN trim(countries, ' ') <> '' THEN countries END AS production_countries,
            movie.vote_count AS vote_count,
-           CASE WHEN movie.vote_count IS DISTINCT FROM 0 THEN movie.vote_average END AS vote_average,
+           CASE WHEN movie.vote_count IS DISTINCT FROM 0 THEN movie.vote_average END
+               AS vote_average,
            movie.popularity AS popularity,
            nullif(movie.runtime, 0) AS runtime,
            CASE WHEN lower(trim(movie.overview, ' ')) NOT IN placeholders

@@ -1,5 +1,6 @@
 WITH fetches AS (
-    SELECT DISTINCT movie_id, fetched_at, movie.status AS status FROM bundles WHERE movie IS NOT NULL
+    SELECT DISTINCT movie_id, fetched_at, movie.status AS status
+    FROM bundles WHERE movie IS NOT NULL
 ), marked AS (
     SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at)
             - row_number() OVER (PARTITION BY movie_id, status ORDER BY fetched_at) AS island

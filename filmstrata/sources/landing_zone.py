@@ -18,6 +18,7 @@ _FILE_NAME = "movie_id=%s.json"
 _ID_IN_FILE_NAME = r"^movie_id=(0|-?[1-9]\d*)\.json\z"
 _ID_IN_LINE = r'^\{"movie_id":(-?\d+),'
 _DOCUMENTS, _IDS = "documents", "ids"
+_LANDED_ID = record(movie_id=LONG, run_id=TEXT)
 
 
 def id_in_file_name(file_name: Column) -> Column:
@@ -45,7 +46,7 @@ class LandingZone:
             F.lit(None).cast(TEXT).alias("run_id"),
         ).where(F.col("movie_id").isNotNull())
         if paths := self._parts(_IDS):
-            ids = ids.union(self.spark.read.schema(record(movie_id=LONG, run_id=TEXT)).parquet(*paths))
+            ids = ids.union(self.spark.read.schema(_LANDED_ID).parquet(*paths))
         return ids
 
     def files(self) -> DataFrame:

@@ -98,7 +98,8 @@ class FranchiseTotals(LiveCatalogue):
     def store(self, changes: DataFrame, batch_id: int) -> None:
         changed = merge_batch(self.films, changes, batch_id)
         previous = self.films.read(before=batch_id).join(changed, "id", "left_semi")
-        touched = changed.select(_COLLECTION).union(previous.select(_COLLECTION)).dropna().distinct()
+        collections = changed.select(_COLLECTION).union(previous.select(_COLLECTION))
+        touched = collections.dropna().distinct()
         measures = {
             "total_budget_musd": F.sum("budget_musd"),
             "total_revenue_musd": F.sum("revenue_musd"),

@@ -11,7 +11,7 @@ from filmstrata.sources.keyed_table import KeyedTable
 
 
 class StreamJob(ABC):
-    """A stream whose tables and checkpoint lie below ``output_dir``; it resumes where it stopped."""
+    """A stream with tables and checkpoint below ``output_dir``; it resumes where it stopped."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark

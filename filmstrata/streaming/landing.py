@@ -44,7 +44,7 @@ class RequestLanding(StreamJob):
         return tallies.writeStream.outputMode("update").foreachBatch(self.store)
 
     def store(self, tallies: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch. A replay has the same run id, so what it landed stays ``saved``."""
+        """Apply one micro-batch. A replay has the same run id, so its films stay ``saved``."""
         statuses = self.ledger.read(before=batch_id).select("movie_id", "status")
         batch = write_table(tallies.join(statuses, "movie_id", "left"), f"{self.output_dir}/batch")
         first_seen = batch.where(F.col("status").isNull()).drop("status")

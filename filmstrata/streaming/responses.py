@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -65,7 +65,7 @@ class BundlePairing(StreamJob):
         self.bundles.merge(self._pair(touched), version=batch_id)
 
     def _pair(self, answers: DataFrame) -> DataFrame:
-        def of(endpoint: str, column: str):
+        def of(endpoint: str, column: str) -> Column:
             return F.max(F.when(F.col("endpoint") == endpoint, F.col(column)))
 
         wait = of("credits", "received_micros") - of("details", "received_micros")
@@ -98,7 +98,7 @@ class FailureWatch(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # Unlike dropDuplicates, an aggregation merges the copies of a call before the shuffle. In a
-        # stream the current time is that of the batch, so a new call has been seen at one time only.
+        # stream the current time is that of the batch, so a new call was seen at one time only.
         sightings = (
             stream.withColumn("batch_time", F.current_timestamp())
             .groupBy("fetch_id", "received_at", "http_status")

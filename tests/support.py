@@ -89,8 +89,9 @@ def stopping(owner: object, step: str, after_calls: int = 0) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         return real_step(*args, **kwargs)
 
-    with patch.object(owner, step, dying_step), pytest.raises(Exception, match="stopped on purpose"):
-        yield
+    with patch.object(owner, step, dying_step):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
 
 
 def _naive_utc(value: object) -> object:

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from filmstrata.bronze import audit, compaction, landing
 from filmstrata.bronze.documents import BronzeStore
-from filmstrata.bronze.responses import assemble_bundles
+from filmstrata.bronze.responses import assemble_bundles, attempts_needed
+from filmstrata.operators.skew import HOT_KEY_ROWS
 from filmstrata.sources.json_folder import read_json_folder
 from filmstrata.sources.landing_zone import LandingZone
 from filmstrata.sources.versions import VersionedFolder
 from tests.builders import START, bundle, details, landed, request, response, table
-from tests.support import assert_same_rows, rows, stopping
+from tests.support import assert_same_rows, rows, settings, stopping
 
 EPOCH = int(START.timestamp())
-INDENTED = json.dumps({"id": 2, "title": "Zwei\nZeilen é", "odd": [1.10]}, indent=2, ensure_ascii=False)
+INDENTED = json.dumps(
+    {"id": 2, "title": "Zwei\nZeilen é", "odd": [1.10]}, indent=2, ensure_ascii=False
+)
 
 
 @pytest.fixture
@@ -61,17 +64,34 @@ def test_the_earliest_usable_fetch_wins_and_never_borrows_credits(spark):
     assert rows(bundles) == [(7, 4, EPOCH + 9, '{"n": 4}', None)]
 
 
+def test_attempts_are_counted_up_to_the_first_success(spark):
+    retried = [response(3, 1, None, 0, status=None), response(2, 1, {"id": 1}, 5)]
+    polled = [response(n, 2, {"id": 2}, n) for n in (10, 11, 12)]
+    hopeless = [response(20, 3, "{}"), response(21, 3, "", status=500)]
+    answers = table(spark, "detail_responses", (retried + polled + hopeless) * 2)
+    assert_same_rows(rows(attempts_needed(answers)), [(True, 2, 1), (True, 1, 1), (False, 2, 1)])
+
+
 def test_landing_stores_the_answers_as_received(inputs, zone, tmp_path):
     ledger = landing.run_landing(*inputs, zone, str(tmp_path))
 
     assert dict(rows(ledger)) == {1: "skipped_exists", 2: "saved", 3: "saved", 0: "not_found"}
-    stored = [json.loads(line) for text in documents(tmp_path).values() for line in text.splitlines()]
+    stored = [
+        json.loads(line) for text in documents(tmp_path).values() for line in text.splitlines()
+    ]
     assert sorted(stored, key=lambda d: d["movie_id"]) == [
-        {"movie_id": 2, "movie": json.loads(INDENTED), "credits": {"cast": []}, "fetched_at": EPOCH + 1},
+        {
+            "movie_id": 2,
+            "movie": json.loads(INDENTED),
+            "credits": {"cast": []},
+            "fetched_at": EPOCH + 1,
+        },
         {"movie_id": 3, "movie": {"id": 3}, "credits": None, "fetched_at": EPOCH},
     ]
     (counts,) = tmp_path.glob("status_counts/*.csv")
-    assert set(counts.read_text().split()) == {"status,n_ids", "saved,2", "skipped_exists,1", "not_found,1"}
+    assert set(counts.read_text().split()) == {
+        "status,n_ids", "saved,2", "skipped_exists,1", "not_found,1"
+    }
 
 
 def test_a_second_run_saves_nothing_and_changes_no_file(inputs, zone, tmp_path):
@@ -95,7 +115,9 @@ def test_a_stopped_run_lands_nothing_and_the_next_one_lands_everything_once(inpu
 def test_an_unwritable_answer_does_not_stop_the_other_films(inputs, zone, tmp_path):
     requests, answers, credits = inputs
     not_utf8 = F.lit(b'{"title": "\xff"}').cast("string")
-    answers = answers.withColumn("body", F.when(F.col("movie_id") == 3, not_utf8).otherwise(F.col("body")))
+    answers = answers.withColumn(
+        "body", F.when(F.col("movie_id") == 3, not_utf8).otherwise(F.col("body"))
+    )
     statuses = dict(rows(landing.run_landing(requests, answers, credits, zone, str(tmp_path))))
     assert (statuses[2], statuses[3]) == ("saved", "error")
 
@@ -113,7 +135,9 @@ def test_loading_a_real_folder(spark, tmp_path, multiline):
     counts = store.load(read_json_folder(spark, str(folder), multiline=multiline), str(folder))
 
     assert counts == {"loaded": 1, "quarantined": 2}
-    facts = store.bundles().select("movie_id", "fetched_at", "movie.id", "movie.runtime", "movie.budget")
+    facts = store.bundles().select(
+        "movie_id", "fetched_at", "movie.id", "movie.runtime", "movie.budget"
+    )
     assert rows(facts) == [(40, 9, 4, 120.0, None)]
     quarantined = dict(rows(store.quarantine().select("file_name", "body")))
     assert quarantined == {"cut.json": '{"movie": {"id": 5', "movie_id=6.json": '{"movie": null}'}
@@ -161,5 +185,21 @@ def test_compaction_replaces_single_months_and_adds_nothing_on_a_rerun(spark, tm
     stored = compaction.compact(again, str(tmp_path))
 
     assert set(tmp_path.glob("fetch_month=2024-02-01/*")) == february_files
-    assert_same_rows(rows(stored.drop("fetch_month")), rows(table(spark, "bundles", february[:1] + march)))
+    assert_same_rows(
+        rows(stored.drop("fetch_month")), rows(table(spark, "bundles", february[:1] + march))
+    )
     assert rows(compaction.compaction_report(again, stored)) == [(date(2024, 3, 1), 2, 2, 2, 4)]
+
+
+def test_a_busy_month_gets_several_files_and_a_flood_of_copies_one_row(spark, tmp_path):
+    march = table(spark, "bundles", [bundle(n, EPOCH + n) for n in range(300)] * 2)
+    flood = table(spark, "bundles", [bundle(7, EPOCH)] * HOT_KEY_ROWS)
+    february = table(spark, "bundles", [bundle(n, EPOCH - 1) for n in range(50)])
+    bundles = march.union(flood).union(february)
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        stored = compaction.compact(bundles, str(tmp_path), rows_per_file=1_000)
+
+    assert len(list(tmp_path.glob("fetch_month=2024-02-01/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("fetch_month=2024-03-01/*.parquet"))) > 1
+    assert_same_rows(rows(stored.drop("fetch_month")), rows(bundles.distinct()))

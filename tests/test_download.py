@@ -29,7 +29,9 @@ def service_with(answers: dict, **options) -> FilmService:
             raise answer
         return answer
 
-    return FilmService("https://films.invalid/", KEY, **({"pause_seconds": 0, "get": get} | options))
+    return FilmService(
+        "https://films.invalid/", KEY, **({"pause_seconds": 0, "get": get} | options)
+    )
 
 
 def outcomes(calls: list[dict]) -> list[tuple]:
@@ -87,7 +89,9 @@ def test_an_error_status_is_an_answer(monkeypatch):
 def test_download_works_in_waves_and_retries_only_what_is_open(spark, tmp_path):
     log = ResponseLog(spark, str(tmp_path))
     requests = table(spark, "movie_requests", map(request, [1, 1, 2, 3, 4, 5]))
-    answers = {"1": (200, '{"id": 1}'), "1/credits": (200, "{}"), "2": TimeoutError(), "3": (429, "")}
+    answers = {
+        "1": (200, '{"id": 1}'), "1/credits": (200, "{}"), "2": TimeoutError(), "3": (429, "")
+    }
 
     assert download(requests, service_with(answers), log, workers=2, films_per_task=1) == 5
     assert len(log.waves.numbers()) == 3

@@ -34,7 +34,9 @@ def test_zero_means_unknown(any_mode):
 
 
 def test_only_a_true_condition_blanks_a_value(any_mode):
-    check(any_mode, lambda x: cleaning.null_where(F.lit(7), x == 0), {0: None, 1: 7, None: 7}, "int")
+    check(
+        any_mode, lambda x: cleaning.null_where(F.lit(7), x == 0), {0: None, 1: 7, None: 7}, "int"
+    )
 
 
 def test_text_counts_as_a_number_only_if_it_spells_a_finite_one(any_mode):
@@ -71,7 +73,8 @@ def test_damaged_json_is_judged_as_a_strict_parser_does(spark):
 
     def damaged() -> str:
         at = chance.randrange(len(sound) + 1)
-        return sound[:at] + chance.choice(["", *'{}[]",:\\ 0e-']) + sound[at + chance.randint(0, 2) :]
+        inserted = chance.choice(["", *'{}[]",:\\ 0e-'])
+        return sound[:at] + inserted + sound[at + chance.randint(0, 2) :]
 
     def is_object(text: str) -> bool:
         try:
@@ -79,7 +82,9 @@ def test_damaged_json_is_judged_as_a_strict_parser_does(spark):
         except ValueError:
             return False
 
-    check(spark, json_text.is_json_object, {t: is_object(t) for t in (damaged() for _ in range(3000))})
+    check(
+        spark, json_text.is_json_object, {t: is_object(t) for t in (damaged() for _ in range(3000))}
+    )
 
 
 def test_a_field_of_the_wrong_type_costs_only_itself(any_mode):
@@ -153,15 +158,21 @@ def test_return_is_a_multiple_of_the_budget(any_mode):
 
 
 def test_half_dollars_go_away_from_zero(any_mode):
-    check(any_mode, measures.whole_dollars, {2.5e-6: 3, -2.5e-6: -3, -1e-7: 0, 1.5: 1500000}, "double")
+    check(
+        any_mode, measures.whole_dollars, {2.5e-6: 3, -2.5e-6: -3, -1e-7: 0, 1.5: 1500000}, "double"
+    )
 
 
 def test_dates_are_in_utc_whatever_the_session_says(any_mode):
     any_mode.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-    check(any_mode, utc.month_of_epoch, {-1: date(1969, 12, 1), 1706745599: date(2024, 1, 1)}, "long")
+    check(
+        any_mode, utc.month_of_epoch, {-1: date(1969, 12, 1), 1706745599: date(2024, 1, 1)}, "long"
+    )
     late = datetime(2024, 1, 31, 23, 59, 59, 999999, tzinfo=timezone.utc)
     check(any_mode, utc.date_of_instant, {late: date(2024, 1, 31)}, "timestamp")
 
 
 def test_words_ignore_case_and_punctuation(spark):
-    check(spark, words, {"Straße, STRASSE!": ["strasse", "strasse"], "…": [], "Мир 2": ["мир", "2"]})
+    check(
+        spark, words, {"Straße, STRASSE!": ["strasse", "strasse"], "…": [], "Мир 2": ["мир", "2"]}
+    )

@@ -9,7 +9,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmstrata.gold import charts, groups, queries, rankings, search, sketches, statistics, trends
+from filmstrata.gold import (
+    charts,
+    groups,
+    queries,
+    rankings,
+    returns,
+    search,
+    sketches,
+    statistics,
+    trends,
+)
 from filmstrata.gold.table import publish_gold, with_measures
 from filmstrata.schemas import GOLD
 from filmstrata.sources.keyed_table import DELETED, KeyedTable
@@ -84,7 +94,9 @@ def test_each_ranking_is_one_csv_file_in_list_order(spark, movies, tmp_path):
             (part,) = (tmp_path / folder).glob("*.csv")
             with part.open(newline="", encoding="utf-8") as lines:
                 first, *written = csv.reader(lines)
-            listed = sorted((r.place, r.title, r.metric_value) for r in lists if folder.endswith(r.kpi))
+            listed = sorted(
+                (r.place, r.title, r.metric_value) for r in lists if folder.endswith(r.kpi)
+            )
             assert first == header.split()
             assert [(n, line[0], float(line[1])) for n, line in enumerate(written, 1)] == listed
 
@@ -100,7 +112,9 @@ def test_search_terms_are_parameters(spark):
     def found(**terms) -> list[tuple]:
         shown = ["id", "vote_average", "vote_count"]
         terms = search.Search(["Été", "NOIR"], "Ann", **terms)
-        hits = search.find_films(table(spark, "movies", films), terms, search.best_rated_first(), shown)
+        hits = search.find_films(
+            table(spark, "movies", films), terms, search.best_rated_first(), shown
+        )
         return rows(hits.select("place", "id"))
 
     assert found() == [(1, 1), (2, 2)]
@@ -108,7 +122,12 @@ def test_search_terms_are_parameters(spark):
 
 
 def test_the_minimum_of_films_counts_those_without_figures(spark):
-    films = [film(1, director="A", revenue_musd=3.0), film(2, director="A"), film(3, director="B"), film(4)]
+    films = [
+        film(1, director="A", revenue_musd=3.0),
+        film(2, director="A"),
+        film(3, director="B"),
+        film(4),
+    ]
     movies = table(spark, "movies", films)
     assert rows(groups.director_summary(movies)) == [("A", 2, 3.0, None, None)]
     assert [row.director for row in groups.director_summary(movies, 1).collect()] == ["A", "B"]
@@ -119,16 +138,22 @@ def test_the_median_return_is_the_lower_middle_value(spark, accuracy):
     films = [film(n, budget_musd=1.0, revenue_musd=float(n)) for n in (1, 2, 3, 10)]
     films += [film(20, budget_musd=0.0, revenue_musd=1.0), film(21, belongs_to_collection="C")]
     compared = groups.compare_franchise_films(table(spark, "movies", films), accuracy)
-    assert rows(compared.select("is_franchise", "n_movies", "median_roi")) == [(True, 1, None), (False, 5, 2.0)]
+    assert rows(compared.select("is_franchise", "n_movies", "median_roi")) == [
+        (True, 1, None), (False, 5, 2.0)
+    ]
 
 
 def test_a_whisker_never_ends_inside_the_box(spark):
     films = [film(n, revenue_musd=revenue) for n, revenue in enumerate([0.0, 0.0, 0.0, 100.0])]
-    assert rows(charts.revenue_boxes(table(spark, "movies", films))) == [(False, 4, 0, 0, 25, 0, 25, 1)]
+    assert rows(charts.revenue_boxes(table(spark, "movies", films))) == [
+        (False, 4, 0, 0, 25, 0, 25, 1)
+    ]
 
 
 def test_a_constant_measure_has_no_correlation(any_mode):
-    films = [film(n, budget_musd=0.1, revenue_musd=n**3 * 1.0, popularity=-n * 1.0) for n in range(7)]
+    films = [
+        film(n, budget_musd=0.1, revenue_musd=n**3 * 1.0, popularity=-n * 1.0) for n in range(7)
+    ]
     found = statistics.correlations(table(any_mode, "movies", films))
     by_pair = {(a, b): figures for a, b, *figures in rows(found)}
     assert by_pair["budget_musd", "revenue_musd"] == [7, None, None]
@@ -137,7 +162,9 @@ def test_a_constant_measure_has_no_correlation(any_mode):
 
 
 def test_the_yearly_refresh_replaces_only_the_years_that_change(spark, tmp_path):
-    movies = table(spark, "movies", [dated_film(n, 2000 + n, revenue_musd=50.0) for n in range(1, 6)])
+    movies = table(
+        spark, "movies", [dated_film(n, 2000 + n, revenue_musd=50.0) for n in range(1, 6)]
+    )
     news = [
         bundle(2, release_date="2002-01-01"),
         bundle(3, release_date="2003-06-01", revenue=70e6),
@@ -175,7 +202,9 @@ def test_sketched_quartiles_are_within_two_percent_of_their_rank(spark):
         F.make_date(1988 + F.col("id") % 15, F.lit(1), F.lit(1)).alias("release_date"),
         (F.pow(F.col("id") / 1000, 2) * (F.col("id") % 15 + 1)).alias("revenue_musd"),
     )
-    undated = table(spark, "movies", [film(1, revenue_musd=1.0), film(2, release_date=date(1900, 1, 1))])
+    undated = table(
+        spark, "movies", [film(1, revenue_musd=1.0), film(2, release_date=date(1900, 1, 1))]
+    )
     yearly = sketches.yearly_revenue_sketches(films.union(undated.select(films.columns)))
     assert yearly.agg(F.max(F.length("revenues"))).first()[0] < 30_000
 
@@ -186,13 +215,16 @@ def test_sketched_quartiles_are_within_two_percent_of_their_rank(spark):
     for period, n_movies, *quartiles in estimates:
         values = revenues if period == "all" else revenues[decades == int(period)]
         assert n_movies == len(values)
-        assert [(values <= q).mean() for q in quartiles] == pytest.approx([0.25, 0.5, 0.75], abs=0.02)
+        assert [(values <= q).mean() for q in quartiles] == pytest.approx(
+            [0.25, 0.5, 0.75], abs=0.02
+        )
 
 
 def test_sketched_counts_are_within_five_percent(spark, tmp_path):
     exact_counts = """
         WITH periods AS (
-            SELECT *, unnest([strftime(make_timestamp(fetched_at * 1000000), '%Y-%m'), 'all']) AS period
+            SELECT *, unnest([strftime(make_timestamp(fetched_at * 1000000), '%Y-%m'), 'all'])
+                       AS period
             FROM bundles
         )
         SELECT period, count(*), count(DISTINCT movie_id), list_unique(flatten(list(
@@ -209,10 +241,32 @@ def test_sketched_counts_are_within_five_percent(spark, tmp_path):
 
     bundles = spark.read.parquet(f"{data_dir('sf0.1')}/bundles.parquet")
     doubled = sketches.monthly_reach_sketches(bundles.union(bundles).repartition(5))
-    assert_same_rows(rows(sketches.distinct_reach(doubled)), [(p, 2 * n, *d) for p, n, *d in estimates])
+    assert_same_rows(
+        rows(sketches.distinct_reach(doubled)), [(p, 2 * n, *d) for p, n, *d in estimates]
+    )
 
 
 def test_a_month_without_credits_has_no_people(spark):
     bundles = table(spark, "bundles", [bundle(1), bundle(2, credits={"cast": [None, {}]})])
     reach = sketches.distinct_reach(sketches.monthly_reach_sketches(bundles))
     assert_same_rows(rows(reach), [("1970-01", 2, 2, 0), ("all", 2, 2, 0)])
+    nothing = sketches.distinct_reach(sketches.monthly_reach_sketches(bundles.limit(0)))
+    assert rows(nothing) == [("all", 0, 0, 0)]
+
+
+def test_a_perfect_score_from_few_votes_loses_to_a_high_one_from_many(spark):
+    films = [
+        film(1, vote_average=10.0, vote_count=10),
+        film(2, vote_average=8.5, vote_count=5_000),
+        film(3, vote_average=5.0, vote_count=20_000),
+        film(4, vote_average=10.0, vote_count=0),
+    ]
+    ranked = rankings.best_by_weighted_rating(table(spark, "movies", films))
+    assert rows(ranked.select("place", "id")) == [(1, 2), (2, 1), (3, 3)]
+
+
+def test_a_budget_of_a_few_dollars_does_not_distort_its_tier(spark):
+    amounts = [(2e-6, 90.0), (0.5, 0.25), (0.5, 2.5), (10.0, 10.0), (30.0, None)]
+    films = [film(n, budget_musd=b, revenue_musd=r) for n, (b, r) in enumerate(amounts)]
+    tiers = returns.returns_by_budget_tier(table(spark, "movies", films))
+    assert rows(tiers) == [(0.0, 2, 2.75, 0.5, 0.5, 0.5), (10.0, 1, 1.0, 0.0, 0.0, 1.0)]

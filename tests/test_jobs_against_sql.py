@@ -29,7 +29,7 @@ OTHER_SETTINGS = {
 
 @pytest.fixture(scope="module", params=["given", "unruly", "empty"])
 def comparisons(request, spark, tmp_path_factory):
-    """The comparison of each job on one set of tables. The jobs are small, so several run at once."""
+    """The comparison of each job on one set of tables. They are small, so several run at once."""
     session = spark.newSession()
     if request.param == "given":
         folder = data_dir("sf0.01")

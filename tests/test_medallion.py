@@ -6,6 +6,7 @@ import pytest
 
 from filmstrata import cli
 from filmstrata.gold import rankings
+from filmstrata.gold.queries import yearly_revenue
 from filmstrata.jobs import all_jobs
 from filmstrata.plans import medallion
 from filmstrata.plans.queries import medallion_run
@@ -24,12 +25,17 @@ def test_stops_at_any_stage_lose_and_double_nothing(spark, tmp_path):
         with stopping(owner, step, after_calls):
             medallion_run(spark, folder, str(tmp_path))
 
-    assert_matches_sql(medallion_run(spark, folder, str(tmp_path)), load_sql("medallion_run"), folder)
+    assert_matches_sql(
+        medallion_run(spark, folder, str(tmp_path)), load_sql("medallion_run"), folder
+    )
     written = {"landing", "ledger", "status_counts", "bronze", "silver", "gold", "kpis"}
     assert {entry.name for entry in tmp_path.iterdir()} == written
     assert len(list(tmp_path.glob("landing/v*"))) == 1
     assert len(list(tmp_path.glob("kpis/**/*.csv"))) == 10
 
+    silver = str(tmp_path / "silver")
+    assert_matches_sql(yearly_revenue(spark, silver), load_sql("yearly_revenue"), silver)
+
 
 def test_list_describes_every_job(capsys):
     cli.main(["list"])
@@ -39,9 +45,13 @@ def test_list_describes_every_job(capsys):
 
 
 def test_run_passes_parameters_and_writes_the_result(spark, tmp_path):
-    command = ["run", "attribute_value_counts", "--data", data_dir("sf0.001"), "--csv", str(tmp_path)]
+    command = [
+        "run", "attribute_value_counts", "--data", data_dir("sf0.001"), "--csv", str(tmp_path)
+    ]
     cli.main([*command, "--set", 'columns=["director"]', "--set", "length=3"])
     assert spark.read.csv(str(tmp_path), header=True).where("attribute = 'director'").count() == 3
+    cli.main([*command, "--set", "columns=title", "--set", "length=2"])
+    assert spark.read.csv(str(tmp_path), header=True).where("attribute = 'title'").count() == 2
     with pytest.raises(SystemExit, match="takes no colour"):
         cli.main([*command, "--set", "colour=red"])
 
@@ -49,4 +59,6 @@ def test_run_passes_parameters_and_writes_the_result(spark, tmp_path):
 def test_fetch_needs_the_key_in_the_environment(monkeypatch, tmp_path):
     monkeypatch.delenv(cli.API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.API_KEY_VARIABLE):
-        cli.main(["fetch", "--ids", "1", "--base-url", "https://x.invalid", "--output", str(tmp_path)])
+        cli.main(
+            ["fetch", "--ids", "1", "--base-url", "https://x.invalid", "--output", str(tmp_path)]
+        )

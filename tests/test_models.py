@@ -14,6 +14,7 @@ from filmstrata.models import queries, recommendations, segments
 from filmstrata.models.box_office import HitClassifier, RevenueForecast
 from filmstrata.models.genres import GenreClassifier
 from filmstrata.models.supervised import TRAIN_BEFORE
+from filmstrata.workspace import materialize
 from tests.builders import dated_film, film, table
 from tests.support import assert_same_rows, data_dir, rows
 
@@ -93,7 +94,9 @@ def test_no_training_film_and_a_single_one(spark, tmp_path, predictor, learned):
 
 def test_segments_are_tight_repeatable_and_reusable(spark, films, movies, tmp_path):
     found = run(queries.movie_segments, spark, tmp_path)
-    taken = films.query("budget_musd > 0 and revenue_musd > 0 and popularity > 0 and vote_average >= 0")
+    taken = films.query(
+        "budget_musd > 0 and revenue_musd > 0 and popularity > 0 and vote_average >= 0"
+    )
     points = np.log(taken[["budget_musd", "revenue_musd", "popularity"]]).join(taken.vote_average)
     points = (points - points.mean()) / points.std(ddof=0)
     assert sorted(found.index) == sorted(points.index) and set(found.segment) == set(range(6))
@@ -106,7 +109,8 @@ def test_segments_are_tight_repeatable_and_reusable(spark, films, movies, tmp_pa
     assert (found.distance**2).sum() <= 0.45 * (points**2).sum().sum()
 
     assert dict(rows(segments.assign_segments(movies, str(tmp_path)))) == dict(found.segment)
-    assert dict(run(queries.movie_segments, spark, tmp_path / "again").segment) == dict(found.segment)
+    again = run(queries.movie_segments, spark, tmp_path / "again")
+    assert dict(again.segment) == dict(found.segment)
 
 
 @pytest.mark.parametrize("ratings", [[], [5.0], [5.0] * 300 + [5.0001, 5.0002, 5.001, 6.0, 9.0]])
@@ -137,10 +141,31 @@ def test_recommendations_are_nearly_as_close_as_the_best_possible(spark, films,
     assert found.similarity.mean() >= 0.85 * np.sort(cosines)[:, -10:].mean()
 
 
+def test_recommendations_do_not_depend_on_where_the_blocks_end(movies, monkeypatch):
+    vectors = materialize(recommendations.learn_vectors(movies))
+    in_one_block = rows(recommendations.recommend(vectors, n_orderings=2))
+    monkeypatch.setattr(recommendations, "_BLOCK_ROWS", 37)
+    assert_same_rows(rows(recommendations.recommend(vectors, n_orderings=2)), in_one_block)
+
+
 def test_in_a_tiny_catalogue_every_other_film_is_recommended(spark):
     content = [film(1, overview="Rain, night"), film(2, overview="night RAIN"), film(3)]
     vectors = recommendations.learn_vectors(table(spark, "movies", content))
     assert_same_rows(
         rows(recommendations.recommend(vectors)),
-        [(1, 1, 2, 1.0), (1, 2, 3, 0.0), (2, 1, 1, 1.0), (2, 2, 3, 0.0), (3, 1, 1, 0.0), (3, 2, 2, 0.0)],
+        [
+            (1, 1, 2, 1.0),
+            (1, 2, 3, 0.0),
+            (2, 1, 1, 1.0),
+            (2, 2, 3, 0.0),
+            (3, 1, 1, 0.0),
+            (3, 2, 2, 0.0),
+        ],
     )
+
+
+@pytest.mark.parametrize("n_films", [0, 1, 2])
+def test_films_with_nothing_in_common(spark, n_films):
+    vectors = recommendations.learn_vectors(table(spark, "movies", map(film, range(n_films))))
+    expected = [(0, 1, 1, 0.0), (1, 1, 0, 0.0)] if n_films == 2 else []
+    assert_same_rows(rows(recommendations.recommend(vectors)), expected)

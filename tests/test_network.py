@@ -58,7 +58,9 @@ def test_circles(movies):
     expected = []
     for actor in FILMS:
         circle = distances_from(actor)
-        expected.append((actor, min(circle), len(circle), len({i for a in circle for i in FILMS[a]})))
+        expected.append(
+            (actor, min(circle), len(circle), len({i for a in circle for i in FILMS[a]}))
+        )
     assert_same_rows(rows(actor_circles(movies)), expected)
 
 
@@ -91,7 +93,9 @@ def test_centrality(movies, options):
     assert sum(row[2] for row in found) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("job", [actor_circles, actor_scores, lambda m: degrees_of_separation(m, "A")])
+@pytest.mark.parametrize(
+    "job", [actor_circles, actor_scores, lambda m: degrees_of_separation(m, "A")]
+)
 def test_films_without_casts_give_an_empty_network(spark, job):
     assert job(table(spark, "movies", [film(1), film(2, cast_names="|")])).isEmpty()
 

@@ -80,17 +80,25 @@ def test_enforcing_types_never_raises(any_mode):
 
 def test_one_row_per_key_follows_the_order_and_null_loses(spark):
     df = spark.createDataFrame(
-        [("a", 1, None, 9), ("b", 1, 5, 1), (None, 1, 5, 2), ("d", 2, None, 0)], "x string, k int, t int, u int"
+        [("a", 1, None, 9), ("b", 1, 5, 1), (None, 1, 5, 2), ("d", 2, None, 0)],
+        "x string, k int, t int, u int",
+    )
+    assert_same_rows(
+        rows(dedupe.latest_per_key(df, ["k"], ["t", "u"])), [(None, 1, 5, 2), ("d", 2, None, 0)]
+    )
+    assert_same_rows(
+        rows(dedupe.earliest_per_key(df, ["k"], ["u"])), [("b", 1, 5, 1), ("d", 2, None, 0)]
     )
-    assert_same_rows(rows(dedupe.latest_per_key(df, ["k"], ["t", "u"])), [(None, 1, 5, 2), ("d", 2, None, 0)])
-    assert_same_rows(rows(dedupe.earliest_per_key(df, ["k"], ["u"])), [("b", 1, 5, 1), ("d", 2, None, 0)])
 
 
 def test_ranking_filters_drops_nulls_and_breaks_ties_by_id(spark):
-    df = spark.createDataFrame([(4, 1.0), (2, 1.0), (3, None), (1, 9.0), (9, 0.0)], "id int, m double")
+    df = spark.createDataFrame(
+        [(4, 1.0), (2, 1.0), (3, None), (1, 9.0), (9, 0.0)], "id int, m double"
+    )
     lowest = top.rank_by(df, "m", 2, ascending=True, filters=[F.col("id") < 9], columns=["id"])
     assert rows(lowest) == [(1, 2), (2, 4)]
-    assert rows(top.rank_by(df, "m", 9, filters=["id < 9", "id > 1"], columns=["id"])) == [(1, 2), (2, 4)]
+    highest = top.rank_by(df, "m", 9, filters=["id < 9", "id > 1"], columns=["id"])
+    assert rows(highest) == [(1, 2), (2, 4)]
     with pytest.raises(ValueError, match="release_date, title"):
         top.rank_by(df, "m")
 
@@ -99,14 +107,43 @@ def test_ranking_filters_drops_nulls_and_breaks_ties_by_id(spark):
 def test_top_rows_per_group(skewed, length):
     found = top.top_rows_per_group(skewed, ["g"], [F.desc("id")], length).select("g", "place", "id")
     expected = [
-        (g, place, row[0]) for g, group in GROUPS.items() for place, row in enumerate(group[::-1][:length], 1)
+        (g, place, row[0])
+        for g, group in GROUPS.items()
+        for place, row in enumerate(group[::-1][:length], 1)
     ]
     assert_same_rows(rows(found), expected)
 
 
+def test_top_lists_with_many_ties_few_entrants_and_none(skewed):
+    value = F.col("v")
+    contests = {
+        "highest": top.Contest(value, 7),
+        "lowest": top.Contest(-value, 1),
+        "tied": top.Contest(F.when(value <= 5, value), 4),
+        "few": top.Contest(F.when(F.col("id") < 6, value), 20),
+        "none": top.Contest(F.when(F.col("id") < 0, value), 3),
+    }
+    known = [(i, v) for i, _, v in ROWS if v is not None]
+    best_first = {
+        "highest": sorted((-v, i) for i, v in known),
+        "lowest": sorted((v, i) for i, v in known),
+        "tied": sorted((-v, i) for i, v in known if v <= 5),
+        "few": sorted((-v, i) for i, v in known if i < 6),
+    }
+    expected = [
+        (name, place, row_id)
+        for name, entrants in best_first.items()
+        for place, (_, row_id) in enumerate(entrants[: contests[name].length], 1)
+    ]
+    found = top.top_lists(skewed, contests, "contest", "id")
+    assert_same_rows(rows(found.select("contest", "place", "id")), expected)
+
+
 def test_value_counts_keep_nulls_unless_told_otherwise(spark):
     df = spark.createDataFrame([("b",), (None,), ("a",), ("b",)], "x string")
-    assert_same_rows(rows(counting.value_counts(df, ["x"], 2)), [("x", 1, "b", 2), ("x", 2, None, 1)])
+    assert_same_rows(
+        rows(counting.value_counts(df, ["x"], 2)), [("x", 1, "b", 2), ("x", 2, None, 1)]
+    )
     without = counting.value_counts(df, ["x"], 2, drop_nulls=True)
     assert_same_rows(rows(without), [("x", 1, "b", 2), ("x", 2, "a", 1)])
 
@@ -125,16 +162,28 @@ def test_group_totals_are_the_same_whichever_keys_count_as_hot(
 
 def test_a_hot_group_is_never_brought_together(skewed):
     found = skew.with_group_totals(skewed, ["g"], hot_key_rows=100)
-    tasks = Counter(task for g, task in rows(found.select("g", F.spark_partition_id())) if g == "hot")
+    tasks = Counter(
+        task for g, task in rows(found.select("g", F.spark_partition_id())) if g == "hot"
+    )
     assert max(tasks.values()) < len(GROUPS["hot"]) * 0.75
 
 
+@pytest.mark.parametrize("hot_key_rows", [10**6, 100])
+def test_only_the_copies_of_hot_keys_are_thinned_out(skewed, hot_key_rows):
+    copies = skewed.select(F.upper("g").alias("content"), "g")
+    left = Counter(rows(skew.thin_out_copies(copies, ["g"], hot_key_rows)))
+    sizes = {(g.upper(), g): len(group) for g, group in GROUPS.items()}
+    assert left == {row: 1 if size >= hot_key_rows else size for row, size in sizes.items()}
+
+
 def test_tiled_join_gives_every_match_and_shares_out_a_large_key(skewed):
     sized = skew.with_group_totals(skewed.drop("v"), ["g"])
     left = sized.where("id < 40").withColumnRenamed("id", "other")
     joined = skew.tiled_join(left, sized, "g", "group_size", "id", tile_rows=20)
     found = rows(joined.select("other", "id", F.spark_partition_id()))
-    assert_same_rows([r[:2] for r in found], [(i, m[0]) for i, g, _ in ROWS[:40] for m in GROUPS[g]])
+    assert_same_rows(
+        [r[:2] for r in found], [(i, m[0]) for i, g, _ in ROWS[:40] for m in GROUPS[g]]
+    )
     assert max(Counter(r[2] for r in found).values()) < len(found) / 3
 
 
@@ -177,20 +226,28 @@ def test_interpolated_quantiles(skewed):
         (g, len(v), *map(float, np.quantile(v, list(fractions.values()))))
         for g, v in known_values().items()
     ]
-    assert_same_rows(rows(quantiles.interpolated_quantiles(skewed, "v", ["g"], fractions)), expected)
+    assert_same_rows(
+        rows(quantiles.interpolated_quantiles(skewed, "v", ["g"], fractions)), expected
+    )
 
 
 def test_approximate_median_is_a_value_near_the_middle(spread):
     n, accuracy = 200_000, 500
     shuffled = spread.range(n, numPartitions=16).selectExpr("0 g", f"double(id * 7919 % {n}) v")
-    ((_, n_values, median),) = rows(quantiles.approximate_median(shuffled, "v", ["g"], "m", accuracy))
+    ((_, n_values, median),) = rows(
+        quantiles.approximate_median(shuffled, "v", ["g"], "m", accuracy)
+    )
     assert n_values == n and median.is_integer()
     assert abs(median + 1 - n / 2) <= n / accuracy
 
 
 def test_ranks_share_ties_and_leave_gaps(skewed):
     values = np.array([v for _, _, v in ROWS if v is not None])
-    expected = [(i, int((values > v).sum()) + 1, int((values < v).sum()) + 1) for i, _, v in ROWS if v is not None]
+    expected = [
+        (i, int((values > v).sum()) + 1, int((values < v).sum()) + 1)
+        for i, _, v in ROWS
+        if v is not None
+    ]
     found = ranks.competition_ranks(skewed, "id", {"high": F.col("v"), "low": -F.col("v")})
     assert_same_rows(rows(found), expected)
 
@@ -204,10 +261,14 @@ def test_ranks_of_integers_beyond_double_precision(spread):
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [(n, n + 1) for n in range(1500)]
     star = [(5000, 5001 + n) for n in range(700)]
-    edges = spark.createDataFrame([*chain, *star, *star, (9000, 9001), (9500, 9500)], "a int, b int")
+    edges = spark.createDataFrame(
+        [*chain, *star, *star, (9000, 9001), (9500, 9500)], "a int, b int"
+    )
     members = defaultdict(set)
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
         for node, label in rows(connected_components(edges)):
             members[label].add(node)
     assert all(label in nodes for label, nodes in members.items())
-    assert sorted(members.values(), key=min) == [set(range(1501)), set(range(5000, 5701)), {9000, 9001}]
+    assert sorted(members.values(), key=min) == [
+        set(range(1501)), set(range(5000, 5701)), {9000, 9001}
+    ]

@@ -72,12 +72,23 @@ def test_the_newest_titled_bundle_decides_even_against_the_film(spark):
         bundle(3, 2, status="Canceled"),
         bundle(4, id=None),
     ]
-    assert_same_rows(catalogue(spark, bundles, "id", "title"), [(1, "new"), (2, "higher requested id")])
+    assert_same_rows(
+        catalogue(spark, bundles, "id", "title"), [(1, "new"), (2, "higher requested id")]
+    )
 
 
 def test_ten_known_values_are_enough_and_amounts_count_twice(spark):
-    nine = {"title": "t", "status": "Released", "budget": 1.0, "revenue": 1.0, "runtime": 1.0, "vote_count": 0}
-    bundles = [bundle(1, movie={"id": 1, **nine}), bundle(2, movie={"id": 2, "poster_path": "", **nine})]
+    nine = {
+        "title": "t",
+        "status": "Released",
+        "budget": 1.0,
+        "revenue": 1.0,
+        "runtime": 1.0,
+        "vote_count": 0,
+    }
+    bundles = [
+        bundle(1, movie={"id": 1, **nine}), bundle(2, movie={"id": 2, "poster_path": "", **nine})
+    ]
     assert catalogue(spark, bundles, "id") == [(2,)]
     assert_same_rows(catalogue(spark, bundles, "id", rules=Rules(min_known=9)), [(1,), (2,)])
 
@@ -104,7 +115,13 @@ def test_every_distinct_bundle_is_either_listed_or_rejected_whole(spark):
 def test_merging_reports_each_action_and_can_be_repeated(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["id"], SILVER)
     stored.replace(table(spark, "movies", [film(1, tagline="old"), film(2), film(3)]))
-    news = [bundle(1), bundle(2, status="Canceled"), bundle(3, title=""), bundle(4), bundle(5, status=None)]
+    news = [
+        bundle(1),
+        bundle(2, status="Canceled"),
+        bundle(3, title=""),
+        bundle(4),
+        bundle(5, status=None),
+    ]
     bundles = table(spark, "bundles", news)
 
     result = merge.merge_bundles(stored, bundles)
@@ -125,19 +142,31 @@ def test_a_merge_is_refused_if_ids_would_repeat(spark, tmp_path):
 
 
 def test_status_runs_cross_weeks_and_a_returning_status_starts_anew(spark):
-    statuses = {0: None, 1: "Planned", 2: "Planned", 30: "Planned", 60: "Planned", 61: None, 90: None}
+    statuses = {
+        0: None, 1: "Planned", 2: "Planned", 30: "Planned", 60: "Planned", 61: None, 90: None
+    }
     bundles = [bundle(1, day * DAY, status=status) for day, status in statuses.items()]
-    periods = history.status_periods(table(spark, "bundles", [*bundles * 2, bundle(1, 5, movie=None)]))
+    periods = history.status_periods(
+        table(spark, "bundles", [*bundles * 2, bundle(1, 5, movie=None)])
+    )
     assert_same_rows(
         rows(periods),
-        [(1, 1, None, 0, DAY, 1), (1, 2, "Planned", DAY, 61 * DAY, 4), (1, 3, None, 61 * DAY, None, 2)],
+        [
+            (1, 1, None, 0, DAY, 1),
+            (1, 2, "Planned", DAY, 61 * DAY, 4),
+            (1, 3, None, 61 * DAY, None, 2),
+        ],
     )
 
 
 def test_month_end_figures_carry_over_and_skip_months_without_fetches(spark):
     bundles = [bundle(1, 0), bundle(2, DAY), bundle(2, 100 * DAY, status="Canceled")]
     assert_same_rows(
-        rows(history.month_end_states(table(spark, "bundles", [*bundles, bundle(3, 200 * DAY, movie=None)]))),
+        rows(
+            history.month_end_states(
+                table(spark, "bundles", [*bundles, bundle(3, 200 * DAY, movie=None)])
+            )
+        ),
         [(date(1970, 1, 1), 2, 2, 100.0, 80), (date(1970, 4, 1), 2, 1, 50.0, 40)],
     )
 

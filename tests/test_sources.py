@@ -7,6 +7,7 @@ from datetime import date
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import HealthCheck, Phase, example, given
@@ -21,8 +22,11 @@ from filmstrata.sources.keyed_table import DELETED, KeyedTable
 from filmstrata.sources.versions import VersionedFolder
 from tests.support import assert_same_rows, rows
 
-AWKWARD = ["", " ", '"', '""', "\\", '\\"', ",", "\n", "\r", "\r\n", "\t", "#", "\0", "\ufeff", "é😀"]
-TEXTS = st.none() | st.lists(st.sampled_from([*AWKWARD, "a", "null", "\\N"]), max_size=4).map("".join)
+AWKWARD = [
+    "", " ", '"', '""', "\\", '\\"', ",", "\n", "\r", "\r\n", "\t", "#", "\0", "\ufeff", "é😀"
+]
+FRAGMENTS = st.sampled_from([*AWKWARD, "a", "null", "\\N"])
+TEXTS = st.none() | st.lists(FRAGMENTS, max_size=4).map("".join)
 NUMBERS = st.none() | st.floats(allow_nan=False, allow_infinity=False)
 
 
@@ -129,6 +133,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
+    def folder_of(stored) -> Path:
+        return Path(urlsplit(stored.inputFiles()[0]).path).parent
+
+    earlier = folder_of(workspace.materialize(spark.range(5)))
+    with workspace.temporary_steps():
+        own = folder_of(workspace.materialize(spark.range(5)))
+        assert own.exists()
+    assert earlier.exists() and not own.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -47,7 +47,9 @@ def piecewise_runs(spark, tmp_path_factory):
     def run(name: str, folder: Path) -> None:
         data, output = folder / "data", folder / "output"
         streamed = [f"{table}.parquet" for table in STREAMED_TABLES[name]]
-        shutil.copytree(source, data, ignore=lambda at, files: files if Path(at).name in streamed else [])
+        shutil.copytree(
+            source, data, ignore=lambda at, files: files if Path(at).name in streamed else []
+        )
         for part in range(3):
             for table in streamed:
                 shutil.copy(source / table / f"{part}.parquet", data / table)
@@ -84,7 +86,8 @@ def test_a_withdrawn_film_leaves_the_board_and_a_late_bundle_does_not_bring_it_b
         return [row.id for row in feed(queries.stream_popularity_board, bundles=bundles).collect()]
 
     assert board([bundle(n, 10, popularity=float(n)) for n in range(1, 8)]) == [7, 6, 5, 4, 3]
-    assert board([bundle(7, 20, status="Canceled"), bundle(6, 20, popularity=0.5)]) == [5, 4, 3, 2, 1]
+    setbacks = [bundle(7, 20, status="Canceled"), bundle(6, 20, popularity=0.5)]
+    assert board(setbacks) == [5, 4, 3, 2, 1]
     assert board([bundle(7, 15, popularity=99.0)]) == [5, 4, 3, 2, 1]
 
 
@@ -105,7 +108,9 @@ def test_a_stop_between_landing_and_ledger_lands_once_and_still_says_saved(spark
     with stopping(KeyedTable, "merge"):
         feed(job, movie_requests=map(request, [1, 2]), detail_responses=[response(1, 1, {"id": 1})])
     feed(job)
-    ledger = feed(job, movie_requests=map(request, [1, 2]), detail_responses=[response(2, 2, {"id": 2})])
+    ledger = feed(
+        job, movie_requests=map(request, [1, 2]), detail_responses=[response(2, 2, {"id": 2})]
+    )
 
     statuses = ledger.select("movie_id", "status", "n_requests")
     assert_same_rows(rows(statuses), [(1, "saved", 2), (2, "not_found", 2)])
@@ -118,7 +123,8 @@ def test_files_are_loaded_from_a_real_folder_as_they_appear(spark, tmp_path):
     folder.mkdir()
     job = FileLoading(spark, str(tmp_path / "output"))
     # The second file is cut off on purpose.
-    for name, body in {"movie_id=1.json": '{"movie":\n {"id": "1"}}', "movie_id=2.json": "{"}.items():
+    bodies = {"movie_id=1.json": '{"movie":\n {"id": "1"}}', "movie_id=2.json": "{"}
+    for name, body in bodies.items():
         (folder / name).write_text(body)
         job.catch_up(stream_json_folder(spark, str(folder)))
     assert rows(job.bronze.bundles().select("file_name", "movie.id")) == [("movie_id=1.json", 1)]

@@ -12,13 +12,19 @@ from pathlib import Path
 
 from tests.builders import START, add_file, landed, request, response
 
-GENRES = ["Drama", "drama", "Action", "Science Fiction", "SCIENCE FICTION", " Action", "Été", "", " "]
+GENRES = [
+    "Drama", "drama", "Action", "Science Fiction", "SCIENCE FICTION", " Action", "Été", "", " "
+]
 ACTORS = ["Ysmera Quolden", "ysmera quolden", "", " ", "\t", "Ñandú", "😀", "Ａ", "A|B"]
 ACTORS += [f"Player {n}" for n in range(40)]
 DIRECTORS = ["Tovrik Ashmundel", " tovrik ashmundel Jr.", "Player 1", "100%", "Al", "", " "]
-TEXTS = ["", " ", "\t", " no DATA ", "N/A", 'a "b", c\\', "two\nlines", " padded ", "Žluť 😀", "plain"]
+TEXTS = [
+    "", " ", "\t", " no DATA ", "N/A", 'a "b", c\\', "two\nlines", " padded ", "Žluť 😀", "plain"
+]
 STATUSES = ["Released"] * 6 + ["released", "Released ", "Planned", "Canceled"]
-DATES = ["2019-02-28", "2020-02-29", "1969-12-31", "", "2019-02-30", "2019-2-3", "2019", "01/02/2019"]
+DATES = [
+    "2019-02-28", "2020-02-29", "1969-12-31", "", "2019-02-30", "2019-2-3", "2019", "01/02/2019"
+]
 IDS = [0, -5, 2**40, 2**63 - 1, *range(1, 90)]
 HOT_ID = 7
 
@@ -42,7 +48,9 @@ class Maker(random.Random):
         return self.maybe("|".join(self.choices(values, k=self.randint(1, longest))))
 
     def amount(self, unit: float):
-        return self.pick([0.0, 2e-6 * unit, -3.5 * unit, 10.0 * unit, self.randint(1, 4000) / 8 * unit])
+        return self.pick(
+            [0.0, 2e-6 * unit, -3.5 * unit, 10.0 * unit, self.randint(1, 4000) / 8 * unit]
+        )
 
     def details(self, movie_id: int) -> dict:
         return {
@@ -83,7 +91,9 @@ class Maker(random.Random):
     def answer(self, fetch_id: int, movie_id: int, content: dict, seconds: float) -> dict:
         status = self.choice([200] * 8 + [304, 400, 404, 429, 503, None])
         failure = self.pick(["timeout", "connection"])
-        return response(fetch_id, movie_id, self.maybe(self.body(content)), seconds, status, failure)
+        return response(
+            fetch_id, movie_id, self.maybe(self.body(content)), seconds, status, failure
+        )
 
     def film(self, film_id: int) -> dict:
         cast = self.joined(ACTORS[: self.choice([10, 16, None])], 14)
@@ -119,7 +129,9 @@ class Maker(random.Random):
 def write_unruly_tables(folder: Path, seed: int = 0) -> str:
     make = Maker(seed)
     hours = range(-2_000 * 3_600, 2_000 * 3_600, 3_600)
-    fetches = [(n, make.hot_or(HOT_ID, make.choice(IDS)), make.choice(hours[::40])) for n in range(300)]
+    fetches = [
+        (n, make.hot_or(HOT_ID, make.choice(IDS)), make.choice(hours[::40])) for n in range(300)
+    ]
     loads = {(make.hot_or(HOT_ID, make.choice(IDS)), make.choice(hours[::9])) for _ in range(400)}
     file_names = ["movie_id={}.json", "movie_id={} (1).json", ".tmp_movie_id={}.json", "_{}.JSON"]
 
