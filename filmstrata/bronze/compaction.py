@@ -12,8 +12,8 @@ from filmstrata.schemas import BUNDLE
 
 # Rows that agree in these columns are one fetch delivered more than once.
 FETCH_KEY = ("movie_id", "fetched_at")
-# This many bundles make a Parquet file of roughly 128 MB.
-ROWS_PER_FILE = 500_000
+# A bundle takes a few kilobytes in memory, so one task sorts this many with ease.
+ROWS_PER_FILE = 100_000
 
 
 def with_fetch_month(bundles: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from filmstrata.operators.columns import require_columns
 from filmstrata.operators.parsing import with_parsed_json
 from filmstrata.schemas import BUNDLE, DOCUMENT, LANDED_FILE, TEXT, TIMESTAMP, extend, record
 from filmstrata.sources.landing_zone import id_in_file_name
+from filmstrata.sources.tables import file_stream
 
 log = logging.getLogger(__name__)
 
@@ -81,8 +82,16 @@ class BronzeStore:
 
     def bundles(self) -> DataFrame:
         """The nested Bronze table, with the file that each bundle came from."""
-        return self.files().where(F.col("outcome") == LOADED).drop("body", "outcome")
+        return _as_bundles(self.files())
+
+    def arriving_bundles(self) -> DataFrame:
+        """The rows of :meth:`bundles` as a stream, for a store that is only appended to."""
+        return _as_bundles(file_stream(self.spark).schema(_PARSED_FILE).parquet(self.path))
 
     def quarantine(self) -> DataFrame:
         """The unreadable files, with name and whole text."""
         return self.files().where(F.col("outcome") == QUARANTINED).select(LANDED_FILE.names)
+
+
+def _as_bundles(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("outcome") == LOADED).drop("body", "outcome")

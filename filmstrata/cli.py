@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.jobs import all_jobs
-from filmstrata.plans.medallion import download_and_run
+from filmstrata.plans.medallion import download_and_run, refine
 from filmstrata.session import build_session
 from filmstrata.sources.csv_folder import write_csv
 from filmstrata.sources.json_folder import read_json_folder
@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:31}{inspect.getdoc(job)}")
         return
     _start_logging(args.log_level, args.log_file)
-    result = _run_job(args) if args.command == "run" else _fetch(args)
+    result = {"run": _run_job, "fetch": _fetch, "load": _load}[args.command](args)
     if args.csv:
         write_csv(result, args.csv)
     else:
@@ -66,6 +66,12 @@ def _fetch(args: argparse.Namespace) -> DataFrame:
     return download_and_run(requests, service, earlier, args.output, args.workers)
 
 
+def _load(args: argparse.Namespace) -> DataFrame:
+    spark = build_session(master=args.master)
+    files = read_json_folder(spark, args.files, multiline=not args.json_lines)
+    return refine(files, args.files, args.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -95,6 +101,13 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--earlier-files", help="a folder of movie_id=<id>.json files to include")
     fetch.add_argument("--workers", type=int, default=8, help="how many tasks call at once")
     fetch.add_argument("--pause", type=float, default=0.25, help="seconds to wait after each film")
+
+    load = commands.add_parser(
+        "load", parents=[shared], help="build all layers from a folder of JSON documents"
+    )
+    load.add_argument("--files", required=True, help="the folder of documents")
+    load.add_argument("--json-lines", action="store_true", help="each line is a document")
+    load.add_argument("--output", required=True, help="the folder for all layers")
     return parser
 
 

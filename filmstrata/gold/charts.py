@@ -15,7 +15,7 @@ from filmstrata.gold.table import with_measures
 from filmstrata.operators.columns import require_columns
 from filmstrata.operators.counting import sum_or_zero, summarize
 from filmstrata.operators.quantiles import interpolated_quantiles
-from filmstrata.operators.top import top_rows, top_rows_per_group
+from filmstrata.operators.top import Contest, top_lists, top_rows
 
 # A bubble's area per million of revenue.
 BUBBLE_SCALE = 0.15
@@ -67,14 +67,16 @@ def density_grid(movies: DataFrame, budget_step: int = 10, revenue_step: int = 5
 def sample_points(movies: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """``size`` franchise and ``size`` standalone points, weighted by the films each stands for.
 
-    The films with the lowest seeded hash of their id are drawn, so row order plays no part.
+    The films with the highest seeded hash of their id are drawn, so row order plays no part.
     """
     points = _known(movies, *_AMOUNTS).select("id", is_franchise(), *_AMOUNTS)
-    lots = [F.xxhash64(F.lit(seed), "id"), F.col("id")]
-    weights = points.groupBy("is_franchise").agg(
-        F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight")
-    )
-    drawn = top_rows_per_group(points, ["is_franchise"], lots, size)
+    luck, flag = F.xxhash64(F.lit(seed), "id"), F.col("is_franchise")
+    draws = {
+        "franchise": Contest(F.when(flag, luck), size),
+        "standalone": Contest(F.when(~flag, luck), size),
+    }
+    weights = points.groupBy(flag).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
+    drawn = top_lists(points, draws, "draw", "id")
     return drawn.join(weights, "is_franchise").select(*points.columns, "weight")
 
 

@@ -36,6 +36,8 @@ TOKEN_LIST_LENGTHS = {
     "production_companies": 10,
 }
 
+_FILM = ("id", "title", "release_date")
+
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
@@ -107,7 +109,7 @@ def search_genres_actor(
         _movies(spark, data_dir),
         search.Search(genres=genres, actor=actor, min_votes=min_votes),
         search.best_rated_first(),
-        "id title release_date genres cast_names vote_average vote_count popularity".split(),
+        [*_FILM, "genres", "cast_names", "vote_average", "vote_count", "popularity"],
     )
 
 
@@ -122,7 +124,7 @@ def search_actor_director(
         _movies(spark, data_dir),
         search.Search(actor=actor, director_text=director_text),
         search.shortest_first(),
-        "id title release_date runtime director cast_names vote_average vote_count".split(),
+        [*_FILM, "runtime", "director", "cast_names", "vote_average", "vote_count"],
     )
 
 

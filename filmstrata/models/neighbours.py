@@ -32,7 +32,7 @@ def closest_in_line(block: pa.Table, *, reach: int, length: int) -> pa.Table:
     cosines = np.minimum(ahead[np.minimum(films, others), np.abs(gaps)] / scale, 1.0)
     cosines[others != films + gaps] = -np.inf
 
-    best = np.lexsort((ids[others], -cosines))[:, :length]
+    best = np.argpartition(-cosines, length - 1)[:, :length]
     others, cosines = np.take_along_axis(others, best, 1), np.take_along_axis(cosines, best, 1)
     real = np.isfinite(cosines)
     films = np.broadcast_to(films, real.shape)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from filmstrata.session import in_few_tasks
 from filmstrata.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -62,9 +63,8 @@ class Predictor(ABC):
             unknown = F.lit(None).cast(self.PREDICTION_TYPE).alias("predicted")
             return write_table(others.select("id", "target", unknown), path)
 
-        # Every task sends a summary as large as the model, so there is only one task per core.
-        bundled = training.coalesce(movies.sparkSession.sparkContext.defaultParallelism)
-        self.estimator(training).fit(bundled).write().overwrite().save(f"{self.output_dir}/model")
+        model = self.estimator(training).fit(in_few_tasks(training))
+        model.write().overwrite().save(f"{self.output_dir}/model")
         predictions = write_table(self.score(others), path)
         figures = self.quality(training, predictions.where(F.col("target").isNotNull()))
         figures.write.json(f"{self.output_dir}/quality", mode="overwrite", ignoreNullFields=False)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.names import distinct_names
 from filmstrata.network.casts import casts, roles
 from filmstrata.operators.counting import summarize
+from filmstrata.session import in_few_tasks
 
 # Spark's frequent-items summary refuses a lower support than this.
 _MIN_SUPPORT = 1e-4
@@ -38,7 +39,7 @@ def frequent_actors(movies: DataFrame, min_share: float = 0.005) -> DataFrame:
     n_films, n_roles = movies.agg(F.count("*"), F.sum(cast_size)).first()
     support = min(min_share * n_films / n_roles, 1.0) if n_roles else 0.0
     if support >= _MIN_SUPPORT:
-        summary = played.freqItems(["actor"], support)
+        summary = in_few_tasks(played).freqItems(["actor"], support)
         candidates = summary.select(F.explode("actor_freqItems").alias("actor"))
         played = played.join(F.broadcast(candidates), "actor", "left_semi")
     return summarize(played, ["actor"], {}).where(F.col("n_movies") / n_films >= min_share)

@@ -13,12 +13,17 @@ from filmstrata.workspace import materialize
 
 
 def actor_circles(movies: DataFrame) -> DataFrame:
-    """Each actor's circle, named by its first member, with its numbers of actors and films.
+    """Each actor's circle, named by its first member, with its numbers of actors and films."""
+    return circles_in(casts(movies))
+
+
+def circles_in(film_casts: DataFrame) -> DataFrame:
+    """The rows of :func:`actor_circles` for a table of casts.
 
     The graph is one of films. Linking an actor's films to one of them, their home film, connects
     them as well as linking all pairs would. Each film is counted by the first actor of its cast.
     """
-    played = roles(casts(movies).withColumn("lead", F.col("actors")[0]))
+    played = roles(film_casts.withColumn("lead", F.col("actors")[0]))
     measures = {"home": F.min("id"), "n_led": F.count_if(F.col("actor") == F.col("lead"))}
     actors = materialize(summarize(played, ["actor"], measures))
     links = join_group_table(played, actors.where(F.col("n_movies") > 1), ["actor"], "n_movies")

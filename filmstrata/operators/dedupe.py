@@ -1,34 +1,20 @@
-"""One row per key, chosen by an order rather than by chance.
-
-These are aggregations and not windows: each map task forwards one row per key, so a key with any
-number of copies costs the shuffle no more than other keys. They work on streams too. Every column
-is carried along, so select the needed ones first.
-"""
+"""One row per key, chosen by an order rather than by chance."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest in the ``order`` columns; null is the least value."""
-    return _one_per_key(df, keys, order, F.max_by)
-
-
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is least in the ``order`` columns; null is the least value."""
-    return _one_per_key(df, keys, order, F.min_by)
-
+    """Per key, the row that is greatest in the ``order`` columns; null is the least value.
 
-def _one_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
+    This is an aggregation and not a window: each map task forwards one row per key, so a key with
+    any number of copies costs the shuffle no more than other keys. It works on streams too. Every
+    column is carried along, so select the needed ones first.
+    """
     row = F.struct(*[name for name in df.columns if name not in keys])
-    chosen = df.groupBy(*keys).agg(choose(row, F.struct(*order)).alias("_chosen"))
+    chosen = df.groupBy(*keys).agg(F.max_by(row, F.struct(*order)).alias("_chosen"))
     return chosen.select(*keys, "_chosen.*").select(*df.columns)

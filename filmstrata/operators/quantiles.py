@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.operators.bands import BAND, with_bands
+from filmstrata.session import in_few_tasks
 from filmstrata.workspace import materialize
 
 
@@ -80,9 +81,7 @@ def approximate_median(
     df: DataFrame, value: str, groups: Sequence[str], name: str, accuracy: int = 10_000
 ) -> DataFrame:
     """Like :func:`lower_median` in one pass, but up to n / ``accuracy`` places off the middle."""
-    known = df.where(F.col(value).isNotNull()).select(*groups, value)
-    # Every map task sends one summary per group to a single reducer, so fewer tasks are better.
-    bundled = known.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+    known = in_few_tasks(df.where(F.col(value).isNotNull()).select(*groups, value))
     # Merging summaries uses up part of the error budget; building them finer leaves room for it.
     median = F.percentile_approx(value, 0.5, 2 * accuracy)
-    return bundled.groupBy(*groups).agg(F.count("*").alias("n_values"), median.alias(name))
+    return known.groupBy(*groups).agg(F.count("*").alias("n_values"), median.alias(name))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from filmstrata.operators.columns import require_columns, stacked
@@ -102,19 +102,18 @@ def top_lists(df: DataFrame, contests: Mapping[str, Contest], label: str, key: s
     return winners.select(label, "place", *df.columns)
 
 
-def _entry_bars(df: DataFrame, contests: Mapping[str, Contest], key: str) -> dict[str, object]:
-    """Per contest, a score that all its winners reach, or none if it has few entrants.
+def _entry_bars(df: DataFrame, contests: Mapping[str, Contest], key: str) -> Row:
+    """Per contest, a score that all its winners reach, or null if it has few entrants.
 
     The rows are dealt into lots. If ``length`` lots have a row that reaches a score, so do the
     ``length`` best rows.
     """
     n_lots = _LOTS_PER_PLACE * max(contest.length for contest in contests.values()) + 1
-    bests = df.groupBy(F.pmod(F.xxhash64(key), F.lit(n_lots))).agg(
+    lots = df.groupBy(F.pmod(F.xxhash64(key), F.lit(n_lots))).agg(
         *[F.max(contest.score).alias(name) for name, contest in contests.items()]
     )
-    lots = bests.collect()
-    bars = {}
-    for name, contest in contests.items():
-        reached = sorted(lot[name] for lot in lots if lot[name] is not None)
-        bars[name] = reached[-contest.length] if len(reached) > contest.length else None
-    return bars
+    bars = [
+        F.get(F.sort_array(F.collect_list(name), asc=False), contest.length - 1).alias(name)
+        for name, contest in contests.items()
+    ]
+    return lots.agg(*bars).first()

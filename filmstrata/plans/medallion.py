@@ -30,16 +30,24 @@ def run_medallion(
     rules: Rules = DOCUMENT_RULES,
 ) -> DataFrame:
     """Run all stages into ``output_dir``, and return the rows of the ten rankings."""
-    spark = requests.sparkSession
-    zone = LandingZone(spark, f"{output_dir}/landing", earlier_files)
+    zone = LandingZone(requests.sparkSession, f"{output_dir}/landing", earlier_files)
     run_landing(requests, details, credits, zone, report_dir=output_dir)
+    return refine(zone.files(), zone.path, output_dir, rules)
+
 
-    bronze = BronzeStore(spark, f"{output_dir}/bronze")
-    bronze.load(zone.files(), source=zone.path)
+def refine(
+    files: DataFrame, source: str, output_dir: str, rules: Rules = DOCUMENT_RULES
+) -> DataFrame:
+    """Run the stages after landing on the ``files`` of the folder ``source``."""
+    bronze = BronzeStore(files.sparkSession, f"{output_dir}/bronze")
+    bronze.load(files, source)
     silver = publish_catalogue(bronze.bundles(), f"{output_dir}/{CATALOGUE_PATH}", rules)
-    gold = publish_gold(silver, f"{output_dir}/gold")
+    return publish_lists(publish_gold(silver, f"{output_dir}/gold"), output_dir)
+
 
-    lists = publish_rankings(gold, MONEY_RANKINGS + AUDIENCE_RANKINGS, f"{output_dir}/kpis")
+def publish_lists(films: DataFrame, output_dir: str) -> DataFrame:
+    """Write the ten rankings of films that have their measures, and return the rows."""
+    lists = publish_rankings(films, MONEY_RANKINGS + AUDIENCE_RANKINGS, f"{output_dir}/kpis")
     return lists.select("kpi", "place", "id", "title", "metric_value")
 
 

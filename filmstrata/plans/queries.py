@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.bronze.queries import bronze_landing
+from filmstrata.plans.incremental import refine_arrivals
 from filmstrata.plans.medallion import run_medallion
 from filmstrata.plans.report import publish_report
-from filmstrata.sources.tables import read_table
+from filmstrata.schemas import LANDED_FILE
+from filmstrata.sources.landing_zone import LandingZone
+from filmstrata.sources.tables import read_table, stream_table
 from filmstrata.workspace import fresh_folder
 
 
@@ -21,6 +25,17 @@ def medallion_run(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def medallion_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the ten rankings up to date, parsing only the documents that no earlier run has."""
+    output_dir = output_dir or fresh_folder(spark, "medallion")
+    bronze_landing(spark, data_dir, output_dir)
+    earlier = stream_table(spark, data_dir, "landed_files", LANDED_FILE)
+    landed = LandingZone(spark, f"{output_dir}/landing").arriving_files()
+    return refine_arrivals(earlier.union(landed), output_dir)
+
+
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the standard searches, comparisons and chart data as CSV, and list what they hold."""
     output_dir = output_dir or fresh_folder(spark, "report")

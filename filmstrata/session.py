@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -63,6 +63,14 @@ def shuffle_width(spark: SparkSession) -> int:
     )
 
 
+def in_few_tasks(df: DataFrame) -> DataFrame:
+    """``df`` in a few tasks per core, without a shuffle.
+
+    It suits aggregations in which every task sends a large summary to the same reducer.
+    """
+    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

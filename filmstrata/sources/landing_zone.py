@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.schemas import LANDED_FILE, LONG, TEXT, record
+from filmstrata.sources.tables import file_stream
 from filmstrata.sources.versions import VersionedFolder
 
 _FILE_NAME = "movie_id=%s.json"
@@ -53,12 +54,11 @@ class LandingZone:
         """``file_name, modified_at, body`` of the earlier files and of every batched document."""
         if not (paths := self._parts(_DOCUMENTS)):
             return self._earlier
-        batched = self.spark.read.text(paths).select(
-            F.format_string(_FILE_NAME, _id_in_line()),
-            "_metadata.file_modification_time",
-            "value",
-        )
-        return self._earlier.union(batched)
+        return self._earlier.union(_as_files(self.spark.read.text(paths)))
+
+    def arriving_files(self) -> DataFrame:
+        """The batched documents, present and future, as a stream of the rows of :meth:`files`."""
+        return _as_files(file_stream(self.spark).text(self.batches.every_part(_DOCUMENTS)))
 
     def add(self, documents: DataFrame, run_id: str) -> int:
         """Store ``movie_id, document`` rows as one batch and return their number.
@@ -83,5 +83,13 @@ class LandingZone:
         return [self.batches.part(number, name) for number in self.batches.numbers()]
 
 
+def _as_files(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.format_string(_FILE_NAME, _id_in_line()).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def _id_in_line() -> Column:
     return F.regexp_extract("value", _ID_IN_LINE, 1).cast(LONG)

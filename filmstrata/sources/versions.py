@@ -43,6 +43,10 @@ class VersionedFolder:
         """The path of the subfolder ``name`` of a version."""
         return f"{self._path(number)}/{name}"
 
+    def every_part(self, name: str) -> str:
+        """A pattern for the subfolder ``name`` of all published versions, later ones too."""
+        return f"{self.root}/v*/{name}"
+
     def has_part(self, number: int, name: str) -> bool:
         """Whether the version has such a subfolder."""
         return Folder(self.spark, self.part(number, name)).exists()

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from filmstrata.operators.counting import summarize
 from filmstrata.operators.top import rank_by
 from filmstrata.schemas import DOUBLE, INT, LONG, SILVER, TEXT, record
-from filmstrata.silver.catalogue import current_films
+from filmstrata.silver.catalogue import DEFAULT_RULES, Rules, current_films
 from filmstrata.sources.csv_folder import read_csv, write_csv
 from filmstrata.sources.keyed_table import DELETED, KeyedTable
 from filmstrata.streaming.job import StreamJob, merge_batch
@@ -28,12 +28,13 @@ class LiveCatalogue(StreamJob):
 
     FILM: StructType = SILVER
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, output_dir)
+        self.rules = rules
         self.films = KeyedTable(spark, f"{output_dir}/films", ["id"], self.FILM)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        touched = current_films(stream, self.FILM.names)
+        touched = current_films(stream, self.FILM.names, self.rules)
         changes = touched.select(*self.FILM.names, (~F.col("qualifies")).alias(DELETED))
         return changes.writeStream.outputMode("update").foreachBatch(self.store)
 
@@ -91,8 +92,8 @@ class FranchiseTotals(LiveCatalogue):
     )
     MIN_MOVIES = 2
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(spark, output_dir, rules)
         self.totals = KeyedTable(spark, f"{output_dir}/totals", [_COLLECTION], self.TOTALS)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:

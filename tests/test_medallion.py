@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 import pytest
 
 from filmstrata import cli
@@ -9,9 +12,10 @@ from filmstrata.gold import rankings
 from filmstrata.gold.queries import yearly_revenue
 from filmstrata.jobs import all_jobs
 from filmstrata.plans import medallion
-from filmstrata.plans.queries import medallion_run
+from filmstrata.plans.queries import medallion_incremental, medallion_run
 from filmstrata.sources.versions import VersionedFolder
 from filmstrata.sql_text import load_sql
+from tests.builders import add_file, details, landed, request, response, write_tables
 from tests.support import assert_matches_sql, data_dir, stopping
 
 
@@ -37,6 +41,40 @@ def test_stops_at_any_stage_lose_and_double_nothing(spark, tmp_path):
     assert_matches_sql(yearly_revenue(spark, silver), load_sql("yearly_revenue"), silver)
 
 
+def test_each_incremental_run_adds_to_bronze_and_ranks_like_a_full_one(spark, tmp_path):
+    data, output = Path(write_tables(tmp_path / "data")), tmp_path / "output"
+    days = [
+        {},
+        {
+            "movie_requests": [request(1), request(2)],
+            "detail_responses": [response(n, n, details(n, revenue=n * 1e6)) for n in (1, 2, 3)],
+        },
+        {
+            "movie_requests": [request(2), request(3)],
+            "landed_files": [
+                landed("later.json", {"movie": details(2, status="Canceled"), "fetched_at": 2**31}),
+                landed("older.json", {"movie": details(1, revenue=9e9), "fetched_at": 0}),
+            ],
+        },
+    ]
+    for arrivals in days:
+        for name, content in arrivals.items():
+            add_file(data, name, content)
+        lists = medallion_incremental(spark, str(data), str(output))
+        assert_matches_sql(lists, load_sql("medallion_run"), str(data))
+    assert {row.id for row in lists.collect()} == {1, 3}
+    assert spark.read.parquet(str(output / "loading" / "bronze")).count() == 5
+
+
+def test_a_folder_of_documents_is_loaded_without_the_service(spark, tmp_path):
+    files, output = tmp_path / "files", tmp_path / "output"
+    files.mkdir()
+    (files / "movie_id=1.json").write_text(json.dumps({"movie": details(1)}, indent=2))
+    cli.main(["load", "--files", str(files), "--output", str(output)])
+    (top_revenue,) = output.glob("kpis/top_revenue/*.csv")
+    assert top_revenue.read_text().splitlines()[1:] == ["Film 1,50.0,20.0,30.0"]
+
+
 def test_list_describes_every_job(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

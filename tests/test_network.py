@@ -64,8 +64,17 @@ def test_circles(movies):
     assert_same_rows(rows(actor_circles(movies)), expected)
 
 
-@pytest.mark.parametrize("star", ["Star", "Link 8", "Solo"])
-def test_separation(movies, star):
+@pytest.mark.parametrize(
+    "star, options",
+    [
+        ("Star", {}),
+        ("Link 8", {}),
+        ("Solo", {}),
+        ("Star", {"levels_per_split": 1}),
+        ("Link 3", {"levels_per_split": 4, "max_branch_roles": 30}),
+    ],
+)
+def test_separation(movies, star, options):
     distance = distances_from(star)
 
     def via(actor: str) -> int | None:
@@ -74,7 +83,13 @@ def test_separation(movies, star):
         return min(leads, default=None)
 
     expected = [(actor, distance.get(actor), via(actor)) for actor in FILMS]
-    assert_same_rows(rows(degrees_of_separation(movies, star)), expected)
+    assert_same_rows(rows(degrees_of_separation(movies, star, **options)), expected)
+
+
+def test_a_chain_of_a_thousand_links_is_followed_to_its_end(spark):
+    chain = table(spark, "movies", [film(n, cast_names=f"P{n - 1}|P{n}") for n in range(1, 1001)])
+    found = degrees_of_separation(chain, "P0", levels_per_split=2)
+    assert_same_rows(rows(found), [(f"P{n}", n, n or None) for n in range(1001)])
 
 
 def test_nobody_is_connected_to_an_unknown_star(movies):

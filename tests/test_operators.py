@@ -87,7 +87,7 @@ def test_one_row_per_key_follows_the_order_and_null_loses(spark):
         rows(dedupe.latest_per_key(df, ["k"], ["t", "u"])), [(None, 1, 5, 2), ("d", 2, None, 0)]
     )
     assert_same_rows(
-        rows(dedupe.earliest_per_key(df, ["k"], ["u"])), [("b", 1, 5, 1), ("d", 2, None, 0)]
+        rows(dedupe.latest_per_key(df, ["k"], ["u"])), [("a", 1, None, 9), ("d", 2, None, 0)]
     )
 
 
