@@ -26,7 +26,7 @@ from filmstrata.operators.counting import token_counts, value_counts
 from filmstrata.silver.catalogue import NAME_FIELDS
 from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.tables import read_table, write_table
-from filmstrata.workspace import fresh_folder
+from filmstrata.workspace import checkpoint, fresh_folder
 
 # How many of the most frequent names are reported for each list.
 TOKEN_LIST_LENGTHS = {
@@ -270,11 +270,12 @@ def gold_yearly_refresh(
     movies = _movies(spark, data_dir)
     path = f"{output_dir}/yearly_totals"
     stored = KeyedTable(spark, path, ["release_year"], trends.YEARLY_TOTALS)
+    before = checkpoint(trends.yearly_totals(movies))
     if not stored.versions.numbers():
-        stored.replace(trends.yearly_totals(movies))
+        stored.replace(before)
     trends.refresh_yearly_totals(stored, movies, read_table(spark, data_dir, "bundles"))
-    before, after = stored.read(before=1).alias("before"), stored.read().alias("after")
-    return before.join(after, "release_year", "full").select(
+    years = before.alias("before").join(stored.read().alias("after"), "release_year", "full")
+    return years.select(
         "release_year",
         F.zeroifnull("before.n_movies").alias("n_before"),
         F.zeroifnull("after.n_movies").alias("n_after"),

@@ -1,8 +1,8 @@
 """A Parquet table with one row per key that takes upserts and deletes as atomic steps.
 
 Each merge is stored as a version that holds only its changes, so it costs what it changes and not
-what the table holds. Once the changes have grown to a fair share of the table, a merge also stores
-a new snapshot, from which reading then starts.
+what the table holds. Once the changes are many, or a fair share of the table, a merge also stores a
+new snapshot, from which reading then starts.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ class KeyedTable:
     """The table at ``path``, whose ``keys`` are never null. It is empty until first written."""
 
     MIN_MERGES_PER_SNAPSHOT = 8
+    MAX_MERGES_PER_SNAPSHOT = 500
     MIN_CHANGED_SHARE = 0.2
 
     def __init__(
@@ -115,6 +116,8 @@ class KeyedTable:
         snapshot, merges = self._layers()
         if len(merges) < self.MIN_MERGES_PER_SNAPSHOT:
             return False
+        if len(merges) >= self.MAX_MERGES_PER_SNAPSHOT:
+            return True
         settled = 0 if snapshot is None else self.versions.part_bytes(snapshot, _SNAPSHOT)
         changed = sum(self.versions.part_bytes(number, _CHANGES) for number in merges)
         return changed >= self.MIN_CHANGED_SHARE * settled
