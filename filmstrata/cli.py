@@ -10,7 +10,7 @@ import os
 from collections.abc import Sequence
 from logging.handlers import RotatingFileHandler
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.jobs import all_jobs
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     _start_logging(args.log_level, args.log_file)
     result = {"run": _run_job, "fetch": _fetch, "load": _load}[args.command](args)
     if args.csv:
-        write_csv(result, args.csv)
+        write_csv(result, args.csv, mode="errorifexists")
     else:
         result.show(args.rows, truncate=60)
 
@@ -49,14 +49,14 @@ def _run_job(args: argparse.Namespace) -> DataFrame:
     for name, value in options.items():
         if isinstance(parameters[name].default, tuple) and not isinstance(value, list):
             options[name] = [value]
-    return job(build_session(master=args.master), args.data, **options)
+    return job(_session(args), args.data, **options)
 
 
 def _fetch(args: argparse.Namespace) -> DataFrame:
     if not (api_key := os.environ.get(API_KEY_VARIABLE)):
         raise SystemExit(f"set {API_KEY_VARIABLE} to the key of the film service")
     service = FilmService(args.base_url, api_key, pause_seconds=args.pause)
-    spark = build_session(master=args.master)
+    spark = _session(args)
     if args.requests:
         requests = spark.read.parquet(args.requests)
     else:
@@ -67,15 +67,21 @@ def _fetch(args: argparse.Namespace) -> DataFrame:
 
 
 def _load(args: argparse.Namespace) -> DataFrame:
-    spark = build_session(master=args.master)
+    spark = _session(args)
     files = read_json_folder(spark, args.files, multiline=not args.json_lines)
     return refine(files, args.files, args.output)
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(master=args.master, settings=dict(args.conf))
+
+
 def _parser() -> argparse.ArgumentParser:
+    repeated_assignment = dict(type=_assignment, action="append", default=[], metavar="NAME=VALUE")
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    shared.add_argument("--csv", help="write the result to this folder instead of showing it")
+    shared.add_argument("--conf", help="a Spark setting", **repeated_assignment)
+    shared.add_argument("--csv", help="write the result to this new folder instead of showing it")
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show")
     shared.add_argument("--log-level", choices=LOG_LEVELS, default="INFO")
     shared.add_argument("--log-file", help="also log to this file, which is rotated")
@@ -88,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--output", help="the folder for the tables that the job writes")
-    run.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--set", help="a parameter of the job", **repeated_assignment)
 
     fetch = commands.add_parser(
         "fetch", parents=[shared], help="download films and run the whole flow on them"
@@ -112,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _assignment(text: str) -> tuple[str, object]:
-    """A parameter's name and value; the value is read as JSON if it can be, and else as text."""
+    """A name and its value; the value is read as JSON if it can be, and else as text."""
     name, _, value = text.partition("=")
     try:
         return name, json.loads(value)

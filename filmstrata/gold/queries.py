@@ -23,6 +23,7 @@ from filmstrata.gold import (
 )
 from filmstrata.operators.columns import require_columns
 from filmstrata.operators.counting import token_counts, value_counts
+from filmstrata.operators.top import rank_by
 from filmstrata.silver.catalogue import NAME_FIELDS
 from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.tables import read_table, write_table
@@ -51,10 +52,13 @@ def gold_kpi_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def gold_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gold_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Export all films as CSV, and show the columns most at risk as they read back."""
     output_dir = output_dir or fresh_folder(spark, "export")
-    return table.export_csv(_movies(spark, data_dir), f"{output_dir}/gold_csv").select(
+    movies = _movies(spark, data_dir)
+    return table.export_csv(movies, f"{output_dir}/gold_csv", single_file=single_file).select(
         "id",
         "title",
         "tagline",
@@ -90,6 +94,20 @@ def kpi_audience_rankings(
     return lists.drop("metric_value")
 
 
+def top_films(
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = "revenue_musd",
+    length: int = 10,
+    ascending: bool = False,
+    filters: Sequence[str] = (),
+    columns: Sequence[str] = (),
+) -> DataFrame:
+    """Rank the films by any measure, among those that pass the given SQL conditions."""
+    films = table.with_measures(_movies(spark, data_dir))
+    return rank_by(films, measure, length, ascending=ascending, filters=filters, columns=columns)
+
+
 def top_weighted_ratings(
     spark: SparkSession, data_dir: str, length: int = 10, prior_votes: int = rankings.PRIOR_VOTES
 ) -> DataFrame:

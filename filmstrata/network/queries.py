@@ -46,6 +46,6 @@ def actor_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return centrality.actor_scores(read_table(spark, data_dir, "movies"))
 
 
-def similar_casts(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_casts(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
     """Find films with largely the same cast: unlabelled sequels and double entries."""
-    return lookalikes.similar_cast_pairs(read_table(spark, data_dir, "movies"))
+    return lookalikes.similar_cast_pairs(read_table(spark, data_dir, "movies"), min_similarity)

@@ -120,9 +120,14 @@ def monthly_vote_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.top_vote_gains(read_table(spark, data_dir, "bundles"))
 
 
-def refetch_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refetch_list(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stale_after_days: int = history.STALE_AFTER_DAYS,
+) -> DataFrame:
     """Write the next download list: films whose newest bundle is incomplete, unreleased or old."""
     output_dir = output_dir or fresh_folder(spark, "refetch")
-    due = history.films_to_refetch(read_table(spark, data_dir, "bundles"))
+    due = history.films_to_refetch(read_table(spark, data_dir, "bundles"), stale_after_days)
     stored = write_table(history.as_requests(due), f"{output_dir}/refetch_requests")
     return stored.select(due.columns)

@@ -12,9 +12,8 @@ from filmstrata.functions.utc import date_of_instant
 from filmstrata.schemas import LONG, TEXT, TIMESTAMP, record
 from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.landing_zone import LandingZone
-from filmstrata.sources.tables import write_table
 from filmstrata.streaming.job import StreamJob
-from filmstrata.workspace import temporary_steps
+from filmstrata.workspace import materialize, temporary_steps
 
 
 class RequestLanding(StreamJob):
@@ -46,11 +45,11 @@ class RequestLanding(StreamJob):
     def store(self, tallies: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. A replay has the same run id, so its films stay ``saved``."""
         statuses = self.ledger.read(before=batch_id).select("movie_id", "status")
-        batch = write_table(tallies.join(statuses, "movie_id", "left"), f"{self.output_dir}/batch")
-        first_seen = batch.where(F.col("status").isNull()).drop("status")
         run_id = f"{self.output_dir}#{batch_id}"
-        seen_before = batch.where(F.col("status").isNotNull())
         with temporary_steps():
+            batch = materialize(tallies.join(statuses, "movie_id", "left"))
+            first_seen = batch.where(F.col("status").isNull()).drop("status")
+            seen_before = batch.where(F.col("status").isNotNull())
             handled = land_missing(first_seen, self.details, self.credits, self.zone, run_id)
             self.ledger.merge(handled.unionByName(seen_before), version=batch_id)
 

@@ -6,6 +6,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from filmstrata import cli
 from filmstrata.gold import rankings
@@ -83,15 +84,23 @@ def test_list_describes_every_job(capsys):
 
 
 def test_run_passes_parameters_and_writes_the_result(spark, tmp_path):
-    command = [
-        "run", "attribute_value_counts", "--data", data_dir("sf0.001"), "--csv", str(tmp_path)
-    ]
-    cli.main([*command, "--set", 'columns=["director"]', "--set", "length=3"])
-    assert spark.read.csv(str(tmp_path), header=True).where("attribute = 'director'").count() == 3
-    cli.main([*command, "--set", "columns=title", "--set", "length=2"])
-    assert spark.read.csv(str(tmp_path), header=True).where("attribute = 'title'").count() == 2
+    def run(folder: str, *assignments: str):
+        command = ["run", "attribute_value_counts", "--data", data_dir("sf0.001")]
+        options = [f"--set={assignment}" for assignment in assignments]
+        cli.main([*command, "--csv", str(tmp_path / folder), *options])
+        return spark.read.csv(str(tmp_path / folder), header=True)
+
+    assert run("a", 'columns=["director"]', "length=3").where("attribute = 'director'").count() == 3
+    assert run("b", "columns=title", "length=2").where("attribute = 'title'").count() == 2
     with pytest.raises(SystemExit, match="takes no colour"):
-        cli.main([*command, "--set", "colour=red"])
+        run("c", "colour=red")
+
+
+def test_a_result_is_never_written_over_an_existing_folder(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("kept")
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(["run", "top_films", "--data", data_dir("sf0.001"), "--csv", str(tmp_path)])
+    assert (tmp_path / "precious.txt").read_text() == "kept"
 
 
 def test_fetch_needs_the_key_in_the_environment(monkeypatch, tmp_path):
