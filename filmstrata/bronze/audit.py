@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.bronze.documents import document_outline, is_hidden
-from filmstrata.functions.json_text import is_json_object, marked_members, member_name, member_type
+from filmstrata.functions.json_text import is_json_object, member_types
 from filmstrata.workspace import checkpoint
 
 
@@ -37,26 +37,19 @@ def schema_report(files: DataFrame) -> DataFrame:
     Keys need not be known in advance. Of a repeated key the last value counts.
     """
     body = F.col("body")
-    members = F.when(is_json_object(body), marked_members(body, "movie")).alias("members")
-    keys = F.map_keys("members")
-    # Each file also gives a row at position -1, by which the same pass counts the readable files.
-    entries = (
-        files.where(~is_hidden())
-        .select(members)
-        .select(
-            keys.alias("keys"),
-            F.map_values("members").alias("values"),
-            F.when(F.array_distinct(keys) != keys, F.reverse(keys)).alias("repeating_keys"),
-        )
-        .withColumn("at", F.explode(F.sequence(F.lit(-1), F.array_size("keys") - 1)))
-    )
-    key, value = F.get("keys", "at"), F.get("values", "at")
-    last_at = F.array_size("keys") - F.array_position("repeating_keys", key)
+    by_name = F.when(is_json_object(body), F.sort_array(member_types(body, "movie")))
+
+    def is_last_of_its_name(member: Column, index: Column) -> Column:
+        return ~member["name"].eqNullSafe(F.get("members", index + 1)["name"])
+
+    # Each file also gives a row of nulls, by which the same pass counts the readable files.
+    entries = F.array_append(F.filter("members", is_last_of_its_name), None)
     counts = checkpoint(
-        entries.where(F.coalesce(last_at, "at") == F.col("at"))
-        .groupBy(key.alias("field_name"), member_type(value).alias("json_type"))
+        files.where(~is_hidden())
+        .select(by_name.alias("members"))
+        .select(F.inline(entries))
+        .groupBy(F.col("name").alias("field_name"), F.col("type").alias("json_type"))
         .agg(F.count("*").alias("n_files"))
-        .withColumn("field_name", member_name(F.col("field_name")))
     )
     n_readable = counts.where(F.col("field_name").isNull()).select("n_files").scalar()
     n_with_key = F.sum("n_files").over(Window.partitionBy("field_name"))

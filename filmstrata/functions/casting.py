@@ -20,7 +20,9 @@ def text_to_double(text: Column) -> Column:
 def text_to_integer(text: Column, dtype: IntegralType) -> Column:
     """The whole number that ``text`` spells: "12", "12.0" and "1.2e1" fit, "12.5" does not."""
     exact = text.try_cast("decimal(38, 18)")
-    return F.when(text.rlike(_NUMBER) & (exact % 1 == 0), exact.try_cast(dtype))
+    spelled_otherwise = F.when(text.rlike(_NUMBER) & (exact % 1 == 0), exact.try_cast(dtype))
+    # Plain digits, by far the most common, are spared the decimal arithmetic.
+    return F.coalesce(text.try_cast(dtype), spelled_otherwise)
 
 
 def text_to_date(text: Column) -> Column:

@@ -72,25 +72,25 @@ def _untyped(dtype: DataType) -> DataType:
     return StringType()
 
 
-def marked_members(text: Column, parent: str) -> Column:
-    """The object under ``parent`` as a map of text, in written order and with repeated keys.
+def member_types(text: Column, parent: str) -> Column:
+    """``name, position, type`` of each member of the object under ``parent``, repeated keys too.
 
     Parsing into text would make ``"12"`` and ``12`` alike, so a space is first put behind every
-    quote, which marks each string at its start. Read the entries with :func:`member_name` and
-    :func:`member_type`.
+    quote, which marks each string at its start.
     """
     marked = F.replace(text, F.lit('"'), F.lit('" '))
-    return F.from_json(marked, f"` {parent}` map<string, string>", STRICT)[f" {parent}"]
+    members = F.from_json(marked, f"` {parent}` map<string, string>", STRICT)[f" {parent}"]
 
+    def describe(member: Column, position: Column) -> Column:
+        name = F.replace(F.substr(member["key"], F.lit(2)), F.lit('" '), F.lit('"'))
+        written_as = _type_of_marked(member["value"])
+        return F.struct(name.alias("name"), position.alias("position"), written_as.alias("type"))
 
-def member_name(marked_key: Column) -> Column:
-    """A key of :func:`marked_members` as it was written."""
-    return F.replace(F.substr(marked_key, F.lit(2)), F.lit('" '), F.lit('"'))
+    return F.transform(F.map_entries(members), describe)
 
 
-def member_type(marked_value: Column) -> Column:
-    """The JSON type in which a value of :func:`marked_members` was written."""
-    first = F.substring(marked_value, 1, 1)
+def _type_of_marked(value: Column) -> Column:
+    first = F.substring(value, 1, 1)
     return (
         F.when(first.isNull(), "null")
         .when(first == " ", "string")
