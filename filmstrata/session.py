@@ -68,7 +68,9 @@ def in_few_tasks(df: DataFrame) -> DataFrame:
 
     It suits aggregations in which every task sends a large summary to the same reducer.
     """
-    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    # A cluster that grows on demand may have hardly any cores yet.
+    return df.coalesce(max(4 * spark.sparkContext.defaultParallelism, shuffle_width(spark)))
 
 
 def side_by_side(
