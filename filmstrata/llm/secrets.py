@@ -1,0 +1,211 @@
+"""Finding credentials, and telling them from widely copied examples by who holds them.
+
+Patterns and an entropy test propose candidates. Their hashes are then counted over the whole
+corpus: a value that many owners have in many repositories is an example from some manual, or a
+public checksum, while a random-looking value with few owners may well be live. Only hashes leave
+the scanning tasks, never the values.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import math
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import compress
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from filmstrata.llm.batches import expanded, portions
+from filmstrata.llm.corpus import group_key, keyed_texts, original_rows
+from filmstrata.operators.skew import with_group_totals
+from filmstrata.workspace import materialize
+
+
+class Rule(NamedTuple):
+    """A kind of candidate. The pattern's last group, or else its whole match, is the value.
+
+    Matches of a ``certain`` rule are always reported. Those of the others are reported only if
+    they are judged live, and only if matches of earlier rules do not already cover them.
+    """
+
+    kind: str
+    pattern: str
+    min_length: int = 0
+    certain: bool = False
+
+
+RULES = (
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=8,
+        certain=True,
+    ),
+    Rule("access", r"AKIA[A-Z0-9]{12,}", certain=True),
+    Rule("hex", r"[0-9a-f]{32,}", certain=True),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s\\]{40,})"),
+    Rule("url_password", r"://[^\s:/@]+:([^\s/@]{8,})@"),
+    Rule("bearer", r"Bearer +([A-Za-z0-9+/_.~=-]{20,})"),
+    Rule("vendor", r"\b(?:gh[opsur]_|glpat-|xox[abprs]-|sk[_-]|AIza|eyJ)[A-Za-z0-9_.-]{19,}\w"),
+    Rule("random", r"[A-Za-z0-9+_]{24,}={0,2}"),
+)
+CERTAIN_KINDS = tuple(rule.kind for rule in RULES if rule.certain)
+
+# What people write where a real value belongs.
+_PLACEHOLDER = re.compile(r"example|sample|dummy|changeme|placeholder|your|xxxx", re.IGNORECASE)
+_CANDIDATE = pa.struct(
+    {
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "value_start": pa.int32(),
+        "value_end": pa.int32(),
+        "value_hash": pa.string(),
+        "looks_random": pa.bool_(),
+    }
+)
+
+
+@dataclass(frozen=True)
+class Ownership:
+    """The columns that say whose a document is, and how many holders make a value an example.
+
+    By default a source is an owner and each of its documents a repository. Null is one owner, and
+    within an owner one repository.
+    """
+
+    owner: str = "source"
+    repository: str = "doc_id"
+    example_owners: int = 5
+    example_repositories: int = 10
+
+
+def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
+    """Per input row, ``doc_id`` and its ``findings`` by start and then in the order of the rules.
+
+    A finding has ``kind``, the code point offsets ``start, end, value_start, value_end`` (ends
+    exclusive), ``value_hash, n_owners, n_repositories`` and a ``verdict``: ``example`` if widely
+    held, else ``live`` if the value looks random, else ``weak``. Null and empty texts have no
+    findings. Repeated rows get the same findings and count as one repository.
+    """
+    return _with_findings(docs, ownership).select("doc_id", "findings")
+
+
+def redact_secrets(
+    docs: DataFrame,
+    ownership: Ownership = Ownership(),
+    verdicts: Sequence[str] = ("live", "weak", "example"),
+    mask: str = "[REDACTED]",
+) -> DataFrame:
+    """All rows, with ``mask`` in place of the values of findings that have one of ``verdicts``.
+
+    Overlapping values share one mask. Rows without such a finding stay exactly as they are.
+    """
+    chosen = F.filter("findings", lambda finding: finding["verdict"].isin(*verdicts))
+    spans = F.transform(
+        chosen, lambda f: F.struct(f["value_start"].alias("start"), f["value_end"].alias("end"))
+    )
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), cuts.to_pylist())
+        return pa.array([text and _masked(text, cut, mask) for text, cut in rows], pa.string())
+
+    found = _with_findings(docs, ownership).withColumn("spans", F.sort_array(spans))
+    # Only the texts that change are handed to Python.
+    return original_rows(found, masked(F.when(F.size("spans") > 0, F.col("text")), "spans"))
+
+
+def describe_spans(findings: Column) -> Column:
+    """The findings as ``kind:start:end``, joined by commas."""
+    spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+    return F.array_join(spans, ",")
+
+
+def looks_random(value: str) -> bool:
+    """Whether a value mixes letters with digits, varies enough, and is no placeholder."""
+    if _PLACEHOLDER.search(value) or len(re.findall(r"[A-Za-z]\d|\d[A-Za-z]", value)) < 2:
+        return False
+    shares = [count / len(value) for count in Counter(value).values()]
+    entropy = -sum(share * math.log2(share) for share in shares)
+    return entropy >= 0.7 * math.log2(min(len(value), 16))
+
+
+def _with_findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
+    texts = keyed_texts(
+        docs,
+        owner=group_key(F.col(ownership.owner)),
+        repository=group_key(F.col(ownership.repository)),
+    )
+    candidates = texts.select("row_key", "owner", "repository", "text").mapInArrow(
+        _scan,
+        "row_key string, owner string, repository string, kind string, start int, end int,"
+        " value_start int, value_end int, value_hash string, looks_random boolean",
+    )
+    holders = {
+        "n_owners": F.count_distinct("owner"),
+        "n_repositories": F.count_distinct("owner", "repository"),
+    }
+    counted = with_group_totals(materialize(candidates), ["value_hash"], holders)
+
+    is_example = (F.col("n_owners") >= ownership.example_owners) & (
+        F.col("n_repositories") >= ownership.example_repositories
+    )
+    verdict = F.when(is_example, "example").when(F.col("looks_random"), "live").otherwise("weak")
+    finding = F.struct(
+        "start",
+        F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind")).alias("rule_no"),
+        *["kind", "end", "value_start", "value_end", "value_hash", *holders],
+        verdict.alias("verdict"),
+    )
+    findings = materialize(
+        counted.where(F.col("kind").isin(*CERTAIN_KINDS) | (verdict == "live"))
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_set(finding)).alias("findings"))
+    )
+    found = texts.join(findings, "row_key", "left")
+    return found.withColumn("findings", F.coalesce("findings", F.array()))
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow's linear-time matcher picks the few texts in which a rule's spans are looked for."""
+    for batch in portions(batches, size=2**23):
+        texts = batch["text"]
+        hits = [pc.match_substring_regex(texts, rule.pattern).to_pylist() for rule in RULES]
+        found = [
+            _candidates(text.as_py(), list(compress(RULES, matched))) if any(matched) else []
+            for text, *matched in zip(texts, *hits)
+        ]
+        yield expanded(batch.drop_columns("text"), found, _CANDIDATE)
+
+
+def _candidates(text: str, rules: Sequence[Rule]) -> list[tuple]:
+    found, taken = [], bytearray(len(text))
+    for rule in rules:
+        for match in re.finditer(rule.pattern, text, re.ASCII):
+            start, end = match.span(match.re.groups)
+            if end - start < rule.min_length:
+                continue
+            value = text[start:end]
+            is_random = looks_random(value)
+            if rule.certain or (is_random and 0 in taken[start:end]):
+                digest = hashlib.sha256(value.encode()).hexdigest()
+                found.append((rule.kind, *match.span(), start, end, digest, is_random))
+                taken[match.start() : match.end()] = b"\1" * len(match[0])
+    return found
+
+
+def _masked(text: str, spans: Sequence[dict], mask: str) -> str:
+    parts, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], mask]
+        done = max(done, span["end"])
+    return "".join([*parts, text[done:]])
