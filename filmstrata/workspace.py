@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -81,3 +82,15 @@ def temporary_steps() -> Iterator[None]:
         _steps_of_block.reset(token)
         for step in steps:
             step.remove()
+
+
+def keeps_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of many steps store its result, and then remove the tables of those steps."""
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        outside = copy_context()
+        with temporary_steps():
+            return outside.run(materialize, job(*args, **kwargs))
+
+    return run
