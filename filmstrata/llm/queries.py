@@ -5,13 +5,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.llm import mixing, packing, quality, secrets, token_counts
+from filmstrata.llm import (
+    html_text,
+    language_model,
+    minhash,
+    mixing,
+    packing,
+    passages,
+    quality,
+    secrets,
+    token_counts,
+)
 from filmstrata.sources.tables import read_table
 
 # The weights that the sources of the standard mix take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def html_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each web page as the plain text that a reader sees."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the passages of 50 words or more that documents take, even edited, from earlier ones."""
+    return passages.find_passages(_documents(spark, data_dir)).drop("row_key")
+
+
+def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their five-word shingles, and keep one per group."""
+    return minhash.near_duplicates(_documents(spark, data_dir), minhash.MinHash(min_percent=85))
+
+
 def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by its length, its repetition and what its host's boilerplate leaves."""
     return quality.judge_documents(_documents(spark, data_dir)).drop("cleaned_text")
@@ -52,6 +77,17 @@ def power_of_two_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bloom_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a language model of nine tenths of them, chosen by their ids.
+
+    A document without an id is held out.
+    """
+    docs = _documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    scores = language_model.score_documents(docs, language_model.train_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def weighted_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document go into a mix as large as the corpus."""
     weighting = mixing.repeating_weights(SOURCE_WEIGHTS)
