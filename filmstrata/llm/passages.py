@@ -309,7 +309,8 @@ def _aligned(chained: DataFrame, words: DataFrame, search: Search) -> DataFrame:
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
-    """Leave out passages that lie within another one from the same source."""
+    """Leave out passages within another one from the same source, and name one source for each."""
+    same_words = Window.partitionBy("doc_id", "start", "end").orderBy("n_edits", "source_doc_id")
     before = (
         Window.partitionBy("doc_id", "source_doc_id")
         .orderBy("start", F.desc("end"), "n_edits", "source_start", "source_end")
@@ -317,8 +318,11 @@ def _outermost(passages: DataFrame) -> DataFrame:
     )
     longer = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
     return (
-        passages.withColumn("reached", F.zeroifnull(F.max("end").over(before)))
+        passages.repartition("doc_id")
+        .withColumn("reached", F.zeroifnull(F.max("end").over(before)))
         .where(F.col("end") > F.col("reached"))
+        .withColumn("choice", F.row_number().over(same_words))
+        .where(F.col("choice") == 1)
         .select(
             *["doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_edits"],
             (1 - F.col("n_edits") / longer).alias("similarity"),
