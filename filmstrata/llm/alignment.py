@@ -35,8 +35,8 @@ class Match(NamedTuple):
 
     def shifted(self, by: int, source_by: int) -> Match:
         """The same match in texts that start so many words earlier."""
-        start, end, source_start, source_end, n_edits = self
-        return Match(start + by, end + by, source_start + source_by, source_end + source_by, n_edits)
+        in_source = self.source_start + source_by, self.source_end + source_by
+        return Match(self.start + by, self.end + by, *in_source, self.n_edits)
 
 
 class _PrefixMaxima:
@@ -155,7 +155,8 @@ def _equal_runs(match: Match, words: np.ndarray, source: np.ndarray, reach: int)
     shift = match.source_start - match.start
     low = max(match.start - reach, 0, -shift)
     high = max(low, min(match.end + reach, len(words), len(source) - shift))
-    equal = np.concatenate([[False], words[low:high] == source[low + shift : high + shift], [False]])
+    equal = np.zeros(high - low + 2, dtype=bool)
+    equal[1:-1] = words[low:high] == source[low + shift : high + shift]
     edges = (np.flatnonzero(equal[1:] != equal[:-1]) + low).tolist()
     return [
         Match(start, end, start + shift, end + shift)

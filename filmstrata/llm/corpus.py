@@ -52,6 +52,11 @@ def original_rows(keyed: DataFrame, new_text: Column | None = None) -> DataFrame
     return keyed.select(row.alias("original")).select("original.*")
 
 
+def original_text() -> Column:
+    """``text`` again, taken from ``original``, so that a shuffle need not carry both."""
+    return valid_text(F.col("original.text"))
+
+
 def valid_text(text: Column) -> Column:
     """The text with null as empty, and with replacement characters for broken bytes."""
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))

@@ -69,7 +69,7 @@ class Element:
 def parse(page: str) -> Element:
     """The tree of a page. ``html``, ``head`` and ``body`` are all implied, and are its one root."""
     tree, at = _Tree(), 0
-    page = page.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while found := _MARKUP.search(page, at):
         tree.add_text(unescape(page[at : found.start()]))
         at, (is_end, name, rest) = found.end(), found.groups()

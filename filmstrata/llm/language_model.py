@@ -240,7 +240,7 @@ def _score_at_shards(
             yield score(block, lambda keys: answers)
 
     def meeting(first: DataFrame, rest: DataFrame, key: str, then: str) -> DataFrame:
-        """For each ``key`` the row of ``first``, which has no ``then``, before those of ``rest``."""
+        """Per ``key``, the row of ``first``, which has no ``then``, before those of ``rest``."""
         both = first.unionByName(rest, allowMissingColumns=True)
         return both.repartition(n_shards, key).sortWithinPartitions(key, F.asc_nulls_first(then))
 

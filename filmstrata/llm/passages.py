@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from filmstrata.llm.alignment import Match, align, chains
 from filmstrata.llm.batches import expanded, portions, run_bounds, with_columns
-from filmstrata.llm.corpus import WORD, keyed_texts, original_rows, restricted_to, stored_for_lookup
+from filmstrata.llm.corpus import (
+    WORD,
+    keyed_texts,
+    original_rows,
+    original_text,
+    restricted_to,
+    stored_for_lookup,
+)
 from filmstrata.llm.words import hash_spans, hash_words, mix
 from filmstrata.operators.skew import TILE_ROWS, with_group_totals
 from filmstrata.workspace import keeps_only_its_result, materialize
@@ -99,7 +106,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     spans = passages.groupBy("row_key").agg(F.collect_set(F.array("start", "end")).alias("spans"))
     marked = keyed_texts(docs).join(spans, "row_key", "left")
-    affected = F.when(F.col("spans").isNotNull(), F.col("text"))
+    affected = F.when(F.col("spans").isNotNull(), original_text())
     return original_rows(marked, shortened(affected, "spans"))
 
 
@@ -141,8 +148,8 @@ def _seeds(texts: DataFrame, search: Search) -> DataFrame:
             # A phrase said over and over gives the same seed each time; those become one.
             bounds = run_bounds(runs[chosen], owners[chosen])
             starts, ends = chosen[bounds[:-1]], chosen[bounds[1:] - 1] + length
-            origin, margin = text_start[starts], search.min_words - length
-            around = np.maximum(starts - margin, origin), np.minimum(ends + margin, text_end[starts])
+            origin, more = text_start[starts], search.min_words - length
+            around = [np.clip(at, origin, text_end[starts]) for at in (starts - more, ends + more)]
             yield pa.record_batch(
                 {
                     "seed": runs[starts].astype(np.int64),

@@ -9,7 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.corpus import SYMBOL, WORD, keyed_texts, once, original_rows, words_of
+from filmstrata.llm.corpus import (
+    SYMBOL,
+    WORD,
+    keyed_texts,
+    once,
+    original_rows,
+    original_text,
+    words_of,
+)
 from filmstrata.operators.skew import join_group_table
 from filmstrata.workspace import materialize
 
@@ -55,7 +63,7 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
         "depleted",
         "n_removed_lines",
         "n_removed_words",
-        F.coalesce(_shortened_text(), "text").alias("cleaned_text"),
+        F.coalesce(_shortened_text(), original_text()).alias("cleaned_text"),
     )
 
 
@@ -185,4 +193,4 @@ def _shortened_text() -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed.line_no")
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    return F.when(F.col("removed").isNotNull(), once(F.split("text", "\n"), remaining))
+    return F.when(F.col("removed").isNotNull(), once(F.split(original_text(), "\n"), remaining))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.llm.batches import expanded, portions
-from filmstrata.llm.corpus import group_key, keyed_texts, original_rows
+from filmstrata.llm.corpus import group_key, keyed_texts, original_rows, original_text
 from filmstrata.operators.skew import with_group_totals
 from filmstrata.workspace import materialize
 
@@ -120,7 +120,7 @@ def redact_secrets(
 
     found = _with_findings(docs, ownership).withColumn("spans", F.sort_array(spans))
     # Only the texts that change are handed to Python.
-    return original_rows(found, masked(F.when(F.size("spans") > 0, F.col("text")), "spans"))
+    return original_rows(found, masked(F.when(F.size("spans") > 0, original_text()), "spans"))
 
 
 def describe_spans(findings: Column) -> Column:

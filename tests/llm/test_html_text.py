@@ -20,7 +20,7 @@ PAGES = {
     "scripts hide markup": ("<script>x='</p><p>'</script>a<style>p{}</STYLE >b", "ab"),
     "comments": ("<!DOCTYPE html>a<!-- <p>b -->c<?pi?><!-->d<!-- open", "acd"),
     "a lone angle is text": ("1 < 2 <3 <a title='x>y'>z</a><b cut", "1 < 2 <3 z"),
-    "hidden elements": ("a<p hidden>b<p style='DISPLAY: none'>c<p>d<template>e</template>", "a\n\nd"),
+    "hidden": ("a<p hidden>b<p style='DISPLAY: none'>c<p>d<template>e</template>", "a\n\nd"),
     "visibility is inherited and can return": (
         "<div style='visibility:hidden'>a<b style='visibility:visible'>b</b>c</div>",
         "b",
@@ -34,7 +34,7 @@ PAGES = {
         "<details><summary>s</summary>x</details><details open>y</details><dialog>z</dialog>",
         "s\ny",
     ),
-    "form fields": ("<input type=hidden value=a><input value=b><select><option>c<option>d", "b\nc\nd"),
+    "fields": ("<input type=hidden value=a><input value=b><select><option>c<option>d", "b\nc\nd"),
     "a misnested hidden element ends": ("<b hidden><div>a</b></div>c", "c"),
     "drawings close themselves": ("<svg><title/><desc>d</desc><text>t</text></svg>", "t"),
     "preformatted": ("a<pre>\n x  y\n\n\tz</pre>b", "a\n\n x  y\n\n\tz\n\nb"),
@@ -61,7 +61,7 @@ PAGES = {
         "side\n\na    b\nccc  d",
     ),
     "a cell outside a table": ("<td>a</td><tr>b", "ab"),
-    "an endless number": ("a&#" + "9" * 5_000 + ";", "a�"),
+    "an endless number": ("a&#" + "9" * 5_000 + ";", "a\ufffd"),
 }
 SOUP = "p div ul ol li dl dd table tr td th caption tbody b a h1 h2 pre br button option".split()
 

@@ -26,7 +26,7 @@ def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
 
 def test_sources_meet_their_capped_targets_in_whole_epochs_first(spark):
     table = [(row["doc_id"], row["text"], row["source"]) for row in given_rows(scale="sf0.001")]
-    table += [*odd_rows(), (300, "a b", "￿"), (301, "c d e", "🎬"), (302, "f", "Zed")]
+    table += [*odd_rows(), (300, "a b", "\uffff"), (301, "c d e", "🎬"), (302, "f", "Zed")]
     docs, weighting = with_clashes(documents(spark, table)), repeating_weights([5, 2, 1])
     plan = plan_mix(docs, weighting).collect()
 

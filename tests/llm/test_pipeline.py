@@ -1,15 +1,14 @@
 from __future__ import annotations
 
-import inspect
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import corpus_pipeline
-from filmstrata.llm import queries
+from filmstrata.llm.__main__ import JOBS, main
 from filmstrata.llm.spotsigs import fingerprints
 from filmstrata.workspace import materialize
 from tests.llm.texts import components, documents, given_rows, odd_rows, shingles, with_clashes
-from tests.support import rows
+from tests.support import data_dir, rows
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
@@ -41,8 +40,12 @@ def test_every_job_gives_no_rows_for_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     pages.write.parquet(f"{tmp_path}/pages.parquet")
-    own = inspect.getmembers(queries, lambda member: inspect.getmodule(member) is queries)
-    jobs = [corpus_pipeline.run, *[job for name, job in own if name[0] != "_"]]
+    jobs = [corpus_pipeline.run, *JOBS.values()]
     with ThreadPoolExecutor(max_workers=4) as pool:
         assert list(pool.map(lambda job: rows(job(spark, str(tmp_path))), jobs)) == [[]] * 10
     assert fingerprints(documents(spark, [])).isEmpty()
+
+
+def test_the_command_line_writes_a_result(spark, tmp_path):
+    main(["html_visible_text", "--data", data_dir("sf0.001"), "--output", f"{tmp_path}/texts"])
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == len(given_rows("pages", "sf0.001"))

@@ -53,7 +53,7 @@ def test_signatures_overlap_like_the_plain_chains(texts, length, distance):
 
 def test_a_menu_around_an_article_hardly_changes_its_fingerprint(spark):
     article = " ".join(f"the {word} ran" for word in prose(0, 39))
-    pairs = [(article, f"Home | News {article} Imprint", 0), (article, "of a kind", 0), (None, "", 0)]
+    pairs = [(article, f"Home | News {article} Imprint", 0), (article, "of x", 0), (None, "", 0)]
     compared = compare_texts(spark.createDataFrame(pairs, ["text", "page", "near_page"]), ["page"])
     expected = [(39 / 40, True), (0.0, False), (1.0, True)]
     assert rows(compared.select("near_page", "matches_page")) == expected

@@ -30,7 +30,7 @@ def test_counts_equal_the_library_even_with_ties_and_unknown_characters(scores,
 
 
 def test_a_tie_goes_to_the_longest_last_piece_and_not_to_the_fewest_pieces():
-    scores = {SPACE_MARK: -1.0, "a": -1.0, "b": -9.0, "c": -1.0, "bc": -1.0, f"{SPACE_MARK}ab": -2.0}
+    scores = {SPACE_MARK: -1, "a": -1, "b": -9, "c": -1, "bc": -1, f"{SPACE_MARK}ab": -2}
     assert PieceCounter(Vocabulary(scores)).count("abc") == 3
 
 

@@ -9,7 +9,7 @@ from filmstrata.llm.batches import group_parts, portions
 from filmstrata.llm.words import hash_spans, hash_words
 from tests.llm.texts import folded_words
 
-PARTS = ["a", "A", "é", "É", "\0", " ", "\n", "\x0b", "\x1c", " ", "b" * 7, "c" * 45]
+PARTS = ["a", "A", "é", "É", "\0", " ", "\n", "\x0b", "\x1c", "\u00a0", "b" * 7, "c" * 45]
 
 
 @settings(deadline=None)

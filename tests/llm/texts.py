@@ -31,8 +31,8 @@ def folded_words(text: str | None) -> list[str]:
 
 def prose(seed: object, n_words: int) -> list[str]:
     """Words of which hardly any two are equal."""
-    chance = random.Random(str(seed))
-    return ["".join(chance.choices("ghjklmnpqrsuvwé", k=chance.randint(4, 11))) for _ in range(n_words)]
+    chance, letters = random.Random(str(seed)), "ghjklmnpqrsuvwé"
+    return ["".join(chance.choices(letters, k=chance.randint(4, 11))) for _ in range(n_words)]
 
 
 def edited(text: Sequence[str], seed: object, n_edits: int) -> list[str]:
@@ -61,7 +61,7 @@ def odd_rows() -> list[tuple]:
         (901, None, None),
         (902, "", "web"),
         (903, " \t\n\x0b\x0c\r ", ""),
-        (904, "Ünï 漢字 🎬 a b \0 İ ẞ", "web"),
+        (904, "Ünï 漢字 🎬 a\u00a0b \0 İ ẞ", "web"),
         (905, twice, "web"),
         (905, twice, "web"),
         (906, " ".join(prose("one", 60)), "web"),
