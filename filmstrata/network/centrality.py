@@ -45,14 +45,14 @@ def actor_scores(
         for iteration in range(1, iterations + 1):
             per_shard = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
             received = (
-                films_of.join(per_shard.hint("shuffle_hash"), actor_key)
+                films_of.join(per_shard, actor_key)
                 .withColumn("id", F.explode("members"))
                 .groupBy("id")
                 .agg(F.sum(F.col("score") / F.col("n_movies")).alias("total"))
             )
             returned = F.sum(F.col("total") / F.col("cast_size"))
             scores = (
-                cast_of.join(received.hint("shuffle_hash"), "id")
+                cast_of.join(received, "id")
                 .withColumn("cast_size", F.size("members"))
                 .withColumn("actor_no", F.explode("members"))
                 .groupBy("actor_no")

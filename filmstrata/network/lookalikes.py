@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from filmstrata.functions.names import join_names
 from filmstrata.network.casts import casts, roles
 from filmstrata.operators.columns import suffixed
-from filmstrata.operators.skew import join_group_table, tiled_join, with_group_totals
+from filmstrata.operators.skew import (
+    hot_keys,
+    join_group_table,
+    salted_join,
+    tiled_join,
+    with_group_totals,
+)
 from filmstrata.workspace import materialize
 
 
@@ -35,14 +41,15 @@ def similar_cast_pairs(
     )
     threshold = Fraction(min_similarity).limit_denominator(10**6)
     with_own_copies = distinct.where(F.col("n_films") > 1).select("cast_id", "cast_id")
-    candidates = _candidates(distinct, threshold).union(with_own_copies)
+    pairs = candidates = materialize(_candidates(distinct, threshold).union(with_own_copies))
+    for side in "ab":
+        key = f"cast_id_{side}"
+        pairs = salted_join(pairs, suffixed(distinct, side), key, hot_keys(candidates, key))
 
     n_shared = F.size(F.array_intersect("actors_a", "actors_b"))
     n_either = F.size("actors_a") + F.size("actors_b") - n_shared
     pairs = (
-        candidates.join(suffixed(distinct, "a"), "cast_id_a")
-        .join(suffixed(distinct, "b"), "cast_id_b")
-        .withColumns({"n_shared": n_shared, "similarity": n_shared / n_either})
+        pairs.withColumns({"n_shared": n_shared, "similarity": n_shared / n_either})
         .where(F.col("similarity") >= min_similarity)
         .drop("actors_a", "actors_b")
     )

@@ -9,7 +9,7 @@ from filmstrata.network.casts import cast_graph, casts, roles
 from filmstrata.operators.columns import suffixed
 from filmstrata.operators.counting import summarize
 from filmstrata.operators.dedupe import latest_per_key
-from filmstrata.operators.skew import tiled_join
+from filmstrata.operators.skew import hot_keys, salted_join, tiled_join
 from filmstrata.workspace import materialize
 
 # A cast with more names than this is a crowd. The catalogue normally keeps 30.
@@ -36,36 +36,56 @@ def recurring_costars(movies: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFr
     sat_out = latest_per_key(
         crowds.select("actor_no", "cast_size", "id"), ["actor_no"], ["cast_size", "id"]
     )
-    seen = _shared_films(graph.links.join(sat_out, ["actor_no", "id"], "left_anti"))
+    seen = (
+        _pairs_in_casts(graph.links.where(F.col("cast_size") <= crowd_size))
+        .unionByName(_pairs_in_crowds(crowds.join(sat_out, ["actor_no", "id"], "left_anti")))
+        .groupBy("actor_no_a", "actor_no_b")
+        .agg(F.count("*").alias("n_movies"), F.sum("revenue_musd").alias("total_revenue_musd"))
+    )
+    stars = hot_keys(graph.links, "actor_no")
+    pairs = _add_hidden_film(seen, sat_out, crowds, stars).where(F.col("n_movies") >= 2)
     n_either = F.col("n_movies_a") + F.col("n_movies_b") - F.col("n_movies")
+    return _with_both(pairs, graph.actors, stars).select(
+        F.least("actor_a", "actor_b").alias("actor_a"),
+        F.greatest("actor_a", "actor_b").alias("actor_b"),
+        "n_movies",
+        "total_revenue_musd",
+        (F.col("n_movies") / n_either).alias("overlap"),
+    )
+
+
+def _pairs_in_casts(links: DataFrame) -> DataFrame:
+    """The pairs of ordinary casts, made from each cast's sorted array without a join."""
     return (
-        _add_hidden_film(seen, sat_out, crowds)
-        .where(F.col("n_movies") >= 2)
-        .join(suffixed(graph.actors, "a"), "actor_no_a")
-        .join(suffixed(graph.actors, "b"), "actor_no_b")
-        .select(
-            F.least("actor_a", "actor_b").alias("actor_a"),
-            F.greatest("actor_a", "actor_b").alias("actor_b"),
-            "n_movies",
-            "total_revenue_musd",
-            (F.col("n_movies") / n_either).alias("overlap"),
-        )
+        links.groupBy("id", "revenue_musd")
+        .agg(F.sort_array(F.collect_list("actor_no")).alias("members"))
+        .select("*", F.posexplode("members").alias("n_before", "actor_no_b"))
+        .withColumn("actor_no_a", F.explode(F.slice("members", 1, F.col("n_before"))))
+        .select("actor_no_a", "actor_no_b", "revenue_musd")
     )
 
 
-def _shared_films(links: DataFrame) -> DataFrame:
-    """The number and the revenue of the films that each two actors have in common."""
+def _pairs_in_crowds(links: DataFrame) -> DataFrame:
+    """The pairs of casts of any size, each cast shared among tasks."""
     first = suffixed(links, "a", ["actor_no"])
     second = suffixed(links.select("id", "cast_size", "actor_no"), "b", ["actor_no"])
     return (
         tiled_join(first, second, "id", "cast_size", spread_by="actor_no_b")
         .where(F.col("actor_no_a") < F.col("actor_no_b"))
-        .groupBy("actor_no_a", "actor_no_b")
-        .agg(F.count("*").alias("n_movies"), F.sum("revenue_musd").alias("total_revenue_musd"))
+        .select("actor_no_a", "actor_no_b", "revenue_musd")
     )
 
 
-def _add_hidden_film(pairs: DataFrame, sat_out: DataFrame, crowds: DataFrame) -> DataFrame:
+def _with_both(pairs: DataFrame, actors: DataFrame, stars: list) -> DataFrame:
+    """Add what ``actors`` holds on either actor of each pair; a star's pairs stay spread out."""
+    for side in "ab":
+        pairs = salted_join(pairs, suffixed(actors, side), f"actor_no_{side}", stars, "left")
+    return pairs
+
+
+def _add_hidden_film(
+    pairs: DataFrame, sat_out: DataFrame, crowds: DataFrame, stars: list
+) -> DataFrame:
     """Count in the smaller of the crowds that two actors sat out, if both of them are in it.
 
     They cannot both be in a larger one, as the other actor would have sat that one out instead.
@@ -76,11 +96,14 @@ def _add_hidden_film(pairs: DataFrame, sat_out: DataFrame, crowds: DataFrame) ->
         "id": F.when(a_sat_it_out, F.col("crowd_a.id")).otherwise(F.col("crowd_b.id")),
         "actor_no": F.when(a_sat_it_out, F.col("actor_no_b")).otherwise(F.col("actor_no_a")),
     }
+    # Pairs that have nothing to look up get keys that match no one and spread evenly.
+    is_idle = a_sat_it_out.isNull()
+    sought["id"] = F.when(is_idle, F.xxhash64("actor_no_a", "actor_no_b")).otherwise(sought["id"])
+    sought["actor_no"] = F.when(~is_idle, sought["actor_no"])
     total, extra = F.col("total_revenue_musd"), F.col("revenue_musd")
     members = crowds.select("id", "actor_no", extra, F.lit(1).alias("n_hidden"))
     return (
-        pairs.join(suffixed(skipped, "a"), "actor_no_a", "left")
-        .join(suffixed(skipped, "b"), "actor_no_b", "left")
+        _with_both(pairs, skipped, stars)
         .withColumns(sought)
         .join(members, list(sought), "left")
         .select(

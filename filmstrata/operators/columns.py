@@ -21,11 +21,12 @@ def require_columns(df: DataFrame, columns: Iterable[str], needed_for: str) -> N
         raise ValueError(f"{needed_for} needs columns that are missing: {', '.join(absent)}")
 
 
-def require_unique(df: DataFrame, key: str) -> int:
+def require_unique(df: DataFrame, *key: str) -> int:
     """Return the row count after checking that it equals the number of distinct non-null keys."""
-    n_rows, n_keys = df.agg(F.count("*"), F.count_distinct(key)).first()
+    n_rows, n_keys = df.agg(F.count("*"), F.count_distinct(*key)).first()
     if n_rows != n_keys:
-        raise ValueError(f"{key} is not unique: {n_rows} rows have {n_keys} distinct values")
+        names = ", ".join(key)
+        raise ValueError(f"{names} is not unique: {n_rows} rows have {n_keys} distinct values")
     return n_rows
 
 

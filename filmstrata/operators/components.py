@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.operators.skew import hot_keys, salted_join
 from filmstrata.workspace import materialize, materialize_counted
 
 
@@ -17,14 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``(a, b)`` edges: ``node, component``.
 
     The label is one of the component's nodes. Nodes linked only to themselves are left out.
-    Every join is between stored tables, which lets adaptive execution split the keys of hubs.
+    The edges of a hub are dealt to all tasks.
     Nodes may have any type, but numbers are aggregated without a sort.
     """
     edges, n_edges = materialize_counted(edges.where(F.col("a") != F.col("b")))
     merges = []
     while n_edges:
         merges.append(_choose_representatives(edges, seed=len(merges)))
-        merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+        hubs = hot_keys(edges.select(F.explode(F.array("a", "b")).alias("node")), "node")
+        merged = _relabel(_relabel(edges, "a", merges[-1], hubs), "b", merges[-1], hubs)
         links = merged.where(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
@@ -34,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     labels = merges.pop()
     while merges:
-        labels = _relabel(merges.pop(), "component", labels)
+        labels = _followed(merges.pop(), labels)
     return labels
 
 
@@ -46,12 +48,17 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
     best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
     choices = materialize(offers.groupBy("node").agg(best.alias("component")))
-    # Following the choices two steps further merges more, and costs less than a pass over edges.
-    return materialize(_relabel(_relabel(choices, "component", choices), "component", choices))
+    # Following the choices further merges more, and costs less than a pass over the edges.
+    return materialize(_followed(materialize(_followed(choices, choices)), choices))
 
 
-def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _followed(labels: DataFrame, later: DataFrame) -> DataFrame:
+    """Stored ``labels``, each replaced by its own label in ``later``."""
+    return _relabel(labels, "component", later, hot_keys(labels, "component"))
+
+
+def _relabel(df: DataFrame, column: str, labels: DataFrame, hubs: list) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; nodes without one stay as they are."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = df.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*df.columns)
+    labelled = salted_join(df, lookup, column, hubs, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*df.columns)

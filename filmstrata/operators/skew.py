@@ -21,6 +21,8 @@ HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 20_000
 # The rows of one key that a single task pairs with the other side of a tiled join.
 TILE_ROWS = 1_000
+# A sample is expected to hold this many rows of a key that is just hot.
+_SAMPLED_PER_HOT_KEY = 20
 
 
 def join_group_table(
@@ -78,6 +80,32 @@ def thin_out_copies(
     return rows.join(hot, keys, "left_anti").union(once).select(rows.columns)
 
 
+def hot_keys(rows: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> list:
+    """The values of ``key`` that a sample shows to be hot, at most four per shuffle task.
+
+    Any other value fills less than a quarter of a task.
+    """
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / hot_key_rows)
+    counts = rows.select(key).dropna().sample(share, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= share * hot_key_rows).orderBy(F.desc("count"))
+    return [row[0] for row in hot.take(min(4 * shuffle_width(rows.sparkSession), MAX_HOT_KEYS))]
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, hot: Sequence, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which the ``rows`` of the ``hot`` keys are dealt to all tasks.
+
+    The few rows that ``table`` has for those keys are copied to every task.
+    """
+    if not hot:
+        return rows.join(table, key, how)
+    n_lanes = F.when(F.col(key).isin(*hot), shuffle_width(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), n_lanes))
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
