@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.cleaning import zero_to_null
@@ -21,9 +21,10 @@ from filmstrata.operators.bands import with_bands
 from filmstrata.operators.columns import require_columns, stacked
 from filmstrata.operators.counting import summarize
 from filmstrata.operators.dedupe import latest_per_key
-from filmstrata.operators.quantiles import approximate_median, lower_median
+from filmstrata.operators.quantiles import approximate_median, band_histogram, lower_median
 from filmstrata.schemas import BUNDLE
 from filmstrata.silver.catalogue import NAME_FIELDS, is_released
+from filmstrata.workspace import materialize
 
 _FIGURES = ("budget_musd", "revenue_musd", "vote_average")
 
@@ -40,30 +41,51 @@ def median_roi_by_franchise(movies: DataFrame, accuracy: int | None = None) -> D
 def compare_franchise_films(movies: DataFrame, median_accuracy: int | None = None) -> DataFrame:
     """Franchise films against standalone ones; the median is exact unless an accuracy is given."""
     require_columns(movies, ["belongs_to_collection", "popularity", *_FIGURES], "the comparison")
-    means = {
-        "mean_revenue_musd": F.avg("revenue_musd"),
-        "mean_budget_musd": F.avg("budget_musd"),
-        "mean_popularity": F.avg("popularity"),
-        "mean_rating": F.avg("vote_average"),
-    }
-    first_mean, *other_means = means
+    films = movies.withColumns({"is_franchise": is_franchise(), "roi": roi()})
+    totals = _totals("popularity", *_FIGURES)
+    if median_accuracy is None:
+        films = with_bands(films, "roi", keep_nulls=True)
+        parts = materialize(band_histogram(films, "roi", ["is_franchise"], *totals))
+        known = films.where(F.col("roi").isNotNull())
+        medians = lower_median(known, "roi", ["is_franchise"], "median_roi", histogram=parts)
+    else:
+        parts = films.groupBy("is_franchise").agg(*totals)
+        medians = median_roi_by_franchise(movies, median_accuracy)
     return (
-        summarize(movies.withColumn("is_franchise", is_franchise()), ["is_franchise"], means)
-        .join(median_roi_by_franchise(movies, median_accuracy), "is_franchise", "left")
-        .select("is_franchise", "n_movies", first_mean, "median_roi", *other_means)
+        parts.unionByName(medians, allowMissingColumns=True)
+        .groupBy("is_franchise")
+        .agg(
+            F.sum("n_movies").alias("n_movies"),
+            _mean_of_totals("revenue_musd").alias("mean_revenue_musd"),
+            F.max("median_roi").alias("median_roi"),
+            _mean_of_totals("budget_musd").alias("mean_budget_musd"),
+            _mean_of_totals("popularity").alias("mean_popularity"),
+            _mean_of_totals("vote_average").alias("mean_rating"),
+        )
         .orderBy(F.desc("is_franchise"))
     )
 
 
+def _totals(*columns: str) -> list[Column]:
+    """The count of films, and the sum and count of each column; all of them can be added up."""
+    sums = [F.sum(name).alias(name) for name in columns]
+    return [F.count("*").alias("n_movies"), *sums, *[F.count(c).alias(f"n_{c}") for c in columns]]
+
+
+def _mean_of_totals(column: str) -> Column:
+    return F.try_divide(F.sum(column), F.sum(f"n_{column}"))
+
+
 def franchise_summary(movies: DataFrame, min_movies: int = 2) -> DataFrame:
     """Budget, revenue and rating of each collection with enough films, highest revenue first."""
     require_columns(movies, ["belongs_to_collection", *_FIGURES], "the franchise summary")
     measures = {
-        f"{label}_{amount}": aggregate(amount)
-        for amount in ("budget_musd", "revenue_musd")
-        for label, aggregate in (("total", F.sum), ("mean", F.avg))
+        "total_budget_musd": F.sum("budget_musd"),
+        "mean_budget_musd": F.avg("budget_musd"),
+        "total_revenue_musd": F.sum("revenue_musd"),
+        "mean_revenue_musd": F.avg("revenue_musd"),
+        "mean_rating": F.avg("vote_average"),
     }
-    measures["mean_rating"] = F.avg("vote_average")
     summary = summarize(movies, ["belongs_to_collection"], measures, min_rows=min_movies)
     return summary.orderBy(F.desc_nulls_last("total_revenue_musd"))
 
@@ -130,13 +152,15 @@ def dashboard_cube(movies: DataFrame) -> DataFrame:
     dimensions = ["release_year", "primary_genre", "is_franchise"]
     cube = (
         movies.select(release_year(), primary_genre(), is_franchise(), "director", *_FIGURES)
+        .groupBy(*dimensions, "director")
+        .agg(*_totals(*_FIGURES))
         .cube(*dimensions)
         .agg(
-            F.count("*").alias("n_movies"),
+            F.sum("n_movies").alias("n_movies"),
             F.count_distinct("director").alias("n_directors"),
             F.sum("budget_musd").alias("total_budget_musd"),
             F.sum("revenue_musd").alias("total_revenue_musd"),
-            F.avg("vote_average").alias("mean_rating"),
+            _mean_of_totals("vote_average").alias("mean_rating"),
             F.grouping_id().cast("int").alias("rolled_up"),
         )
     )

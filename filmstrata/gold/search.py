@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from filmstrata.functions.names import lists_name, mentions, pieces
 from filmstrata.operators.columns import require_columns, stacked
 from filmstrata.operators.ordering import number_rows
+from filmstrata.operators.skew import hot_keys, salted_join
 from filmstrata.operators.top import top_rows_per_group
+from filmstrata.workspace import materialize
 
 # A search by director is looked up by the first characters of its text.
 _FRAGMENT_LENGTH = 3
+# Saved searches are broadcast up to this many characters of conditions.
+MAX_BROADCAST_CHARS = 2**24
 
 
 @dataclass(frozen=True)
@@ -56,8 +60,8 @@ def find_films(
     require_columns(movies, [*columns, *(name for name, _ in conditions)], "the search")
     for _, condition in conditions:
         movies = movies.where(condition)
-    # Sorting reads its input twice. Behind a shuffle, that is the matches and not the catalogue.
-    return number_rows(movies.select(*columns).distinct(), order)
+    # Sorting reads its input twice. Once stored, that is the matches and not the catalogue.
+    return number_rows(materialize(movies.select(*columns)), order)
 
 
 def answer_saved_searches(movies: DataFrame, searches: DataFrame, length: int = 10) -> DataFrame:
@@ -78,13 +82,20 @@ def answer_saved_searches(movies: DataFrame, searches: DataFrame, length: int =
     has_genres = (F.size("other_genres") == 0) | (lacking_genres == 0)
     has_director = F.col("text").isNull() | F.col("director").contains(F.col("text"))
     has_votes = F.col("min_votes").isNull() | (F.col("vote_count") >= F.col("min_votes"))
-    matches = (
+    label = F.concat_ws(":", "kind", "key")
+    keyed = (
         films.select("*", stacked(_film_keys(), "kind", "keys"))
         .withColumn("key", F.explode(F.array_distinct("keys")))
-        .join(_filed_searches(searches), ["kind", "key"])
-        .where(has_votes & has_director & has_genres)
-        .select("search_id", *shown)
+        .select(*shown, "genres", "director", label.alias("label"))
     )
+    filed = _filed_searches(searches).withColumn("label", label).drop("kind", "key")
+    n_chars = filed.agg(F.zeroifnull(F.sum(F.length(F.to_json(F.struct("*")))))).first()[0]
+    if n_chars <= MAX_BROADCAST_CHARS:
+        met = keyed.join(F.broadcast(filed), "label")
+    else:
+        met = salted_join(keyed, filed, "label", hot_keys(keyed, "label"))
+    fitting = met.where(has_votes & has_director & has_genres)
+    matches = materialize(fitting.select("search_id", *shown))
     totals = matches.groupBy("search_id").agg(F.count("*").alias("n_matches"))
     best = top_rows_per_group(matches, ["search_id"], best_rated_first(), length)
     return best.join(totals, "search_id").select(

@@ -8,19 +8,16 @@ from pyspark.sql import functions as F
 from filmstrata.bronze.compaction import with_fetch_month
 from filmstrata.functions.measures import release_year
 from filmstrata.operators.columns import require_columns
+from filmstrata.session import task_group
 
 # A KLL sketch of this size misplaces a quantile by well under 1% of the rows.
 QUANTILE_SKETCH_SIZE = 800
 # A theta sketch of 2^14 entries counts with a standard error of 0.8%, and exactly below that size.
 DISTINCT_SKETCH_BITS = 14
 
-_MERGE_FAN_IN = 1_000
-
 
 def _by_period_and_task_group(df: DataFrame, period: Column | str) -> GroupedData:
-    """A first level of merging, so that no reducer takes in one sketch from every map task."""
-    task_group = F.floor(F.spark_partition_id() / _MERGE_FAN_IN)
-    return df.withColumn("_task_group", task_group).groupBy(period, "_task_group")
+    return df.withColumn("_task_group", task_group()).groupBy(period, "_task_group")
 
 
 def _in_period_and_overall(period: Column) -> Column:

@@ -1,6 +1,6 @@
 """Cut a numeric column into ordered bands of similar size, the basis of exact ranks and quantiles.
 
-The cut points come from a sample. They decide only how the work is shared out and never change a
+The cut points come from a sketch. They decide only how the work is shared out and never change a
 result. Each cut point is a band by itself, with an odd number, between the even-numbered ranges
 around it. A value that many rows share is bound to become a cut point, and as all rows of its band
 are tied, they never have to be sorted or even brought together.
@@ -11,22 +11,24 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from filmstrata.session import shuffle_width
+from filmstrata.session import shuffle_width, task_group
 
 BAND = "_band"
 
 _CUTS_PER_TASK = 8
 _MAX_CUTS = 32_768
-_SAMPLE_PER_CUT = 20
+_MAX_SKETCH_SIZE = 65_535
 
 
-def with_bands(df: DataFrame, value: str) -> DataFrame:
-    """The rows with a non-null ``value``, each with the number of its band in ``BAND``."""
-    known = df.where(F.col(value).isNotNull())
-    # Counting before the filter reads no column, and bounds the size of a band just as well.
-    cuts = _cut_points(known.select(value), df.count())
-    return known.withColumn(BAND, _band_number(F.col(value), cuts))
+def with_bands(df: DataFrame, value: str, *, keep_nulls: bool = False) -> DataFrame:
+    """The rows with a non-null ``value``, each with the number of its band in ``BAND``.
+
+    With ``keep_nulls`` the other rows stay too, in band 0.
+    """
+    rows = df if keep_nulls else df.where(F.col(value).isNotNull())
+    return rows.withColumn(BAND, _band_number(F.col(value), _cut_points(df, value)))
 
 
 def is_tie_band() -> Column:
@@ -34,12 +36,20 @@ def is_tie_band() -> Column:
     return F.col(BAND) % 2 == 1
 
 
-def _cut_points(values: DataFrame, max_rows: int) -> np.ndarray:
-    """Evenly spaced values of a sample whose expected size does not grow with the data."""
-    n_cuts = min(_CUTS_PER_TASK * shuffle_width(values.sparkSession), _MAX_CUTS)
-    share = min(1.0, n_cuts * _SAMPLE_PER_CUT / max(max_rows, 1))
-    sample = np.sort([row[0] for row in values.sample(share, seed=0).collect()])
-    return np.unique(sample[::_SAMPLE_PER_CUT])
+def _cut_points(df: DataFrame, value: str) -> np.ndarray:
+    """Evenly spaced values, from quantile sketches that one pass builds and two levels merge."""
+    n_cuts = min(_CUTS_PER_TASK * shuffle_width(df.sparkSession), _MAX_CUTS)
+    size = min(8 * n_cuts, _MAX_SKETCH_SIZE)
+    known = df.select(F.col(value).cast("double").alias("value")).where("NOT isnan(value)").dropna()
+    parts = known.withColumn("part", task_group()).groupBy("part")
+    sketches = parts.agg(F.kll_sketch_agg_double("value", size).alias("sketch"))
+    shares = F.lit(np.arange(n_cuts) / n_cuts)
+    points = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", size), shares)
+    cuts = np.unique(sketches.agg(F.when(F.count("*") > 0, points)).first()[0] or [])
+    if not isinstance(df.schema[value].dataType, IntegralType):
+        return cuts
+    # Compared as floating-point numbers, two different large integers could equal one cut.
+    return cuts[cuts < 2.0**63].astype(np.int64)
 
 
 def _band_number(value: Column, cuts: np.ndarray) -> Column:

@@ -15,28 +15,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.operators.bands import BAND, with_bands
-from filmstrata.session import in_few_tasks
+from filmstrata.session import task_group
 from filmstrata.workspace import materialize
 
 
+def band_histogram(
+    banded: DataFrame, value: str, groups: Sequence[str], *totals: Column
+) -> DataFrame:
+    """What :func:`values_at` needs to know of each group and band, and any further ``totals``."""
+    return banded.groupBy(*groups, BAND).agg(
+        F.count(value).alias("_size"),
+        F.when(F.min(value) == F.max(value), F.min(value)).alias("_only_value"),
+        *totals,
+    )
+
+
 def values_at(
-    df: DataFrame, value: str, groups: Sequence[str], positions: Mapping[str, Column]
+    df: DataFrame,
+    value: str,
+    groups: Sequence[str],
+    positions: Mapping[str, Column],
+    histogram: DataFrame | None = None,
 ) -> DataFrame:
     """The values at given positions of each group's non-null values in ascending order.
 
     Positions count from 0 and are expressions over ``n_values``, the group's number of values.
     The result has the group columns, which must not be null, ``n_values``, and one column per
     position. A group without values has no row. Rows that count for several groups can be given
-    their bands before they are repeated.
+    their bands before they are repeated. A caller who has their ``histogram`` saves a pass.
     """
     rows = (df if BAND in df.columns else with_bands(df, value)).select(*groups, value, BAND)
     cell = [*groups, BAND]
     holds = {name: at.between(F.col("_first"), F.col("_last")) for name, at in positions.items()}
 
-    histogram = rows.groupBy(*cell).agg(
-        F.count("*").alias("_size"),
-        F.when(F.min(value) == F.max(value), F.min(value)).alias("_only_value"),
-    )
+    histogram = band_histogram(rows, value, groups) if histogram is None else histogram
+    histogram = histogram.where(F.col("_size") > 0).select(*cell, "_size", "_only_value")
     group = Window.partitionBy(*groups)
     end = F.sum("_size").over(group.orderBy(BAND))
     extents = histogram.withColumns(
@@ -56,9 +69,11 @@ def values_at(
     )
 
 
-def lower_median(df: DataFrame, value: str, groups: Sequence[str], name: str) -> DataFrame:
+def lower_median(
+    df: DataFrame, value: str, groups: Sequence[str], name: str, histogram: DataFrame | None = None
+) -> DataFrame:
     """Each group's middle value as ``name``, the lower one if two share the middle."""
-    return values_at(df, value, groups, {name: F.floor((F.col("n_values") - 1) / 2)})
+    return values_at(df, value, groups, {name: F.floor((F.col("n_values") - 1) / 2)}, histogram)
 
 
 def interpolated_quantiles(
@@ -80,8 +95,27 @@ def interpolated_quantiles(
 def approximate_median(
     df: DataFrame, value: str, groups: Sequence[str], name: str, accuracy: int = 10_000
 ) -> DataFrame:
-    """Like :func:`lower_median` in one pass, but up to n / ``accuracy`` places off the middle."""
-    known = in_few_tasks(df.where(F.col(value).isNotNull()).select(*groups, value))
-    # Merging summaries uses up part of the error budget; building them finer leaves room for it.
-    median = F.percentile_approx(value, 0.5, 2 * accuracy)
-    return known.groupBy(*groups).agg(F.count("*").alias("n_values"), median.alias(name))
+    """Like :func:`lower_median` in one pass, but up to n / ``accuracy`` places off the middle.
+
+    Each group of tasks reduces its values to evenly spaced ones, which then stand for their share.
+    Either step uses up part of the error budget, so both are finer than ``accuracy``.
+    """
+    n_points = 2 * accuracy
+    # One text reaches the JVM far faster than so many numbers.
+    listed = ",".join(str((point + 0.5) / n_points) for point in range(n_points))
+    shares = F.split(F.lit(listed), ",").cast("array<double>")
+    points = F.percentile_approx(value, shares, 4 * accuracy)
+    known = df.where(F.col(value).isNotNull()).withColumn("_part", task_group())
+    weighted = (
+        known.groupBy(*groups, "_part")
+        .agg(F.count("*").alias("_weight"), points.alias(value))
+        .withColumn(value, F.explode(value))
+    )
+    group = Window.partitionBy(*groups)
+    total, so_far = (F.sum("_weight").over(rows) for rows in (group, group.orderBy(value)))
+    return (
+        weighted.select(*groups, value, total.alias("_total"), so_far.alias("_so_far"))
+        .where("2 * _so_far >= _total")
+        .groupBy(*groups, F.expr(f"_total DIV {n_points} AS n_values"))
+        .agg(F.min(value).alias(name))
+    )

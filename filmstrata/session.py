@@ -10,11 +10,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MERGE_FAN_IN = 1_000
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -63,6 +66,11 @@ def shuffle_width(spark: SparkSession) -> int:
     )
 
 
+def task_group() -> Column:
+    """A key for a first level of merging, so that no reducer takes in a summary from every task."""
+    return F.floor(F.spark_partition_id() / _MERGE_FAN_IN)
+
+
 def in_few_tasks(df: DataFrame) -> DataFrame:
     """``df`` in a few tasks per core, without a shuffle.
 

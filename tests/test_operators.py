@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from filmstrata.operators import columns, counting, dedupe, ordering, quantiles, ranks, skew, top
 from filmstrata.operators.bands import BAND, with_bands
 from filmstrata.operators.components import connected_components
+from filmstrata.operators.membership import possibly_among
 from filmstrata.schemas import DATE, DOUBLE, LONG
 from tests.support import assert_same_rows, rows, settings
 
@@ -272,3 +273,18 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(members.values(), key=min) == [
         set(range(1501)), set(range(5000, 5701)), {9000, 9001}
     ]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_spreads_hot_keys_and_gives_the_plain_rows(spark, how):
+    many = spark.range(3_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END key")
+    few = spark.range(0, 60, 2).selectExpr("id DIV 4 AS key", "id AS value")
+    assert skew.hot_keys(many, "key", hot_key_rows=100) == [0]
+    joined = skew.salted_join(many, few, "key", [0, 7, 100], how)
+    assert_same_rows(rows(joined), rows(many.join(few, "key", how)))
+
+
+def test_the_membership_filter_keeps_all_wanted_rows_and_few_others(spark):
+    wanted = spark.range(0, 20_000, 10).selectExpr("int(id) AS id")
+    kept = {row.id for row in possibly_among(spark.range(20_000), wanted, "id").collect()}
+    assert kept >= set(range(0, 20_000, 10)) and len(kept) < 2_010
