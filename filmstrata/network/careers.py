@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from filmstrata.functions.names import distinct_names
 from filmstrata.network.casts import casts, roles
 from filmstrata.operators.counting import summarize
-from filmstrata.session import in_few_tasks
+from filmstrata.workspace import materialize
 
-# Spark's frequent-items summary refuses a lower support than this.
-_MIN_SUPPORT = 1e-4
+# Each row of the sketch has this many counters per name that could reach the wanted count.
+_COUNTERS_PER_CANDIDATE = 16
+_SKETCH_ROWS = 2
 
 
 def career_summary(movies: DataFrame, min_movies: int = 2) -> DataFrame:
@@ -31,15 +32,24 @@ def career_summary(movies: DataFrame, min_movies: int = 2) -> DataFrame:
 def frequent_actors(movies: DataFrame, min_share: float = 0.005) -> DataFrame:
     """``actor, n_movies`` of those who appear in at least ``min_share`` of all films.
 
-    A Misra-Gries summary of bounded size names a few candidates, among them everyone who qualifies,
-    and only these are counted. For shares too small for such a summary, all names are counted.
+    A count-min sketch, whose size follows the share and not the number of names, rules out nearly
+    everyone else. Only the names whose counters are all high enough are then counted exactly.
     """
+    if min_share <= 0:
+        raise ValueError(f"min_share must be above 0, not {min_share}")
     played = roles(casts(movies))
     cast_size = F.size(distinct_names(F.col("cast_names")))
-    n_films, n_roles = movies.agg(F.count("*"), F.sum(cast_size)).first()
-    support = min(min_share * n_films / n_roles, 1.0) if n_roles else 0.0
-    if support >= _MIN_SUPPORT:
-        summary = in_few_tasks(played).freqItems(["actor"], support)
-        candidates = summary.select(F.explode("actor_freqItems").alias("actor"))
-        played = played.join(F.broadcast(candidates), "actor", "left_semi")
-    return summarize(played, ["actor"], {}).where(F.col("n_movies") / n_films >= min_share)
+    n_films, n_roles = movies.agg(F.count("*"), F.zeroifnull(F.sum(cast_size))).first()
+    most_candidates = int(n_roles / max(min_share * n_films, 1)) + 1
+    width = _COUNTERS_PER_CANDIDATE * most_candidates
+    counters = [
+        row * width + F.pmod(F.xxhash64(F.lit(row), "actor"), F.lit(width))
+        for row in range(_SKETCH_ROWS)
+    ]
+    is_frequent = F.try_divide("n_movies", F.lit(n_films)) >= min_share
+
+    sketch = summarize(played.select(F.explode(F.array(*counters)).alias("at")), ["at"], {})
+    high = materialize(sketch.where(is_frequent).select("at"))
+    for counter in counters:
+        played = played.join(high, counter == F.col("at"), "left_semi")
+    return summarize(played, ["actor"], {}).where(is_frequent)

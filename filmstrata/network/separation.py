@@ -2,121 +2,50 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import reduce
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from filmstrata.network.casts import casts, roles
-from filmstrata.network.circles import circles_in
-from filmstrata.operators.skew import with_group_totals
-from filmstrata.schemas import INT, LONG, TEXT, record
-from filmstrata.workspace import materialize, materialize_counted
-
-# Splitting the unvisited films into branches costs about as much as searching this many levels.
-LEVELS_PER_SPLIT = 16
-# A single task may walk a branch whose casts have up to this many names together.
-MAX_BRANCH_ROLES = 500_000
 
-_REACHED = record(actor=TEXT, distance=INT, via_movie_id=LONG)
+from filmstrata.network.casts import cast_graph, casts
+from filmstrata.operators.paths import distances_from
+from filmstrata.operators.skew import HOT_KEY_ROWS
+from filmstrata.workspace import keeps_only_its_result, materialize
 
 
+@keeps_only_its_result
 def degrees_of_separation(
-    movies: DataFrame,
-    star: str,
-    levels_per_split: int = LEVELS_PER_SPLIT,
-    max_branch_roles: int = MAX_BRANCH_ROLES,
+    movies: DataFrame, star: str, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Every actor's ``distance`` from ``star``, and the lowest id of a film that leads closer.
 
-    A breadth-first search goes from actors to their films and on to those casts, so pairs of actors
-    never arise. Films it has passed are dropped whenever half of the remaining actors are reached.
-    Beyond the mainstream, the films fall apart into thin branches. Each small branch is then walked
-    to its end by one task, so that a long chain does not cost a pass per link.
+    The search runs on the graph of films and actors, so pairs of actors never arise. Only actors
+    who connect films take part in it; everyone's distance then follows from their nearest film.
     """
-    films = materialize(casts(movies))
-    everyone, n_unreached = materialize_counted(roles(films).select("actor").distinct())
-    start = everyone.where(F.col("actor") == star).withColumns(
-        {"distance": F.lit(0), "via_movie_id": F.lit(None).cast(LONG)}
+    films = materialize(casts(movies).withColumn("node", -1 - F.monotonically_increasing_id()))
+    graph = cast_graph(films)
+    start = graph.actors.where(F.col("actor") == star).first()
+    if start is None:
+        return graph.actors.selectExpr("actor", "int(NULL) distance", "bigint(NULL) via_movie_id")
+
+    is_star, n_movies = F.col("actor_no") == start.actor_no, F.col("n_movies")
+    # Of the actors who are in the same two films and no other, one is enough.
+    bridges = (
+        graph.links.where((n_movies == 2) & ~is_star)
+        .groupBy("actor_no")
+        .agg(F.min("node").alias("one"), F.max("node").alias("other"))
+        .groupBy("one", "other")
+        .agg(F.min("actor_no").alias("actor_no"))
+        .select("actor_no", F.explode(F.array("one", "other")))
     )
-
-    settled: list[DataFrame] = []
-    levels, n_reached, distance = [start], 1, 0
-    while True:
-        distance += 1
-        level, n_new = materialize_counted(_next_level(films, levels[-2:], distance))
-        if n_new == 0:
-            break
-        splits = distance % levels_per_split == 0
-        if splits or 2 * n_reached >= n_unreached:
-            settled.append(materialize(_union(levels)))
-            films = materialize(films.join(_films_of(films, settled[-1]), "id", "left_anti"))
-            levels, n_unreached, n_reached = [], n_unreached - n_reached, 0
-        if splits:
-            branches = _branches_from(level, films)
-            is_small = F.col("n_roles") <= max_branch_roles
-            walked = _walk_branches(branches.where(is_small), distance + 1)
-            settled.append(walked.join(level, "actor", "left_anti"))
-            films = materialize(branches.where(~is_small).select(films.columns))
-        levels.append(level)
-        n_reached += n_new
-    return everyone.join(_union(settled + levels), "actor", "left")
-
-
-def _next_level(films: DataFrame, recent: list[DataFrame], distance: int) -> DataFrame:
-    """The co-stars of the last level. Any of them seen before is in it or in the one before."""
-    return (
-        roles(films.join(_films_of(films, recent[-1]), "id", "left_semi"))
-        .groupBy("actor")
-        .agg(F.lit(distance).alias("distance"), F.min("id").alias("via_movie_id"))
-        .join(_union(recent), "actor", "left_anti")
+    edges = graph.links.where((n_movies > 2) | is_star).select("actor_no", "node").union(bridges)
+    reached = distances_from(materialize(edges.toDF("a", "b")), start.actor_no, hot_key_rows)
+
+    nearest = (
+        graph.links.where(~is_star)
+        .join(reached, "node")
+        .groupBy("actor_no")
+        .agg(F.min(F.struct("distance", "id")).alias("film"))
+    )
+    n_links = F.when(is_star, 0).otherwise(F.expr("(film.distance + 1) DIV 2"))
+    return graph.actors.join(nearest, "actor_no", "left").select(
+        "actor", n_links.cast("int").alias("distance"), F.col("film.id").alias("via_movie_id")
     )
-
-
-def _branches_from(level: DataFrame, films: DataFrame) -> DataFrame:
-    """The films that ``level`` leads to, each with its ``circle`` and the ``n_roles`` in that.
-
-    ``is_entry`` marks the films of the level's own actors.
-    """
-    circles = materialize(circles_in(films).select("actor", "circle"))
-    entries = _films_of(films, level).distinct().withColumn("is_entry", F.lit(True))
-    placed = films.withColumn("actor", F.col("actors")[0]).join(circles, "actor").drop("actor")
-    marked = materialize(placed.join(entries, "id", "left"))
-    totals = {"n_roles": F.sum(F.size("actors")), "n_entries": F.count("is_entry")}
-    return with_group_totals(marked, ["circle"], totals).where(F.col("n_entries") > 0)
-
-
-def _walk_branches(branches: DataFrame, entry_distance: int) -> DataFrame:
-    """Search each circle within a task, starting with the casts of its entry films."""
-    schema = to_arrow_schema(_REACHED)
-
-    def walk(branch: pa.Table) -> pa.Table:
-        cast_of = dict(zip(branch["id"].to_pylist(), branch["actors"].to_pylist()))
-        films_of_unreached = defaultdict(list)
-        for film, cast in cast_of.items():
-            for actor in cast:
-                films_of_unreached[actor].append(film)
-
-        reached, distance = [], entry_distance
-        films = set(branch["id"].filter(branch["is_entry"]).to_pylist())
-        while films:
-            following = set()
-            for film in sorted(films):
-                for actor in films_of_unreached.keys() & cast_of.pop(film):
-                    reached.append({"actor": actor, "distance": distance, "via_movie_id": film})
-                    following.update(films_of_unreached.pop(actor))
-            films, distance = cast_of.keys() & following, distance + 1
-        return pa.Table.from_pylist(reached, schema)
-
-    return branches.groupBy("circle").applyInArrow(walk, _REACHED)
-
-
-def _films_of(films: DataFrame, actors: DataFrame) -> DataFrame:
-    return roles(films).join(actors, "actor", "left_semi").select("id")
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)

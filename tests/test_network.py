@@ -1,4 +1,4 @@
-"""The actor network against brute force, on made-up casts with a star, a chain and islands."""
+"""The actor network against brute force, on made-up casts with a star, chains and islands."""
 
 from __future__ import annotations
 
@@ -28,6 +28,8 @@ def _cast_lists() -> dict[int, str | None]:
         for _ in range(120)
     ]
     lists += ["Star|Link 0", *(f"Link {n}|Link {n + 1}|Extra {n}" for n in range(12))]
+    lists += [f"Ring {n}|Twin {n}|Ring {(n + 1) % 7}|Twin {(n + 1) % 7}" for n in range(7)]
+    lists += ["Link 11|Way 1", "Way 1|Way 2", "Way 2|Link 2"]
     lists += [None, "", " | ", "Solo", "Solo|Solo", "star| Star", "😀|Ａ||\t", "Ａ|Far"]
     return dict(zip(chance.sample(range(-50, 500), len(lists)), lists))
 
@@ -70,8 +72,8 @@ def test_circles(movies):
         ("Star", {}),
         ("Link 8", {}),
         ("Solo", {}),
-        ("Star", {"levels_per_split": 1}),
-        ("Link 3", {"levels_per_split": 4, "max_branch_roles": 30}),
+        ("Star", {"hot_key_rows": 5}),
+        ("Ring 3", {}),
     ],
 )
 def test_separation(movies, star, options):
@@ -88,7 +90,7 @@ def test_separation(movies, star, options):
 
 def test_a_chain_of_a_thousand_links_is_followed_to_its_end(spark):
     chain = table(spark, "movies", [film(n, cast_names=f"P{n - 1}|P{n}") for n in range(1, 1001)])
-    found = degrees_of_separation(chain, "P0", levels_per_split=2)
+    found = degrees_of_separation(chain, "P0")
     assert_same_rows(rows(found), [(f"P{n}", n, n or None) for n in range(1001)])
 
 
@@ -147,7 +149,7 @@ def test_one_huge_cast_is_not_paired_up(spark):
 
 
 @pytest.mark.parametrize("share", [0.2, 0.02, 1e-6])
-def test_frequent_actors_with_and_without_the_summary(movies, share):
+def test_frequent_actors_at_large_and_tiny_shares(movies, share):
     expected = [(a, len(ids)) for a, ids in FILMS.items() if len(ids) / len(LISTS) >= share]
     assert expected
     assert_same_rows(rows(frequent_actors(movies.repartition(5), share)), expected)
