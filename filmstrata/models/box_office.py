@@ -19,7 +19,7 @@ from filmstrata.functions.measures import (
     is_franchise,
     primary_genre,
 )
-from filmstrata.models.supervised import Predictor
+from filmstrata.models.supervised import PipelinePredictor
 from filmstrata.schemas import DOUBLE
 
 _GENRE_BUCKETS = 64
@@ -28,7 +28,7 @@ _INPUT_PREFIX = "input_"
 _MAX_LOG = 700.0
 
 
-class RevenueForecast(Predictor):
+class RevenueForecast(PipelinePredictor):
     """Ridge regression of log revenue on what is known before a film is released."""
 
     PREDICTION_TYPE = DOUBLE
@@ -53,7 +53,7 @@ class RevenueForecast(Predictor):
         )
 
 
-class HitClassifier(Predictor):
+class HitClassifier(PipelinePredictor):
     """Logistic regression for earning five times the budget, from production and audience facts."""
 
     PREDICTION_TYPE = DOUBLE

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.cleaning import blank_to_null
 from filmstrata.functions.measures import primary_genre
 from filmstrata.functions.words import words
 from filmstrata.models.supervised import Predictor
+from filmstrata.operators.skew import hot_keys, salted_join
 from filmstrata.schemas import TEXT
+from filmstrata.sources.tables import write_table
+from filmstrata.workspace import materialize
 
-_MAX_WORDS = 2**17
-# The model has a weight per genre and word; with very many genres the vocabulary gives way.
-_MAX_WEIGHTS = 2**23
+# Every overview has this word, through which a film meets every genre.
+_ANY_OVERVIEW = ""
 
 
 class GenreClassifier(Predictor):
-    """Complement naive Bayes, which copes with rare genres, on the words of the whole overview."""
+    """Complement naive Bayes (Rennie et al., 2003), which copes with rare genres, on all words.
+
+    A genre scores by how unlikely an overview is in all the other genres. The model is a table
+    with a row for each word and genre that occur together, and it is applied by a join.
+    """
 
     PREDICTION_TYPE = TEXT
 
@@ -29,25 +32,39 @@ class GenreClassifier(Predictor):
             "id",
             "release_date",
             blank_to_null(F.lower(F.trim(primary_genre()))).alias("target"),
-            # An empty word in every overview means that there is always a vocabulary.
-            F.array_append(words(F.col("overview")), "").alias("words"),
+            F.array_union(words(F.col("overview")), F.lit([_ANY_OVERVIEW])).alias("words"),
         )
 
-    def estimator(self, training: DataFrame) -> Pipeline:
-        n_genres = training.agg(F.approx_count_distinct("target")).first()[0]
-        n_words = min(_MAX_WORDS, _MAX_WEIGHTS // n_genres)
-        return Pipeline(
-            stages=[
-                StringIndexer(inputCol="target", outputCol="label"),
-                CountVectorizer(
-                    inputCol="words", outputCol="features", vocabSize=n_words, binary=True
-                ),
-                NaiveBayes(modelType="complement"),
-            ]
+    def fit(self, training: DataFrame) -> None:
+        """Save ``word, genre, gain``; a genre's row for any overview has its ``gain_per_word``."""
+        uses = training.select(F.explode("words").alias("word"), F.col("target").alias("genre"))
+        counts = materialize(uses.groupBy("word", "genre").count())
+        n_uses, n_words = counts.agg(F.sum("count"), F.count_distinct("word")).first()
+
+        in_all = F.sum("count").over(Window.partitionBy("word")) + 1
+        gain = _fixed_point_log(in_all / (in_all - F.col("count")))
+        of_words = counts.select("word", "genre", gain.alias("gain"))
+        of_genres = counts.groupBy("genre").agg(
+            F.lit(_ANY_OVERVIEW).alias("word"),
+            _fixed_point_log(n_uses + n_words - F.sum("count")).alias("gain_per_word"),
         )
+        write_table(of_words.unionByName(of_genres, allowMissingColumns=True), self.model_path)
 
-    def prediction(self, model: PipelineModel) -> Column:
-        return F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
+    def score(self, examples: DataFrame) -> DataFrame:
+        model = examples.sparkSession.read.parquet(self.model_path)
+        uses = materialize(
+            examples.select(
+                "id", "target", F.size("words").alias("n_words"), F.explode("words").alias("word")
+            )
+        )
+        gain = F.coalesce("gain", F.col("n_words") * F.col("gain_per_word"))
+        return (
+            salted_join(uses, model, "word", hot_keys(uses, "word"))
+            .groupBy("id", "target", "genre")
+            .agg(F.sum(gain).alias("score"))
+            .groupBy("id", "target")
+            .agg(F.min_by("genre", F.struct(-F.col("score"), "genre")).alias("predicted"))
+        )
 
     def quality(self, training: DataFrame, tests: DataFrame) -> DataFrame:
         commonest = training.agg(F.mode("target", deterministic=True)).first()[0]
@@ -56,3 +73,8 @@ class GenreClassifier(Predictor):
             F.avg((F.col("predicted") == F.col("target")).cast("int")).alias("accuracy"),
             F.avg((F.col("target") == commonest).cast("int")).alias("baseline_accuracy"),
         )
+
+
+def _fixed_point_log(value: Column) -> Column:
+    """A logarithm in billionths. Integers add up alike in any order, so equal overviews tie."""
+    return F.round(F.log(value) * 1e9).cast("long")

@@ -53,9 +53,17 @@ def movie_segments(
 
 
 def similar_movie_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    length: int = 10,
+    min_recall: float = 0.94,
 ) -> DataFrame:
     """Recommend ten similar films for each, by overview, genres, cast and director."""
     output_dir = output_dir or fresh_folder(spark, "recommendations")
-    vectors = recommendations.learn_vectors(read_table(spark, data_dir, "movies"))
-    return recommendations.recommend(write_table(vectors, f"{output_dir}/film_vectors"))
+    learned = recommendations.learn_vectors(read_table(spark, data_dir, "movies"))
+    vectors = write_table(learned, f"{output_dir}/film_vectors")
+    search = recommendations.calibrate(vectors, length, min_recall)
+    figures = [F.lit(value).alias(name) for name, value in search._asdict().items()]
+    spark.range(0, 1, 1, 1).select(*figures).write.json(f"{output_dir}/quality", mode="overwrite")
+    return recommendations.recommend(vectors, length, search.depth)

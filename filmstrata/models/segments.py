@@ -1,20 +1,29 @@
-"""Performance segments: k-means on budget, revenue, popularity and rating."""
+"""Performance segments: k-means on budget, revenue, popularity and rating.
+
+The starting centres are drawn by hashes of the films' ids, and every mean is rounded, so the
+segments do not depend on how the input is partitioned.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from filmstrata.operators.counting import summarize
 from filmstrata.sources.tables import write_table
+from filmstrata.workspace import materialize
 
 AXES = ("log_budget", "log_revenue", "log_popularity", "rating")
 
-_MAX_ATTEMPTS = 5
+# Iteration ends once no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.02
+_MAX_ITERATIONS = 100
+_DIGITS = 10
+
+Point = Sequence[float]
 
 
 def film_points(movies: DataFrame) -> DataFrame:
@@ -32,24 +41,23 @@ def fit_segments(
     Writes the scaling and the centres as ``model``, and each segment's size and mean point, on the
     standardised axes, as ``segments``.
     """
-    points = film_points(movies)
-    n_films = points.count()
-    if n_films == 0:
-        return points.select("id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-
-    assembler = VectorAssembler(inputCols=list(AXES), outputCol="raw")
-    raw = assembler.transform(points)
-    scaling = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw)
-    centres = _cluster(scaling.transform(raw), n_segments, seed)
-    model = PipelineModel([assembler, scaling, centres])
-    model.write().overwrite().save(f"{output_dir}/model")
-
-    # The scaler divides by the sample deviation; one factor turns all axes to the population's.
-    stretch = (n_films / max(n_films - 1, 1)) ** 0.5
-    at = vector_to_array(F.col("features"))
-    placed = model.transform(points).select(
-        "id", "segment", *[(at[n] * stretch).alias(axis) for n, axis in enumerate(AXES)]
+
+    def deviation(axis: str) -> Column:
+        return F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))
+
+    raw = film_points(movies)
+    scaling = materialize(
+        raw.agg(
+            F.array(*map(F.avg, AXES)).alias("means"),
+            F.array(*map(deviation, AXES)).alias("deviations"),
+        )
     )
+    points = materialize(_standardised(raw, scaling.first()))
+    centres = _cluster(points, n_segments, seed)
+    saved = F.lit(centres).cast("array<array<double>>")
+    write_table(scaling.withColumn("centres", saved), f"{output_dir}/model")
+
+    placed = _placed(points, centres)
     means = summarize(placed, ["segment"], {f"mean_{axis}": F.avg(axis) for axis in AXES})
     segments = F.broadcast(write_table(means, f"{output_dir}/segments"))
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
@@ -58,17 +66,58 @@ def fit_segments(
 
 def assign_segments(movies: DataFrame, output_dir: str) -> DataFrame:
     """``id, segment`` of any films, by the model that :func:`fit_segments` saved."""
-    model = PipelineModel.load(f"{output_dir}/model")
-    return model.transform(film_points(movies)).select("id", "segment")
-
-
-def _cluster(points: DataFrame, n_segments: int, seed: int) -> KMeansModel:
-    """Fit k-means, and start again more thoroughly if repeated points left a segment empty."""
-    # The default block solver fails when there are fewer different points than segments.
-    kmeans = KMeans(k=n_segments, predictionCol="segment", maxIter=100, tol=0.02, solver="row")
-    for attempt in range(_MAX_ATTEMPTS):
-        model = kmeans.setSeed(seed + attempt).setInitSteps(2 + attempt * n_segments).fit(points)
-        n_filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if n_filled == n_segments or n_filled == points.select(*AXES).distinct().count():
+    model = movies.sparkSession.read.parquet(f"{output_dir}/model").first()
+    return _placed(_standardised(film_points(movies), model), model.centres).select("id", "segment")
+
+
+def _standardised(points: DataFrame, scaling: Row) -> DataFrame:
+    return points.withColumns(
+        {
+            axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
+            for axis, mean, deviation in zip(AXES, *map(_rounded, scaling[:2]))
+        }
+    )
+
+
+def _placed(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
+    """Add the nearest centre as ``segment``, and the squared distance from it as ``cost``."""
+    costs = [
+        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, centre))
+        for centre in centres
+    ]
+    listed = f"array({', '.join(costs or ['1D'])})"
+    return points.selectExpr(
+        "*",
+        f"array_min({listed}) AS cost",
+        f"int(array_position({listed}, array_min({listed})) - 1) AS segment",
+    )
+
+
+def _cluster(points: DataFrame, n_segments: int, seed: int) -> list[Point]:
+    """Lloyd's iteration. A centre that loses all its films is drawn anew."""
+    means: list[Point] = []
+    for _ in range(_MAX_ITERATIONS):
+        centres = _filled_up(means, points, n_segments, seed)
+        moved = sorted(_placed(points, centres).groupBy("segment").avg(*AXES).collect())
+        means = [_rounded(row[1:]) for row in moved]
+        steps = map(math.dist, centres, means)
+        if len(means) == len(centres) and max(steps, default=0) <= _TOLERANCE:
             break
-    return model
+    return centres
+
+
+def _filled_up(centres: list[Point], points: DataFrame, n_segments: int, seed: int) -> list[Point]:
+    """Draw further centres as k-means++ does: a film's chance is in proportion to its cost."""
+    while len(centres) < n_segments:
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(len(centres)), "id"), 12)
+        arrival = -F.log((draw + 0.5) / 2**52) / F.col("cost")
+        free = _placed(points, centres).where(F.col("cost") > 0)
+        if (drawn := free.orderBy(arrival, "id").select(*AXES).first()) is None:
+            break
+        centres = [*centres, list(drawn)]
+    return centres
+
+
+def _rounded(values: Sequence[float | None]) -> list[float]:
+    """Without the last digits, which depend on the order of summation."""
+    return [float(f"{value or 0.0:.{_DIGITS}g}") for value in values]

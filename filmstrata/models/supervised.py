@@ -30,6 +30,7 @@ class Predictor(ABC):
 
     def __init__(self, output_dir: str, train_before: date = TRAIN_BEFORE) -> None:
         self.output_dir = output_dir
+        self.model_path = f"{output_dir}/model"
         self.train_before = train_before
 
     @abstractmethod
@@ -37,12 +38,12 @@ class Predictor(ABC):
         """The films it applies to: ``id``, ``release_date``, ``target`` or null, and the inputs."""
 
     @abstractmethod
-    def estimator(self, training: DataFrame) -> Pipeline:
-        """The stages to fit."""
+    def fit(self, training: DataFrame) -> None:
+        """Learn from rows of :meth:`examples`, and save the model at ``model_path``."""
 
     @abstractmethod
-    def prediction(self, model: PipelineModel) -> Column:
-        """The answer, from the columns that the fitted stages add."""
+    def score(self, examples: DataFrame) -> DataFrame:
+        """``id, target, predicted`` for rows of :meth:`examples`, by the saved model."""
 
     @abstractmethod
     def quality(self, training: DataFrame, tests: DataFrame) -> DataFrame:
@@ -63,8 +64,7 @@ class Predictor(ABC):
             unknown = F.lit(None).cast(self.PREDICTION_TYPE).alias("predicted")
             return write_table(others.select("id", "target", unknown), path)
 
-        model = self.estimator(training).fit(in_few_tasks(training))
-        model.write().overwrite().save(f"{self.output_dir}/model")
+        self.fit(training)
         predictions = write_table(self.score(others), path)
         figures = self.quality(training, predictions.where(F.col("target").isNotNull()))
         figures.write.json(f"{self.output_dir}/quality", mode="overwrite", ignoreNullFields=False)
@@ -72,9 +72,24 @@ class Predictor(ABC):
         log.info("%s on the test films: %s", type(self).__name__, report.value)
         return predictions
 
+
+class PipelinePredictor(Predictor):
+    """A predictor whose model is an MLlib pipeline."""
+
+    @abstractmethod
+    def estimator(self, training: DataFrame) -> Pipeline:
+        """The stages to fit."""
+
+    @abstractmethod
+    def prediction(self, model: PipelineModel) -> Column:
+        """The answer, from the columns that the fitted stages add."""
+
+    def fit(self, training: DataFrame) -> None:
+        model = self.estimator(training).fit(in_few_tasks(training))
+        model.write().overwrite().save(self.model_path)
+
     def score(self, examples: DataFrame) -> DataFrame:
-        """``id, target, predicted`` for rows of :meth:`examples`, by the saved model."""
-        model = PipelineModel.load(f"{self.output_dir}/model")
+        model = PipelineModel.load(self.model_path)
         scored = model.transform(examples.withColumnRenamed("target", "withheld"))
         return scored.select(
             "id", F.col("withheld").alias("target"), self.prediction(model).alias("predicted")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,6 +14,7 @@ from filmstrata.models import queries, recommendations, segments
 from filmstrata.models.box_office import HitClassifier, RevenueForecast
 from filmstrata.models.genres import GenreClassifier
 from filmstrata.models.supervised import TRAIN_BEFORE
+from filmstrata.operators.skew import hot_keys
 from filmstrata.workspace import materialize
 from tests.builders import dated_film, film, table
 from tests.support import assert_same_rows, data_dir, rows
@@ -122,30 +123,59 @@ def test_each_different_point_gets_a_segment_until_there_are_six(spark, tmp_path
     assert [row[2] for row in found] == pytest.approx([0] * len(ratings), abs=1e-9)
 
 
-def test_recommendations_are_nearly_as_close_as_the_best_possible(spark, films, tmp_path):
-    found = run(queries.similar_movie_recommendations, spark, tmp_path).sort_values("place")
-    assert all(list(group.place) == list(range(1, 11)) for _, group in found.groupby("id"))
-    assert set(found.index) == set(films.index) and (found.similar_id != found.index).all()
-    assert (found.groupby("id").similar_id.nunique() == 10).all()
-
-    vectors = pd.read_parquet(tmp_path / "film_vectors").set_index("id")
-    column_of = defaultdict(lambda: len(column_of))
-    matrix = np.zeros((len(vectors), vectors.features.explode().nunique()))
-    for row, features in enumerate(vectors.features):
-        weights = np.sqrt(features & 0xFFFF)
-        matrix[row, [column_of[f] for f in features]] = weights / np.linalg.norm(weights)
-    cosines = matrix @ matrix.T
-    np.fill_diagonal(cosines, -1)
-    at = vectors.index.get_indexer
-    assert np.allclose(found.similarity, cosines[at(found.index), at(found.similar_id)])
-    assert found.similarity.mean() >= 0.85 * np.sort(cosines)[:, -10:].mean()
+def test_segments_do_not_depend_on_the_partitions_of_the_input(movies, tmp_path):
+    first, *others = (
+        dict(rows(segments.fit_segments(movies.repartition(n), str(tmp_path)).drop("distance")))
+        for n in (1, 4, 7)
+    )
+    assert others == [first, first]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_hold_nine_in_ten_of_the_truly_closest_films(spark, tmp_path, scale):
+    job = queries.similar_movie_recommendations(spark, data_dir(scale), str(tmp_path))
+    found = job.toPandas().sort_values(["id", "place"])
+    vectors = pd.read_parquet(tmp_path / "film_vectors").sort_values("id", ignore_index=True)
+    ids = pd.read_parquet(f"{data_dir(scale)}/movies.parquet", columns=["id"]).id
+    assert list(zip(found.id, found.place)) == [(n, p) for n in sorted(ids) for p in range(1, 11)]
+    assert not found.duplicated(["id", "similar_id"]).any()
+    chosen = pd.Index(vectors.id).get_indexer(found.similar_id).reshape(-1, 10)
+
+    uses = vectors.features.explode().dropna().astype("int64")
+    holders = uses.index.to_series().groupby(uses.to_numpy()).agg(list)
+    norms = np.array([max(np.sum(features & 0xFFFF), 1) ** 0.5 for features in vectors.features])
+    hits = []
+    for row in range(0, len(vectors), len(vectors) // 500):
+        products = np.zeros(len(vectors))
+        for feature in vectors.features[row]:
+            products[holders[feature]] += feature & 0xFFFF
+        cosines = products / norms / norms[row]
+        cosines[row] = -1
+        assert np.allclose(found.similarity[10 * row : 10 * row + 10], cosines[chosen[row]])
+        hits += list(cosines[chosen[row]] >= np.sort(cosines)[-10] - 1e-12)
+    assert np.mean(hits) >= 0.9
+    assert reported(tmp_path)["recall"] == pytest.approx(np.mean(hits), abs=0.03)
+
+
+def test_the_search_goes_deeper_until_it_reaches_the_wanted_recall(movies):
+    vectors = materialize(recommendations.learn_vectors(movies))
+    search = recommendations.calibrate(vectors, min_recall=1.0)
+    assert search.recall == 1.0 and search.depth > 32
 
 
-def test_recommendations_do_not_depend_on_where_the_blocks_end(movies, monkeypatch):
+def test_recommendations_do_not_depend_on_partitions_or_hot_terms(movies, monkeypatch):
     vectors = materialize(recommendations.learn_vectors(movies))
-    in_one_block = rows(recommendations.recommend(vectors, n_orderings=2))
-    monkeypatch.setattr(recommendations, "_BLOCK_ROWS", 37)
-    assert_same_rows(rows(recommendations.recommend(vectors, n_orderings=2)), in_one_block)
+    plain = rows(recommendations.recommend(vectors, depth=12))
+    monkeypatch.setattr(recommendations, "hot_keys", partial(hot_keys, hot_key_rows=40))
+    assert_same_rows(rows(recommendations.recommend(vectors.repartition(5), depth=12)), plain)
+
+
+def test_every_word_counts_however_large_the_vocabulary_is(spark, tmp_path):
+    filler = " ".join(f"w{n}" for n in range(140_000))
+    content = [dated_film(ord(g), 2000, genres=g, overview=f"{filler} only{g}") for g in "ab"]
+    content += [film(8, overview="OnlyA"), film(9, overview="onlyb")]
+    guesses = GenreClassifier(str(tmp_path)).train_and_score(table(spark, "movies", content))
+    assert sorted(rows(guesses)) == [(8, None, "a"), (9, None, "b")]
 
 
 def test_in_a_tiny_catalogue_every_other_film_is_recommended(spark):
