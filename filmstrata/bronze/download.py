@@ -12,37 +12,28 @@ from pyspark.sql import functions as F
 from filmstrata.bronze.responses import NOT_FOUND, has_usable_details
 from filmstrata.operators.ordering import number_rows
 from filmstrata.schemas import RESPONSE
-from filmstrata.sources.service import CALL, FilmService
-from filmstrata.sources.versions import VersionedFolder
-from filmstrata.workspace import materialize_counted
+from filmstrata.sources.append_only import AppendOnlyTable
+from filmstrata.sources.service import CALL, UNAUTHORIZED, FilmService
+from filmstrata.workspace import materialize, materialize_counted, temporary_steps
 
 log = logging.getLogger(__name__)
 
 
-class ResponseLog:
-    """Every call made to the service, failed ones too, stored below ``path``."""
+class ResponseLog(AppendOnlyTable):
+    """Every call made to the service, failed ones too, stored below ``path`` in ``waves``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.waves = VersionedFolder(spark, path)
+        super().__init__(spark, path, CALL, part="calls")
+        self.waves = self.batches
 
     def calls(self) -> DataFrame:
         """All logged calls with their ``endpoint``."""
-        paths = [self.waves.part(number, "calls") for number in self.waves.numbers()]
-        if not paths:
-            return self.spark.createDataFrame([], CALL).limit(0)
-        return self.spark.read.schema(CALL).parquet(*paths)
+        return self.read()
 
     def responses(self, endpoint: str) -> DataFrame:
         """The calls to ``details`` or to ``credits``, as landing takes them."""
         return self.calls().where(F.col("endpoint") == endpoint).select(RESPONSE.names)
 
-    def append(self, calls: DataFrame) -> None:
-        """Add ``calls`` to the log, all at once."""
-        draft = self.waves.draft()
-        calls.write.parquet(f"{draft.folder}/calls")
-        self.waves.publish(draft)
-
 
 def open_requests(requests: DataFrame, details: DataFrame) -> DataFrame:
     """The ids that, since they were last requested, got neither details nor a "no such film"."""
@@ -68,7 +59,8 @@ def download(
 
     The work goes in waves of ``workers`` tasks. The service thus never sees more callers than that,
     whatever the size of the cluster, and a lost executor repeats at most ``films_per_task`` films.
-    Each wave is logged when it ends; running again tries only what is still open.
+    Each wave is logged when it ends; running again tries only what is still open. If the service
+    refuses the key, ``PermissionError`` ends the run after that wave.
     """
     pending = open_requests(requests, response_log.responses("details"))
     queue, n_films = materialize_counted(number_rows(pending, [F.col("movie_id")], "turn"))
@@ -80,6 +72,10 @@ def download(
     for wave in range(n_waves):
         films = queue.where(F.col("turn").between(wave * wave_size + 1, (wave + 1) * wave_size))
         fetches = films.withColumn("fetch_id", fetch_id).repartition(workers, "movie_id")
-        response_log.append(service.fetch_all(fetches))
+        with temporary_steps():
+            calls = materialize(service.fetch_all(fetches))
+            response_log.append(calls)
+            if not calls.where(F.col("http_status") == UNAUTHORIZED).isEmpty():
+                raise PermissionError(f"{service.base_url} refuses the key")
         log.info("downloaded wave %d of %d", wave + 1, n_waves)
     return n_films

@@ -16,6 +16,7 @@ from filmstrata.schemas import LONG
 from filmstrata.sources.csv_folder import write_csv
 from filmstrata.sources.landing_zone import LandingZone, id_in_file_name
 from filmstrata.sources.tables import write_table
+from filmstrata.workspace import materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -30,19 +31,26 @@ def land_missing(
     * ``error``: its answers came, but cannot be written as UTF-8. The other films land anyway.
     * ``not_found``: there is no usable answer.
     """
-    pending = wanted.join(zone.landed_ids(), "movie_id", "left_anti")
-    documents = as_documents(assemble_bundles(details, credits, pending))
+    pending = wanted.select("movie_id").join(zone.landed_ids(), "movie_id", "left_anti")
+    pending, n_pending = materialize_counted(pending)
+    unwritable = pending.limit(0)
+    if n_pending:
+        unwritable = _land(as_documents(assemble_bundles(details, credits, pending)), zone, run_id)
+
+    status = F.when(F.col("run_id") == run_id, "saved").otherwise("skipped_exists")
+    outcomes = zone.landed_ids().select("movie_id", status.alias("status"))
+    outcomes = outcomes.union(unwritable.select("movie_id", F.lit("error")))
+    return wanted.join(outcomes, "movie_id", "left").fillna({"status": "not_found"})
+
+
+def _land(documents: DataFrame, zone: LandingZone, run_id: str) -> DataFrame:
+    """Add the documents to the zone, and return those that could not be written."""
     is_writable = F.is_valid_utf8("document")
     seen = Observation()
     checked = documents.observe(seen, F.count_if(~is_writable).alias("n_unwritable"))
     n_saved = zone.add(checked.where(is_writable), run_id)
     log.info("landed %d new documents in %s", n_saved, zone.path)
-
-    status = F.when(F.col("run_id") == run_id, "saved").otherwise("skipped_exists")
-    outcomes = zone.landed_ids().select("movie_id", status.alias("status"))
-    if seen.get["n_unwritable"]:
-        outcomes = outcomes.union(documents.where(~is_writable).select("movie_id", F.lit("error")))
-    return wanted.join(outcomes, "movie_id", "left").fillna({"status": "not_found"})
+    return documents.where(~is_writable) if seen.get["n_unwritable"] else documents.limit(0)
 
 
 def run_landing(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from filmstrata.functions.json_text import is_filled_json_object, is_json_object, top_level_fields
 from filmstrata.functions.utc import date_of_instant
 from filmstrata.operators.columns import require_columns
-from filmstrata.operators.skew import with_group_totals
+from filmstrata.operators.membership import possibly_among
+from filmstrata.operators.skew import hot_keys, salted_join, with_group_totals
 from filmstrata.workspace import materialize
 
 FIRST_ERROR_STATUS = 400
@@ -29,43 +30,53 @@ def successes(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("http_status") < FIRST_ERROR_STATUS).select(*_ANSWER)
 
 
-def usable_details(responses: DataFrame) -> DataFrame:
-    """The details answers that can become a bundle, repeats included."""
-    return successes(responses).where(is_filled_json_object(F.col("body")))
-
-
-def usable_credits(responses: DataFrame) -> DataFrame:
-    """The successful credits answers, repeats included; here an empty object is an answer too."""
-    return successes(responses).where(is_json_object(F.col("body")))
-
-
 def assemble_bundles(
-    details: DataFrame, credits: DataFrame, wanted: DataFrame | None = None
+    details: DataFrame,
+    credits: DataFrame,
+    wanted: DataFrame | None = None,
+    after: str | None = None,
 ) -> DataFrame:
     """Each film's earliest usable details, with the credits of that same fetch if they came.
 
     Gives ``movie_id, fetch_id, fetched_at, movie, credits``, the last two as the text received.
-    ``wanted`` restricts the result to a table of distinct ``movie_id`` values. If they are few,
-    Spark applies them right at the scans, so that other answers are neither parsed nor shuffled.
+    ``wanted`` restricts the result to a stored table of distinct ``movie_id`` values, and ``after``
+    names a column of it with an epoch second: only details of a later second then count.
+
+    The fetches are chosen on narrow rows. Only their bodies are then shuffled, and only once.
     """
-    body = F.col("body")
-    details, credits = successes(details), successes(credits)
-    usable = F.when(is_filled_json_object(body), F.struct("received_at", "fetch_id", body))
-    firsts = details.groupBy("movie_id").agg(F.min(usable).alias("first"))
-    credits_of_fetch = credits.groupBy("fetch_id").agg(F.first(body).alias("credits"))
-    if wanted is not None:
-        films = materialize(wanted.select("movie_id"))
-        fetches = materialize(details.join(films, "movie_id", "semi").select("fetch_id").distinct())
-        firsts = firsts.join(films, "movie_id", "semi")
-        credits_of_fetch = credits_of_fetch.join(fetches, "fetch_id", "semi")
-    chosen = firsts.where(F.col("first").isNotNull()).select("movie_id", "first.*")
-    return chosen.join(credits_of_fetch, "fetch_id", "left").select(
-        "movie_id",
-        "fetch_id",
-        F.unix_seconds("received_at").alias("fetched_at"),
-        body.alias("movie"),
-        F.when(is_json_object(F.col("credits")), F.col("credits")).alias("credits"),
+    chosen = materialize(_first_fetches(successes(details), wanted, after))
+    bodies = (
+        successes(details)
+        .select("fetch_id", F.col("body").alias("movie"))
+        .unionByName(
+            successes(credits).select("fetch_id", F.col("body").alias("credits")),
+            allowMissingColumns=True,
+        )
     )
+    answers = (
+        possibly_among(bodies, chosen, "fetch_id")
+        .groupBy("fetch_id")
+        .agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("movie", "credits")])
+    )
+    usable = F.when(is_json_object(F.col("credits")), F.col("credits"))
+    bundles = chosen.join(answers, "fetch_id")
+    return bundles.select(*chosen.columns, "movie", usable.alias("credits"))
+
+
+def _first_fetches(answers: DataFrame, wanted: DataFrame | None, after: str | None) -> DataFrame:
+    """``movie_id, fetch_id, fetched_at``. Answers for other films are dropped before parsing."""
+    if wanted is not None:
+        answers = possibly_among(answers, wanted, "movie_id")
+    turn = F.when(is_filled_json_object(F.col("body")), F.struct("received_at", "fetch_id"))
+    turns = answers.select("movie_id", turn.alias("turn"))
+    fetched_at = F.unix_seconds("turn.received_at")
+    if after:
+        turns = salted_join(turns, wanted, "movie_id", hot_keys(answers, "movie_id"))
+        turns = turns.where(fetched_at > F.col(after))
+    firsts = turns.groupBy("movie_id").agg(F.min("turn").alias("turn")).dropna()
+    if wanted is not None:
+        firsts = firsts.join(wanted, "movie_id", "left_semi")
+    return firsts.select("movie_id", "turn.fetch_id", fetched_at.alias("fetched_at"))
 
 
 def describe_bundles(raw_bundles: DataFrame) -> DataFrame:

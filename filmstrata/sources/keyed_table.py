@@ -2,7 +2,8 @@
 
 Each merge is stored as a version that holds only its changes, so it costs what it changes and not
 what the table holds. Once the changes are many, or a fair share of the table, a merge also stores a
-new snapshot, from which reading then starts.
+new snapshot, from which reading then starts. What lies before the snapshot that it follows is of
+use to no reader and no replay, so a running job then removes those versions that it wrote itself.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ class KeyedTable:
         nothing, which makes it safe to replay a micro-batch. ``check`` sees the table as it would
         be, and can stop the merge by raising.
         """
-        if version in self.versions.numbers():
+        if version is not None and self.versions.has(version):
             return self.changes(version)
         draft = self.versions.draft(version)
         if DELETED not in changes.columns:
@@ -84,9 +85,12 @@ class KeyedTable:
         stored = write_table(numbered, f"{draft.folder}/{_CHANGES}")
         if check:
             check(self._apply(self.read(), stored))
-        if self._snapshot_is_due():
+        snapshot, merges = self._layers()
+        if is_due := self._snapshot_is_due(snapshot, merges):
             self._apply(self.read(), stored).write.parquet(f"{draft.folder}/{_SNAPSHOT}")
         self.versions.publish(draft)
+        if is_due and snapshot is not None:
+            self.versions.expire(before=snapshot)
         return self.spark.read.schema(stored.schema).parquet(
             self.versions.part(draft.number, _CHANGES)
         )
@@ -112,8 +116,7 @@ class KeyedTable:
             merges.append(number)
         return None, merges
 
-    def _snapshot_is_due(self) -> bool:
-        snapshot, merges = self._layers()
+    def _snapshot_is_due(self, snapshot: int | None, merges: Sequence[int]) -> bool:
         if len(merges) < self.MIN_MERGES_PER_SNAPSHOT:
             return False
         if len(merges) >= self.MAX_MERGES_PER_SNAPSHOT:

@@ -6,10 +6,11 @@ import json
 import logging
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.parse import quote_plus
+from urllib.parse import quote_plus, urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 CALL = extend(RESPONSE, endpoint=TEXT)
 # The service's two endpoints, below its base URL.
 PATHS = {"details": "movie/{}", "credits": "movie/{}/credits"}
+UNAUTHORIZED = 401
+# The statuses by which the service asks for a slower pace.
+_BUSY = (429, 503)
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
@@ -41,13 +45,20 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class FilmService:
-    """How to reach the service. Each task waits ``pause_seconds`` after every film."""
+    """How to reach the service. Each task waits ``pause_seconds`` after every film.
+
+    A call that finds the service busy is repeated up to ``n_retries`` times, after a wait that
+    starts at ``backoff_seconds`` and doubles. Each call carries ``parameters``, say a language.
+    """
 
     base_url: str
     api_key: str = field(repr=False)
     timeout_seconds: float = 30.0
     pause_seconds: float = 0.25
     get: Callable[[str, float], tuple[int, str]] = http_get
+    parameters: Mapping[str, str] = field(default_factory=dict)
+    n_retries: int = 4
+    backoff_seconds: float = 1.0
 
     def __post_init__(self) -> None:
         if not self.base_url.startswith(("https://", "http://")):
@@ -56,7 +67,8 @@ class FilmService:
     def fetch_all(self, fetches: DataFrame) -> DataFrame:
         """One ``CALL`` row for each call made for the ``fetch_id, movie_id`` rows.
 
-        Every partition calls the service serially, and every action calls it anew.
+        Every partition calls the service serially, and every action calls it anew. A partition
+        stops as soon as the key is refused.
         """
         schema = to_arrow_schema(CALL)
 
@@ -65,6 +77,8 @@ class FilmService:
                 for fetch in batch.to_pylist():
                     calls = [fetch | call for call in self.fetch(fetch["movie_id"])]
                     yield pa.RecordBatch.from_pylist(calls, schema)
+                    if calls[-1]["http_status"] == UNAUTHORIZED:
+                        return
 
         return fetches.select("fetch_id", "movie_id").mapInArrow(fetch_partition, CALL)
 
@@ -79,12 +93,12 @@ class FilmService:
     def _call(self, endpoint: str, movie_id: int) -> dict:
         address = f"{self.base_url.rstrip('/')}/{PATHS[endpoint].format(movie_id)}"
         sent_key = quote_plus(self.api_key)
-        status = failure = body = None
-        try:
-            status, body = self.get(f"{address}?api_key={sent_key}", self.timeout_seconds)
-        except Exception as error:
-            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
-            failure = "timeout" if timed_out else "connection"
+        url = f"{address}?{urlencode({**self.parameters, 'api_key': self.api_key})}"
+        status, body, failure = self._ask(url)
+        for retry in range(self.n_retries):
+            if status in _BUSY:
+                time.sleep(self.backoff_seconds * 2**retry)
+                status, body, failure = self._ask(url)
 
         if failure or status >= 400:
             # Exception texts and error pages may quote the request, so neither is kept as it is.
@@ -99,6 +113,17 @@ class FilmService:
             "body": body,
         }
 
+    def _ask(self, url: str) -> tuple[int | None, str | None, str | None]:
+        """A status and a body, or else the kind of failure."""
+        try:
+            return *self.get(url, self.timeout_seconds), None
+        except (OSError, HTTPException) as error:
+            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
+            return None, None, "timeout" if timed_out else "connection"
+        except Exception as error:
+            log.error("a call raised an unexpected %s", type(error).__name__)
+            return None, None, "unexpected"
+
 
 def _has_content(call: dict) -> bool:
     if call["failure"] or call["http_status"] >= 400:

@@ -2,7 +2,7 @@
 
 A version is written under a hidden name and then renamed, so a writer that stops halfway leaves
 nothing that readers see. Like Spark's streaming checkpoints, this needs a file system with an
-atomic rename. A published version is never changed or removed.
+atomic rename. A published version is never changed.
 """
 
 from __future__ import annotations
@@ -33,6 +33,11 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._published: list[int] = []
+
+    def has(self, number: int) -> bool:
+        """Whether the version is published."""
+        return Folder(self.spark, self._path(number)).exists()
 
     def numbers(self) -> list[int]:
         """The numbers of the published versions, ascending."""
@@ -68,6 +73,12 @@ class VersionedFolder:
         # Renaming onto a folder that has just appeared moves the draft inside it, still hidden.
         if not moved or self.has_part(draft.number, basename(draft.folder)):
             raise OSError(f"could not publish version {draft.number} of {self.root}")
+        self._published.append(draft.number)
+
+    def expire(self, before: int) -> None:
+        """Remove the versions below ``before`` that this object published, and never any other."""
+        while self._published and self._published[0] < before:
+            Folder(self.spark, self._path(self._published.pop(0))).remove()
 
     def _path(self, number: int) -> str:
         return f"{self.root}/v{number:08d}"
