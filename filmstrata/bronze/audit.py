@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.bronze.documents import document_outline, is_hidden
+from filmstrata.bronze.documents import document_outline
 from filmstrata.functions.json_text import is_json_object, member_types
+from filmstrata.sources.json_folder import is_hidden
 from filmstrata.workspace import checkpoint
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from filmstrata.functions.json_text import is_json_object, parse_untyped
 from filmstrata.operators.columns import require_columns
 from filmstrata.operators.parsing import with_parsed_json
-from filmstrata.schemas import BUNDLE, DOCUMENT, LANDED_FILE, TEXT, TIMESTAMP, extend, record
+from filmstrata.schemas import BUNDLE, DOCUMENT, LANDED_FILE, LONG, TEXT, TIMESTAMP, extend, record
+from filmstrata.sources.json_folder import is_hidden
 from filmstrata.sources.landing_zone import id_in_file_name
 from filmstrata.sources.tables import file_stream
 
@@ -21,12 +22,9 @@ LOADED, QUARANTINED = "loaded", "quarantined"
 
 # Enough of a document to see whether its two parts are objects.
 _OUTLINE = record(movie=record(id=TEXT), credits=record(id=TEXT))
-_PARSED_FILE = extend(BUNDLE, file_name=TEXT, modified_at=TIMESTAMP, body=TEXT, outcome=TEXT)
-
-
-def is_hidden() -> Column:
-    """Whether the file is unfinished or a marker, which its name shows."""
-    return F.col("file_name").startswith(".") | F.col("file_name").startswith("_")
+_PARSED_FILE = extend(
+    BUNDLE, file_name=TEXT, modified_at=TIMESTAMP, text_hash=LONG, body=TEXT, outcome=TEXT
+)
 
 
 def document_outline() -> Column:
@@ -45,6 +43,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     readable = F.col("movie").isNotNull()
     verdict = {
         "movie_id": F.coalesce(id_in_file_name(F.col("file_name")), "movie.id"),
+        "text_hash": F.xxhash64("body"),
         "body": F.when(~readable, F.col("body")),
         "outcome": F.when(readable, LOADED).otherwise(QUARANTINED),
     }
@@ -82,16 +81,17 @@ class BronzeStore:
 
     def bundles(self) -> DataFrame:
         """The nested Bronze table, with the file that each bundle came from."""
-        return _as_bundles(self.files())
+        return loaded_bundles(self.files())
 
     def arriving_bundles(self) -> DataFrame:
         """The rows of :meth:`bundles` as a stream, for a store that is only appended to."""
-        return _as_bundles(file_stream(self.spark).schema(_PARSED_FILE).parquet(self.path))
+        return loaded_bundles(file_stream(self.spark).schema(_PARSED_FILE).parquet(self.path))
 
     def quarantine(self) -> DataFrame:
         """The unreadable files, with name and whole text."""
         return self.files().where(F.col("outcome") == QUARANTINED).select(LANDED_FILE.names)
 
 
-def _as_bundles(stored: DataFrame) -> DataFrame:
-    return stored.where(F.col("outcome") == LOADED).drop("body", "outcome")
+def loaded_bundles(parsed: DataFrame) -> DataFrame:
+    """The readable ones among rows of :func:`parse_files`."""
+    return parsed.where(F.col("outcome") == LOADED).drop("body", "outcome")

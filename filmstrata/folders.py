@@ -16,6 +16,14 @@ class Folder:
         """Whether anything is at the path."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is at the path, and not a file or nothing."""
+        return self._files.isDirectory(self._path)
+
+    def address(self) -> str:
+        """Its full URI, by which other clients find it."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def names(self) -> list[str]:
         """The names directly inside; none if the folder does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

@@ -61,11 +61,19 @@ def apply_types(untyped: Column, dtype: DataType) -> Column:
         return F.when(untyped.isNotNull(), F.struct(*fields))
     if isinstance(dtype, ArrayType):
         listed = F.when(untyped.startswith("["), untyped)
-        entries = F.from_json(listed, ArrayType(_untyped(dtype.elementType)), STRICT)
-        return F.transform(entries, lambda entry: apply_types(entry, dtype.elementType))
+        entries = F.from_json(listed, ArrayType(StringType()), STRICT)
+        return F.transform(entries, lambda entry: _typed_entry(entry, dtype.elementType))
     return text_to(untyped, dtype)
 
 
+def _typed_entry(text: Column, dtype: DataType) -> Column:
+    """One entry of a list, parsed alone so that an entry of the wrong kind costs only itself."""
+    if isinstance(dtype, StructType):
+        parsed = F.when(text.startswith("{"), parse_untyped(text, dtype))
+        return F.transform(F.array(parsed), lambda entry: apply_types(entry, dtype))[0]
+    return apply_types(text, dtype)
+
+
 def _untyped(dtype: DataType) -> DataType:
     if isinstance(dtype, StructType):
         return StructType([StructField(f.name, _untyped(f.dataType)) for f in dtype])

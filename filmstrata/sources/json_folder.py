@@ -1,23 +1,43 @@
-"""A folder of JSON files as rows of ``file_name, modified_at, body``, not yet parsed.
-
-Spark lists neither files of zero bytes nor those whose name starts with ``.`` or ``_``.
-"""
+"""A folder of JSON files as rows of ``file_name, modified_at, body``, not yet parsed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.folders import Folder
+from filmstrata.sources.listing import file_text, list_folder
 from filmstrata.sources.tables import file_stream
+from filmstrata.workspace import materialize
+
+
+def is_hidden() -> Column:
+    """Whether the file is unfinished or a marker, which its name shows."""
+    return F.col("file_name").startswith(".") | F.col("file_name").startswith("_")
 
 
-def read_json_folder(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """One row per file, or one per non-blank line when ``multiline`` is false."""
-    return _as_files(spark.read.text(path, wholetext=multiline), multiline)
+def read_json_folder(
+    spark: SparkSession, path: str, *, multiline: bool = True, with_hidden: bool = False
+) -> DataFrame:
+    """One row per file, or one per non-blank line when ``multiline`` is false.
+
+    A file of zero bytes has a row too, and so has each hidden file if asked for. Spark's text
+    source skips both kinds, so they come from a listing; a pattern of paths has no such listing.
+    """
+    files = _as_files(spark.read.text(path, wholetext=multiline), multiline).where(~is_hidden())
+    if not Folder(spark, path).is_folder():
+        return files
+    is_skipped = F.when(is_hidden(), with_hidden).otherwise(F.col("n_bytes") == 0)
+    body = file_text(spark, path, F.col("file_name"))
+    skipped = list_folder(spark, path).where(is_skipped).select("file_name", "modified_at", body)
+    return files.union(materialize(skipped.toDF(*files.columns)))
 
 
 def stream_json_folder(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """The rows of :func:`read_json_folder` as a stream that follows the folder."""
+    """The folder's visible files that have any bytes, as a stream.
+
+    :class:`filmstrata.streaming.landing.FolderLoading` adds the empty ones.
+    """
     return _as_files(file_stream(spark).text(path, wholetext=multiline), multiline)
 
 

@@ -74,3 +74,9 @@ def test_only_whole_objects_give_any_field(spark):
     texts += ["", "null", f"[{sound}]", f"{sound},{sound}", sound + "]}", sound * 2]
     texts += ['{"_seal": "x", "objection": 1, "movie": {}}', sound + '],"parts":[{},' + sound]
     assert parse(spark, texts, "movie IS NOT NULL") == {text: (has_movie(text),) for text in texts}
+
+
+def test_a_list_entry_of_the_wrong_kind_costs_only_itself(spark):
+    text = '{"movie": {"genres": [{"name": "A"}, "x", 7, [{}], {"id": "2", "name": "B"}]}}'
+    (found,) = parse(spark, [text], "movie.genres.name", "movie.genres[4].id").values()
+    assert found == (["A", None, None, None, "B"], 2)
