@@ -13,12 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from filmstrata.operators.counting import summarize
+from filmstrata.operators.membership import possibly_among
 from filmstrata.operators.top import rank_by
 from filmstrata.schemas import DOUBLE, INT, LONG, SILVER, TEXT, record
 from filmstrata.silver.catalogue import DEFAULT_RULES, Rules, current_films
-from filmstrata.sources.csv_folder import read_csv, write_csv
+from filmstrata.sources.csv_folder import write_csv
 from filmstrata.sources.keyed_table import DELETED, KeyedTable
 from filmstrata.streaming.job import StreamJob, merge_batch
+from filmstrata.workspace import materialize, materialize_counted, temporary_steps
 
 _COLLECTION = "belongs_to_collection"
 
@@ -49,31 +51,52 @@ class LiveCatalogue(StreamJob):
 class PopularityBoard(LiveCatalogue):
     """Keeps the CSV folder ``board`` on the most popular films.
 
-    Every film's popularity is kept, since any of them may move up when a leader falls.
+    A batch merges its films into a stored list of contenders, the most popular films and a reserve
+    behind them. All films are read again only when so many contenders have fallen or left that the
+    rest no longer fill the board.
     """
 
     FILM = record(id=LONG, title=TEXT, popularity=DOUBLE, fetched_at=LONG)
+    PLACED = StructType(record(place=INT).fields + FILM.fields)
     LENGTH = 5
+    N_CONTENDERS = 200
+
+    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(spark, output_dir, rules)
+        self.contenders = KeyedTable(spark, f"{output_dir}/contenders", ["place"], self.PLACED)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        super().store(changes, batch_id)
-        write_csv(self._leaders(), f"{self.output_dir}/board", single_file=True)
+        changed = merge_batch(self.films, changes, batch_id)
+        before = self.contenders.read(before=batch_id)
+        with temporary_steps():
+            leaders, n_leaders = None, 0
+            if last := before.orderBy(F.desc("place")).first():
+                # Behind the last contender, an untouched film could be ahead of a changed one.
+                popularity = F.col("popularity")
+                is_ahead = (popularity > last.popularity) | (
+                    (popularity == last.popularity) & (F.col("id") <= last.id)
+                )
+                risen = changed.where(is_ahead & ~F.col(DELETED)).select(self.FILM.names)
+                untouched = before.join(changed, "id", "left_anti").select(self.FILM.names)
+                leaders, n_leaders = materialize_counted(self._ranked(untouched.union(risen)))
+            if n_leaders < self.LENGTH:
+                leaders = self._ranked(self.films.read())
+            places = leaders.join(before.select("place"), "place", "full")
+            self.contenders.merge(places.withColumn(DELETED, F.col("id").isNull()), batch_id)
+        write_csv(self.result(), f"{self.output_dir}/board", single_file=True)
 
     def result(self) -> DataFrame:
-        if not self.films.versions.numbers():
-            return self._leaders()
-        schema = StructType(record(place=INT).fields + self.FILM.fields)
-        return read_csv(self.spark, f"{self.output_dir}/board", schema)
+        return self.contenders.read().orderBy("place").limit(self.LENGTH)
 
-    def _leaders(self) -> DataFrame:
-        return rank_by(self.films.read(), "popularity", self.LENGTH, columns=self.FILM.names)
+    def _ranked(self, films: DataFrame) -> DataFrame:
+        return rank_by(films, "popularity", self.N_CONTENDERS, columns=self.FILM.names)
 
 
 class FranchiseTotals(LiveCatalogue):
     """Keeps ``totals`` per collection while films are revised, withdrawn or moved.
 
     A batch recounts the collections that its films were in or are in now, so nothing has to be
-    subtracted and the sums cannot drift.
+    subtracted and the sums cannot drift. Films of other collections are dropped as they are read.
     """
 
     FILM = record(
@@ -100,15 +123,17 @@ class FranchiseTotals(LiveCatalogue):
         changed = merge_batch(self.films, changes, batch_id)
         previous = self.films.read(before=batch_id).join(changed, "id", "left_semi")
         collections = changed.select(_COLLECTION).union(previous.select(_COLLECTION))
-        touched = collections.dropna().distinct()
         measures = {
             "total_budget_musd": F.sum("budget_musd"),
             "total_revenue_musd": F.sum("revenue_musd"),
             "mean_rating": F.avg("vote_average"),
         }
-        recounted = summarize(self.films.read(), [_COLLECTION], measures, min_rows=self.MIN_MOVIES)
-        updates = touched.join(recounted, _COLLECTION, "left")
-        self.totals.merge(updates.withColumn(DELETED, F.col("n_movies").isNull()), version=batch_id)
+        with temporary_steps():
+            touched = materialize(collections.dropna().distinct())
+            members = possibly_among(self.films.read(), touched, _COLLECTION)
+            recounted = summarize(members, [_COLLECTION], measures, min_rows=self.MIN_MOVIES)
+            updates = touched.join(recounted, _COLLECTION, "left")
+            self.totals.merge(updates.withColumn(DELETED, F.col("n_movies").isNull()), batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -42,7 +42,7 @@ class StreamJob(ABC):
 
 def merge_batch(table: KeyedTable, changes: DataFrame, batch_id: int) -> DataFrame:
     """Merge a micro-batch exactly once, as the table version of the same number."""
-    if batch_id in table.versions.numbers():
+    if table.versions.has(batch_id):
         # The table has this replayed batch, but the state store commits only if it is computed.
         changes.write.format("noop").mode("append").save()
     return table.merge(changes, version=batch_id)

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from filmstrata.bronze.documents import LOADED, BronzeStore, parse_files
 from filmstrata.bronze.landing import land_missing
 from filmstrata.functions.utc import date_of_instant
-from filmstrata.schemas import LONG, TEXT, TIMESTAMP, record
+from filmstrata.schemas import LANDED_FILE, LONG, TEXT, TIMESTAMP, record
+from filmstrata.sources.append_only import AppendOnlyTable
+from filmstrata.sources.json_folder import is_hidden, stream_json_folder
 from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.landing_zone import LandingZone
+from filmstrata.sources.listing import list_folder
+from filmstrata.sources.tables import file_stream
 from filmstrata.streaming.job import StreamJob
-from filmstrata.workspace import materialize, temporary_steps
+from filmstrata.workspace import materialize, materialize_counted, temporary_steps
 
 
 class RequestLanding(StreamJob):
@@ -80,3 +84,48 @@ class FileLoading(StreamJob):
                 F.count_if(loaded & F.col("credits").isNull()).alias("n_without_credits"),
             )
         )
+
+
+class EmptyFileWatch(StreamJob):
+    """Notes the files of zero bytes in ``folder``. They start a micro-batch but give it no row."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, folder: str) -> None:
+        super().__init__(spark, output_dir)
+        self.folder = folder
+        self.noted = AppendOnlyTable(spark, f"{output_dir}/files", LANDED_FILE)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.store)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the empty files that are not noted yet. The batch itself is never read."""
+        empty = list_folder(self.spark, self.folder).where((F.col("n_bytes") == 0) & ~is_hidden())
+        with temporary_steps():
+            new, n_new = materialize_counted(empty.join(self.result(), "file_name", "left_anti"))
+            if n_new:
+                self.noted.append(new.withColumn("body", F.lit("")))
+
+    def result(self) -> DataFrame:
+        return self.noted.read()
+
+
+class FolderLoading:
+    """:class:`FileLoading` for a real folder, whose empty files reach the quarantine too."""
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str, folder: str, multiline: bool = True
+    ) -> None:
+        self.loading = FileLoading(spark, output_dir)
+        self._watch = EmptyFileWatch(spark, f"{output_dir}/empty_files", folder)
+        self._filled = stream_json_folder(spark, folder, multiline=multiline)
+        self._all = self._filled.union(self._watch.noted.follow(file_stream(spark)))
+
+    def start(self, **trigger: bool | str) -> list[StreamingQuery]:
+        """Run the watch and the loading in the background."""
+        jobs = [(self._watch, self._filled), (self.loading, self._all)]
+        return [job.start(stream, **trigger) for job, stream in jobs]
+
+    def catch_up(self) -> DataFrame:
+        """Load all files that have arrived, stop, and return the counts per day."""
+        self._watch.catch_up(self._filled)
+        return self.loading.catch_up(self._all)

@@ -15,7 +15,7 @@ from filmstrata.sources.landing_zone import LandingZone
 from filmstrata.sources.tables import read_table, stream_table
 from filmstrata.streaming.catalogue import FranchiseTotals, LiveCatalogue, PopularityBoard
 from filmstrata.streaming.landing import FileLoading, RequestLanding
-from filmstrata.streaming.responses import BundlePairing, FailureWatch, usable_answers
+from filmstrata.streaming.responses import BundlePairing, FailureWatch, all_answers
 from filmstrata.workspace import fresh_folder
 
 
@@ -47,7 +47,7 @@ def stream_bundle_join(
 ) -> DataFrame:
     """Pair the streams of details and credits, giving up on credits after 30 seconds."""
     job = BundlePairing(spark, output_dir or fresh_folder(spark, "pairing-stream"))
-    answers = usable_answers(
+    answers = all_answers(
         stream_table(spark, data_dir, "detail_responses", RESPONSE),
         stream_table(spark, data_dir, "credit_responses", RESPONSE),
     )

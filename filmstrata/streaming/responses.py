@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,33 +10,39 @@ from filmstrata.bronze.responses import (
     FIRST_ERROR_STATUS,
     NOT_FOUND,
     RATE_LIMITED,
-    usable_credits,
-    usable_details,
+    has_usable_details,
 )
-from filmstrata.schemas import LONG, TEXT, TIMESTAMP, record
-from filmstrata.sources.keyed_table import KeyedTable
+from filmstrata.functions.json_text import is_json_object
+from filmstrata.schemas import LONG, TEXT, TIMESTAMP, extend, record
+from filmstrata.sources.append_only import AppendOnlyTable
+from filmstrata.sources.keyed_table import DELETED, KeyedTable
 from filmstrata.streaming.job import StreamJob, merge_batch
+from filmstrata.workspace import materialize, temporary_steps
 
 
-def usable_answers(details: DataFrame, credits: DataFrame) -> DataFrame:
-    """The usable answers of both response streams as one stream, each with its ``endpoint``."""
-    return (
-        usable_details(details)
-        .withColumn("endpoint", F.lit("details"))
-        .union(usable_credits(credits).withColumn("endpoint", F.lit("credits")))
+def all_answers(details: DataFrame, credits: DataFrame) -> DataFrame:
+    """Both response streams as one, in the columns of a fetch; an unusable body is null."""
+    body, micros = F.col("body"), F.unix_micros("received_at")
+    is_usable = (F.col("http_status") < FIRST_ERROR_STATUS) & is_json_object(body)
+    movie = F.when(has_usable_details(), body).alias("movie")
+    people = F.when(is_usable, body).alias("credits")
+    return details.select("fetch_id", "movie_id", micros.alias("details_at"), movie).unionByName(
+        credits.select("fetch_id", micros.alias("credits_at"), people), allowMissingColumns=True
     )
 
 
 class BundlePairing(StreamJob):
-    """Pairs a stream of :func:`usable_answers` into ``bundles``, one for each fetch with details.
+    """Pairs a stream of :func:`all_answers` into bundles, one for each fetch with usable details.
 
     Credits count if they were received within the timeout after the details. A stream-stream outer
-    join would need a watermark, and so drop late rows and hold back the last ones. Instead a bundle
-    is stored as soon as its details come, and completed in place if timely credits are delivered
-    afterwards. The bodies wait in a table, of which a batch reads only its own stretch of time.
+    join would need a watermark, and so drop late rows and hold back the last ones. Instead an
+    answer waits in ``pending`` until the other one of its fetch is delivered, however late. The
+    bundle is then appended to ``settled``, once and for good.
     """
 
-    ANSWER = record(fetch_id=LONG, endpoint=TEXT, received_micros=LONG, movie_id=LONG, body=TEXT)
+    FETCH = record(
+        fetch_id=LONG, movie_id=LONG, details_at=LONG, movie=TEXT, credits_at=LONG, credits=TEXT
+    )
     BUNDLE = record(
         fetch_id=LONG, movie_id=LONG, fetched_at=LONG, movie=TEXT, credits=TEXT, wait_micros=LONG
     )
@@ -44,44 +50,51 @@ class BundlePairing(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, timeout_seconds: int = 30) -> None:
         super().__init__(spark, output_dir)
         self.timeout_micros = timeout_seconds * 1_000_000
-        # With the time in the key, a filter on it reaches the Parquet files.
-        answer_key = ["fetch_id", "endpoint", "received_micros"]
-        self.answers = KeyedTable(spark, f"{output_dir}/answers", answer_key, self.ANSWER)
-        self.bundles = KeyedTable(spark, f"{output_dir}/bundles", ["fetch_id"], self.BUNDLE)
+        self.pending = KeyedTable(spark, f"{output_dir}/pending", ["fetch_id"], self.FETCH)
+        numbered = extend(self.BUNDLE, batch_id=LONG)
+        self.settled = AppendOnlyTable(spark, f"{output_dir}/bundles", numbered)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        answers = stream.withColumn("received_micros", F.unix_micros("received_at"))
-        return answers.select(self.ANSWER.names).writeStream.foreachBatch(self.store)
+        first_deliveries = stream.dropDuplicates(["fetch_id", "details_at"])
+        return first_deliveries.writeStream.foreachBatch(self.store)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, answers: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; doing so again changes nothing."""
-        arrived = self.answers.merge(batch.dropDuplicates(self.answers.keys), version=batch_id)
-        received = F.col("received_micros")
-        first, last = arrived.agg(
-            F.min(received) - self.timeout_micros, F.max(received) + self.timeout_micros
-        ).first()
-        nearby = self.answers.read().where(received.between(F.lit(first), F.lit(last)))
-        touched = nearby.join(arrived.select("fetch_id"), "fetch_id", "left_semi")
-        self.bundles.merge(self._pair(touched), version=batch_id)
-
-    def _pair(self, answers: DataFrame) -> DataFrame:
-        def of(endpoint: str, column: str) -> Column:
-            return F.max(F.when(F.col("endpoint") == endpoint, F.col(column)))
-
-        wait = of("credits", "received_micros") - of("details", "received_micros")
-        in_time = wait.between(0, self.timeout_micros)
-        details_at = F.timestamp_micros(of("details", "received_micros"))
-        fetches = answers.groupBy("fetch_id").agg(
-            of("details", "movie_id").alias("movie_id"),
-            F.unix_seconds(details_at).alias("fetched_at"),
-            of("details", "body").alias("movie"),
-            F.when(in_time, of("credits", "body")).alias("credits"),
+        is_settled = F.col("details_at").isNotNull() & F.col("credits_at").isNotNull()
+        known = [F.first(name, ignorenulls=True).alias(name) for name in self.FETCH.names[1:]]
+        with temporary_steps():
+            arrived = materialize(answers)
+            waiting = self.pending.read(before=batch_id).join(arrived, "fetch_id", "left_semi")
+            fetches = materialize(
+                waiting.withColumn("waited", F.lit(True))
+                .unionByName(arrived, allowMissingColumns=True)
+                .groupBy("fetch_id")
+                .agg(*known, F.max("waited").alias("waited"))
+            )
+            bundles = self._bundles(fetches.where(is_settled))
+            numbered = bundles.withColumn("batch_id", F.lit(batch_id).cast(LONG))
+            self.settled.append(numbered, batch_id)
+            ended = fetches.where("waited").select("fetch_id", is_settled.alias(DELETED))
+            begun = fetches.where(~is_settled).select(*self.FETCH.names, is_settled.alias(DELETED))
+            self.pending.merge(begun.unionByName(ended, allowMissingColumns=True), version=batch_id)
+
+    def _bundles(self, fetches: DataFrame) -> DataFrame:
+        wait = F.col("credits_at") - F.col("details_at")
+        in_time = F.col("credits").isNotNull() & wait.between(0, self.timeout_micros)
+        return fetches.where(F.col("movie").isNotNull()).select(
+            "fetch_id",
+            "movie_id",
+            F.unix_seconds(F.timestamp_micros("details_at")).alias("fetched_at"),
+            "movie",
+            F.when(in_time, F.col("credits")).alias("credits"),
             F.when(in_time, wait).alias("wait_micros"),
         )
-        return fetches.where(F.col("movie").isNotNull())
 
     def result(self) -> DataFrame:
-        return self.bundles.read()
+        """The settled bundles, and without credits those that wait, as of the last whole batch."""
+        n_batches = max(self.pending.versions.numbers(), default=-1) + 1
+        settled = self.settled.read().where(F.col("batch_id") < n_batches).drop("batch_id")
+        return settled.union(self._bundles(self.pending.read(before=n_batches)))
 
 
 class FailureWatch(StreamJob):
@@ -97,14 +110,8 @@ class FailureWatch(StreamJob):
         self.windows = KeyedTable(spark, f"{output_dir}/windows", ["window_start"], self.WINDOW)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Unlike dropDuplicates, an aggregation merges the copies of a call before the shuffle. In a
-        # stream the current time is that of the batch, so a new call was seen at one time only.
-        sightings = (
-            stream.withColumn("batch_time", F.current_timestamp())
-            .groupBy("fetch_id", "received_at", "http_status")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
-        return sightings.where("is_new").writeStream.outputMode("update").foreachBatch(self.store)
+        calls = stream.select("fetch_id", "received_at", "http_status")
+        return calls.dropDuplicates(["fetch_id"]).writeStream.foreachBatch(self.store)
 
     def store(self, new_calls: DataFrame, batch_id: int) -> None:
         """Add one micro-batch to the figures as they were before it, which a replay can repeat."""

@@ -15,6 +15,7 @@ from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.landing_zone import LandingZone
 from filmstrata.sql_text import load_sql
 from filmstrata.streaming import queries
+from filmstrata.streaming.catalogue import PopularityBoard
 from filmstrata.streaming.landing import FileLoading
 from tests.builders import add_file, bundle, request, response, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows, stopping
@@ -129,3 +130,39 @@ def test_files_are_loaded_from_a_real_folder_as_they_appear(spark, tmp_path):
         job.catch_up(stream_json_folder(spark, str(folder)))
     assert rows(job.bronze.bundles().select("file_name", "movie.id")) == [("movie_id=1.json", 1)]
     assert rows(job.bronze.quarantine().select("file_name", "body")) == [("movie_id=2.json", "{")]
+
+
+def test_all_films_are_read_only_when_the_contenders_run_out(feed, monkeypatch):
+    monkeypatch.setattr(PopularityBoard, "N_CONTENDERS", 6)
+    real_read, scans = KeyedTable.read, []
+
+    def read(table: KeyedTable, before: int | None = None):
+        scans.extend([table.keys] * (table.keys == ["id"]))
+        return real_read(table, before)
+
+    def board(*bundles: dict) -> tuple[list[int], int]:
+        leaders = feed(queries.stream_popularity_board, bundles=bundles).collect()
+        return [row.id for row in leaders], len(scans)
+
+    monkeypatch.setattr(KeyedTable, "read", read)
+    assert board(*[bundle(n, 1, popularity=float(n)) for n in range(10)]) == ([9, 8, 7, 6, 5], 1)
+    assert board(bundle(9, 2, popularity=2.5)) == ([8, 7, 6, 5, 4], 1)
+    fallen, risen = bundle(8, 2, popularity=None), bundle(0, 2, popularity=2.9)
+    assert board(fallen, risen) == ([7, 6, 5, 4, 3], 2)
+
+
+def test_a_bundle_is_written_once_whichever_answer_comes_first(spark, feed, tmp_path):
+    def delivered(details: list[int], credits: list[int]) -> list[tuple]:
+        result = feed(
+            queries.stream_bundle_join,
+            detail_responses=[response(n, n, {"id": n}) for n in details],
+            credit_responses=[response(n, n, {}, seconds=15 * n) for n in credits],
+        )
+        return sorted(rows(result.select("fetch_id", "has_credits")))
+
+    assert delivered([1, 3, 4], [2]) == [(1, False), (3, False), (4, False)]
+    with stopping(KeyedTable, "merge"):
+        delivered([1, 2], [1, 3])
+    assert delivered([2], [1, 2]) == [(1, True), (2, True), (3, False), (4, False)]
+    written = spark.read.parquet(f"{tmp_path}/output/bundles/v*/rows").select("fetch_id")
+    assert sorted(rows(written)) == [(1,), (2,), (3,)]
