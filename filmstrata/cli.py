@@ -13,8 +13,12 @@ from logging.handlers import RotatingFileHandler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.bronze.audit import audit_files
+from filmstrata.bronze.documents import BronzeStore
+from filmstrata.bronze.reconcile import reconcile_folder
 from filmstrata.jobs import all_jobs
 from filmstrata.plans.medallion import download_and_run, refine
+from filmstrata.plans.refresh import download_again
 from filmstrata.session import build_session
 from filmstrata.sources.csv_folder import write_csv
 from filmstrata.sources.json_folder import read_json_folder
@@ -32,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:31}{inspect.getdoc(job)}")
         return
     _start_logging(args.log_level, args.log_file)
-    result = {"run": _run_job, "fetch": _fetch, "load": _load}[args.command](args)
+    result = args.action(args)
     if args.csv:
         write_csv(result, args.csv, mode="errorifexists")
     else:
@@ -52,11 +56,15 @@ def _run_job(args: argparse.Namespace) -> DataFrame:
     return job(_session(args), args.data, **options)
 
 
-def _fetch(args: argparse.Namespace) -> DataFrame:
+def _service(args: argparse.Namespace) -> FilmService:
     if not (api_key := os.environ.get(API_KEY_VARIABLE)):
         raise SystemExit(f"set {API_KEY_VARIABLE} to the key of the film service")
-    service = FilmService(args.base_url, api_key, pause_seconds=args.pause)
-    spark = _session(args)
+    parameters = dict(args.parameter)
+    return FilmService(args.base_url, api_key, pause_seconds=args.pause, parameters=parameters)
+
+
+def _fetch(args: argparse.Namespace) -> DataFrame:
+    service, spark = _service(args), _session(args)
     if args.requests:
         requests = spark.read.parquet(args.requests)
     else:
@@ -66,6 +74,21 @@ def _fetch(args: argparse.Namespace) -> DataFrame:
     return download_and_run(requests, service, earlier, args.output, args.workers)
 
 
+def _refetch(args: argparse.Namespace) -> DataFrame:
+    service, spark = _service(args), _session(args)
+    due = spark.read.parquet(args.requests) if args.requests else None
+    bronze = BronzeStore(spark, f"{args.output}/bronze")
+    return download_again(bronze, service, args.output, due, args.workers)
+
+
+def _audit(args: argparse.Namespace) -> DataFrame:
+    return audit_files(read_json_folder(_session(args), args.files, with_hidden=True))
+
+
+def _reconcile(args: argparse.Namespace) -> DataFrame:
+    return reconcile_folder(_session(args).read.parquet(args.requests), args.files, args.output)
+
+
 def _load(args: argparse.Namespace) -> DataFrame:
     spark = _session(args)
     files = read_json_folder(spark, args.files, multiline=not args.json_lines)
@@ -95,18 +118,29 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--output", help="the folder for the tables that the job writes")
     run.add_argument("--set", help="a parameter of the job", **repeated_assignment)
+    run.set_defaults(action=_run_job)
+
+    calling = argparse.ArgumentParser(add_help=False, parents=[shared])
+    calling.add_argument("--base-url", required=True, help="the address of the film service")
+    calling.add_argument("--output", required=True, help="the folder for all layers")
+    calling.add_argument("--workers", type=int, default=8, help="how many tasks call at once")
+    calling.add_argument("--pause", type=float, default=0.25, help="seconds to wait after a film")
+    calling.add_argument("--parameter", help="sent with every call", **repeated_assignment)
 
     fetch = commands.add_parser(
-        "fetch", parents=[shared], help="download films and run the whole flow on them"
+        "fetch", parents=[calling], help="download films and run the whole flow on them"
     )
     wanted = fetch.add_mutually_exclusive_group(required=True)
     wanted.add_argument("--requests", help="a Parquet table of movie_id and requested_at")
     wanted.add_argument("--ids", type=int, nargs="+", help="the wanted ids themselves")
-    fetch.add_argument("--base-url", required=True, help="the address of the film service")
-    fetch.add_argument("--output", required=True, help="the folder for all layers")
     fetch.add_argument("--earlier-files", help="a folder of movie_id=<id>.json files to include")
-    fetch.add_argument("--workers", type=int, default=8, help="how many tasks call at once")
-    fetch.add_argument("--pause", type=float, default=0.25, help="seconds to wait after each film")
+    fetch.set_defaults(action=_fetch)
+
+    refetch = commands.add_parser(
+        "refetch", parents=[calling], help="download incomplete, unreleased and old films again"
+    )
+    refetch.add_argument("--requests", help="the list that the job refetch_list wrote")
+    refetch.set_defaults(action=_refetch)
 
     load = commands.add_parser(
         "load", parents=[shared], help="build all layers from a folder of JSON documents"
@@ -114,6 +148,19 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--files", required=True, help="the folder of documents")
     load.add_argument("--json-lines", action="store_true", help="each line is a document")
     load.add_argument("--output", required=True, help="the folder for all layers")
+    load.set_defaults(action=_load)
+
+    audit = commands.add_parser("audit", parents=[shared], help="count a folder's files by state")
+    audit.add_argument("--files", required=True, help="the folder of documents")
+    audit.set_defaults(action=_audit)
+
+    reconcile = commands.add_parser(
+        "reconcile", parents=[shared], help="compare a folder of documents with the wanted ids"
+    )
+    reconcile.add_argument("--files", required=True, help="the folder of documents")
+    reconcile.add_argument("--requests", required=True, help="a Parquet table with movie_id")
+    reconcile.add_argument("--output", required=True, help="the folder for the list of open ids")
+    reconcile.set_defaults(action=_reconcile)
     return parser
 
 

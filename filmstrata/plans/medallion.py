@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from filmstrata.bronze.documents import BronzeStore
 from filmstrata.bronze.download import ResponseLog, download
 from filmstrata.bronze.landing import run_landing
+from filmstrata.bronze.refetch import BundleHistory
 from filmstrata.gold.rankings import AUDIENCE_RANKINGS, MONEY_RANKINGS, publish_rankings
 from filmstrata.gold.table import publish_gold
 from filmstrata.silver.catalogue import CATALOGUE_PATH, Rules, publish_catalogue
 from filmstrata.sources.landing_zone import LandingZone
 from filmstrata.sources.service import FilmService
 
-# Copies of a file can agree in everything else, so the file name has the last word.
-DOCUMENT_RULES = Rules(recency=("fetched_at", "file_name"))
+# Copies of a file can agree in everything else, and lines of one file even in its name.
+DOCUMENT_RULES = Rules(recency=("fetched_at", "file_name", "text_hash"))
 
 
 def run_medallion(
@@ -41,7 +42,16 @@ def refine(
     """Run the stages after landing on the ``files`` of the folder ``source``."""
     bronze = BronzeStore(files.sparkSession, f"{output_dir}/bronze")
     bronze.load(files, source)
-    silver = publish_catalogue(bronze.bundles(), f"{output_dir}/{CATALOGUE_PATH}", rules)
+    return rebuild_from_bronze(bronze, output_dir, rules)
+
+
+def rebuild_from_bronze(
+    bronze: BronzeStore, output_dir: str, rules: Rules = DOCUMENT_RULES
+) -> DataFrame:
+    """Replace Silver, Gold and the rankings. Later fetches of landed films count too."""
+    history = BundleHistory(bronze.spark, output_dir).read()
+    bundles = bronze.bundles().unionByName(history, allowMissingColumns=True)
+    silver = publish_catalogue(bundles, f"{output_dir}/{CATALOGUE_PATH}", rules)
     return publish_lists(publish_gold(silver, f"{output_dir}/gold"), output_dir)
 
 

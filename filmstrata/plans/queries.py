@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmstrata.bronze.queries import bronze_landing
 from filmstrata.plans.incremental import refine_arrivals
 from filmstrata.plans.medallion import run_medallion
+from filmstrata.plans.refresh import refresh_from_log
 from filmstrata.plans.report import publish_report
 from filmstrata.schemas import LANDED_FILE
 from filmstrata.sources.landing_zone import LandingZone
@@ -36,6 +37,16 @@ def medallion_incremental(
     return refine_arrivals(earlier.union(landed), output_dir)
 
 
+def refetch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take newer fetches of incomplete, unreleased and old films through to the catalogue."""
+    return refresh_from_log(
+        read_table(spark, data_dir, "landed_files"),
+        read_table(spark, data_dir, "detail_responses"),
+        read_table(spark, data_dir, "credit_responses"),
+        output_dir or fresh_folder(spark, "refresh"),
+    )
+
+
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the standard searches, comparisons and chart data as CSV, and list what they hold."""
     output_dir = output_dir or fresh_folder(spark, "report")

@@ -8,24 +8,7 @@ WITH documents AS MATERIALIZED (
     WHERE status = 'saved'
 ), bundles AS (
     -- The file name takes the place of movie_id, as the last word between two bundles of a film.
-    SELECT file_name AS movie_id, unnest(json_transform(body, '{
-        "fetched_at": "BIGINT",
-        "movie": {
-            "id": "BIGINT", "title": "VARCHAR", "tagline": "VARCHAR", "overview": "VARCHAR",
-            "poster_path": "VARCHAR", "original_language": "VARCHAR", "status": "VARCHAR",
-            "release_date": "VARCHAR", "budget": "DOUBLE", "revenue": "DOUBLE", "runtime": "DOUBLE",
-            "vote_count": "BIGINT", "vote_average": "DOUBLE", "popularity": "DOUBLE",
-            "belongs_to_collection": {"name": "VARCHAR"},
-            "genres": [{"name": "VARCHAR"}],
-            "spoken_languages": [{"english_name": "VARCHAR"}],
-            "production_countries": [{"name": "VARCHAR"}],
-            "production_companies": [{"name": "VARCHAR"}]
-        },
-        "credits": {
-            "cast": [{"name": "VARCHAR"}],
-            "crew": [{"name": "VARCHAR", "job": "VARCHAR"}]
-        }
-    }'))
+    SELECT file_name AS movie_id, unnest(json_transform(body, {{document_shape}}))
     FROM documents
 ), movies AS ({{silver_build}})
 SELECT kpi, place, id, title, metric_value FROM ({{ranked_lists}})

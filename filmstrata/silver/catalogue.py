@@ -26,7 +26,7 @@ from filmstrata.operators.columns import (
 )
 from filmstrata.operators.dedupe import latest_per_key
 from filmstrata.schemas import DATE, DOUBLE, LONG, SILVER, TEXT
-from filmstrata.sources.tables import write_table
+from filmstrata.sources.tables import publish_table
 
 log = logging.getLogger(__name__)
 
@@ -84,8 +84,10 @@ class Rules:
 DEFAULT_RULES = Rules()
 
 
-def flatten(bundles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each bundle as a flat, typed row with its recency columns; values are not yet cleaned."""
+def flatten(
+    bundles: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each bundle as a flat, typed, not yet cleaned row, with its recency and ``keep`` columns."""
     require_columns(bundles, ["movie", "credits", *rules.recency], "building the catalogue")
     movie = F.col("movie")
     columns = {
@@ -94,15 +96,16 @@ def flatten(bundles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "belongs_to_collection": movie["belongs_to_collection"]["name"],
         **credit_columns(F.col("credits"), rules.cast_names_kept, rules.cast_by_billing),
     }
-    flat = bundles.select(*rules.recency, *[value.alias(name) for name, value in columns.items()])
+    named = [value.alias(name) for name, value in columns.items()]
+    flat = bundles.select(*rules.recency, *keep, *named)
     return enforce_types(flat, SCALAR_FIELDS)
 
 
-def clean(bundles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each bundle as its ``CLEANED_COLUMNS`` and recency columns; no row is dropped."""
+def clean(bundles: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
+    """Each bundle as its ``CLEANED_COLUMNS``, recency and ``keep`` columns; no row is dropped."""
     known = {name: cleaning.zero_to_null(F.col(name)) for name in ("budget", "revenue", "runtime")}
     named = (*LIST_COLUMNS, *SINGLE_NAME_COLUMNS)
-    return flatten(bundles, rules).withColumns(
+    return flatten(bundles, rules, keep).withColumns(
         {
             **known,
             **{name: cleaning.blank_to_null(F.col(name)) for name in named},
@@ -135,11 +138,13 @@ def current_films(
 ) -> DataFrame:
     """Per film: ``columns`` from its deciding bundle, and whether it ``qualifies`` for listing.
 
-    The recency columns come along. On a stream of bundles this is a stateful aggregation.
+    The recency columns come along. ``columns`` may also name other columns of ``bundles``. On a
+    stream of bundles this is a stateful aggregation.
     """
     qualifies = (is_released() & is_complete(rules)).alias("qualifies")
     carried = dict.fromkeys(["id", *columns, *rules.recency])
-    candidates = clean(bundles, rules).where(is_identified()).select(*carried, qualifies)
+    keep = [name for name in carried if name not in (*CLEANED_COLUMNS, *rules.recency)]
+    candidates = clean(bundles, rules, keep).where(is_identified()).select(*carried, qualifies)
     return latest_per_key(candidates, ["id"], rules.recency)
 
 
@@ -151,7 +156,9 @@ def build_catalogue(
 
 
 def publish_catalogue(bundles: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replace the Silver table at ``path``, check that its ids are unique, and return it."""
-    stored = write_table(build_catalogue(bundles, rules=rules), path)
-    log.info("wrote %d films to %s", require_unique(stored, "id"), path)
-    return stored
+    """Replace the Silver table at ``path`` once the new one is complete and its ids are unique."""
+
+    def check(draft: DataFrame) -> None:
+        log.info("publishing %d films at %s", require_unique(draft, "id"), path)
+
+    return publish_table(build_catalogue(bundles, rules=rules), path, check)

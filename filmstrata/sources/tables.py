@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from filmstrata.folders import Folder
+
 # Bounds the work of one micro-batch when a stream has a long backlog to catch up on.
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -21,6 +27,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def publish_table(df: DataFrame, path: str, check: Callable[[DataFrame], object]) -> DataFrame:
+    """Like :func:`write_table`, but a stopped write, or a ``check`` that raises, changes nothing.
+
+    The rows go to a hidden draft beside ``path``, which takes its place by a rename. The table that
+    was there is kept beside it under a hidden name, to go back to.
+    """
+    spark = df.sparkSession
+    parent, name = posixpath.split(path.rstrip("/"))
+    stem = posixpath.join(parent, f"_{name}-{uuid.uuid4().hex}")
+    check(write_table(df, f"{stem}/draft"))
+    current = Folder(spark, path)
+    is_free = not current.exists() or current.rename_to(Folder(spark, f"{stem}/replaced"))
+    if not (is_free and Folder(spark, f"{stem}/draft").rename_to(current)):
+        raise OSError(f"could not publish {stem}/draft as {path}")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for arriving files that takes each one, however old its modification time is."""
     return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=BYTES_PER_BATCH)

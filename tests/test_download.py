@@ -10,11 +10,16 @@ from urllib.error import HTTPError, URLError
 import pytest
 from pyspark.sql import functions as F
 
+from filmstrata.bronze.documents import BronzeStore
 from filmstrata.bronze.download import ResponseLog, download
+from filmstrata.bronze.refetch import BundleHistory
 from filmstrata.plans.medallion import download_and_run
+from filmstrata.plans.queries import refetch_run
+from filmstrata.plans.refresh import download_again
+from filmstrata.silver.queries import refetch_list
 from filmstrata.sources import service as service_module
 from filmstrata.sources.service import FilmService
-from tests.builders import details, landed, request, table
+from tests.builders import START, details, landed, request, response, table, write_tables
 from tests.support import assert_same_rows, rows
 
 KEY = "made up/key"
@@ -29,9 +34,8 @@ def service_with(answers: dict, **options) -> FilmService:
             raise answer
         return answer
 
-    return FilmService(
-        "https://films.invalid/", KEY, **({"pause_seconds": 0, "get": get} | options)
-    )
+    hurried = {"pause_seconds": 0, "backoff_seconds": 0, "get": get}
+    return FilmService("https://films.invalid/", KEY, **(hurried | options))
 
 
 def outcomes(calls: list[dict]) -> list[tuple]:
@@ -48,6 +52,7 @@ def outcomes(calls: list[dict]) -> list[tuple]:
         (TimeoutError(), [("details", None, "timeout")]),
         (URLError(TimeoutError()), [("details", None, "timeout")]),
         (ConnectionResetError(), [("details", None, "connection")]),
+        (KeyError(), [("details", None, "unexpected")]),
     ],
 )
 def test_credits_are_asked_for_only_after_usable_details(answer, expected):
@@ -114,3 +119,73 @@ def test_the_whole_flow_downloads_only_what_has_not_landed(spark, tmp_path):
     assert_same_rows(rows(top_revenue), [(1, 1, 50.0), (2, 2, 2.0)])
     called = ResponseLog(spark, str(tmp_path / "responses")).calls()
     assert {row.movie_id for row in called.collect()} == {0, 2}
+
+
+def test_a_busy_service_is_asked_again_after_growing_waits(monkeypatch):
+    events, statuses = [], iter([429, 503, 429, 404])
+    monkeypatch.setattr(service_module.time, "sleep", events.append)
+
+    def get(url: str, timeout: float) -> tuple[int, str]:
+        assert url == "https://films.invalid/movie/5?language=de+DE&api_key=k"
+        return next(statuses), "{}"
+
+    service = FilmService("https://films.invalid", "k", get=get, parameters={"language": "de DE"})
+    assert outcomes(service.fetch(5)) == [("details", 404, None)]
+    assert events == [1, 2, 4, 0.25]
+
+
+def test_a_refused_key_ends_the_download_at_once(spark, tmp_path):
+    log = ResponseLog(spark, str(tmp_path))
+    requests = table(spark, "movie_requests", map(request, range(100)))
+    refusing = service_with({str(n): (401, "") for n in range(100)})
+    with pytest.raises(PermissionError, match="refuses the key"):
+        download(requests, refusing, log, workers=2, films_per_task=9)
+    assert rows(log.calls().select("http_status")) == [(401,), (401,)]
+
+
+def test_a_film_whose_credits_failed_gets_its_cast_through_the_refetch_list(spark, tmp_path):
+    out, requests = str(tmp_path), table(spark, "movie_requests", [request(1)])
+    answers = {"1": (200, json.dumps(details(1))), "1/credits": (429, "")}
+
+    def state() -> tuple[list[tuple], dict]:
+        films = spark.read.parquet(f"{out}/silver/movies.parquet").select("id", "cast_names")
+        return rows(films), {f: f.read_bytes() for f in tmp_path.glob("landing/*/*/*")}
+
+    download_and_run(requests, service_with(answers), None, out)
+    films, documents = state()
+    assert films == [(1, None)] and documents
+
+    bronze = BronzeStore(spark, f"{out}/bronze")
+    bronze.bundles().write.parquet(f"{out}/bundles.parquet")
+    assert rows(refetch_list(spark, out, out).select("reason")) == [("no_credits",)]
+    recovered = service_with(answers | {"1/credits": (200, '{"cast": [{"name": "Ann"}]}')})
+    download_again(bronze, recovered, out, spark.read.parquet(f"{out}/refetch_requests"))
+    assert state() == ([(1, "Ann")], documents)
+
+    download_and_run(requests, recovered, None, out)
+    assert state() == ([(1, "Ann")], documents)
+
+
+def test_only_due_films_take_a_later_answer_and_a_rerun_adds_nothing(spark, tmp_path):
+    now = int(START.timestamp())
+    folder = write_tables(
+        tmp_path / "data",
+        landed_files=[
+            landed("movie_id=1.json", {"movie": details(1), "fetched_at": now}),
+            landed("movie_id=2.json", {"movie": details(2), "credits": {}, "fetched_at": now}),
+            landed("movie_id=3.json", {"movie": details(3), "credits": {}}),
+        ],
+        detail_responses=[
+            response(10, 1, details(1, title="Same second"), 0.9),
+            response(11, 1, details(1, title="Next second"), 1),
+            response(12, 1, details(1, title="Later"), 2),
+            response(20, 2, details(2, title="Not due"), 5),
+        ],
+    )
+    for _ in range(2):
+        found = refetch_run(spark, folder, f"{tmp_path}/out")
+        assert sorted(row[:5] for row in rows(found)) == [
+            (1, "no_credits", True, now + 1, "Next second"),
+            (3, "stale", False, 0, "Film 3"),
+        ]
+        assert BundleHistory(spark, f"{tmp_path}/out").read().count() == 4

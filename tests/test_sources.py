@@ -19,6 +19,7 @@ from filmstrata.schemas import DATE, DOUBLE, LONG, TEXT, record
 from filmstrata.sources.csv_folder import read_csv, write_csv
 from filmstrata.sources.json_folder import read_json_folder
 from filmstrata.sources.keyed_table import DELETED, KeyedTable
+from filmstrata.sources.tables import publish_table
 from filmstrata.sources.versions import VersionedFolder
 from tests.support import assert_same_rows, rows
 
@@ -126,6 +127,43 @@ def test_piled_up_changes_are_folded_into_a_snapshot(spark, keyed):
     assert read_from == {"v00000002/snapshot", "v00000003/changes"}
 
 
+def test_a_job_expires_its_own_versions_that_no_replay_needs(spark, keyed):
+    earlier_run = KeyedTable(spark, keyed.versions.root, keyed.keys, keyed.schema)
+    earlier_run.merge(changes(spark, (0, "old")))
+    keyed.MIN_MERGES_PER_SNAPSHOT = keyed.MAX_MERGES_PER_SNAPSHOT = 1
+    for step in range(1, 6):
+        keyed.merge(changes(spark, (step, "new")))
+    assert keyed.versions.numbers() == [0, 3, 4, 5]
+    assert (keyed.read().count(), keyed.read(before=5).count()) == (6, 5)
+
+
+def test_a_failed_write_or_check_leaves_the_published_table(spark, tmp_path):
+    def refuse(draft):
+        raise ValueError("refused")
+
+    path = f"{tmp_path}/films"
+    publish_table(spark.range(1), path, check=print)
+    with pytest.raises(ValueError, match="refused"):
+        publish_table(spark.range(2), path, check=refuse)
+    dying = spark.range(3).selectExpr("string(raise_error('stopped on purpose')) AS id")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        publish_table(dying, path, check=print)
+    assert spark.read.parquet(path).count() == 1
+    assert publish_table(spark.range(4), path, check=print).count() == 4
+
+
+def test_a_job_that_keeps_only_its_result_removes_its_steps(spark):
+    steps = []
+
+    @workspace.keeps_only_its_result
+    def job():
+        steps.append(workspace.materialize(spark.range(5)))
+        return steps[0].where("id > 2")
+
+    assert sorted(rows(job())) == [(3,), (4,)]
+    assert not Path(urlsplit(steps[0].inputFiles()[0]).path).exists()
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored, n_rows = workspace.materialize_counted(spark.range(5))
     assert n_rows == 5
