@@ -20,6 +20,7 @@ from filmstrata.gold import (
     statistics,
     table,
     trends,
+    warehouse,
 )
 from filmstrata.operators.columns import require_columns
 from filmstrata.operators.counting import token_counts, value_counts
@@ -52,6 +53,15 @@ def gold_kpi_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def gold_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish warehouse tables keyed by id: film facts, people, companies, genres, collections."""
+    output_dir = output_dir or fresh_folder(spark, "warehouse")
+    bundles = read_table(spark, data_dir, "bundles")
+    return warehouse.publish_star_schema(bundles, f"{output_dir}/warehouse")
+
+
 def gold_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
@@ -202,15 +212,20 @@ def attribute_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_tier_returns(
-    spark: SparkSession, data_dir: str, tiers: Sequence[float] = returns.BUDGET_TIERS
+    spark: SparkSession,
+    data_dir: str,
+    tiers: Sequence[float] = returns.BUDGET_TIERS,
+    min_budget_musd: float = 0.0,
 ) -> DataFrame:
     """Show which sizes of budget pay off, and how often they make a loss or a hit."""
-    return returns.returns_by_budget_tier(_movies(spark, data_dir), tiers)
+    return returns.returns_by_budget_tier(_movies(spark, data_dir), tiers, min_budget_musd)
 
 
-def release_month_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_month_returns(
+    spark: SparkSession, data_dir: str, min_budget_musd: float = 0.0
+) -> DataFrame:
     """Show in which months of the year releases pay off."""
-    return returns.returns_by_release_month(_movies(spark, data_dir))
+    return returns.returns_by_release_month(_movies(spark, data_dir), min_budget_musd)
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.measures import MIN_CREDIBLE_BUDGET_MUSD, earns_less_than, roi
+from filmstrata.functions.measures import earns_less_than, roi
 from filmstrata.operators.columns import require_columns
 from filmstrata.operators.counting import summarize
 from filmstrata.operators.quantiles import lower_median
@@ -16,27 +16,32 @@ from filmstrata.operators.quantiles import lower_median
 BUDGET_TIERS = (0, 1, 10, 50, 100)
 
 
-def returns_by_budget_tier(movies: DataFrame, tiers: Sequence[float] = BUDGET_TIERS) -> DataFrame:
+def returns_by_budget_tier(
+    movies: DataFrame, tiers: Sequence[float] = BUDGET_TIERS, min_budget_musd: float = 0.0
+) -> DataFrame:
     """:func:`returns_by` budget tier, each named by its lower edge ``budget_from_musd``."""
     edges = sorted(map(float, tiers), reverse=True)
     tier = F.coalesce(*[F.when(F.col("budget_musd") >= edge, edge) for edge in edges])
-    return returns_by(movies, "budget_from_musd", tier)
+    return returns_by(movies, "budget_from_musd", tier, min_budget_musd)
 
 
-def returns_by_release_month(movies: DataFrame) -> DataFrame:
+def returns_by_release_month(movies: DataFrame, min_budget_musd: float = 0.0) -> DataFrame:
     """:func:`returns_by` the ``release_month``, from 1 to 12, with all years taken together."""
     require_columns(movies, ["release_date"], "returns by month")
-    return returns_by(movies, "release_month", F.month("release_date"))
+    return returns_by(movies, "release_month", F.month("release_date"), min_budget_musd)
 
 
-def returns_by(movies: DataFrame, name: str, group: Column) -> DataFrame:
+def returns_by(
+    movies: DataFrame, name: str, group: Column, min_budget_musd: float = 0.0
+) -> DataFrame:
     """Per non-null ``group``: pooled and median return, and the shares of losses and of hits.
 
-    Only films with a revenue and a credible budget count. The pooled return is that of the totals.
+    Every film that has a return counts, that is a revenue and a budget above 0, unless
+    ``min_budget_musd`` leaves out implausibly small ones. The pooled return is that of the totals.
     """
     require_columns(movies, ["budget_musd", "revenue_musd"], "comparing returns")
-    credible = F.col("budget_musd") >= MIN_CREDIBLE_BUDGET_MUSD
-    films = movies.where(credible & F.col("revenue_musd").isNotNull() & group.isNotNull())
+    funded = (F.col("budget_musd") > 0) & (F.col("budget_musd") >= min_budget_musd)
+    films = movies.where(funded & F.col("revenue_musd").isNotNull() & group.isNotNull())
     films = films.withColumns({name: group, "roi": roi()})
     measures = {
         "pooled_roi": F.sum("revenue_musd") / F.sum("budget_musd"),

@@ -91,8 +91,14 @@ def correlations(movies: DataFrame, measures: Sequence[str] = CORRELATED_MEASURE
 
 
 def _pearson(x: str, y: str) -> Column:
-    """Null for a constant column, where Spark's own ``corr`` divides by zero."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    """Null for a constant column. Its variance would not tell, as merging leaves rounding noise."""
+
+    def varies(name: str, partner: str) -> Column:
+        paired = F.when(F.col(partner).isNotNull(), F.col(name))
+        return F.min(paired) < F.max(paired)
+
+    coefficient = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.when(varies(x, y) & varies(y, x), coefficient)
 
 
 def revenue_curves(movies: DataFrame, min_movies: int = 3) -> DataFrame:

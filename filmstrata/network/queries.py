@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmstrata.network import careers, centrality, circles, lookalikes, partners, separation
+from filmstrata.network import (
+    careers,
+    centrality,
+    circles,
+    lookalikes,
+    partners,
+    separation,
+    track_record,
+)
 from filmstrata.sources.tables import read_table
 
 
@@ -13,6 +21,11 @@ def actor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.career_summary(read_table(spark, data_dir, "movies"))
 
 
+def talent_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each film's revenue beside what its director's and actors' earlier films earned."""
+    return track_record.track_records(read_table(spark, data_dir, "movies"))
+
+
 def approx_frequent_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the actors of at least one film in 200, without a count for every name."""
     frequent = careers.frequent_actors(read_table(spark, data_dir, "movies"))

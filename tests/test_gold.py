@@ -24,7 +24,7 @@ from filmstrata.gold.table import publish_gold, with_measures
 from filmstrata.schemas import GOLD
 from filmstrata.sources.keyed_table import DELETED, KeyedTable
 from tests.builders import bundle, dated_film, film, table
-from tests.support import assert_same_rows, data_dir, rows, run_sql
+from tests.support import assert_same_rows, data_dir, rows, run_sql, settings
 
 
 @pytest.fixture(scope="module")
@@ -265,8 +265,20 @@ def test_a_perfect_score_from_few_votes_loses_to_a_high_one_from_many(spark):
     assert rows(ranked.select("place", "id")) == [(1, 2), (2, 1), (3, 3)]
 
 
-def test_a_budget_of_a_few_dollars_does_not_distort_its_tier(spark):
+def test_a_budget_of_a_few_dollars_is_left_out_only_on_request(spark):
     amounts = [(2e-6, 90.0), (0.5, 0.25), (0.5, 2.5), (10.0, 10.0), (30.0, None)]
     films = [film(n, budget_musd=b, revenue_musd=r) for n, (b, r) in enumerate(amounts)]
-    tiers = returns.returns_by_budget_tier(table(spark, "movies", films))
+    movies = table(spark, "movies", films)
+    assert [tier[:2] for tier in rows(returns.returns_by_budget_tier(movies))] == [(0, 3), (10, 1)]
+    tiers = returns.returns_by_budget_tier(movies, min_budget_musd=0.001)
     assert rows(tiers) == [(0.0, 2, 2.75, 0.5, 0.5, 0.5), (10.0, 1, 1.0, 0.0, 0.0, 1.0)]
+
+
+@pytest.mark.parametrize("coalescing", ["true", "false"])
+def test_rounding_noise_gives_constant_measures_no_correlation(spark, coalescing):
+    films = spark.range(0, 250_003, 1, 7).selectExpr(
+        "id", "12.3D AS popularity", "double(id % 1009) AS revenue_musd", "7.9D AS vote_average"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalescing}):
+        found = rows(statistics.correlations(films, films.columns[1:]))
+    assert [row[2:] for row in found] == [(250_003, None, None)] * 3
