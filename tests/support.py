@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -63,6 +64,25 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_of_all_steps(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that, after the block, holds the plan of every query that the block ran."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    label, plans = uuid.uuid4().hex, []
+    spark.sparkContext.setJobDescription(label)
+    try:
+        with settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+            yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    events.waitUntilEmpty()
+    executions = store.executionsList().iterator()
+    while executions.hasNext():
+        if (execution := executions.next()).description() == label:
+            plans.append(execution.physicalPlanDescription())
+    assert plans, "the block ran no query"
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -6,14 +6,19 @@ import re
 
 import pytest
 
+from filmstrata.bronze import queries as bronze
+from filmstrata.bronze.landing import land_missing
 from filmstrata.gold import queries as gold
-from filmstrata.gold import rankings
+from filmstrata.gold import rankings, search
 from filmstrata.gold.table import with_measures
+from filmstrata.models import queries as models
 from filmstrata.network import queries as network
 from filmstrata.operators.top import rank_by
 from filmstrata.silver import queries as silver
+from filmstrata.sources.landing_zone import LandingZone
 from filmstrata.sources.tables import read_table
-from tests.support import data_dir, physical_plan
+from filmstrata.sql_text import load_sql
+from tests.support import assert_matches_sql, data_dir, physical_plan, plans_of_all_steps
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +26,7 @@ def large(spark):
     """A session that takes no table to be small, and spells its plans out in full."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return session
 
@@ -72,9 +78,51 @@ def test_the_ten_lists_share_a_scan_and_are_cut_before_the_shuffle(large):
         gold.search_genres_actor,
         network.costar_pairs,
         network.similar_casts,
+        network.talent_track_record,
+        models.genre_from_overview,
         silver.duplicate_movies,
     ],
 )
 def test_whole_table_reports_use_no_single_task_no_product_and_no_python(large, job):
-    plan = physical_plan(job(large, data_dir("sf0.001")))
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython|percentile", plan)
+    with plans_of_all_steps(large) as plans:
+        job(large, data_dir("sf0.001")).collect()
+    for plan in plans:
+        assert not re.search("CartesianProduct|NestedLoop|EvalPython|InArrow|percentile", plan)
+        # One task may only combine a row from each of the others.
+        assert all("partial_" in below for below in re.findall(r"SinglePartition.*\n(.*)", plan))
+
+
+def test_the_franchise_comparison_scans_the_catalogue_three_times(large):
+    with plans_of_all_steps(large) as plans:
+        gold.franchise_vs_standalone(large, data_dir("sf0.001")).collect()
+    assert len(re.findall("FileScan.*movies.parquet", "\n".join(plans))) <= 3
+
+
+def test_landing_drops_unwanted_answers_first_and_shuffles_each_body_once(large):
+    with plans_of_all_steps(large) as plans:
+        bronze.bronze_landing(large, data_dir("sf0.001"))
+    choosing, moving = [plan for plan in plans if "_responses.parquet" in plan]
+    below_the_aggregate = choosing.partition("partial_min")[2].partition("detail_responses")[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_the_aggregate)
+    assert "credit_responses" not in choosing and "partial_min(turn" in choosing
+    above_the_bodies = moving.partition("BroadcastHashJoin")[0]
+    # One shuffle is that of the chosen fetches' narrow rows.
+    assert above_the_bodies.count("Exchange") == 2 and moving.count("_responses.parquet") == 2
+
+
+def test_without_a_new_id_neither_log_is_read(large, tmp_path):
+    details, credits, files = (
+        read_table(large, data_dir("sf0.001"), name)
+        for name in ("detail_responses", "credit_responses", "landed_files")
+    )
+    zone = LandingZone(large, str(tmp_path), files)
+    with plans_of_all_steps(large) as plans:
+        land_missing(zone.landed_ids().select("movie_id"), details, credits, zone, "run").collect()
+    assert not any("_responses.parquet" in plan for plan in plans)
+
+
+def test_saved_searches_that_are_too_many_to_broadcast_give_the_same(large, monkeypatch):
+    monkeypatch.setattr(search, "MAX_BROADCAST_CHARS", 0)
+    monkeypatch.setattr(search, "hot_keys", lambda rows, key: ["any:"])
+    folder, statement = data_dir("sf0.001"), load_sql("saved_search_batch")
+    assert_matches_sql(gold.saved_search_batch(large, folder), statement, folder)
