@@ -80,7 +80,7 @@ class LandingZone:
         return n_documents
 
     def _parts(self, name: str) -> list[str]:
-        return [self.batches.part(number, name) for number in self.batches.numbers()]
+        return [self.batches.every_part(name)] if self.batches.has(0) else []
 
 
 def _as_files(lines: DataFrame) -> DataFrame:
