@@ -103,7 +103,8 @@ def test_a_field_of_the_wrong_type_costs_only_itself(any_mode):
     (document,) = evaluate(any_mode, typed, [text], "string")
     known = {k: v for k, v in document.movie.asDict(recursive=True).items() if v is not None}
     companies = [None, {"id": None, "name": "Studio"}]
-    assert known == {"id": 7, "title": "Kept", "production_companies": companies}
+    genres = [None, {"id": 1, "name": None}]
+    assert known == {"id": 7, "title": "Kept", "genres": genres, "production_companies": companies}
     assert (document.credits, document.fetched_at) == (None, 5)
 
 
