@@ -47,7 +47,8 @@ def distances_from(edges: DataFrame, source: int, hot_key_rows: int = HOT_KEY_RO
         inside = corridors.select(F.col("node").alias(side))
         direct = salted_join(direct, inside, side, hubs, "left_anti")
 
-    junctions = materialize(_search(_in_buckets(direct.unionByName(crossings)), source, hubs))
+    between_junctions, _ = _in_buckets(direct.unionByName(crossings))
+    junctions = materialize(_search(between_junctions, source, hubs))
     return junctions.union(_relaxed(inward, junctions, hubs))
 
 
@@ -84,19 +85,18 @@ def _exits(corridors: DataFrame, hubs: list) -> DataFrame:
 
 def _search(arcs: DataFrame, source: int, hubs: list) -> DataFrame:
     """Bellman and Ford's relaxation, each pass from the nodes that the last one brought closer."""
-    frontier = _in_buckets(arcs.sparkSession.range(1).selectExpr(f"{source}L node", "0L distance"))
+    start = arcs.sparkSession.range(1).selectExpr(f"{source}L AS node", "0L AS distance")
+    frontier, buckets = _in_buckets(start)
     merged, recent = [], []
-    while buckets := [row.bucket for row in frontier.select("bucket").distinct().collect()]:
+    while buckets:
         recent.append(frontier)
         if len(recent) == _PASSES_PER_MERGE:
-            merged, recent = [*merged, _in_buckets(_least(recent))], []
-        offers = _relaxed(arcs.where(f"bucket IN ({str(buckets)[1:-1]})"), frontier, hubs)
-        offers, n_offers = materialize_counted(offers)
-        if not n_offers:
-            break
-        known = _least([table.join(offers, "node", "left_semi") for table in merged + recent])
-        compared = offers.join(known.withColumnRenamed("distance", "known"), "node", "left")
-        frontier = _in_buckets(compared.where("known IS NULL OR distance < known").drop("known"))
+            merged, recent = [*merged, materialize(_least(recent))], []
+        leaving = arcs.where(f"bucket IN ({', '.join(map(str, buckets))})")
+        offers = materialize(_relaxed(leaving, frontier, hubs))
+        known = _least(merged + recent, among=offers).withColumnRenamed("distance", "known")
+        closer = offers.join(known, "node", "left").where("known IS NULL OR distance < known")
+        frontier, buckets = _in_buckets(closer.drop("known"))
     return _least(merged + recent)
 
 
@@ -109,11 +109,17 @@ def _relaxed(arcs: DataFrame, reached: DataFrame, hubs: list) -> DataFrame:
     )
 
 
-def _least(tables: list[DataFrame]) -> DataFrame:
-    found = reduce(DataFrame.unionByName, tables)
+def _least(tables: list[DataFrame], among: DataFrame | None = None) -> DataFrame:
+    found = reduce(DataFrame.union, [table.select("node", "distance") for table in tables])
+    if among is not None:
+        found = found.join(among, "node", "left_semi")
     return found.groupBy("node").agg(F.min("distance").alias("distance"))
 
 
-def _in_buckets(table: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("node"), F.lit(_N_BUCKETS))
-    return materialize(table.withColumn("bucket", bucket).sortWithinPartitions("bucket"))
+def _in_buckets(table: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The table stored in the order of its nodes' buckets, and the buckets that occur."""
+    seen = Observation()
+    bucketed = table.withColumn("bucket", F.pmod(F.xxhash64("node"), F.lit(_N_BUCKETS)))
+    ordered = bucketed.sortWithinPartitions("bucket")
+    stored = materialize(ordered.observe(seen, F.collect_set("bucket").alias("buckets")))
+    return stored, seen.get["buckets"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import pytest
@@ -34,6 +35,7 @@ def _cast_lists() -> dict[int, str | None]:
     return dict(zip(chance.sample(range(-50, 500), len(lists)), lists))
 
 
+SEARCHES = [("Star", 10**6), ("Link 8", 10**6), ("Solo", 10**6), ("Ring 3", 10**6), ("Star", 5)]
 LISTS = _cast_lists()
 CASTS = {i: {a for a in (text or "").split("|") if a.strip(" ")} for i, text in LISTS.items()}
 FILMS = defaultdict(set)
@@ -66,17 +68,15 @@ def test_circles(movies):
     assert_same_rows(rows(actor_circles(movies)), expected)
 
 
-@pytest.mark.parametrize(
-    "star, options",
-    [
-        ("Star", {}),
-        ("Link 8", {}),
-        ("Solo", {}),
-        ("Star", {"hot_key_rows": 5}),
-        ("Ring 3", {}),
-    ],
-)
-def test_separation(movies, star, options):
+@pytest.fixture(scope="module")
+def separations(movies):
+    """The result of each search. They consist of many small steps, so all run at once."""
+    with ThreadPoolExecutor() as pool:
+        return {case: pool.submit(degrees_of_separation, movies, *case) for case in SEARCHES}
+
+
+@pytest.mark.parametrize("star, hot_key_rows", SEARCHES)
+def test_separation(separations, star, hot_key_rows):
     distance = distances_from(star)
 
     def via(actor: str) -> int | None:
@@ -85,7 +85,7 @@ def test_separation(movies, star, options):
         return min(leads, default=None)
 
     expected = [(actor, distance.get(actor), via(actor)) for actor in FILMS]
-    assert_same_rows(rows(degrees_of_separation(movies, star, **options)), expected)
+    assert_same_rows(rows(separations[star, hot_key_rows].result()), expected)
 
 
 def test_a_chain_of_a_thousand_links_is_followed_to_its_end(spark):
