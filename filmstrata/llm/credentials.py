@@ -93,7 +93,8 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     A finding has ``kind``, the code point offsets ``start, end, value_start, value_end`` (ends
     exclusive), ``value_hash, n_owners, n_repositories`` and a ``verdict``: ``example`` if widely
     held, else ``live`` if the value looks random, else ``weak``. Null and empty texts have no
-    findings. Repeated rows get the same findings and count as one repository.
+    findings. Repeated rows get the same findings and count as one repository. Texts of any
+    length are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     return _with_findings(docs, ownership).select("doc_id", "findings")
 

@@ -37,7 +37,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Every row with ``text`` in place of the ``html`` column and of any column of that name.
 
     A null or empty page, or one that shows nothing, gives an empty text. Each row is rendered
-    alone, so repeated rows stay repeated, and nothing is shuffled.
+    alone and whole, so repeated rows stay repeated, no rows give none, and nothing is shuffled.
     """
     require_columns(pages, [html], "text extraction")
     return pages.withColumn("text", visible_text(F.col(html))).drop(*{html} - {"text"})

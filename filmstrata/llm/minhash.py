@@ -88,7 +88,9 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and ``kept`` tells whether that
     is the row's own. Rows with a null or repeated id are linked by their own texts like any other;
-    the id of a component is null only if none of its rows has one.
+    the id of a component is null only if none of its rows has one. A pair exactly at the
+    threshold is linked. Texts of any length count whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     return group_similar(docs, method, _bands).select(
         "doc_id",

@@ -73,7 +73,8 @@ def plan_mix(
     Returns ``doc_id, size, source_size, target, taken, source, quality, n_copies, row_key``. Null
     is a source like any other. Rows without a positive size, such as null and empty texts, are
     never taken. Repeated rows are drawn one after the other. The same rows and seed give the same
-    result, however they are partitioned.
+    result, however they are partitioned; equal keys go by id. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1")

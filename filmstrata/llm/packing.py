@@ -50,7 +50,8 @@ def pack_documents(
     follow the order of the input.
 
     A null or empty text gives one sequence with just ``end_id``. Repeated rows are packed once
-    each, as a mix with several epochs needs.
+    each, as a mix with several epochs needs. A long text gives as many full sequences as it fills.
+    A null id stays null, other columns are ignored, and an empty table gives no rows.
     """
     if max_length < 1 or max_length.bit_count() != 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")

@@ -50,6 +50,8 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
     The columns are ``doc_id``, those of :func:`text_measures`, ``base_failed, kept, depleted,
     n_removed_lines, n_removed_words`` and ``cleaned_text``. Documents without a host form one
     host. Null and empty texts have no words and so fail; repeated rows get the same verdict.
+    A value exactly at a limit passes. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     return _judged(docs, host, limits).select(
         "doc_id",

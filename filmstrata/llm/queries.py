@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.llm import (
+    credentials,
     html_text,
     language_model,
     minhash,
@@ -13,7 +14,6 @@ from filmstrata.llm import (
     packing,
     passages,
     quality,
-    secrets,
     token_counts,
 )
 from filmstrata.sources.tables import read_table
@@ -44,7 +44,7 @@ def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_ownership_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials in each document, and count those that look live or like examples."""
-    found = secrets.find_secrets(_documents(spark, data_dir))
+    found = credentials.find_secrets(_documents(spark, data_dir))
 
     def having(field: str, *values: str) -> Column:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
@@ -52,12 +52,12 @@ def secret_ownership_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def number(field: str, value: str) -> Column:
         return F.size(having(field, value)).cast("long").alias(f"n_{value}")
 
-    certain = secrets.describe_spans(having("kind", *secrets.CERTAIN_KINDS))
+    certain = credentials.describe_spans(having("kind", *credentials.CERTAIN_KINDS))
     return found.select(
         "doc_id",
-        *[number("kind", kind) for kind in secrets.CERTAIN_KINDS],
+        *[number("kind", kind) for kind in credentials.CERTAIN_KINDS],
         F.sha2(certain, 256).alias("base_sha256"),
-        secrets.describe_spans(F.col("findings")).alias("spans"),
+        credentials.describe_spans(F.col("findings")).alias("spans"),
         number("verdict", "live"),
         number("verdict", "example"),
     )

@@ -96,7 +96,8 @@ def fingerprints(docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataFrame:
     """Per input row ``doc_id, fingerprint, n_spots, length_partition``.
 
     A fingerprint has eight hex digits per spot signature, in ascending order, and depends on
-    nothing but the row's own text. It is empty for a null or wordless text.
+    nothing but the row's own text. It is empty for a null or wordless text. Texts of any length
+    count whole, repeated rows stay repeated, other columns are ignored, and no rows give none.
     """
     return compare_texts(keyed_texts(docs).select("doc_id", "text"), [], method)
 

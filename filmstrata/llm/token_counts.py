@@ -67,7 +67,11 @@ class Vocabulary:
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per input row ``doc_id, n_chars, n_bytes, n_tokens``; all three are 0 without a text."""
+    """Per input row ``doc_id, n_chars, n_bytes, n_tokens``; all three are 0 without a text.
+
+    Texts of any length count whole, repeated rows stay repeated, other columns are ignored, and an
+    empty table gives no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(
         (dict(vocabulary.scores), vocabulary.byte_fallback)
     )
