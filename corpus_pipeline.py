@@ -1,19 +1,24 @@
 """From raw documents to training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever their names.
+
+Any stage takes any rows, and gives none for none. Null and empty texts fail the quality rules, are
+nobody's duplicates, hold no secrets, are not drawn into the mix, and pack into one end token. Null
+is a source of its own, and a row without an id stays unless it duplicates another. Only the removal
+of duplicates merges repeated rows. Long texts are never cut short.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.llm.credentials import redact_secrets
 from filmstrata.llm.minhash import drop_near_duplicates
 from filmstrata.llm.mixing import mix_documents, repeating_weights
 from filmstrata.llm.packing import pack_documents
 from filmstrata.llm.quality import keep_good_documents
 from filmstrata.llm.queries import SOURCE_WEIGHTS
-from filmstrata.llm.secrets import redact_secrets
 from filmstrata.sources.tables import read_table
 from filmstrata.workspace import keeps_only_its_result
 
