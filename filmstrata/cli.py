@@ -59,7 +59,7 @@ def _run_job(args: argparse.Namespace) -> DataFrame:
 def _service(args: argparse.Namespace) -> FilmService:
     if not (api_key := os.environ.get(API_KEY_VARIABLE)):
         raise SystemExit(f"set {API_KEY_VARIABLE} to the key of the film service")
-    parameters = dict(args.parameter)
+    parameters = dict(text.partition("=")[::2] for text in args.parameter)
     return FilmService(args.base_url, api_key, pause_seconds=args.pause, parameters=parameters)
 
 
@@ -125,7 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     calling.add_argument("--output", required=True, help="the folder for all layers")
     calling.add_argument("--workers", type=int, default=8, help="how many tasks call at once")
     calling.add_argument("--pause", type=float, default=0.25, help="seconds to wait after a film")
-    calling.add_argument("--parameter", help="sent with every call", **repeated_assignment)
+    calling.add_argument(
+        "--parameter", action="append", default=[], metavar="NAME=VALUE", help="sent with each call"
+    )
 
     fetch = commands.add_parser(
         "fetch", parents=[calling], help="download films and run the whole flow on them"
