@@ -87,11 +87,13 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     is_long = F.col("run_end") - F.col("run_start") >= search.min_seeded
     dense = materialize(_with_runs(borrowed, ["doc_id"], search.max_gap).where(is_long))
     doubtful = _with_runs(matches.where("in_doubt"), ["doc_id"], search.window).where(is_long)
-    doubtful = materialize(doubtful.select("doc_id", "run_start", "run_end").distinct())
+    stretches = F.collect_set(F.struct("run_start", "run_end")).alias("stretches")
+    doubtful = materialize(doubtful.groupBy("doc_id").agg(stretches))
 
     involved = dense.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
-    words = materialize(_words(restricted_to(texts, involved.union(doubtful.select("doc_id")))))
-    long_matches = _long_matches(doubtful.join(words, "doc_id"), search)
+    words = _words(restricted_to(texts, involved.union(doubtful.select("doc_id"))))
+    words = materialize(words.join(doubtful, "doc_id", "left"))
+    long_matches = _long_matches(words.select("doc_id", "words", F.inline("stretches")), search)
     chained = materialize(_chained(long_matches.union(dense.select(long_matches.columns)), search))
     return _outermost(_aligned(chained, words, search))
 
