@@ -33,7 +33,7 @@ MAX_BROADCAST_BYTES = 2**28
 
 # The text whose n-grams are counted, or looked up, together.
 _COUNTED_BYTES, _SCORED_BYTES = 2**22, 2**20
-# A shard takes the n-grams of one length of this much text: two or three million keys.
+# A shard takes the n-grams of one length of this much text: one or two million keys.
 _SHARD_TEXT_BYTES = 2**24
 # A shard's counts are added up whenever this many keys have arrived.
 _PENDING_KEYS = 2**21
@@ -114,7 +114,8 @@ def score_documents(
 
     ``score`` is the log10 probability of the whole text from probes of the filter. ``base_score``
     is that from the exact counts of single tokens, of which ``n_known`` were seen in training. A
-    null or empty text is scored as one end. A model of no documents gives scores of 0.
+    null or empty text is scored as one end. A model of no documents gives scores of 0. Repeated
+    rows stay repeated, other columns are ignored, and an empty table gives no rows.
     """
     order, n_shards, n_cells, n_words, n_tokens = model.agg(
         *[F.coalesce(F.max(name), F.lit(1)) for name in ("order", "n_shards")],

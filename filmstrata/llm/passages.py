@@ -79,7 +79,8 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     case. First occurrences and repeats within one document are not reported.
 
     Rows without an id take no part, nor do null, empty or short texts. Rows that share an id are
-    one document; if their texts differ, ``row_key`` tells which one the passage lies in.
+    one document; if their texts differ, ``row_key`` tells which one the passage lies in. Of equally
+    close sources the earliest is named. Other columns are ignored, and no rows give none.
     """
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     matches = materialize(_matched_to_first(_seeds(texts, search)).distinct())
