@@ -1,10 +1,14 @@
-"""How an element is shown: by the browsers' defaults, simple style rules and its own attributes."""
+"""How an element is shown: by the browsers' defaults, the page's style rules and its attributes."""
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
+from typing import NamedTuple
 
+from filmstrata.llm.html_selectors import Compound, marks_of, read_selectors
 from filmstrata.llm.html_tree import BLOCKS, TABLE_PARTS, Element, tags
 
 # The defaults of a browser that runs scripts and plays media.
@@ -14,31 +18,60 @@ _NOT_SHOWN = tags(
 )
 _SHOWN_AS_BLOCK = BLOCKS | TABLE_PARTS | tags("legend optgroup option")
 PREFORMATTED = tags("listing plaintext pre textarea xmp")
+_HIDING = ("none", "hidden", "collapse")
 
 _DECLARATION = re.compile(
     r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.IGNORECASE
 )
-_SIMPLE_SELECTOR = re.compile(r"([a-zA-Z][\w-]*|)([.#][\w-]+|)")
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+_ON_EVERY_SCREEN = re.compile(r"@layer\b[^{]*|@media(?:\s+(?:only\s+)?(?:all|screen))?")
+_ON_NO_SCREEN = re.compile(r"@media\s+(?:only\s+)?(?:print|speech)\b[^,]*")
+
+
+class _Declaration(NamedTuple):
+    """Of two for one property, that with more priority wins. An uncertain one can only unhide."""
+
+    priority: tuple
+    name: str
+    value: str
+    is_certain: bool
+
+
+class _Step:
+    """A node of the tree in which selectors share their first compounds, with its rules."""
+
+    def __init__(self) -> None:
+        self.declared: dict[tuple[str, bool], _Declaration] = {}
+        self.further: dict[str, dict[Compound, _Step]] = defaultdict(lambda: defaultdict(_Step))
+
+    def after(self, compound: Compound) -> _Step:
+        """The step for one more compound, filed under its id or class if it names one."""
+        return self.further[min(compound.needs - {"*"}, default="*")][compound]
+
+    def taken_by(self, marks: set[str], is_child: bool) -> Iterator[_Step]:
+        """The next steps that an element matches, below one that matched this step."""
+        for mark in self.further.keys() & marks:
+            for (must_be_child, needs, shuns), step in self.further[mark].items():
+                if (is_child or not must_be_child) and needs <= marks and marks.isdisjoint(shuns):
+                    yield step
 
 
 class Styles:
     """The rules of a page for ``display``, ``visibility`` and ``white-space``.
 
-    A rule counts if it selects by a tag, by a class or id, or by a tag with one of those, and does
-    not stand under a condition such as ``@media``. In doubt, text therefore stays visible.
+    Rules select by tags, classes, ids and attributes, their negations, and those of parents and
+    ancestors. A rule that also depends on siblings or on the kind of screen never hides anything,
+    but does show what a weaker rule hides. In doubt, text therefore stays visible.
     """
 
     def __init__(self, root: Element) -> None:
-        self._rules: dict[tuple[str, str], dict[str, tuple]] = defaultdict(dict)
-        self._n_rules = 0
-        waiting = [root]
-        while waiting:
-            element = waiting.pop()
-            if element.tag == "style" and element.attributes.get("media") != "print":
-                self._read_sheet("".join(c for c in element.children if isinstance(c, str)))
-            elif element.tag != "template":
-                waiting += [c for c in reversed(element.children) if isinstance(c, Element)]
+        self._start = _Step()
+        self._declared: dict[Element, list[_Declaration]] = {}
+        rules = (rule for sheet in _sheets(root) for rule in _rules(sheet))
+        for order, rule in enumerate(rules):
+            self._add_rule(order, *rule)
+        if self._start.further:
+            self._match(root)
 
     def of(self, element: Element) -> dict[str, str]:
         """The element's ``display``, and the other properties if it does not inherit them."""
@@ -51,38 +84,65 @@ class Styles:
         if tag in PREFORMATTED:
             style["white-space"] = "pre"
 
-        declared = _declarations(attributes.get("style", ""), weight=8, order=0)
-        if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for name in ["", f"#{attributes.get('id', '')}", *classes]:
-                for selector in ((tag, name), ("", name)):
-                    declared += self._rules.get(selector, {}).values()
-        return style | {name: value for _, name, value in sorted(declared)}
-
-    def _read_sheet(self, sheet: str) -> None:
-        depth, selectors = 0, ""
-        pieces = re.split("([{}])", _COMMENT.sub(" ", sheet))
-        for text, brace in zip(pieces[::2], pieces[1::2]):
-            if brace == "{" and depth == 0:
-                selectors = text.rpartition(";")[2]
-            elif brace == "}" and depth == 1 and _DECLARATION.search(text):
-                self._add_rule(selectors, text)
-            depth = max(0, depth + (1 if brace == "{" else -1))
-
-    def _add_rule(self, selectors: str, body: str) -> None:
-        self._n_rules += 1
-        for selector in filter(None, map(str.strip, selectors.split(","))):
-            if found := _SIMPLE_SELECTOR.fullmatch(selector):
-                tag, name = found.groups()
-                weight = bool(tag) + {"": 0, ".": 2, "#": 4}[name[:1]]
-                rule = self._rules[tag.lower(), name]
-                for declared in _declarations(body, weight, self._n_rules):
-                    rule[declared[1]] = max(declared, rule.get(declared[1], declared))
-
-
-def _declarations(text: str, weight: int, order: int) -> list[tuple[tuple, str, str]]:
-    """``priority, property, value``; of two declarations the one with more priority wins."""
+        own = _declarations(attributes.get("style", ""), math.inf, order=0, is_certain=True)
+        for _, name, value, is_certain in sorted(own + self._declared.get(element, [])):
+            if is_certain or style.get(name) in _HIDING or value == "visible":
+                style[name] = value
+        return style
+
+    def _add_rule(self, order: int, selectors: str, body: str, always_applies: bool) -> None:
+        for compounds, weight, is_exact in read_selectors(selectors):
+            step = self._start
+            for compound in compounds:
+                step = step.after(compound)
+            for declared in _declarations(body, weight, order, always_applies and is_exact):
+                key = declared.name, declared.is_certain
+                step.declared[key] = max(declared, step.declared.get(key, declared))
+
+    def _match(self, root: Element) -> None:
+        """One walk down the tree, which hands on the steps that ancestors and parents reached."""
+        waiting = [(root, {self._start}, set())]
+        while waiting:
+            element, above, parents = waiting.pop()
+            marks = marks_of(element)
+            reached = [step for outer in above for step in outer.taken_by(marks, outer in parents)]
+            self._declared[element] = [one for step in reached for one in step.declared.values()]
+            going_on = {step for step in reached if step.further}
+            above = above if going_on <= above else above | going_on
+            waiting += [(c, above, going_on) for c in element.children if isinstance(c, Element)]
+
+
+def _sheets(root: Element) -> Iterator[str]:
+    """The page's style sheets in order, each within a block for the media that it is meant for."""
+    waiting = [root]
+    while waiting:
+        element = waiting.pop()
+        if element.tag == "style":
+            sheet = "".join(child for child in element.children if isinstance(child, str))
+            yield f"@media {element.attributes.get('media', '')} {{{sheet}}}"
+        elif element.tag != "template":
+            waiting += [c for c in reversed(element.children) if isinstance(c, Element)]
+
+
+def _rules(sheet: str) -> Iterator[tuple[str, str, bool]]:
+    """Selectors and body of each rule that can apply on a screen, and whether it always does."""
+    # For each open block: what stands before it, and whether its rules ever and always apply.
+    blocks = [("", True, True)]
+    pieces = re.split("([{}])", _COMMENT.sub(" ", sheet))
+    for text, brace in zip(pieces[::2], pieces[1::2]):
+        if brace == "{":
+            (_, ever, always), head = blocks[-1], text.rpartition(";")[2].strip()
+            ever = ever and not _ON_NO_SCREEN.fullmatch(head.lower())
+            blocks.append((head, ever, always and bool(_ON_EVERY_SCREEN.fullmatch(head.lower()))))
+        elif len(blocks) > 1:
+            (head, *_), (_, ever, always) = blocks.pop(), blocks[-1]
+            if ever and not head.startswith("@") and _DECLARATION.search(text):
+                yield head, text, always
+
+
+def _declarations(text: str, weight: float, order: int, is_certain: bool) -> list[_Declaration]:
     return [
-        ((bool(important), weight, order, place), name.lower(), value.lower())
-        for place, (name, value, important) in enumerate(_DECLARATION.findall(text))
+        _Declaration((bool(important), weight, order, place), name, value, is_certain)
+        for place, (name, value, important) in enumerate(_DECLARATION.findall(text.lower()))
+        if is_certain or value not in _HIDING
     ]

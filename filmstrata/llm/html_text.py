@@ -56,8 +56,10 @@ def visible_text(html: Column) -> Column:
 def render(html: str) -> str:
     """The laid-out text of one page."""
     root, page = parse(html), _Page()
+    # A page hides its whole body only until its scripts have run, so that style is passed over.
+    (body,) = root.children
     # A step yields the steps for its children, so that deep pages need no deep recursion.
-    steps = [_flow(root.children, _Context(page, Styles(root)))]
+    steps = [_flow(body.children, _Context(page, Styles(root)))]
     while steps:
         if step := next(steps[-1], None):
             steps.append(step)

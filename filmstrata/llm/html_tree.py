@@ -67,25 +67,32 @@ class Element:
 
 
 def parse(page: str) -> Element:
-    """The tree of a page. ``html``, ``head`` and ``body`` are all implied, and are its one root."""
+    """The tree of a page: an implied ``html`` whose one child, the ``body``, holds all the rest."""
     tree, at = _Tree(), 0
+    root = Element("html", children=[tree.open[0]])
+    implied = {"html": root, "head": Element("head"), "body": tree.open[0]}
     page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while found := _MARKUP.search(page, at):
         tree.add_text(unescape(page[at : found.start()]))
         at, (is_end, name, rest) = found.end(), found.groups()
-        if not name or (tag := name.lower()) in ("html", "head", "body"):
+        if not name:
             continue
+        tag = name.lower()
         if is_end:
             tree.end(tag)
             continue
         pairs = reversed(_ATTRIBUTE.findall(rest))
-        tree.start(tag, {key.lower(): "".join(value) for key, *value in pairs}, rest.endswith("/"))
+        attributes = {key.lower(): "".join(value) for key, *value in pairs}
+        if tag in implied:
+            implied[tag].attributes = implied[tag].attributes or attributes
+            continue
+        tree.start(tag, attributes, rest.endswith("/"))
         if tag in RAW_TEXT and tree.open[-1].tag == tag:
             end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(page, at).start()
             tree.add_text(unescape(page[at:end]) if tag == "textarea" else page[at:end])
             at = end
     tree.add_text(unescape(page[at:]))
-    return tree.open[0]
+    return root
 
 
 def unescape(text: str) -> str:

@@ -63,6 +63,26 @@ PAGES = {
     "a cell outside a table": ("<td>a</td><tr>b", "ab"),
     "an endless number": ("a&#" + "9" * 5_000 + ";", "a\ufffd"),
 }
+STYLED = """<html class=js><body id=top><div class="tabs md:on"><p class="pane on">a<p class=pane>b
+    <section><p class=pane data-state="shut">c</section></div><p class=pane>d"""
+# Style sheets for that page, and the letters that each leaves visible.
+SHEETS = {
+    ".pane{display:none} .pane.on{display:block}": "a",
+    ".pane.on{display:block} .pane{display:none}": "a",
+    ".pane{display:none!important} #top .pane{display:block}": "",
+    ".tabs .pane{display:none}": "d",
+    ".tabs>.pane, BODY > P{display:none}": "c",
+    "html.js body .md\\:on section *{display:none}": "abd",
+    ".pane:not(.on){display:none}": "a",
+    "[data-state='shut']{visibility:hidden} [data-state=open], [lang]{display:none}": "abd",
+    "body{display:none} .on::after, .pane:before{display:none}": "abcd",
+    ".pane{display:none} .tabs:hover .pane{display:block}": "",
+    ".pane:first-child, .on + .pane, [class^=x], p:not(.a, .b){display:none}": "abcd",
+    "p{display:none} .tabs > p:nth-child(odd){display:block}": "ab",
+    "p{display:none} @media (min-width:9px){.on{display:block}} @media print{p{display:flex}}": "a",
+    "@media (max-width:9px){p{display:none}} @media screen{.on{display:none}}": "bcd",
+    "<!-- @import url(x); .on{display:none} --> }} section{display:none}": "bd",
+}
 SOUP = "p div ul ol li dl dd table tr td th caption tbody b a h1 h2 pre br button option".split()
 
 
@@ -71,6 +91,17 @@ def test_layout(page, text):
     assert render(page) == text
 
 
+@pytest.mark.parametrize("sheet, shown", SHEETS.items())
+def test_selectors_and_conditions(sheet, shown):
+    assert render(f"{STYLED}<style>{sheet}</style>") == "\n\n".join(shown)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"p.#[]=\"():,>+~*{}@; \\", "not", "on", "{display:none}"])))
+def test_a_broken_style_sheet_at_most_hides_text(parts):
+    assert set(render(f"{STYLED}<style>{''.join(parts)}").split()) <= set("abcd")
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(SOUP)), max_size=40))
 def test_any_soup_of_visible_tags_shows_every_word_once(tags):
@@ -83,7 +114,8 @@ def test_any_soup_of_visible_tags_shows_every_word_once(tags):
     [("", "<div>"), ("", "<ul><li>"), ("", "<table><td>"), ("<table>", "<tr><td rowspan=9999>")],
 )
 def test_very_deep_pages_keep_their_text_and_a_linear_size(start, step):
-    text = render(start + f"{step}x" * 5_000)
+    sheet = "<style>div div > div b, li li b, td * b{display:none}</style>"
+    text = render(sheet + start + f"{step}x" * 5_000)
     assert text.count("x") == 5_000 and len(text) < 5_000 * 500
 
 
