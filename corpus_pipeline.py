@@ -34,7 +34,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a mask in place of each credential."""
+    """Keep every document; its owner's credentials and copied examples each get their own mask."""
     return redact_secrets(docs)
 
 

@@ -104,20 +104,26 @@ def redact_secrets(
     ownership: Ownership = Ownership(),
     verdicts: Sequence[str] = ("live", "weak", "example"),
     mask: str = "[REDACTED]",
+    example_mask: str = "[EXAMPLE]",
 ) -> DataFrame:
     """All rows, with ``mask`` in place of the values of findings that have one of ``verdicts``.
 
-    Overlapping values share one mask. Rows without such a finding stay exactly as they are.
+    A widely copied value gets ``example_mask`` instead: it is most likely from a manual, but a
+    leaked one can spread as far. Overlapping values share the mask of the first. Rows without such
+    a finding stay exactly as they are.
     """
-    chosen = F.filter("findings", lambda finding: finding["verdict"].isin(*verdicts))
-    spans = F.transform(
-        chosen, lambda f: F.struct(f["value_start"].alias("start"), f["value_end"].alias("end"))
-    )
+
+    def span(finding: Column) -> Column:
+        own_mask = F.when(finding["verdict"] == "example", example_mask).otherwise(mask)
+        start, end = finding["value_start"], finding["value_end"]
+        return F.struct(start.alias("start"), end.alias("end"), own_mask.alias("mask"))
+
+    spans = F.transform(F.filter("findings", lambda f: f["verdict"].isin(*verdicts)), span)
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), cuts.to_pylist())
-        return pa.array([text and _masked(text, cut, mask) for text, cut in rows], pa.string())
+        return pa.array([text and _masked(text, cut) for text, cut in rows], pa.string())
 
     found = _with_findings(docs, ownership).withColumn("spans", F.sort_array(spans))
     # Only the texts that change are handed to Python.
@@ -203,10 +209,10 @@ def _candidates(text: str, rules: Sequence[Rule]) -> list[tuple]:
     return found
 
 
-def _masked(text: str, spans: Sequence[dict], mask: str) -> str:
+def _masked(text: str, spans: Sequence[dict]) -> str:
     parts, done = [], 0
     for span in spans:
         if span["start"] >= done:
-            parts += [text[done : span["start"]], mask]
+            parts += [text[done : span["start"]], span["mask"]]
         done = max(done, span["end"])
     return "".join([*parts, text[done:]])
