@@ -14,6 +14,7 @@ from filmstrata.llm import (
     packing,
     passages,
     quality,
+    spotsigs,
     token_counts,
 )
 from filmstrata.sources.tables import read_table
@@ -37,6 +38,16 @@ def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicates(_documents(spark, data_dir), minhash.MinHash(min_percent=85))
 
 
+def spot_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint each document by the content words that follow its common words."""
+    return spotsigs.fingerprints(_documents(spark, data_dir))
+
+
+def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share half of their spot signatures, as reprints of a text do."""
+    return spotsigs.matching_documents(_documents(spark, data_dir))
+
+
 def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by its length, its repetition and what its host's boilerplate leaves."""
     return quality.judge_documents(_documents(spark, data_dir)).drop("cleaned_text")

@@ -42,7 +42,7 @@ def test_every_job_gives_no_rows_for_empty_tables(spark, tmp_path):
     pages.write.parquet(f"{tmp_path}/pages.parquet")
     jobs = [corpus_pipeline.run, *JOBS.values()]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        assert list(pool.map(lambda job: rows(job(spark, str(tmp_path))), jobs)) == [[]] * 10
+        assert list(pool.map(lambda job: rows(job(spark, str(tmp_path))), jobs)) == [[]] * 12
     assert fingerprints(documents(spark, [])).isEmpty()
 
 
