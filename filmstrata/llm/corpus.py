@@ -83,6 +83,20 @@ def stored_for_lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if n_rows <= MAX_BROADCAST_ROWS else stored
 
 
+def one_row_per_key(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """``row_key, original`` of :func:`keyed_texts`, with a repeated row only once.
+
+    ``keys`` is a stored table with the ``row_key`` of every row. The repeats are found there, so
+    no other text is sorted or moved for their sake.
+    """
+    rows = keyed.select("row_key", "original")
+    repeated = stored_for_lookup(keys.groupBy("row_key").count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return rows
+    merged = rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return rows.join(repeated, "row_key", "left_anti").union(merged)
+
+
 def restricted_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The wide ``rows`` whose key is among ``keys``; unless those are many, no row is moved."""
     return rows.join(stored_for_lookup(keys.distinct()), keys.columns, "left_semi")

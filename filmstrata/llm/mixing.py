@@ -13,9 +13,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.corpus import SYMBOL, group_key, keyed_texts, once, original_rows, words_of
+from filmstrata.llm.corpus import (
+    SYMBOL,
+    group_key,
+    keyed_texts,
+    once,
+    one_row_per_key,
+    original_rows,
+    words_of,
+)
 from filmstrata.operators.ordering import number_rows, with_running_columns
-from filmstrata.operators.skew import join_group_table
+from filmstrata.operators.skew import hot_keys, join_group_table, salted_join
 from filmstrata.workspace import materialize
 
 # Adds a column ``weight`` to a table with one row per ``source``.
@@ -111,11 +119,16 @@ def plan_mix(
 
 
 def mix_documents(docs: DataFrame, weighting: Weighting, **options) -> DataFrame:
-    """Each row as often as :func:`plan_mix`, given the same options, takes it."""
-    plan = plan_mix(docs, weighting, **options).where(F.col("n_copies") > 0)
+    """Each row as often as :func:`plan_mix`, given the same options, takes it.
+
+    The copies of a row that the input repeats very often are made by all tasks together.
+    """
+    plan = plan_mix(docs, weighting, **options).select("row_key", "n_copies")
+    plan = materialize(plan.withColumn("serial", F.monotonically_increasing_id()))
     columns = {name: options[name] for name in ("source", "size", "quality") if name in options}
-    distinct = _keyed(docs, **columns).select("row_key", "original").dropDuplicates(["row_key"])
-    taken = distinct.join(plan.select("row_key", "n_copies"), "row_key")
+    distinct = one_row_per_key(_keyed(docs, **columns), plan)
+    drawn = plan.where(F.col("n_copies") > 0)
+    taken = salted_join(drawn, distinct, "row_key", hot_keys(drawn, "row_key"))
     return original_rows(taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "n_copies"))))
 
 

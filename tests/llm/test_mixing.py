@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.llm.mixing import mix_documents, named_weights, plan_mix, repeating_weights
 from tests.llm.texts import documents, given_rows, odd_rows, with_clashes, words
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, settings
 
 
 def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
@@ -69,6 +69,20 @@ def test_a_row_repeated_many_times_still_meets_its_target(spark):
     assert mix_documents(docs, named_weights({}, default=1), budget_share=1.25).count() == 250
 
 
+def test_the_copies_of_a_row_that_fills_half_the_input_come_from_all_tasks(spark):
+    docs = spark.range(100_000).selectExpr(
+        "if(id % 2 = 0, NULL, id) AS doc_id", "'one two' AS text", "'web' AS source"
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, as_if_large):
+        mixed = mix_documents(docs, named_weights({"web": 1}), budget_share=2)
+        per_task = dict(rows(mixed.groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 200_000 and max(per_task.values()) < 70_000
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="weights"):
         repeating_weights([1, -1])
