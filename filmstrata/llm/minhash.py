@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.corpus import keyed_texts, original_rows
+from filmstrata.llm.corpus import keyed_texts, one_row_per_key, original_rows, stored_for_lookup
 from filmstrata.llm.grouping import group_similar
 from filmstrata.llm.screening import SetMethod
 from filmstrata.llm.words import Hashes, hash_spans, hash_words, mix
@@ -102,9 +102,10 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """One row of each component, that with the smallest id; a repeated row stays only once."""
-    keepers = group_similar(docs, method, _bands).where(F.col("row_key") == F.col("keeper_key"))
-    distinct = keyed_texts(docs).select("row_key", "original").dropDuplicates(["row_key"])
-    return original_rows(distinct.join(keepers.select("row_key").distinct(), "row_key"))
+    groups = group_similar(docs, method, _bands)
+    dropped = groups.where(F.col("row_key") != F.col("keeper_key")).select("row_key").distinct()
+    distinct = one_row_per_key(keyed_texts(docs), groups)
+    return original_rows(distinct.join(stored_for_lookup(dropped), "row_key", "left_anti"))
 
 
 def _bands(sets: DataFrame, method: MinHash) -> DataFrame:
