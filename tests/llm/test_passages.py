@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -125,6 +125,21 @@ def test_planted_passages(corpus):
     assert all(spans(n) == [(20 + n % 30, 70 + n % 30, 100)] for n in range(101, 1_300))
 
 
+def test_nearly_all_lightly_edited_or_long_passages_are_found(spark):
+    kinds, n_pairs = [(60, 3), (60, 6), (100, 5), (100, 10), (200, 20)], 100
+    table = []
+    for n in range(len(kinds) * n_pairs):
+        n_words, n_edits = kinds[n // n_pairs]
+        passage = prose(f"shared {n}", n_words)
+        for doc_id, text in enumerate([passage, edited(passage, n, n_edits)], start=2 * n):
+            own = prose(f"own {doc_id}", 60)
+            table.append((doc_id, " ".join([*own[:30], *text, *own[30:]])))
+    found = {(p.doc_id, p.source_doc_id) for p in find_passages(documents(spark, table)).collect()}
+    assert all(doc_id % 2 and source == doc_id - 1 for doc_id, source in found)
+    n_found = Counter(kinds[doc_id // 2 // n_pairs] for doc_id, _ in found)
+    assert min(n_found[100, 5], n_found[200, 20]) >= 0.95 * n_pairs
+
+
 def test_removal_cuts_the_passages_and_nothing_else(corpus):
     docs, passages, texts, found = corpus
     shortened = remove_passages(docs, passages)
