@@ -41,6 +41,9 @@ _WORD_BYTES = 4
 _MATCH = pa.struct(dict.fromkeys(Match._fields, pa.int64()))
 _CHAIN = pa.struct(dict.fromkeys(Match._fields[:4], pa.int64()) | {"chain": pa.list_(_MATCH)})
 _BOUNDS = "start long, end long, source_start long, source_end long"
+# The columns that name a text, and those that name the text that it repeats.
+_TEXT, _SOURCE = ["doc_id", "variant"], ["source_doc_id", "source_variant"]
+_PAIR = "doc_id long, variant long, source_doc_id long, source_variant long"
 
 
 @dataclass(frozen=True)
@@ -79,22 +82,22 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     case. First occurrences and repeats within one document are not reported.
 
     Rows without an id take no part, nor do null, empty or short texts. Rows that share an id are
-    one document; if their texts differ, ``row_key`` tells which one the passage lies in. Of equally
-    close sources the earliest is named. Other columns are ignored, and no rows give none.
+    one document; each of its texts is searched, and ``row_key`` tells in which one a passage lies.
+    Of equally close sources the earliest is named. Texts of any length count whole, other columns
+    are ignored, and no rows give none.
     """
-    texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
+    texts = _with_variants(keyed_texts(docs).where(F.col("doc_id").isNotNull()))
     matches = materialize(_matched_to_first(_seeds(texts, search)).distinct())
     borrowed = matches.where(F.col("doc_id") != F.col("source_doc_id"))
     is_long = F.col("run_end") - F.col("run_start") >= search.min_seeded
-    dense = materialize(_with_runs(borrowed, ["doc_id"], search.max_gap).where(is_long))
-    doubtful = _with_runs(matches.where("in_doubt"), ["doc_id"], search.window).where(is_long)
+    dense = materialize(_with_runs(borrowed, _TEXT, search.max_gap).where(is_long))
+    doubtful = _with_runs(matches.where("in_doubt"), _TEXT, search.window).where(is_long)
     stretches = F.collect_set(F.struct("run_start", "run_end")).alias("stretches")
-    doubtful = materialize(doubtful.groupBy("doc_id").agg(stretches))
+    doubtful = materialize(doubtful.groupBy(_TEXT).agg(stretches))
 
-    involved = dense.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
-    words = _words(restricted_to(texts, involved.union(doubtful.select("doc_id"))))
-    words = materialize(words.join(doubtful, "doc_id", "left"))
-    long_matches = _long_matches(words.select("doc_id", "words", F.inline("stretches")), search)
+    involved = dense.select(_TEXT).union(dense.select(_SOURCE)).union(doubtful.select(_TEXT))
+    words = materialize(_words(restricted_to(texts, involved)).join(doubtful, _TEXT, "left"))
+    long_matches = _long_matches(words.select(*_TEXT, "words", F.inline("stretches")), search)
     chained = materialize(_chained(long_matches.union(dense.select(long_matches.columns)), search))
     return _outermost(_aligned(chained, words, search))
 
@@ -122,6 +125,16 @@ def _without(text: str, spans: Sequence[Sequence[int]]) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _with_variants(texts: DataFrame) -> DataFrame:
+    """Add ``variant``, which tells the texts of one id apart and spreads them over all tasks.
+
+    If no id is repeated it is 0, which takes no room in a compressed shuffle.
+    """
+    repeated = texts.groupBy("doc_id").count().where(F.col("count") > 1)
+    variant = F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64("row_key")
+    return texts.withColumn("variant", variant)
+
+
 def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The least or greatest of the ``width`` values from each place on, found by doubling."""
     values, covered = values.copy(), 1
@@ -133,7 +146,7 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _seeds(texts: DataFrame, search: Search) -> DataFrame:
-    """``seed, doc_id, start, end`` and a ``context`` hash of all passages through the seed."""
+    """A text's ``seed, start, length`` and a ``context`` hash of all passages through the seed."""
     length, window = search.seed_words, search.window
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,15 +169,15 @@ def _seeds(texts: DataFrame, search: Search) -> DataFrame:
             yield pa.record_batch(
                 {
                     "seed": runs[starts].astype(np.int64),
-                    "doc_id": batch["doc_id"].take(owners[starts]),
+                    **{name: batch[name].take(owners[starts]) for name in _TEXT},
                     "start": starts - origin,
                     "length": ends - starts,
                     "context": hash_spans(words.values, *around).astype(np.int32),
                 }
             )
 
-    schema = "seed long, doc_id long, start long, length long, context int"
-    return texts.select("doc_id", "text").mapInArrow(pick, schema)
+    schema = "seed long, doc_id long, variant long, start long, length long, context int"
+    return texts.select(*_TEXT, "text").mapInArrow(pick, schema)
 
 
 def _matched_to_first(seeds: DataFrame) -> DataFrame:
@@ -172,15 +185,16 @@ def _matched_to_first(seeds: DataFrame) -> DataFrame:
 
     A match is ``in_doubt`` if a third occurrence could share more with it than the first does.
     """
-    first = {"first": F.min(F.struct("doc_id", "start", "context"))}
+    first = {"first": F.min(F.struct(*_TEXT, "start", "context"))}
     return (
         with_group_totals(seeds, ["seed"], first, size="n_places", min_size=2)
-        .where("doc_id != first.doc_id OR start != first.start")
+        .where("doc_id != first.doc_id OR variant != first.variant OR start != first.start")
         .select(
-            "doc_id",
+            *_TEXT,
             "start",
             (F.col("start") + F.col("length")).alias("end"),
             F.col("first.doc_id").alias("source_doc_id"),
+            F.col("first.variant").alias("source_variant"),
             (F.col("first.start") - F.col("start")).alias("shift"),
             F.expr("n_places > 2 AND context != first.context").alias("in_doubt"),
         )
@@ -202,7 +216,7 @@ def _with_runs(matches: DataFrame, keys: Sequence[str], max_gap: int) -> DataFra
 
 
 def _words(texts: DataFrame) -> DataFrame:
-    """``doc_id, row_key, words``: one text per id, as a string of word hashes."""
+    """Each text once, with its ``row_key``, as a string of word hashes called ``words``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -210,11 +224,10 @@ def _words(texts: DataFrame) -> DataFrame:
             words = [text.astype(np.uint32).tobytes() for text in hashes]
             yield with_columns(batch.drop_columns("text"), words=words)
 
-    encoded = texts.select("doc_id", "row_key", "text").mapInArrow(
-        encode, "doc_id long, row_key string, words binary"
+    encoded = texts.select(*_TEXT, "row_key", "text").mapInArrow(
+        encode, "doc_id long, variant long, row_key string, words binary"
     )
-    longest = F.max_by(F.struct("row_key", "words"), F.struct(F.length("words"), "row_key"))
-    return encoded.groupBy("doc_id").agg(longest.alias("text")).select("doc_id", "text.*")
+    return encoded.dropDuplicates(_TEXT)
 
 
 def _cut(start: str | Column, end: str | Column) -> Column:
@@ -238,19 +251,19 @@ def _long_matches(stretches: DataFrame, search: Search) -> DataFrame:
             yield pa.record_batch(
                 {
                     "seed": hash_spans(words, starts, starts + length).astype(np.int64),
-                    "doc_id": batch["doc_id"].take(owners),
+                    **{name: batch[name].take(owners) for name in _TEXT},
                     "start": starts - bounds[owners] + batch["start"].to_numpy()[owners],
                 }
             )
 
     start = F.greatest(F.col("run_start") - search.window, F.lit(0))
     words = _cut(start, F.col("run_end") + search.window)
-    seeds = materialize(stretches.select("doc_id", start.alias("start"), words.alias("words")))
-    seeds = seeds.mapInArrow(pick, "seed long, doc_id long, start long")
+    seeds = materialize(stretches.select(*_TEXT, start.alias("start"), words.alias("words")))
+    seeds = seeds.mapInArrow(pick, "seed long, doc_id long, variant long, start long")
     matches = _matched_to_first(seeds.withColumns({"length": F.lit(length), "context": F.lit(0)}))
     borrowed = matches.where(F.col("doc_id") != F.col("source_doc_id")).drop("in_doubt")
     return (
-        _with_runs(borrowed, ["doc_id"], max_gap=1 - length)
+        _with_runs(borrowed, _TEXT, max_gap=1 - length)
         .where(f"end = run_end OR (start - run_start) % {(length + 1) // 2} = 0")
         .select(borrowed.columns)
     )
@@ -258,12 +271,12 @@ def _long_matches(stretches: DataFrame, search: Search) -> DataFrame:
 
 def _chained(matches: DataFrame, search: Search) -> DataFrame:
     """One row per chain, with the range of words that its alignment may need from either text."""
-    diagonal = ["doc_id", "source_doc_id", "shift"]
+    diagonal = [*_TEXT, *_SOURCE, "shift"]
     start, end, shift = F.col("run_start"), F.col("run_end"), F.col("shift")
-    # Two documents have at most as many matches as the later one has words.
+    # Two texts have at most as many matches as the later one has words.
     between = (
-        _with_runs(matches.repartition("doc_id"), diagonal, search.max_gap)
-        .groupBy("doc_id", "source_doc_id")
+        _with_runs(matches.repartition(*_TEXT), diagonal, search.max_gap)
+        .groupBy(*_TEXT, *_SOURCE)
         .agg(F.collect_set(F.array(start, end, start + shift, end + shift)).alias("matches"))
     )
 
@@ -282,20 +295,20 @@ def _chained(matches: DataFrame, search: Search) -> DataFrame:
             yield expanded(batch.drop_columns("matches"), found, _CHAIN)
 
     chain = f"chain array<struct<{_BOUNDS}, n_edits long>>"
-    return between.mapInArrow(chain_up, f"doc_id long, source_doc_id long, {_BOUNDS}, {chain}")
+    return between.mapInArrow(chain_up, f"{_PAIR}, {_BOUNDS}, {chain}")
 
 
 def _aligned(chained: DataFrame, words: DataFrame, search: Search) -> DataFrame:
     """The passages along each chain. A source of many chains is copied to several lanes."""
-    counted = with_group_totals(chained, ["source_doc_id"], size="n_chains")
-    lane = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_chains") / TILE_ROWS))
+    counted = with_group_totals(chained, _SOURCE, size="n_chains")
+    lane = F.pmod(F.xxhash64(*_TEXT), F.ceil(F.col("n_chains") / TILE_ROWS))
     in_lanes = materialize(counted.withColumn("lane", lane))
-    lanes = stored_for_lookup(in_lanes.select("source_doc_id", "lane").distinct())
-    sources = words.select(F.col("doc_id").alias("source_doc_id"), "words")
+    lanes = stored_for_lookup(in_lanes.select(*_SOURCE, "lane").distinct())
+    sources = words.select(*_TEXT, "words").toDF(*_SOURCE, "words")
     sides = (
-        in_lanes.join(words, "doc_id")
+        in_lanes.join(words, _TEXT)
         .select(*in_lanes.columns, "row_key", _cut("start", "end").alias("ours"))
-        .join(sources.join(lanes, "source_doc_id"), ["source_doc_id", "lane"])
+        .join(sources.join(lanes, _SOURCE), [*_SOURCE, "lane"])
         .withColumn("words", _cut("source_start", "source_end"))
     )
 
@@ -311,24 +324,22 @@ def _aligned(chained: DataFrame, words: DataFrame, search: Search) -> DataFrame:
     def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "ours"):
             found = [passages(row) for row in batch.to_pylist()]
-            yield expanded(batch.select(["row_key", "doc_id", "source_doc_id"]), found, _MATCH)
+            yield expanded(batch.select(["row_key", *_TEXT, *_SOURCE]), found, _MATCH)
 
-    return sides.mapInArrow(
-        align_all, f"row_key string, doc_id long, source_doc_id long, {_BOUNDS}, n_edits long"
-    )
+    return sides.mapInArrow(align_all, f"row_key string, {_PAIR}, {_BOUNDS}, n_edits long")
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
     """Leave out passages within another one from the same source, and name one source for each."""
-    same_words = Window.partitionBy("doc_id", "start", "end").orderBy("n_edits", "source_doc_id")
+    same_words = Window.partitionBy(*_TEXT, "start", "end").orderBy("n_edits", *_SOURCE)
     before = (
-        Window.partitionBy("doc_id", "source_doc_id")
+        Window.partitionBy(*_TEXT, *_SOURCE)
         .orderBy("start", F.desc("end"), "n_edits", "source_start", "source_end")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     longer = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
     return (
-        passages.repartition("doc_id")
+        passages.repartition(*_TEXT)
         .withColumn("reached", F.zeroifnull(F.max("end").over(before)))
         .where(F.col("end") > F.col("reached"))
         .withColumn("choice", F.row_number().over(same_words))

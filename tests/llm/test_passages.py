@@ -155,5 +155,17 @@ def test_removal_cuts_the_passages_and_nothing_else(corpus):
         assert folded_words(row.text) == left and row.n_chars == len(row.text)
 
 
+def test_every_text_of_a_shared_id_is_searched_and_can_be_a_source(spark):
+    table = [(1, PASSAGE), (1, FUZZY), (2, MOSAIC), (2, [*MOSAIC, "more"])]
+    table += [(3, [*prose(n, n), *(FUZZY if n % 2 else PASSAGE)]) for n in [*range(40), 39]]
+    docs = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in table])
+    passages = find_passages(docs)
+    found = sorted((p.doc_id, p.start, p.end, p.source_doc_id) for p in passages.collect())
+    assert found == [(3, n, n + (200 if n % 2 else 50), 1) for n in range(40)]
+    left = [folded_words(row.text) for row in remove_passages(docs, passages).collect()]
+    own = [text for _, text in table[:4]] + [prose(n, n) for n in [*range(40), 39]]
+    assert sorted(left) == sorted(own)
+
+
 def test_a_table_without_words_has_no_passages(spark):
     assert find_passages(documents(spark, odd_rows()[:3])).isEmpty()
