@@ -5,6 +5,10 @@ with the seed's first occurrence only, so a passage in a million documents gives
 and not their pairs. The matches between two documents are chained, and each chain is aligned on
 just the words around it.
 
+Most matches are common phrases, and are dropped before any text is fetched. A match stays if others
+follow it closely, or if the words some way off on either side are alike too. The latter finds short
+passages in which edits have left only one seed.
+
 Earlier documents that hold mere fragments of a passage can claim all of its seeds. Where that may
 have happened, every run of ``min_words`` words becomes a seed as well, so that an exact repeat of
 that length is always found. The exception is text that only repeats one short phrase over and
@@ -16,6 +20,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +38,14 @@ from filmstrata.llm.corpus import (
     restricted_to,
     stored_for_lookup,
 )
-from filmstrata.llm.words import hash_spans, hash_words, mix
+from filmstrata.llm.words import GOLDEN, Hashes, hash_spans, hash_words, mix
 from filmstrata.operators.skew import TILE_ROWS, with_group_totals
 from filmstrata.workspace import keeps_only_its_result, materialize
 
 # Alignment compares words by this many bytes of their hashes.
 _WORD_BYTES = 4
+# The sketch of the words beside a seed has two bytes for either side.
+_FLANK_BYTES = 4
 _MATCH = pa.struct(dict.fromkeys(Match._fields, pa.int64()))
 _CHAIN = pa.struct(dict.fromkeys(Match._fields[:4], pa.int64()) | {"chain": pa.list_(_MATCH)})
 _BOUNDS = "start long, end long, source_start long, source_end long"
@@ -90,16 +98,18 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     matches = materialize(_matched_to_first(_seeds(texts, search)).distinct())
     borrowed = matches.where(F.col("doc_id") != F.col("source_doc_id"))
     is_long = F.col("run_end") - F.col("run_start") >= search.min_seeded
-    dense = materialize(_with_runs(borrowed, _TEXT, search.max_gap).where(is_long))
+    is_promising = is_long | F.col("is_flanked")
+    promising = materialize(_with_runs(borrowed, _TEXT, search.max_gap).where(is_promising))
     doubtful = _with_runs(matches.where("in_doubt"), _TEXT, search.window).where(is_long)
     stretches = F.collect_set(F.struct("run_start", "run_end")).alias("stretches")
     doubtful = materialize(doubtful.groupBy(_TEXT).agg(stretches))
 
-    involved = dense.select(_TEXT).union(dense.select(_SOURCE)).union(doubtful.select(_TEXT))
-    words = materialize(_words(restricted_to(texts, involved)).join(doubtful, _TEXT, "left"))
+    involved = promising.select(_TEXT).union(promising.select(_SOURCE))
+    words = _words(restricted_to(texts, involved.union(doubtful.select(_TEXT))))
+    words = materialize(words.join(doubtful, _TEXT, "left"))
     long_matches = _long_matches(words.select(*_TEXT, "words", F.inline("stretches")), search)
-    chained = materialize(_chained(long_matches.union(dense.select(long_matches.columns)), search))
-    return _outermost(_aligned(chained, words, search))
+    chained = _chained(long_matches.union(promising.select(long_matches.columns)), search)
+    return _outermost(_aligned(materialize(chained), words, search))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -145,8 +155,26 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _flanks(words: Hashes, starts: np.ndarray, ends: np.ndarray, search: Search) -> np.ndarray:
+    """For either side of each seed, a byte of the least and of the greatest hash of a word pair.
+
+    A passage reaches half its length beyond a seed on at least one side. The pairs are those of the
+    outer half of that reach, so a shared phrase does not count and an inserted word hardly does. A
+    side on which the text ends too soon gets zeros.
+    """
+    width = max((search.min_words - search.seed_words) // 4, 1)
+    pairs = mix(words.values * np.uint64(GOLDEN) + np.roll(words.values, -1))
+    extremes = [_sliding(combine, pairs, width) for combine in (np.minimum, np.maximum)]
+    following = np.searchsorted(words.bounds, starts, side="right")
+    marks = []
+    for at in (starts - 2 * width, ends + width - 1):
+        fits = (words.bounds[following - 1] <= at) & (at + width < words.bounds[following])
+        marks += [fits * (hashes.take(at, mode="clip") % 255 + 1) for hashes in extremes]
+    return np.stack(marks, axis=1).astype(np.uint8).view(np.int32).ravel()
+
+
 def _seeds(texts: DataFrame, search: Search) -> DataFrame:
-    """A text's ``seed, start, length`` and a ``context`` hash of all passages through the seed."""
+    """``seed, start, length, flanks``, and a ``context`` hash of all passages through the seed."""
     length, window = search.seed_words, search.window
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,19 +201,27 @@ def _seeds(texts: DataFrame, search: Search) -> DataFrame:
                     "start": starts - origin,
                     "length": ends - starts,
                     "context": hash_spans(words.values, *around).astype(np.int32),
+                    "flanks": _flanks(words, starts, ends, search),
                 }
             )
 
-    schema = "seed long, doc_id long, variant long, start long, length long, context int"
+    schema = "seed long, doc_id long, variant long, start long, length long, context int, flanks int"
     return texts.select(*_TEXT, "text").mapInArrow(pick, schema)
 
 
 def _matched_to_first(seeds: DataFrame) -> DataFrame:
     """Every later occurrence of a seed with the first one.
 
-    A match is ``in_doubt`` if a third occurrence could share more with it than the first does.
+    A match is ``in_doubt`` if a third occurrence could share more with it than the first does,
+    and ``is_flanked`` if a byte of the sketches beside the two occurrences agrees.
     """
-    first = {"first": F.min(F.struct(*_TEXT, "start", "context"))}
+    first = {"first": F.min(F.struct(*_TEXT, "start", "context", "flanks"))}
+
+    def agrees(mask: Column) -> Column:
+        ours, theirs = (F.col(side).bitwiseAND(mask) for side in ("flanks", "first.flanks"))
+        return (ours == theirs) & (ours != 0)
+
+    is_flanked = reduce(or_, [agrees(F.lit(0xFF << 8 * byte)) for byte in range(_FLANK_BYTES)])
     return (
         with_group_totals(seeds, ["seed"], first, size="n_places", min_size=2)
         .where("doc_id != first.doc_id OR variant != first.variant OR start != first.start")
@@ -197,6 +233,7 @@ def _matched_to_first(seeds: DataFrame) -> DataFrame:
             F.col("first.variant").alias("source_variant"),
             (F.col("first.start") - F.col("start")).alias("shift"),
             F.expr("n_places > 2 AND context != first.context").alias("in_doubt"),
+            is_flanked.alias("is_flanked"),
         )
     )
 
@@ -260,8 +297,9 @@ def _long_matches(stretches: DataFrame, search: Search) -> DataFrame:
     words = _cut(start, F.col("run_end") + search.window)
     seeds = materialize(stretches.select(*_TEXT, start.alias("start"), words.alias("words")))
     seeds = seeds.mapInArrow(pick, "seed long, doc_id long, variant long, start long")
-    matches = _matched_to_first(seeds.withColumns({"length": F.lit(length), "context": F.lit(0)}))
-    borrowed = matches.where(F.col("doc_id") != F.col("source_doc_id")).drop("in_doubt")
+    seeds = seeds.withColumns({"length": F.lit(length), "context": F.lit(0), "flanks": F.lit(0)})
+    matches = _matched_to_first(seeds).drop("in_doubt", "is_flanked")
+    borrowed = matches.where(F.col("doc_id") != F.col("source_doc_id"))
     return (
         _with_runs(borrowed, _TEXT, max_gap=1 - length)
         .where(f"end = run_end OR (start - run_start) % {(length + 1) // 2} = 0")

@@ -125,7 +125,7 @@ def test_planted_passages(corpus):
     assert all(spans(n) == [(20 + n % 30, 70 + n % 30, 100)] for n in range(101, 1_300))
 
 
-def test_nearly_all_lightly_edited_or_long_passages_are_found(spark):
+def test_nearly_all_edited_passages_are_found(spark):
     kinds, n_pairs = [(60, 3), (60, 6), (100, 5), (100, 10), (200, 20)], 100
     table = []
     for n in range(len(kinds) * n_pairs):
@@ -137,7 +137,8 @@ def test_nearly_all_lightly_edited_or_long_passages_are_found(spark):
     found = {(p.doc_id, p.source_doc_id) for p in find_passages(documents(spark, table)).collect()}
     assert all(doc_id % 2 and source == doc_id - 1 for doc_id, source in found)
     n_found = Counter(kinds[doc_id // 2 // n_pairs] for doc_id, _ in found)
-    assert min(n_found[100, 5], n_found[200, 20]) >= 0.95 * n_pairs
+    assert n_found.pop((60, 6)) >= 0.85 * n_pairs
+    assert len(n_found) == len(kinds) - 1 and min(n_found.values()) >= 0.95 * n_pairs
 
 
 def test_removal_cuts_the_passages_and_nothing_else(corpus):
