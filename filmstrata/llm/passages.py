@@ -205,8 +205,10 @@ def _seeds(texts: DataFrame, search: Search) -> DataFrame:
                 }
             )
 
-    schema = "seed long, doc_id long, variant long, start long, length long, context int, flanks int"
-    return texts.select(*_TEXT, "text").mapInArrow(pick, schema)
+    return texts.select(*_TEXT, "text").mapInArrow(
+        pick,
+        "seed long, doc_id long, variant long, start long, length long, context int, flanks int",
+    )
 
 
 def _matched_to_first(seeds: DataFrame) -> DataFrame:
