@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from filmstrata.llm.html_selectors import Compound, marks_of, read_selectors
-from filmstrata.llm.html_tree import BLOCKS, TABLE_PARTS, Element, tags
+from filmstrata.llm.html_tree import BLOCKS, LISTS, TABLE_PARTS, Element, tags
 
 # The defaults of a browser that runs scripts and plays media.
 _NOT_SHOWN = tags(
@@ -19,9 +19,19 @@ _NOT_SHOWN = tags(
 _SHOWN_AS_BLOCK = BLOCKS | TABLE_PARTS | tags("legend optgroup option")
 PREFORMATTED = tags("listing plaintext pre textarea xmp")
 _HIDING = ("none", "hidden", "collapse")
+# The list style that each value of the attribute ``type`` stands for.
+_LIST_TYPES = {
+    "1": "decimal",
+    "a": "lower-alpha",
+    "A": "upper-alpha",
+    "i": "lower-roman",
+    "I": "upper-roman",
+}
 
 _DECLARATION = re.compile(
-    r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.IGNORECASE
+    r"(?<![\w-])(display|visibility|white-space|text-align|list-style)(?:-type)?"
+    r"\s*:\s*([a-z-]+)\s*(!\s*important)?",
+    re.IGNORECASE,
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
 _ON_EVERY_SCREEN = re.compile(r"@layer\b[^{]*|@media(?:\s+(?:only\s+)?(?:all|screen))?")
@@ -57,7 +67,7 @@ class _Step:
 
 
 class Styles:
-    """The rules of a page for ``display``, ``visibility`` and ``white-space``.
+    """The rules of a page for what is shown, and for white space, alignment and list markers.
 
     Rules select by tags, classes, ids and attributes, their negations, and those of parents and
     ancestors. A rule that also depends on siblings or on the kind of screen never hides anything,
@@ -83,6 +93,14 @@ class Styles:
             style["display"] = "none"
         if tag in PREFORMATTED:
             style["white-space"] = "pre"
+        elif tag in ("ol", "li") and attributes.get("type") in _LIST_TYPES:
+            style["list-style"] = _LIST_TYPES[attributes["type"]]
+        elif tag in LISTS:
+            style["list-style"] = "decimal" if tag == "ol" else "disc"
+        elif tag == "table":
+            style["text-align"] = "left"
+        elif tag in TABLE_PARTS and "align" in attributes:
+            style["text-align"] = attributes["align"].lower()
 
         own = _declarations(attributes.get("style", ""), math.inf, order=0, is_certain=True)
         for _, name, value, is_certain in sorted(own + self._declared.get(element, [])):

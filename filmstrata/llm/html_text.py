@@ -11,7 +11,7 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.llm.corpus import valid_text
+from filmstrata.llm.html_markers import list_marker
 from filmstrata.llm.html_style import PREFORMATTED, Styles
 from filmstrata.llm.html_tree import CELLS, HEADINGS, LISTS, Element, parse, tags, unescape
 from filmstrata.operators.columns import require_columns
@@ -27,8 +28,12 @@ _WITH_MARGINS = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table")
 _ROW_GROUP_ORDER = {"thead": 0, "tbody": 1, "tfoot": 2}
 _INPUTS_WITHOUT_TEXT = tags("checkbox color file hidden image password radio range")
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
+# Shows only where a line is wrapped, and none is.
+_SOFT_HYPHEN = "\xad"
 
 _COLUMN_GAP = 2
+# The share of a cell's spare room that each alignment puts in front of the text.
+_ROOM_BEFORE = {"center": 0.5, "right": 1, "end": 1}
 # These bound the spaces that layout adds. Wider cells and deeper lists keep all their text.
 _MAX_COLUMN_WIDTH, _MAX_TABLE_WIDTH, _MAX_SPAN, _MAX_INDENT = 80, 400, 100, 60
 
@@ -82,6 +87,7 @@ class _Page:
         self.n_breaks = max(self.n_breaks, n_breaks)
 
     def write(self, text: str, white_space: str) -> None:
+        text = text.replace(_SOFT_HYPHEN, "")
         for number, line in enumerate(text.split("\n") if "pre" in white_space else [text]):
             self.n_breaks += number > 0
             if white_space in ("pre", "pre-wrap"):
@@ -114,6 +120,8 @@ class _Context(NamedTuple):
     styles: Styles
     is_visible: bool = True
     white_space: str = "normal"
+    alignment: str = "left"
+    list_style: str = "disc"
     numbering: _Numbering | None = None
 
     def within(self, style: dict[str, str]) -> _Context:
@@ -123,6 +131,8 @@ class _Context(NamedTuple):
         return self._replace(
             is_visible=shown.get(style.get("visibility"), self.is_visible),
             white_space=style.get("white-space", self.white_space),
+            alignment=style.get("text-align", self.alignment),
+            list_style=style.get("list-style", self.list_style),
         )
 
 
@@ -135,16 +145,26 @@ class _Numbering:
         n_items = sum(_is_tag(child, "li") for child in parent.children)
         self._next = _number(parent, "start", 1 if self._step > 0 else n_items)
 
-    def marker(self, item: Element) -> str:
+    def marker(self, item: Element, list_style: str) -> str:
         number = _number(item, "value", self._next)
         self._next = number + self._step
-        return f"{number}. " if self._is_ordered else "- "
+        return list_marker(list_style, number, self._is_ordered)
 
 
 class _Cell(NamedTuple):
     page: _Page
     n_columns: int
     n_rows: int
+    alignment: str
+
+
+class _Placed(NamedTuple):
+    """The lines of a cell that fills the columns ``start:end``."""
+
+    start: int
+    end: int
+    lines: list[str]
+    alignment: str
 
 
 def _flow(children: list[Element | str], context: _Context) -> Iterator:
@@ -171,7 +191,7 @@ def _element(element: Element, outer: _Context) -> Iterator:
     elif tag in LISTS:
         context = context._replace(numbering=_Numbering(element))
     elif tag == "li" and is_block:
-        marker = context.numbering.marker(element) if context.numbering else "- "
+        marker = (context.numbering or _Numbering(element)).marker(element, context.list_style)
         page.marker = (page.marker or indent)[:_MAX_INDENT] + marker
         page.indent = " " * len(page.marker)
     elif tag in ("blockquote", "dd") and is_block:
@@ -198,7 +218,7 @@ def _shown_children(element: Element) -> list[Element | str]:
 
 def _table(table: Element, context: _Context) -> Iterator:
     """Captions and text outside the cells come first, then head, bodies and foot."""
-    rows: list[list[_Cell]] = []
+    groups: list[list[list[_Cell]]] = []
 
     def gather(parent: Element, outer: _Context) -> Iterator:
         for child in sorted(parent.children, key=_row_group_order):
@@ -207,48 +227,60 @@ def _table(table: Element, context: _Context) -> Iterator:
             elif (style := outer.styles.of(child))["display"] == "none":
                 continue
             elif child.tag in CELLS:
-                spans = [_number(child, name, 1) for name in ("colspan", "rowspan")]
-                rows[-1].append(cell := _Cell(_Page(), *[min(max(n, 1), _MAX_SPAN) for n in spans]))
-                yield _flow(child.children, outer.within(style)._replace(page=cell.page))
+                inner = outer.within(style)._replace(page=_Page())
+                groups[-1][-1].append(_Cell(inner.page, *_spans(child), inner.alignment))
+                yield _flow(child.children, inner)
             else:
-                rows.extend([[]] * (child.tag == "tr"))
+                (groups[-1] if child.tag == "tr" else groups).append([])
                 yield gather(child, outer.within(style))
 
     yield gather(table, context)
-    for line in _aligned_lines(rows):
+    for line in _aligned_lines([row for group in groups for row in _placed(group) if row]):
         context.page.part(1)
         context.page.write(line, "pre")
 
 
-def _aligned_lines(rows: list[list[_Cell]]) -> Iterator[str]:
-    """Give each cell the first free column of its row, then pad the cells to common edges."""
-    grid, free_from = [], Counter()
-    for number, row in enumerate(rows):
-        grid.append([])
-        end = 0
+def _spans(cell: Element) -> list[int]:
+    """The columns and the rows that a cell fills; 0 rows stand for the rest of its group."""
+    spans = _number(cell, "colspan", 1), _number(cell, "rowspan", 1) or _MAX_SPAN
+    return [min(max(span, 1), _MAX_SPAN) for span in spans]
+
+
+def _placed(group: list[list[_Cell]]) -> Iterator[list[_Placed]]:
+    """Give each cell the first free column of its row. No cell reaches beyond its group of rows."""
+    free_from = Counter()
+    for number, row in enumerate(group):
+        placed, end = [], 0
         for cell in row:
             start = next(column for column in count(end) if free_from[column] <= number)
             end = start + cell.n_columns
             for column in range(start, min(end, _MAX_TABLE_WIDTH)):
                 free_from[column] = number + cell.n_rows
             if text := cell.page.text():
-                grid[-1].append((start, end, text.split("\n")))
+                placed.append(_Placed(start, end, text.split("\n"), cell.alignment))
+        yield placed
+
 
+def _aligned_lines(grid: list[list[_Placed]]) -> Iterator[str]:
+    """The text of each row, with its cells padded to edges that all rows share."""
     edges = [0]
-    for start, end, lines in sorted((cell for row in grid for cell in row), key=lambda c: c[1]):
+    for start, end, lines, _ in sorted(chain.from_iterable(grid), key=lambda cell: cell.end):
         edges += edges[-1:] * (end + 1 - len(edges))
         needed = edges[start] + min(max(map(_width, lines)), _MAX_COLUMN_WIDTH) + _COLUMN_GAP
         edges[end] = max(edges[end], min(needed, _MAX_TABLE_WIDTH))
 
-    for row in filter(None, grid):
-        parts = [[] for _ in range(max(len(lines) for *_, lines in row))]
+    for row in grid:
+        parts = [[] for _ in range(max(len(cell.lines) for cell in row))]
         used = Counter()
-        for start, _, lines in row:
+        for start, end, lines, alignment in row:
             for number, line in enumerate(lines):
                 if line:
-                    padding = max(edges[start] - used[number], _COLUMN_GAP * bool(parts[number]))
+                    width = _width(line)
+                    room = max(edges[end] - edges[start] - _COLUMN_GAP - width, 0)
+                    column = edges[start] + int(room * _ROOM_BEFORE.get(alignment, 0))
+                    padding = max(column - used[number], _COLUMN_GAP * bool(parts[number]))
                     parts[number] += [" " * padding, line]
-                    used[number] += padding + _width(line)
+                    used[number] += padding + width
         yield "\n".join(map("".join, parts))
 
 

@@ -44,6 +44,7 @@ _IMPLIED_ENDS = {
     "rt": (tags("rt rp"), tags("ruby")),
     "rp": (tags("rt rp"), tags("ruby")),
     "button": (tags("button"), _SCOPE),
+    "table": (tags("table"), _SCOPE - {"table"}),
 }
 
 _MARKUP = re.compile(

@@ -43,6 +43,16 @@ PAGES = {
         "- a\n  b\n  9. c\n  10. d\n- e\n\nf",
     ),
     "numbering": ("<ol reversed><li>a<li value=7>b<li><b></b>c</ol>", "3. a\n7. b\n6. c"),
+    "letters and numerals": (
+        "<ol type=a start=26><li>p<li>q<li type=I value=1994>r<li value=0>s<ol><li>t</ol></ol>",
+        "z. p\naa. q\nMCMXCIV. r\n0. s\n   1. t",
+    ),
+    "styles choose the markers": (
+        "<style>nav ul{list-style:none} ol{list-style-type:lower-roman}</style>"
+        "<nav><ul><li>a<li>b</ul></nav><ol start=4><li>c<li style='list-style:square'>d</ol>",
+        "a\nb\n\niv. c\n- d",
+    ),
+    "soft hyphens do not show": ("Sil&shy;ben\xadtrennung", "Silbentrennung"),
     "terms and quotes": ("<dl><dt>t<dd>d<dt>u</dl><blockquote>q", "t\n  d\nu\n\n  q"),
     "cells line up": (
         "<table><tr><th>name<th>n<tr><td>a<td>1000<td>x<tr><td>漢字漢<td>2</table>",
@@ -52,6 +62,19 @@ PAGES = {
         "<table><td rowspan=2>a<td colspan=2>wide cell<tr><td>b<td>c<br>d</table>",
         "a  wide cell\n   b  c\n      d",
     ),
+    "cells align to the right and to the centre": (
+        "<style>.n{text-align:right}</style><table><td>wider<td>1000<td>x"
+        "<tr align=center><td>a<td class=n>2<td>y<tr><td>b<td align=RIGHT>30</table>",
+        "wider  1000  x\n  a       2  y\nb        30",
+    ),
+    "spans end with their group of rows": (
+        "<table><thead><td rowspan=5>a<td>b<tbody><td rowspan=0>c<td>d<tr><td>e<tfoot><td>f",
+        "a  b\nc  d\n   e\nf",
+    ),
+    "a table outside a cell ends the open one": (
+        "<table><td>a<td>b</tr><table><td>c<td>d</table>e",
+        "a  b\n\nc  d\n\ne",
+    ),
     "caption and stray text come first, the foot last": (
         "<table><caption>c</caption><tfoot><td>f<tbody><tr hidden><td>h<tr><td>b</td>s</table>",
         "c\ns\nb\nf",
