@@ -37,6 +37,8 @@ _COUNTED_BYTES, _SCORED_BYTES = 2**22, 2**20
 _SHARD_TEXT_BYTES = 2**24
 # A shard's counts are added up whenever this many keys have arrived.
 _PENDING_KEYS = 2**21
+# A shuffle has at most this many times the session's tasks; each takes its shards one by one.
+_MAX_WIDENING = 4
 
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -94,7 +96,7 @@ def train_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12) -> Da
 
     return materialize(
         texts.mapInArrow(count, "shard long, keys binary, counts binary")
-        .repartition(n_shards, "shard")
+        .repartition(_n_tasks(texts, n_shards), "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(
             build,
@@ -149,6 +151,11 @@ def score_documents(
     return texts.mapInArrow(score_in_place, _SCORES)
 
 
+def _n_tasks(rows: DataFrame, n_shards: int) -> int:
+    """A task per shard, unless the corpus has more shards than a stage should have tasks."""
+    return min(n_shards, _MAX_WIDENING * shuffle_width(rows.sparkSession))
+
+
 def _by_shard(n_shards: int, **arrays: np.ndarray) -> pa.RecordBatch:
     """One row per shard, with its stretch of the ascending ``keys`` and of the other arrays."""
     shards = bloom.shard_of(arrays["keys"], n_shards)
@@ -243,7 +250,8 @@ def _score_at_shards(
     def meeting(first: DataFrame, rest: DataFrame, key: str, then: str) -> DataFrame:
         """Per ``key``, the row of ``first``, which has no ``then``, before those of ``rest``."""
         both = first.unionByName(rest, allowMissingColumns=True)
-        return both.repartition(n_shards, key).sortWithinPartitions(key, F.asc_nulls_first(then))
+        met = both.repartition(_n_tasks(both, n_shards), key)
+        return met.sortWithinPartitions(key, F.asc_nulls_first(then))
 
     names = texts.columns
     blocks = materialize(

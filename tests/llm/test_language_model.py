@@ -1,17 +1,18 @@
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from filmstrata.llm import bloom
+from filmstrata.llm import bloom, language_model
 from filmstrata.llm.language_model import score_documents, train_model
 from filmstrata.llm.queries import bloom_model_scores
-from tests.llm.texts import documents, folded_words, given_rows, odd_rows, with_clashes
-from tests.support import assert_same_rows, data_dir, rows
+from tests.llm.texts import documents, folded_words, given_rows, odd_rows, prose, with_clashes
+from tests.support import assert_same_rows, data_dir, plans_of_all_steps, rows
 
 END = " "
 
@@ -81,6 +82,20 @@ def test_broadcast_and_routed_scores_equal_a_model_with_plain_counts(spark):
     assert_same_rows(rows(score_documents(docs, model, max_broadcast_bytes=0)), rows(in_place))
 
 
+def test_many_shards_share_a_bounded_number_of_tasks(spark, monkeypatch):
+    docs = documents(spark, [(n, " ".join(prose(n % 20, 40))) for n in range(30)])
+    expected = rows(score_documents(docs, train_model(docs, bits_per_entry=2_000)))
+
+    monkeypatch.setattr(language_model, "_SHARD_TEXT_BYTES", 20)
+    with plans_of_all_steps(spark) as plans:
+        model = train_model(docs, bits_per_entry=2_000)
+        for limit in (0, 2**24):
+            scored = score_documents(docs, model, max_broadcast_bytes=limit)
+            assert_same_rows(rows(scored), expected)
+    widths = re.findall(r"hashpartitioning\([^)]*, (\d+)\)", "".join(plans))
+    assert model.count() > 500 and max(map(int, widths)) == 32
+
+
 @pytest.mark.parametrize("limit", [-1, 2**20], ids=["routed", "broadcast"])
 def test_a_model_of_no_documents_knows_nothing(spark, limit):
     model = train_model(documents(spark, []))
