@@ -2,18 +2,20 @@
 
 A document is cut by the binary digits of its token count, and pieces of equal length form a bucket.
 Every piece is a training sequence of its own, so none crosses documents and none needs padding.
-The tokens are written once, by the task that computed them, and are never shuffled.
+The tokens are written once, by the task that computed them, and are numbered from a table with a row
+per task. They are shuffled only if there are too many tasks for that table to be broadcast.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.llm.batches import expanded, portions
@@ -83,15 +85,16 @@ def pack_documents(
             " ids binary",
         )
     )
-    place = F.col("task_start") + F.col("serial")
-    return stored.join(_first_numbers(stored), ["length", "task"]).select(
+    length = F.col("length")
+    place = F.col("task_starts")[length] + F.col("serial")
+    return stored.join(_task_starts(stored), "task").select(
         "doc_id",
         "start",
         "length",
         "ids",
         "doc_tokens",
-        (F.col("bucket_start") + place).alias("sequence_id"),
-        F.floor(place * F.col("length") / batch_tokens).alias("batch_no"),
+        (_bucket_starts(stored, max_length)[length] + place).alias("sequence_id"),
+        F.floor(place * length / batch_tokens).alias("batch_no"),
     )
 
 
@@ -100,13 +103,17 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     sequences.write.partitionBy("length").parquet(path, mode="errorifexists", compression="zstd")
 
 
-def _first_numbers(pieces: DataFrame) -> DataFrame:
-    """Where each bucket starts, and each task's pieces within it: a row per length and task."""
-    counts = pieces.groupBy("length", "task").count()
-    earlier_tasks = Window.partitionBy("length").orderBy("task")
-    in_bucket = F.sum("count").over(earlier_tasks) - F.col("count")
-    longer = F.sum("count").over(Window.orderBy(F.desc("length"))) - F.col("count")
-    buckets = pieces.groupBy("length").count().select("length", longer.alias("bucket_start"))
-    tasks = counts.select("length", "task", in_bucket.alias("task_start"))
-    # There is at most one bucket per bit of a length.
-    return stored_for_lookup(tasks.join(F.broadcast(buckets), "length"))
+def _bucket_starts(pieces: DataFrame, max_length: int) -> Column:
+    """A map from each length to the number of longer pieces. There is one length per bit."""
+    sizes = dict(pieces.groupBy("length").count().collect())
+    lengths = [max_length >> bit for bit in range(max_length.bit_length())]
+    starts = accumulate((sizes.get(length, 0) for length in lengths[:-1]), initial=0)
+    return F.map_from_arrays(F.lit(lengths), F.lit(list(starts))).cast("map<long, long>")
+
+
+def _task_starts(pieces: DataFrame) -> DataFrame:
+    """Per task, a map from each length to the number of such pieces that earlier tasks made."""
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
+    counts = pieces.groupBy("length", "task").count().withColumn("before", before)
+    starts = F.map_from_entries(F.collect_list(F.struct("length", "before")))
+    return stored_for_lookup(counts.groupBy("task").agg(starts.alias("task_starts")))

@@ -13,7 +13,7 @@ from filmstrata.llm.byte_bpe import ByteBpe, tokenizer_file
 from filmstrata.llm.packing import pack_documents, piece_lengths, write_buckets
 from filmstrata.llm.queries import power_of_two_packing
 from tests.llm.texts import documents, given_rows, odd_rows, with_clashes
-from tests.support import data_dir
+from tests.support import data_dir, physical_plan
 
 DEFINITION = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
 TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), ByteBpe(DEFINITION)
@@ -76,6 +76,12 @@ def test_odd_rows_round_trip_and_buckets_fill_whole_batches(spark, tmp_path):
         assert numbers == [place * length // 256 for place in range(len(numbers))]
 
 
+def test_the_tokens_are_numbered_without_a_shuffle_and_no_rows_give_none(spark):
+    plan = physical_plan(pack_documents(documents(spark, odd_rows()[:5])))
+    assert "BroadcastHashJoin [task" in plan and "hashpartitioning" not in plan
+    assert pack_documents(documents(spark, [])).isEmpty()
+
+
 def test_a_length_that_is_no_power_of_two_is_refused(spark):
     with pytest.raises(ValueError, match="power of two"):
         pack_documents(documents(spark, []), max_length=1000)
