@@ -2,8 +2,8 @@
 
 A document is cut by the binary digits of its token count, and pieces of equal length form a bucket.
 Every piece is a training sequence of its own, so none crosses documents and none needs padding.
-The tokens are written once, by the task that computed them, and are numbered from a table with a row
-per task. They are shuffled only if there are too many tasks for that table to be broadcast.
+The tokens are written once, by the task that computed them, and are numbered from a table with a
+row per task. They are shuffled only if there are too many tasks for that table to be broadcast.
 """
 
 from __future__ import annotations
