@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from filmstrata.llm.batches import run_bounds
+
 # What a word between two chained matches costs, in each text, against 1 for a matched word.
 GAP_COST = 0.05
 # A passage ends where a single gap takes more edits than this, so that new text is not part of it.
@@ -96,6 +98,18 @@ def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def shared_runs(words: np.ndarray, source: np.ndarray, length: int) -> list[Match]:
+    """All runs of ``length`` equal words or more between two short texts."""
+    at, source_at = np.nonzero(words[:, None] == source)
+    order = np.argsort(source_at - at, kind="stable")
+    at, source_at = at[order], source_at[order]
+    bounds = run_bounds(source_at - at, at - np.arange(len(at)))
+    is_long = np.diff(bounds) >= length
+    firsts, lasts = bounds[:-1][is_long], bounds[1:][is_long] - 1
+    runs = np.stack([at[firsts], at[lasts] + 1, source_at[firsts], source_at[lasts] + 1], axis=1)
+    return [Match(*run) for run in runs.tolist()]
+
+
 def align(
     chain: Sequence[Match], words: np.ndarray, source: np.ndarray, min_percent: int, reach: int
 ) -> Iterator[Match]:

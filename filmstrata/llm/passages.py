@@ -1,9 +1,9 @@
 """Passages that a document repeats, exactly or with edits, from a document with a smaller id.
 
 Seeds are the minimizers among a text's runs of a few words. Each occurrence of a seed is matched
-with the seed's first occurrence only, so a passage in a million documents gives a million matches
-and not their pairs. The matches between two documents are chained, and each chain is aligned on
-just the words around it.
+with the seed's first occurrence, so a passage in a million documents gives a million matches and
+not their pairs. The matches between two documents are chained, and each chain is aligned on just
+the words around it.
 
 Most matches are common phrases, and are dropped before any text is fetched. A match stays if others
 follow it closely, or if the words some way off on either side are alike too. The latter finds short
@@ -12,7 +12,8 @@ passages in which edits have left only one seed.
 Earlier documents that hold mere fragments of a passage can claim all of its seeds. Where that may
 have happened, every run of ``min_words`` words becomes a seed as well, so that an exact repeat of
 that length is always found. The exception is text that only repeats one short phrase over and
-over: it is matched from where the repetition starts.
+over: it is matched from where the repetition starts. For the sake of edited repeats, each seed that
+then still lies in no passage is sought among all of its other holders.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.llm.alignment import Match, align, chains
+from filmstrata.llm.alignment import Match, align, chains, shared_runs
 from filmstrata.llm.batches import expanded, portions, run_bounds, with_columns
 from filmstrata.llm.corpus import (
     WORD,
@@ -38,9 +39,11 @@ from filmstrata.llm.corpus import (
     restricted_to,
     stored_for_lookup,
 )
+from filmstrata.llm.holders import Surroundings
 from filmstrata.llm.words import GOLDEN, Hashes, hash_spans, hash_words, mix
 from filmstrata.operators.skew import TILE_ROWS, with_group_totals
-from filmstrata.workspace import keeps_only_its_result, materialize
+from filmstrata.session import shuffle_width
+from filmstrata.workspace import keeps_only_its_result, materialize, materialize_counted
 
 # Alignment compares words by this many bytes of their hashes.
 _WORD_BYTES = 4
@@ -52,6 +55,9 @@ _BOUNDS = "start long, end long, source_start long, source_end long"
 # The columns that name a text, and those that name the text that it repeats.
 _TEXT, _SOURCE = ["doc_id", "variant"], ["source_doc_id", "source_variant"]
 _PAIR = "doc_id long, variant long, source_doc_id long, source_variant long"
+_HINT = [*_TEXT, "start", "end", *_SOURCE, "shift"]
+# The holders of one seed are searched in tiles of this many, two tiles at a time.
+_TILE_HOLDERS = 4_000
 
 
 @dataclass(frozen=True)
@@ -99,17 +105,24 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     borrowed = matches.where(F.col("doc_id") != F.col("source_doc_id"))
     is_long = F.col("run_end") - F.col("run_start") >= search.min_seeded
     is_promising = is_long | F.col("is_flanked")
-    promising = materialize(_with_runs(borrowed, _TEXT, search.max_gap).where(is_promising))
-    doubtful = _with_runs(matches.where("in_doubt"), _TEXT, search.window).where(is_long)
+    promising = _with_runs(borrowed, _TEXT, search.max_gap).where(is_promising)
+    promising = materialize(promising.select(_HINT))
+    in_doubt = matches.where("in_doubt")
+    doubtful = _with_runs(in_doubt, _TEXT, search.window).where(is_long)
     stretches = F.collect_set(F.struct("run_start", "run_end")).alias("stretches")
     doubtful = materialize(doubtful.groupBy(_TEXT).agg(stretches))
 
     involved = promising.select(_TEXT).union(promising.select(_SOURCE))
-    words = _words(restricted_to(texts, involved.union(doubtful.select(_TEXT))))
+    words = _words(restricted_to(texts, involved.union(in_doubt.select(_TEXT))))
     words = materialize(words.join(doubtful, _TEXT, "left"))
     long_matches = _long_matches(words.select(*_TEXT, "words", F.inline("stretches")), search)
-    chained = _chained(long_matches.union(promising.select(long_matches.columns)), search)
-    return _outermost(_aligned(materialize(chained), words, search))
+    chained = _chained(long_matches.union(promising), search)
+    found = materialize(_aligned(materialize(chained), words, search))
+
+    further = materialize(_matched_to_others(_contested(in_doubt, found, search), words, search))
+    known = promising.join(further, [*_TEXT, *_SOURCE], "left_semi")
+    chained = _chained(further.unionByName(known), search)
+    return _outermost(found.union(_aligned(materialize(chained), words, search)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -215,7 +228,8 @@ def _matched_to_first(seeds: DataFrame) -> DataFrame:
     """Every later occurrence of a seed with the first one.
 
     A match is ``in_doubt`` if a third occurrence could share more with it than the first does,
-    and ``is_flanked`` if a byte of the sketches beside the two occurrences agrees.
+    and then keeps its ``seed`` and ``context``. It ``is_flanked`` if a byte of the sketches beside
+    the two occurrences agrees.
     """
     first = {"first": F.min(F.struct(*_TEXT, "start", "context", "flanks"))}
 
@@ -224,6 +238,7 @@ def _matched_to_first(seeds: DataFrame) -> DataFrame:
         return (ours == theirs) & (ours != 0)
 
     is_flanked = reduce(or_, [agrees(F.lit(0xFF << 8 * byte)) for byte in range(_FLANK_BYTES)])
+    in_doubt = F.expr("n_places > 2 AND context != first.context")
     return (
         with_group_totals(seeds, ["seed"], first, size="n_places", min_size=2)
         .where("doc_id != first.doc_id OR variant != first.variant OR start != first.start")
@@ -234,7 +249,8 @@ def _matched_to_first(seeds: DataFrame) -> DataFrame:
             F.col("first.doc_id").alias("source_doc_id"),
             F.col("first.variant").alias("source_variant"),
             (F.col("first.start") - F.col("start")).alias("shift"),
-            F.expr("n_places > 2 AND context != first.context").alias("in_doubt"),
+            in_doubt.alias("in_doubt"),
+            *[F.when(in_doubt, F.col(name)).alias(name) for name in ("seed", "context")],
             is_flanked.alias("is_flanked"),
         )
     )
@@ -300,7 +316,7 @@ def _long_matches(stretches: DataFrame, search: Search) -> DataFrame:
     seeds = materialize(stretches.select(*_TEXT, start.alias("start"), words.alias("words")))
     seeds = seeds.mapInArrow(pick, "seed long, doc_id long, variant long, start long")
     seeds = seeds.withColumns({"length": F.lit(length), "context": F.lit(0), "flanks": F.lit(0)})
-    matches = _matched_to_first(seeds).drop("in_doubt", "is_flanked")
+    matches = _matched_to_first(seeds).select(_HINT)
     borrowed = matches.where(F.col("doc_id") != F.col("source_doc_id"))
     return (
         _with_runs(borrowed, _TEXT, max_gap=1 - length)
@@ -309,6 +325,98 @@ def _long_matches(stretches: DataFrame, search: Search) -> DataFrame:
     )
 
 
+def _contested(in_doubt: DataFrame, found: DataFrame, search: Search) -> DataFrame:
+    """The occurrences that lie in no passage, marked ``is_open``, and their possible sources.
+
+    Of the other occurrences of their seeds, the first stands for all with the same context.
+    """
+    spans = found.groupBy(_TEXT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    start, end = F.col("start"), F.col("start") + search.seed_words
+    is_covered = F.exists("spans", lambda span: (span["start"] <= start) & (end <= span["end"]))
+    is_open = (F.col("doc_id") != F.col("source_doc_id")) & ~F.coalesce(is_covered, F.lit(False))
+    place = F.struct(*_TEXT, "start", is_open.alias("is_open"))
+    places = materialize(
+        in_doubt.join(spans, _TEXT, "left")
+        .groupBy("seed", "context", F.when(is_open, place).alias("open_place"))
+        .agg(F.min(place).alias("place"))
+        .select("seed", "place.*")
+    )
+    open_id = F.when(F.col("is_open"), F.col("doc_id"))
+    ends = {"first_id": F.min("doc_id"), "last_id": F.max(open_id)}
+    return (
+        with_group_totals(places, ["seed"], ends, size="n_holders", min_size=2)
+        .where("first_id < last_id AND doc_id <= last_id")
+        .drop(*ends)
+    )
+
+
+def _matched_to_others(contested: DataFrame, words: DataFrame, search: Search) -> DataFrame:
+    """For each open occurrence, matches with the earliest holder that gives it a passage.
+
+    The holders of a seed are dealt into tiles, and every two tiles meet in one group.
+    """
+    reach = 2 * (search.min_words - search.seed_words)
+    schema = pa.schema(dict.fromkeys([*_HINT, "seed_start"], pa.int64()))
+
+    def rematch(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in (*_TEXT, "start")])
+        texts = [np.frombuffer(raw, np.uint32) for raw in group["words"].to_pylist()]
+        ids, variants, starts, *roles = (
+            group[name].to_numpy() for name in (*_TEXT, "start", "held", "wanted", "is_open")
+        )
+        seed_starts = np.minimum(starts, reach)
+        origins, rows = starts - seed_starts, []
+        around = Surroundings(texts, seed_starts, search.min_words, search.min_percent)
+        for row, others in around.candidates(ids, *roles):
+            for other in others:
+                chain = _chain_through(seed_starts[row], texts[row], texts[other], search)
+                for match in (match.shifted(origins[row], origins[other]) for match in chain):
+                    source = ids[other], variants[other], match.source_start - match.start
+                    rows.append((ids[row], variants[row], *match[:2], *source, starts[row]))
+                if chain:
+                    break
+        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+    contested, n_places = materialize_counted(contested)
+    n_tiles, start = F.ceil(F.col("n_holders") / _TILE_HOLDERS), F.col("start")
+    cut = _cut(F.greatest(start - reach, F.lit(0)), start + search.seed_words + reach)
+    meeting = F.xxhash64("seed", F.least("tile", "other"), F.greatest("tile", "other"))
+    # Seeds with few holders share a group, which spares them a call each.
+    group = F.when(n_tiles > 1, meeting).otherwise(F.pmod(meeting, n_places // TILE_ROWS + 1))
+    matches = (
+        contested.join(words.select(*_TEXT, "words"), _TEXT)
+        .withColumns({"words": cut, "tile": F.pmod(F.xxhash64(*_TEXT, "start"), n_tiles)})
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_tiles - 1)))
+        .select(
+            *[*_TEXT, "start", "is_open", "words"],
+            F.xxhash64("seed", "tile", "other").alias("held"),
+            F.xxhash64("seed", "other", "tile").alias("wanted"),
+            group.alias("group"),
+        )
+        .repartition(shuffle_width(words.sparkSession), "group")
+        .groupBy("group")
+        .applyInArrow(rematch, ", ".join(f"{name} long" for name in schema.names))
+    )
+    by_source = Window.partitionBy(*_TEXT, "seed_start").orderBy(*_SOURCE)
+    return matches.withColumn("choice", F.rank().over(by_source)).where("choice = 1").select(_HINT)
+
+
+def _chain_through(at: int, ours: np.ndarray, theirs: np.ndarray, search: Search) -> list[Match]:
+    """A chain that gives a passage through the seed at word ``at``; empty if there is none."""
+    for chain in chains(shared_runs(ours, theirs, search.seed_words), search.max_gap):
+        for passage in _passages_along(chain, ours, theirs, search):
+            if passage.start <= at <= passage.end - search.seed_words:
+                return chain
+    return []
+
+
+def _passages_along(
+    chain: Sequence[Match], ours: np.ndarray, theirs: np.ndarray, search: Search
+) -> list[Match]:
+    pieces = align(chain, ours, theirs, search.min_percent, search.min_words)
+    return [piece for piece in pieces if piece.end - piece.start >= search.min_words]
+
+
 def _chained(matches: DataFrame, search: Search) -> DataFrame:
     """One row per chain, with the range of words that its alignment may need from either text."""
     diagonal = [*_TEXT, *_SOURCE, "shift"]
@@ -357,8 +465,7 @@ def _aligned(chained: DataFrame, words: DataFrame, search: Search) -> DataFrame:
         chain = [Match(**match) for match in row["chain"]]
         return [
             found.shifted(row["start"], row["source_start"])
-            for found in align(chain, ours, theirs, search.min_percent, search.min_words)
-            if found.end - found.start >= search.min_words
+            for found in _passages_along(chain, ours, theirs, search)
         ]
 
     def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

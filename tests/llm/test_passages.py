@@ -141,6 +141,43 @@ def test_nearly_all_edited_passages_are_found(spark):
     assert len(n_found) == len(kinds) - 1 and min(n_found.values()) >= 0.95 * n_pairs
 
 
+def test_fragments_in_earlier_documents_hide_no_edited_passage(spark):
+    # The passages, their edits and the quoted fragments are made up for the test.
+    kinds, n_pairs = [(60, 1), (60, 3), (60, 6), (100, 10), (200, 20)], 100
+    pairs, fragments = [], []
+    for n in range(len(kinds) * n_pairs):
+        n_words, n_edits = kinds[n // n_pairs]
+        passage = prose(f"shared {n}", n_words)
+        pairs += [passage, edited(passage, n, n_edits)]
+        fragments += [passage[at : at + 35] for at in range(0, n_words - 20, 15)] * 2
+
+    def found(texts: list[list[str]]) -> set[tuple]:
+        table = [
+            (n, " ".join([*prose(f"before {n}", 30), *text, *prose(f"after {n}", 30)]))
+            for n, text in enumerate(texts, start=len(pairs) - len(texts))
+        ]
+        passages = find_passages(documents(spark, table)).collect()
+        return {(p.doc_id, p.source_doc_id) for p in passages}
+
+    alone, behind_fragments = found(pairs), found(fragments + pairs)
+    assert all(doc_id % 2 and source == doc_id - 1 >= 0 for doc_id, source in behind_fragments)
+    assert alone <= behind_fragments and len(alone) >= 0.95 * len(kinds) * n_pairs
+
+
+def test_the_source_is_found_among_several_tiles_of_holders(spark, monkeypatch):
+    monkeypatch.setattr("filmstrata.llm.passages._TILE_HOLDERS", 16)
+    # The changed words are made up for the test.
+    copies = [[*MOSAIC[:30], f"changed{n}", *MOSAIC[31:]] for n in range(20)]
+    table = [
+        (n, " ".join([*prose(f"before {n}", 20), *text, *prose(f"after {n}", 20)]))
+        for n, text in enumerate([MOSAIC[:45], MOSAIC[15:]] * 50)
+    ]
+    table += [(n, " ".join(text)) for n, text in enumerate([MOSAIC, *copies], start=100)]
+    passages = find_passages(documents(spark, table)).collect()
+    found = sorted((p.doc_id, p.start, p.end, p.source_doc_id, p.n_edits) for p in passages)
+    assert found == [(n, 0, 60, 100, 1) for n in range(101, 121)]
+
+
 def test_removal_cuts_the_passages_and_nothing_else(corpus):
     docs, passages, texts, found = corpus
     shortened = remove_passages(docs, passages)
