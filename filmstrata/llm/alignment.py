@@ -6,7 +6,7 @@ import math
 from bisect import bisect_right
 from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ from filmstrata.llm.batches import run_bounds
 
 # What a word between two chained matches costs, in each text, against 1 for a matched word.
 GAP_COST = 0.05
-# A passage ends where a single gap takes more edits than this, so that new text is not part of it.
+# A piece ends where a single gap takes more edits than this, so that new text is not part of it.
 MAX_GAP_EDITS = 15
 # An extension gives up once it has fallen this many edits behind its best end.
 _PATIENCE = 4
@@ -141,6 +141,31 @@ def align(
         yield passage
 
 
+def passage_pieces(
+    pieces: Sequence[Match], words: np.ndarray, source: np.ndarray, min_percent: int, min_words: int
+) -> list[tuple[Match, Match]]:
+    """Those pieces of an aligned chain that belong to a passage, each with that passage.
+
+    A piece too short to be one is judged as a whole with its neighbours and the words between them.
+    """
+    passages = [piece if piece.end - piece.start >= min_words else None for piece in pieces]
+    if all(passages):
+        return list(zip(pieces, passages))
+    ours, theirs = words.tolist(), source.tolist()
+    gaps = [_edits_between(*pair, ours, theirs) for pair in pairwise(pieces)]
+    for first, whole in enumerate(pieces):
+        end, longest = first, None
+        for last in range(first + 1, len(pieces)):
+            if gaps[last - 1] is None:
+                break
+            whole = _joined(whole, pieces[last], gaps[last - 1])
+            if whole.end - whole.start >= min_words and whole.is_similar(min_percent):
+                end, longest = last + 1, whole
+        if not all(passages[first:end]):
+            passages[first:end] = [longest] * (end - first)
+    return [(piece, passage) for piece, passage in zip(pieces, passages) if passage]
+
+
 def edit_distance(one: Sequence[int], other: Sequence[int]) -> int:
     """The Levenshtein distance, by the bit-parallel recursion of Myers (1999)."""
     places = defaultdict(int)
@@ -181,15 +206,24 @@ def _equal_runs(match: Match, words: np.ndarray, source: np.ndarray, reach: int)
 
 def _bridged(piece: Match, run: Match, ours: list[int], theirs: list[int]) -> Match | None:
     """``piece`` continued to the end of ``run``, unless that lies behind it or too far ahead."""
-    overlap = max(0, piece.end - run.start, piece.source_end - run.source_start)
-    if run.start < piece.start or run.start + overlap >= run.end:
+    n_edits = _edits_between(piece, run, ours, theirs)
+    if n_edits is None or n_edits > MAX_GAP_EDITS:
         return None
-    n_edits = edit_distance(
-        ours[piece.end : run.start + overlap], theirs[piece.source_end : run.source_start + overlap]
-    )
-    if n_edits > MAX_GAP_EDITS:
+    return _joined(piece, run, n_edits)
+
+
+def _edits_between(piece: Match, later: Match, ours: list[int], theirs: list[int]) -> int | None:
+    """The edits that lead from ``piece`` into ``later``, unless that lies behind it."""
+    overlap = max(0, piece.end - later.start, piece.source_end - later.source_start)
+    start, source_start = later.start + overlap, later.source_start + overlap
+    if later.start < piece.start or start >= later.end or source_start >= later.source_end:
         return None
-    return piece._replace(end=run.end, source_end=run.source_end, n_edits=piece.n_edits + n_edits)
+    return edit_distance(ours[piece.end : start], theirs[piece.source_end : source_start])
+
+
+def _joined(piece: Match, later: Match, gap_edits: int) -> Match:
+    n_edits = piece.n_edits + gap_edits + later.n_edits
+    return piece._replace(end=later.end, source_end=later.source_end, n_edits=n_edits)
 
 
 def _extension(

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.llm.alignment import Match, align, chains, shared_runs
+from filmstrata.llm.alignment import Match, align, chains, passage_pieces, shared_runs
 from filmstrata.llm.batches import expanded, portions, run_bounds, with_columns
 from filmstrata.llm.corpus import (
     WORD,
@@ -50,11 +50,13 @@ _WORD_BYTES = 4
 # The sketch of the words beside a seed has two bytes for either side.
 _FLANK_BYTES = 4
 _MATCH = pa.struct(dict.fromkeys(Match._fields, pa.int64()))
+_PIECE = pa.struct([*_MATCH, pa.field("passage", _MATCH)])
 _CHAIN = pa.struct(dict.fromkeys(Match._fields[:4], pa.int64()) | {"chain": pa.list_(_MATCH)})
 _BOUNDS = "start long, end long, source_start long, source_end long"
 # The columns that name a text, and those that name the text that it repeats.
 _TEXT, _SOURCE = ["doc_id", "variant"], ["source_doc_id", "source_variant"]
 _PAIR = "doc_id long, variant long, source_doc_id long, source_variant long"
+_SPAN = "doc_id start end source_doc_id source_start source_end n_edits similarity".split()
 _HINT = [*_TEXT, "start", "end", *_SOURCE, "shift"]
 # The holders of one seed are searched in tiles of this many, two tiles at a time.
 _TILE_HOLDERS = 4_000
@@ -92,8 +94,11 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """One row per repeated passage and the earlier document that it was found in.
 
     The columns are ``doc_id, start, end, source_doc_id, source_start, source_end, n_edits,
-    similarity, row_key``. Places count words from 0, ends are exclusive, and A to Z count as lower
-    case. First occurrences and repeats within one document are not reported.
+    similarity, pieces, row_key``. Places count words from 0, ends are exclusive, and A to Z count
+    as lower case. First occurrences and repeats within one document are not reported.
+
+    ``pieces`` has the places, edits and similarity of the repeated parts: the whole passage, or
+    else the parts around longer new text in it. A piece of two passages is listed under one.
 
     Rows without an id take no part, nor do null, empty or short texts. Rows that share an id are
     one document; each of its texts is searched, and ``row_key`` tells in which one a passage lies.
@@ -122,18 +127,24 @@ def find_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     further = materialize(_matched_to_others(_contested(in_doubt, found, search), words, search))
     known = promising.join(further, [*_TEXT, *_SOURCE], "left_semi")
     chained = _chained(further.unionByName(known), search)
-    return _outermost(found.union(_aligned(materialize(chained), words, search)))
+    return _as_passages(_outermost(found.union(_aligned(materialize(chained), words, search))))
+
+
+def repeated_spans(passages: DataFrame) -> DataFrame:
+    """One row per piece of the ``passages``, so that no row spans longer new text."""
+    return passages.select("doc_id", "source_doc_id", F.inline("pieces")).select(_SPAN)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """All rows, without the words of the ``passages`` found in them and the space after those."""
+    """All rows, without the pieces of the ``passages`` found in them and the space after those."""
 
     @F.arrow_udf("string")
     def shortened(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), cuts.to_pylist())
         return pa.array([text and _without(text, spans) for text, spans in rows], pa.string())
 
-    spans = passages.groupBy("row_key").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    pieces = passages.select("row_key", F.inline("pieces"))
+    spans = pieces.groupBy("row_key").agg(F.collect_set(F.array("start", "end")).alias("spans"))
     marked = keyed_texts(docs).join(spans, "row_key", "left")
     affected = F.when(F.col("spans").isNotNull(), original_text())
     return original_rows(marked, shortened(affected, "spans"))
@@ -404,17 +415,20 @@ def _matched_to_others(contested: DataFrame, words: DataFrame, search: Search) -
 def _chain_through(at: int, ours: np.ndarray, theirs: np.ndarray, search: Search) -> list[Match]:
     """A chain that gives a passage through the seed at word ``at``; empty if there is none."""
     for chain in chains(shared_runs(ours, theirs, search.seed_words), search.max_gap):
-        for passage in _passages_along(chain, ours, theirs, search):
-            if passage.start <= at <= passage.end - search.seed_words:
+        for piece, _ in _pieces_along(chain, ours, theirs, search):
+            if piece.start <= at <= piece.end - search.seed_words:
                 return chain
     return []
 
 
-def _passages_along(
+def _pieces_along(
     chain: Sequence[Match], ours: np.ndarray, theirs: np.ndarray, search: Search
-) -> list[Match]:
-    pieces = align(chain, ours, theirs, search.min_percent, search.min_words)
-    return [piece for piece in pieces if piece.end - piece.start >= search.min_words]
+) -> list[tuple[Match, Match]]:
+    """A chain's pieces, each with its passage. Equal words too few for a seed belong to the gaps."""
+    limits = search.min_percent, search.min_words
+    pieces = align(chain, ours, theirs, *limits)
+    pieces = [piece for piece in pieces if piece.end - piece.start >= search.seed_words]
+    return passage_pieces(pieces, ours, theirs, *limits)
 
 
 def _chained(matches: DataFrame, search: Search) -> DataFrame:
@@ -447,7 +461,7 @@ def _chained(matches: DataFrame, search: Search) -> DataFrame:
 
 
 def _aligned(chained: DataFrame, words: DataFrame, search: Search) -> DataFrame:
-    """The passages along each chain. A source of many chains is copied to several lanes."""
+    """The pieces along each chain. A source of many chains is copied to several lanes."""
     counted = with_group_totals(chained, _SOURCE, size="n_chains")
     lane = F.pmod(F.xxhash64(*_TEXT), F.ceil(F.col("n_chains") / TILE_ROWS))
     in_lanes = materialize(counted.withColumn("lane", lane))
@@ -460,40 +474,48 @@ def _aligned(chained: DataFrame, words: DataFrame, search: Search) -> DataFrame:
         .withColumn("words", _cut("source_start", "source_end"))
     )
 
-    def passages(row: dict) -> list[Match]:
+    def pieces(row: dict) -> list[tuple]:
         ours, theirs = (np.frombuffer(row[side], np.uint32) for side in ("ours", "words"))
         chain = [Match(**match) for match in row["chain"]]
+        origins = row["start"], row["source_start"]
         return [
-            found.shifted(row["start"], row["source_start"])
-            for found in _passages_along(chain, ours, theirs, search)
+            (*piece.shifted(*origins), passage.shifted(*origins))
+            for piece, passage in _pieces_along(chain, ours, theirs, search)
         ]
 
     def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "ours"):
-            found = [passages(row) for row in batch.to_pylist()]
-            yield expanded(batch.select(["row_key", *_TEXT, *_SOURCE]), found, _MATCH)
+            found = [pieces(row) for row in batch.to_pylist()]
+            yield expanded(batch.select(["row_key", *_TEXT, *_SOURCE]), found, _PIECE)
 
-    return sides.mapInArrow(align_all, f"row_key string, {_PAIR}, {_BOUNDS}, n_edits long")
+    match = f"{_BOUNDS}, n_edits long"
+    return sides.mapInArrow(align_all, f"row_key string, {_PAIR}, {match}, passage struct<{match}>")
 
 
-def _outermost(passages: DataFrame) -> DataFrame:
-    """Leave out passages within another one from the same source, and name one source for each."""
+def _outermost(pieces: DataFrame) -> DataFrame:
+    """Leave out pieces within another one from the same source, and name one source for each."""
     same_words = Window.partitionBy(*_TEXT, "start", "end").orderBy("n_edits", *_SOURCE)
     before = (
         Window.partitionBy(*_TEXT, *_SOURCE)
-        .orderBy("start", F.desc("end"), "n_edits", "source_start", "source_end")
+        .orderBy("start", F.desc("end"), "n_edits", "source_start", "source_end", "passage")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    longer = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
     return (
-        passages.repartition(*_TEXT)
+        pieces.repartition(*_TEXT)
         .withColumn("reached", F.zeroifnull(F.max("end").over(before)))
         .where(F.col("end") > F.col("reached"))
         .withColumn("choice", F.row_number().over(same_words))
         .where(F.col("choice") == 1)
-        .select(
-            *["doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_edits"],
-            (1 - F.col("n_edits") / longer).alias("similarity"),
-            "row_key",
-        )
+    )
+
+
+def _as_passages(pieces: DataFrame) -> DataFrame:
+    longer = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
+    similarity = (1 - F.col("n_edits") / longer).alias("similarity")
+    return (
+        pieces.groupBy(*_TEXT, *_SOURCE, "row_key", "passage")
+        .agg(F.sort_array(F.collect_list(F.struct(*Match._fields, similarity))).alias("pieces"))
+        .select("*", "passage.*")
+        .withColumn("similarity", similarity)
+        .select(*_SPAN, "pieces", "row_key")
     )

@@ -30,7 +30,7 @@ def html_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the passages of 50 words or more that documents take, even edited, from earlier ones."""
-    return passages.find_passages(_documents(spark, data_dir)).drop("row_key")
+    return passages.repeated_spans(passages.find_passages(_documents(spark, data_dir)))
 
 
 def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

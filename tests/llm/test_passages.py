@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filmstrata.llm.alignment import GAP_COST, Match, chain_scores, chains, edit_distance
-from filmstrata.llm.passages import find_passages, remove_passages
+from filmstrata.llm.passages import find_passages, remove_passages, repeated_spans
 from tests.llm.texts import (
     documents,
     edited,
@@ -178,6 +178,21 @@ def test_the_source_is_found_among_several_tiles_of_holders(spark, monkeypatch):
     assert found == [(n, 0, 60, 100, 1) for n in range(101, 121)]
 
 
+def test_an_interrupted_passage_is_judged_whole_and_the_new_text_stays(spark):
+    # The passage and the sentences put into it are made up for the test.
+    whole, cuts = prose("whole", 90), {2: (45, 16), 3: (60, 22), 4: (44, 23)}
+    new = {n: prose(f"new {n}", n_words) for n, (_, n_words) in cuts.items()}
+    texts = {1: whole} | {n: [*whole[:at], *new[n], *whole[at:]] for n, (at, _) in cuts.items()}
+    docs = documents(spark, [(n, " ".join(text)) for n, text in texts.items()])
+    passages = find_passages(docs)
+    wholes = sorted((p.doc_id, p.start, p.end, p.n_edits) for p in passages.collect())
+    assert wholes == [(2, 0, 106, 16), (3, 0, 112, 22)]
+    found = sorted(span[:4] for span in repeated_spans(passages).collect())
+    assert found == [(2, 0, 45, 1), (2, 61, 106, 1), (3, 0, 60, 1), (3, 82, 112, 1)]
+    left = {row.doc_id: folded_words(row.text) for row in remove_passages(docs, passages).collect()}
+    assert left == texts | {2: new[2], 3: new[3]}
+
+
 def test_removal_cuts_the_passages_and_nothing_else(corpus):
     docs, passages, texts, found = corpus
     shortened = remove_passages(docs, passages)
