@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import math
+from collections import Counter
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from filmstrata.models import queries, recommendations, segments
@@ -15,7 +18,7 @@ from filmstrata.models.box_office import HitClassifier, RevenueForecast
 from filmstrata.models.genres import GenreClassifier
 from filmstrata.models.supervised import TRAIN_BEFORE
 from filmstrata.operators.skew import hot_keys
-from filmstrata.workspace import materialize
+from filmstrata.workspace import materialize, materialize_in_turn
 from tests.builders import dated_film, film, table
 from tests.support import assert_same_rows, data_dir, rows
 
@@ -170,6 +173,63 @@ def test_recommendations_do_not_depend_on_partitions_or_hot_terms(movies, monkey
     assert_same_rows(rows(recommendations.recommend(vectors.repartition(5), depth=12)), plain)
 
 
+@pytest.mark.parametrize("shard_features", [10_000, 700])
+def test_recommendations_equal_a_plain_search_of_each_shard(spark, monkeypatch, shard_features):
+    monkeypatch.setattr(recommendations, "_SHARD_FEATURES", shard_features)
+    monkeypatch.setattr(recommendations, "_BLOCK_FEATURES", 600)
+    monkeypatch.setattr(recommendations, "hot_keys", partial(hot_keys, hot_key_rows=20))
+    chance, depth = np.random.default_rng(0), 12
+    terms = [term << 16 | 1 + term % 3 for term in range(1, 40)]
+    held = {n: chance.choice(terms, n % 12).tolist() for n in range(-50, 250)}
+    norms = {n: math.sqrt(sum(f & 0xFFFF for f in held[n]) or 1) for n in held}
+    content = [(n, held[n], norms[n]) for n in held]
+    vectors = spark.createDataFrame(content, "id long, features array<long>, norm double")
+    vectors = materialize(vectors)
+    n_shards = sum(len(features) + 1 for features in held.values()) // shard_features + 1
+    shards = dict(rows(vectors.select("id", F.pmod(F.hash("id"), F.lit(n_shards)))))
+
+    by_norm, expected = sorted(held, key=norms.get), []
+    lists = {f: [n for n in by_norm for _ in range(held[n].count(f))] for f in terms} | {0: by_norm}
+    for n, features in held.items():
+        offered = Counter()
+        for feature in [*features, 0]:
+            for other in lists[feature][: depth + 1]:
+                offered[other] += feature & 0xFFFF
+        ranked, scored = sorted(set(offered) - {n}, key=lambda o: (-offered[o] / norms[o], o)), []
+        for shard in range(n_shards):
+            for other in [other for other in ranked if shards[other] == shard][:depth]:
+                product = sum(f & 0xFFFF for f in set(features) & set(held[other]))
+                scored.append((-min(product / (norms[n] * norms[other]), 1.0), other))
+        expected += [(n, at + 1, other, -s) for at, (s, other) in enumerate(sorted(scored)[:10])]
+    assert sorted(rows(recommendations.recommend(vectors, depth=depth))) == expected
+    some = recommendations.recommend(vectors, depth=depth, films=vectors.where("id < -45"))
+    assert sorted(rows(some)) == expected[:50]
+
+
+def test_a_deep_search_stores_no_candidate_pairs(movies, monkeypatch):
+    vectors = materialize(recommendations.learn_vectors(movies))
+    n_stored, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path, **options):
+        write(writer, path, **options)
+        n_stored.append(movies.sparkSession.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    assert recommendations.recommend(vectors, depth=256).count() == 10 * movies.count()
+    assert max(n_stored) <= 10 * movies.count()
+
+
+def test_steps_in_turn_leave_only_their_last_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("filmstrata.workspace.shared_folder", lambda _: str(tmp_path))
+
+    def doubled(numbers):
+        assert len(list(tmp_path.glob("filmstrata/step-*"))) == 1
+        return numbers.select((2 * F.col("id")).alias("id"))
+
+    assert sorted(rows(materialize_in_turn(spark.range(3), [doubled] * 3))) == [(0,), (8,), (16,)]
+    assert len(list(tmp_path.glob("filmstrata/step-*"))) == 1
+
+
 def test_every_word_counts_however_large_the_vocabulary_is(spark, tmp_path):
     filler = " ".join(f"w{n}" for n in range(140_000))
     content = [dated_film(ord(g), 2000, genres=g, overview=f"{filler} only{g}") for g in "ab"]
