@@ -3,20 +3,23 @@
 Holders of a frequent line are not compared pair by pair. A passage is too long to lie within any
 core of fewer than ``min_words`` words, and it ends in runs of equal words, so its source shares
 such a run outside the core. The core is laid over the most frequent runs, and the others are looked
-up in an index.
+up in an index. Those leads pass two screens before any is aligned, and each screen asks only what
+every passage fulfils.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 
 from filmstrata.llm.words import GOLDEN, mix, sorted_set
 
 # Candidates are screened so many at a time, as the search often ends at one of the first.
-_SCREENED_AT_ONCE = 128
+_COUNTED_AT_ONCE, _SCREENED_AT_ONCE = 512, 32
 
 
 class Surroundings:
@@ -65,10 +68,15 @@ class Surroundings:
 
         holders = (index & row_bits).astype(np.int64)
         is_lead = (high > low) & _outside_core(high - low, max(self.min_words - length, 0))
+        if not is_lead.any():
+            return
+        pairs = _WordPairs(self.words, self.is_word)
+        # An edit breaks at most two of a passage's pairs of adjacent words.
+        min_pairs = self.min_words * (2 * self.min_percent - 100) // 100 - 1
         for row in np.flatnonzero(is_lead.any(axis=1)):
-            ranges = zip(low[row, is_lead[row]], high[row, is_lead[row]])
+            ranges = set(zip(low[row, is_lead[row]].tolist(), high[row, is_lead[row]].tolist()))
             others = sorted_set(np.concatenate([holders[start:end] for start, end in ranges]))
-            yield row, self._screened(row, others, runs)
+            yield row, self._screened(row, pairs.sharing(row, others, min_pairs), runs, fits)
 
     def _runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of the ``length`` words from each column on, and whether the text has them all."""
@@ -78,23 +86,61 @@ class Surroundings:
             runs = (runs + self.words[:, step : step + width]) * np.uint64(GOLDEN)
         return runs, self.is_word[:, :width] & self.is_word[:, length - 1 :]
 
-    def _screened(self, row: int, others: np.ndarray, runs: np.ndarray) -> Iterator[int]:
-        """Those that hold enough words of a stretch through the seed, and the runs at its ends."""
+    def _screened(
+        self, row: int, others: Iterator[int], runs: np.ndarray, fits: np.ndarray
+    ) -> Iterator[int]:
+        """Those that hold enough words of a stretch through the seed, and the runs at its ends.
+
+        The padding beyond the ends of two texts is nothing that they share.
+        """
         width, length = self.words.shape[1], self.words.shape[1] - runs.shape[1] + 1
         edges = np.arange(width + 1)
-        for start in range(0, len(others), _SCREENED_AT_ONCE):
-            some = others[start : start + _SCREENED_AT_ONCE]
-            gains = 100 * _held_by(self.words[row], self.words[some]) - self.min_percent
+        while len(some := np.fromiter(islice(others, _SCREENED_AT_ONCE), np.int64)):
+            is_held = _held_by(self.words[row], self.words[some]) & self.is_word[row]
+            gains = 100 * is_held - self.min_percent
             surplus = np.zeros((len(some), width + 1))
             surplus[:, 1:] = np.cumsum(gains, axis=1)
             can_start, can_end = np.zeros((2, *surplus.shape), bool)
-            can_start[:, :-length] = can_end[:, length:] = _held_by(runs[row], runs[some])
+            has_run = _held_by(runs[row], runs[some]) & fits[row]
+            can_start[:, :-length] = can_end[:, length:] = has_run
             at_start = np.where(can_start & (edges <= self.seed_start), surplus, np.inf)
             at_end = np.where(can_end & (edges > self.seed_start), surplus, -np.inf)
             lowest = np.minimum.accumulate(at_start[:, : -self.min_words], axis=1)
             yield from some[(at_end[:, self.min_words :] >= lowest).any(axis=1)]
 
 
+class _WordPairs:
+    """Each row's pairs of adjacent words, as small numbers; 0 stands for padding.
+
+    The repeats of a pair within a row are numbered apart, so two rows share it only as often as
+    both hold it.
+    """
+
+    def __init__(self, words: np.ndarray, is_word: np.ndarray) -> None:
+        is_pair = is_word[:, :-1] & is_word[:, 1:]
+        pairs = words[:, :-1].astype(np.uint64) << np.uint64(32) | words[:, 1:]
+        pairs[~is_pair] = 0
+        pairs.sort()
+        columns = np.arange(pairs.shape[1], dtype=np.uint64)
+        is_pair = columns[::-1] < is_pair.sum(axis=1, keepdims=True)
+        firsts = np.maximum.accumulate(columns * (pairs != np.roll(pairs, 1, axis=1)), axis=1)
+        pairs += (columns - firsts) * np.uint64(GOLDEN)
+        encoded = pa.array(pairs[is_pair]).dictionary_encode()
+        self.numbers = np.zeros(pairs.shape, np.int32)
+        self.numbers[is_pair] = encoded.indices.to_numpy() + 1
+        self._is_ours = np.zeros(len(encoded.dictionary) + 1, bool)
+
+    def sharing(self, row: int, others: np.ndarray, min_pairs: int) -> Iterator[int]:
+        """Those of the ``others`` that have at least ``min_pairs`` in common with ``row``."""
+        ours = self.numbers[row]
+        for start in range(0, len(others), _COUNTED_AT_ONCE):
+            some = others[start : start + _COUNTED_AT_ONCE]
+            self._is_ours[ours] = ours > 0
+            n_shared = self._is_ours.take(self.numbers[some]).sum(axis=1, dtype=np.int32)
+            self._is_ours[ours] = False
+            yield from some[n_shared >= min_pairs]
+
+
 def _held_by(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each row of ``others``, which of the ``values`` it holds anywhere."""
     distinct, numbers = np.unique(values, return_inverse=True)

@@ -3,11 +3,13 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filmstrata.llm.alignment import GAP_COST, Match, chain_scores, chains, edit_distance
+from filmstrata.llm.holders import Surroundings
 from filmstrata.llm.passages import find_passages, remove_passages, repeated_spans
 from tests.llm.texts import (
     documents,
@@ -178,6 +180,33 @@ def test_the_source_is_found_among_several_tiles_of_holders(spark, monkeypatch):
     assert found == [(n, 0, 60, 100, 1) for n in range(101, 121)]
 
 
+def leads(texts: list[list[int]], seed_starts: list[int]) -> list[tuple[int, int]]:
+    """The pairs of holders of one seed that would be aligned."""
+    words = [np.array(text, np.uint32) for text in texts]
+    around, ids = Surroundings(words, np.array(seed_starts), 50, 80), np.arange(len(texts))
+    found = around.candidates(ids, 0 * ids, 0 * ids, ids >= 0)
+    return [(row, other) for row, others in found for other in others]
+
+
+@pytest.mark.parametrize("n_words", [12, 32])
+def test_texts_that_only_end_in_the_same_line_are_not_aligned(n_words):
+    line = list(range(1, n_words + 1))
+    own = [list(range(1_000 * n, 1_000 * n + 90)) for n in range(1, 41)]
+    texts = [[*words[:5], *line, *words[5 + n_words :], *line] for words in own]
+    texts[0] += range(100, 195 - n_words)
+    assert leads(texts, [90] * len(texts)) == []
+
+
+def test_a_short_stutter_is_not_aligned_with_a_long_one():
+    assert leads([[7] * 20 + list(range(100, 160)), [7] * 80, [7] * 80], [0, 0, 0]) == [(2, 1)]
+
+
+def test_a_passage_with_as_many_edits_as_allowed_passes_the_screens():
+    passage = list(range(1, 51))
+    copy = [word + 100 * (word in range(8, 38, 3)) for word in passage]
+    assert edit_distance(passage, copy) == 10 and leads([passage, copy], [0, 0]) == [(1, 0)]
+
+
 def test_an_interrupted_passage_is_judged_whole_and_the_new_text_stays(spark):
     # The passage and the sentences put into it are made up for the test.
     whole, cuts = prose("whole", 90), {2: (45, 16), 3: (60, 22), 4: (44, 23)}
