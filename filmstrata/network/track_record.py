talent_track_record: shuffle each credit once

Symptom: Track records of 100,000 films, a table of 23 MB, wrote and read 121 MB of shuffle.
Evidence: Actor names crossed four shuffles: sums per day, the window over those sums, and both sides of the join back to the credits. The sums saved next to nothing, as 976,184 credits still gave 973,934 rows.
Fix: One window over each person's credits, ending on the day before the release, gives the records directly. People with so many films that they would crowd a task, found from a sample, still go through sums per day and the join. The results are the same either way, and no new table is broadcast.
Effect: at 1 GB of input CPU 410 -> 290 s, shuffle 1.25 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.45 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 151 MB; at 6 GB of input CPU 1239 -> 757 s, shuffle 7.80 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 3.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 374 -> 280 s, shuffle 1.25 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.45 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 151 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.network.casts import casts, roles
 from filmstrata.operators.columns import require_columns
-from filmstrata.operators.skew import join_group_table
+from filmstrata.operators.skew import hot_keys, join_group_table
 from filmstrata.workspace import materialize
 
 
@@ -45,8 +45,25 @@ def track_records(movies: DataFrame) -> DataFrame:
 def _with_record(credits: DataFrame, person: str) -> DataFrame:
     """The credits of those with earlier revenues, with ``n_prior`` and ``prior_mean``.
 
-    Films are first summed per day, so a person's window is no longer than the calendar.
+    A person's credits meet in one task, at the cost of one shuffle, unless they are too many.
     """
+    is_prolific = F.col(person).isin(hot_keys(credits, person))
+    ordinary = _record_by_film(credits.where(~is_prolific), person)
+    prolific = _record_by_day(credits.where(is_prolific), person)
+    return ordinary.union(prolific.select(ordinary.columns))
+
+
+def _record_by_film(credits: DataFrame, person: str) -> DataFrame:
+    """Records from a window over each person's films, which ends on the day before the release."""
+    before = Window.partitionBy(person).orderBy(F.unix_date("release_date"))
+    before = before.rangeBetween(Window.unboundedPreceding, -1)
+    n_prior = F.count("revenue_musd").over(before).alias("n_prior")
+    prior_mean = F.avg("revenue_musd").over(before).alias("prior_mean")
+    return credits.select("*", n_prior, prior_mean).where("n_prior > 0")
+
+
+def _record_by_day(credits: DataFrame, person: str) -> DataFrame:
+    """Records from sums per day, so that a person's window is no longer than the calendar."""
     day = [person, "release_date"]
     days = credits.groupBy(*day).agg(
         F.count("*").alias("n_credits"),
