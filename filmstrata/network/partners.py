costar_pairs: shuffle lists of partners instead of pairs

Symptom: Recurring co-stars of 100,000 films, a table of 23 MB, wrote 181 MB of shuffle and read 186 MB.
Evidence: One stage sent 6,649,855 pair rows, 78 MB, for 725,555 recurring pairs. Most pairs meet once, so summing before that shuffle saved little while taking 151 MB in a task. The recurring pairs were then shuffled twice more for their names.
Fix: Each role goes to its actor with the list of partners, and pairs are formed, counted and given that actor's name in the same task, by hashing the task's share of the actors. A pair seen once is dropped there unless a very large cast could still add a film to it. Pairs of stars and of very large casts are still summed first and spread by pair. No new table is broadcast.
Effect: at 1 GB of input CPU 594 -> 604 s, shuffle 2.30 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.54 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 638 -> 138 MB; at 6 GB of input CPU 2200 -> 1747 s, shuffle 14.10 -> 10.07 GB, spill 4.92 -> 0.00 GB, read 3.03 -> 3.22 GB, longest task 59 -> 16 s, peak JVM execution memory of a task 2751 -> 503 MB; with hot keys, at 1 GB of input CPU 598 -> 544 s, shuffle 2.30 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.54 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 638 -> 138 MB.

@@ -10,10 +10,13 @@ from filmstrata.operators.columns import suffixed
 from filmstrata.operators.counting import summarize
 from filmstrata.operators.dedupe import latest_per_key
 from filmstrata.operators.skew import hot_keys, salted_join, tiled_join
+from filmstrata.session import shuffle_width
 from filmstrata.workspace import materialize
 
 # A cast with more names than this is a crowd. The catalogue normally keeps 30.
 CROWD_SIZE = 40
+# Lists of partners unfold after their shuffle, so it has this many times the session's tasks.
+_WIDENING = 3
 
 
 def director_partnerships(movies: DataFrame, min_movies: int = 2) -> DataFrame:
@@ -36,16 +39,14 @@ def recurring_costars(movies: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFr
     sat_out = latest_per_key(
         crowds.select("actor_no", "cast_size", "id"), ["actor_no"], ["cast_size", "id"]
     )
-    seen = (
-        _pairs_in_casts(graph.links.where(F.col("cast_size") <= crowd_size))
-        .unionByName(_pairs_in_crowds(crowds.join(sat_out, ["actor_no", "id"], "left_anti")))
-        .groupBy("actor_no_a", "actor_no_b")
-        .agg(F.count("*").alias("n_movies"), F.sum("revenue_musd").alias("total_revenue_musd"))
-    )
+    in_casts = _pairs_in_casts(graph.links.where(F.col("cast_size") <= crowd_size))
+    in_crowds = _pairs_in_crowds(crowds.join(sat_out, ["actor_no", "id"], "left_anti"))
     stars = hot_keys(graph.links, "actor_no")
+    seen = _count_pairs(in_casts.unionByName(in_crowds), stars)
     pairs = _add_hidden_film(seen, sat_out, crowds, stars).where(F.col("n_movies") >= 2)
     n_either = F.col("n_movies_a") + F.col("n_movies_b") - F.col("n_movies")
-    return _with_both(pairs, graph.actors, stars).select(
+    # Each task hashes its even share of the actors, which takes less room than sorting both sides.
+    return _with_both(pairs, graph.actors.hint("shuffle_hash"), stars).select(
         F.least("actor_a", "actor_b").alias("actor_a"),
         F.greatest("actor_a", "actor_b").alias("actor_b"),
         "n_movies",
@@ -55,30 +56,55 @@ def recurring_costars(movies: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFr
 
 
 def _pairs_in_casts(links: DataFrame) -> DataFrame:
-    """The pairs of ordinary casts, made from each cast's sorted array without a join."""
+    """The pairs of ordinary casts: each actor, with those of lower number as ``partners``."""
     return (
         links.groupBy("id", "revenue_musd")
         .agg(F.sort_array(F.collect_list("actor_no")).alias("members"))
         .select("*", F.posexplode("members").alias("n_before", "actor_no_b"))
-        .withColumn("actor_no_a", F.explode(F.slice("members", 1, F.col("n_before"))))
-        .select("actor_no_a", "actor_no_b", "revenue_musd")
+        .where(F.col("n_before") > 0)
+        .withColumn("partners", F.slice("members", 1, F.col("n_before")))
+        .select(F.lit(1).alias("n_movies"), "revenue_musd", "actor_no_b", "partners")
     )
 
 
 def _pairs_in_crowds(links: DataFrame) -> DataFrame:
-    """The pairs of casts of any size, each cast shared among tasks."""
+    """The pairs of casts of any size, each cast shared among tasks, as lists of one partner."""
     first = suffixed(links, "a", ["actor_no"])
     second = suffixed(links.select("id", "cast_size", "actor_no"), "b", ["actor_no"])
     return (
         tiled_join(first, second, "id", "cast_size", spread_by="actor_no_b")
         .where(F.col("actor_no_a") < F.col("actor_no_b"))
-        .select("actor_no_a", "actor_no_b", "revenue_musd")
+        # The same crowd may return in many films, and must not send all of its pairs each time.
+        .groupBy("actor_no_a", "actor_no_b")
+        .agg(F.count("*").alias("n_movies"), F.sum("revenue_musd").alias("revenue_musd"))
+        .select("n_movies", "revenue_musd", "actor_no_b", F.array("actor_no_a").alias("partners"))
     )
 
 
+def _count_pairs(listed: DataFrame, stars: list) -> DataFrame:
+    """The number and revenue of the films that each actor shares with each of their ``partners``.
+
+    Most pairs meet only once, so summing them before a shuffle would save next to nothing. The
+    lists travel to their actor instead, and become pairs there. Only a star's lists would crowd
+    one task; they unfold where they are, and their sums are shuffled by pair.
+    """
+
+    def summed(lists: DataFrame) -> DataFrame:
+        unfolded = lists.withColumn("actor_no_a", F.explode("partners"))
+        return unfolded.groupBy("actor_no_a", "actor_no_b").agg(
+            F.sum("n_movies").alias("n_movies"), F.sum("revenue_musd").alias("total_revenue_musd")
+        )
+
+    of_star = F.col("actor_no_b").isin(stars)
+    n_tasks = _WIDENING * shuffle_width(listed.sparkSession)
+    pairs = summed(listed.where(~of_star).repartition(n_tasks, "actor_no_b"))
+    return pairs.unionByName(summed(listed.where(of_star))) if stars else pairs
+
+
 def _with_both(pairs: DataFrame, actors: DataFrame, stars: list) -> DataFrame:
     """Add what ``actors`` holds on either actor of each pair; a star's pairs stay spread out."""
-    for side in "ab":
+    # Pairs are counted in the task of their second actor, so that side comes first.
+    for side in "ba":
         pairs = salted_join(pairs, suffixed(actors, side), f"actor_no_{side}", stars, "left")
     return pairs
 
@@ -104,6 +130,8 @@ def _add_hidden_film(
     members = crowds.select("id", "actor_no", extra, F.lit(1).alias("n_hidden"))
     return (
         _with_both(pairs, skipped, stars)
+        # A pair that was seen once needs a hidden film. Spark applies this between the two joins.
+        .where((F.col("n_movies") >= 2) | F.col("crowd_b").isNotNull())
         .withColumns(sought)
         .join(members, list(sought), "left")
         .select(

@@ -5,17 +5,20 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from filmstrata.network import partners
 from filmstrata.network.careers import frequent_actors
 from filmstrata.network.centrality import actor_scores
 from filmstrata.network.circles import actor_circles
 from filmstrata.network.lookalikes import similar_cast_pairs
 from filmstrata.network.partners import recurring_costars
 from filmstrata.network.separation import degrees_of_separation
+from filmstrata.operators.skew import HOT_KEY_ROWS, hot_keys
 from tests.builders import film, table
 from tests.support import assert_same_rows, rows
 
@@ -128,8 +131,13 @@ def test_similar_casts_at_other_thresholds(movies, threshold, min_actors):
     assert_same_rows(rows(similar_cast_pairs(movies, threshold, min_actors)), expected)
 
 
-@pytest.mark.parametrize("crowd_size", [0, 4, 40])
-def test_costars_are_the_same_whichever_casts_count_as_crowds(movies, crowd_size):
+@pytest.mark.parametrize(
+    "crowd_size, star_films", [(0, HOT_KEY_ROWS), (4, HOT_KEY_ROWS), (40, HOT_KEY_ROWS), (4, 10)]
+)
+def test_costars_are_the_same_whichever_casts_count_as_crowds(
+    movies, monkeypatch, crowd_size, star_films
+):
+    monkeypatch.setattr(partners, "hot_keys", partial(hot_keys, hot_key_rows=star_films))
     expected = []
     for a, b in combinations(sorted(FILMS), 2):
         if len(shared := FILMS[a] & FILMS[b]) >= 2:
@@ -140,6 +148,19 @@ def test_costars_are_the_same_whichever_casts_count_as_crowds(movies, crowd_size
     assert_same_rows(rows(recurring_costars(earning, crowd_size)), expected)
 
 
+def test_costars_of_repeated_ids_and_of_null_or_blank_casts(spark):
+    films = [film(1, cast_names="A|B", revenue_musd=revenue) for revenue in (2.0, 3.0)]
+    # Rows that agree in id and revenue make one cast, which then holds both names twice.
+    films += 2 * [film(2, cast_names="C|D", revenue_musd=1.0)] + [film(3, cast_names="D|C")]
+    films += [film(4, cast_names="E| |F|E"), film(5, cast_names="F||E|Once")]
+    films += [film(6), film(7, cast_names=""), film(8, cast_names=" | ")]
+    assert sorted(rows(recurring_costars(table(spark, "movies", films)))) == [
+        ("A", "B", 2, 5.0, 1.0),
+        ("C", "D", 5, 4.0, 5.0),
+        ("E", "F", 2, None, 1.0),
+    ]
+
+
 def test_one_huge_cast_is_not_paired_up(spark):
     # Pairing this cast in full would make 800 million rows.
     names = [f"P{n}" for n in range(40_000)]

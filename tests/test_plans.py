@@ -92,6 +92,15 @@ def test_whole_table_reports_use_no_single_task_no_product_and_no_python(large,
         assert all("partial_" in below for below in re.findall(r"SinglePartition.*\n(.*)", plan))
 
 
+def test_costars_travel_as_lists_and_are_counted_where_those_unfold(large):
+    plan = physical_plan(network.costar_pairs(large, data_dir("sf0.001")))
+    above, unfolding, below = plan.partition("Generate explode(partners")
+    assert unfolding and "Exchange hashpartitioning(actor_no_b" in below.splitlines()[1]
+    same_stage = above.rpartition("Exchange")[2]
+    assert same_stage.count("HashAggregate") == 2
+    assert re.search(r"Filter.*n_movies\S* >= 2", same_stage)
+
+
 def test_the_franchise_comparison_scans_the_catalogue_three_times(large):
     with plans_of_all_steps(large) as plans:
         gold.franchise_vs_standalone(large, data_dir("sf0.001")).collect()
